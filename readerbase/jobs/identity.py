@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from readerbase.operators.frames import from_records
 from readerbase.operators.identity import build_bridge, extend_bridge, stitch_events
 from readerbase.sources.layout import partitions_for
 from readerbase.sources.schemas import IDENTITY_BRIDGE, WEB_EVENTS
@@ -19,7 +20,8 @@ def rebuild_bridge(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
 def update_bridge(warehouse: Warehouse, new_events: DataFrame) -> DataFrame:
     """Extend the stored bridge from new events alone. Returns it with each row's ``action``."""
-    extended = extend_bridge(warehouse.read(IDENTITY_BRIDGE.name), new_events)
+    empty = from_records(warehouse.spark, [], IDENTITY_BRIDGE.ddl)
+    extended = extend_bridge(warehouse.find(IDENTITY_BRIDGE.name) or empty, new_events)
     return warehouse.replace(IDENTITY_BRIDGE.name, extended, audit=["action"])
 
 

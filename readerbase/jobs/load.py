@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
 from readerbase.jobs.identity import rebuild_bridge
+from readerbase.jobs.refresh import high_water_mark
 from readerbase.operators.constraints import screen_feed
 from readerbase.operators.frames import aggregate, project, union_all
 from readerbase.session import side_by_side
@@ -40,6 +41,8 @@ def load_sources(feeds: Feeds, warehouse: Warehouse, truncate: bool = True) -> D
         target = f"if(reason IS NULL, {literal(table.name)}, {literal(quarantine_of(table))})"
         tables = {table.name: table.columns, quarantine_of(table): screened.columns}
         warehouse.replace_many(project(screened, "*", target=target), tables, layout)
+        if table.delivery is Delivery.EVENTS:
+            warehouse.set_note(high_water_mark(table), None)
         if table is WEB_EVENTS:
             rebuild_bridge(warehouse, warehouse.read(table.name))
         return _account_for(rows, warehouse, table)

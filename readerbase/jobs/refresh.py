@@ -1,32 +1,59 @@
 """Keeping source tables current between full loads.
 
 Change feeds are merged, snapshots replace their table, and event feeds are appended from a
-high-water mark. Replaying a delivery changes no stored value.
+high-water mark. Replaying a delivery changes no stored value. Rows are taken on trust here; the
+next full load quarantines those that break a rule.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
+from readerbase.jobs.identity import update_bridge
 from readerbase.operators import enrichment, identity
 from readerbase.operators.frames import aggregate, assign, project, union_all
 from readerbase.operators.versions import merge_versions, unseen_events
+from readerbase.session import side_by_side
 from readerbase.settings import DEFAULTS, SourceSettings
+from readerbase.sources.feeds import Feeds
 from readerbase.sources.layout import partitions_for
 from readerbase.sources.schemas import (
     DEMOGRAPHICS,
+    EVENT_FEEDS,
     NEWSLETTER,
     PUSH_SUBSCRIBERS,
     SUBSCRIPTIONS,
     USER_ACCOUNTS,
+    WEB_EVENTS,
     Table,
 )
 from readerbase.sources.warehouse import Warehouse
 
 
+def refresh_sources(
+    feeds: Feeds, warehouse: Warehouse, settings: SourceSettings = DEFAULTS.sources
+) -> None:
+    """Bring all eight tables and the identity bridge up to date, and publish them together."""
+    with warehouse.atomic():
+        accounts = merge_accounts(warehouse, feeds.raw(USER_ACCOUNTS))
+        new_hits = feeds.raw(WEB_EVENTS).where(_recent_loads(warehouse, WEB_EVENTS, settings))
+        updates = [
+            partial(merge_subscriptions, warehouse, feeds.raw(SUBSCRIPTIONS)),
+            partial(merge_push_subscribers, warehouse, feeds.raw(PUSH_SUBSCRIBERS), accounts),
+            partial(refresh_newsletter, warehouse, feeds.raw(NEWSLETTER), accounts, settings),
+            partial(refresh_demographics, warehouse, feeds.raw(DEMOGRAPHICS), accounts, settings),
+            partial(update_bridge, warehouse, new_hits),
+        ]
+        for table in EVENT_FEEDS:
+            updates.append(partial(load_new_events, warehouse, table, feeds.raw(table), settings))
+        side_by_side(feeds.spark, call, updates)
+
+
 def merge_accounts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Upsert account versions and hash their emails. Returns the table with each ``action``."""
     merged = merge_versions(warehouse.find(USER_ACCOUNTS.name), batch, USER_ACCOUNTS)
@@ -80,18 +107,13 @@ def load_new_events(
     time, so the same filter narrows the stored keys they are checked against. The rows and the new
     mark are published together.
     """
-    mark_name = f"high_water_mark/{table.name}"
     with warehouse.atomic():
-        mark, before = warehouse.note(mark_name), warehouse.find(table.name)
-        recent = "true"
-        if mark:
-            since = datetime.fromisoformat(mark) - timedelta(days=settings.look_back_days)
-            recent = f"created_at >= {literal(since)}"
-        batch = feed.where(recent)
+        recent, before = _recent_loads(warehouse, table, settings), warehouse.find(table.name)
+        batch, mark = feed.where(recent), high_water_mark(table)
         new = unseen_events(batch, before and before.where(recent), table)
         warehouse.append(table.name, new, partitions_for(table, feed))
         if newest := batch.selectExpr("max(created_at)").first()[0]:
-            warehouse.set_note(mark_name, max(newest.isoformat(), mark or ""))
+            warehouse.set_note(mark, max(newest.isoformat(), warehouse.note(mark) or ""))
 
     stages = {"before": before, "read": batch, "after": warehouse.read(table.name)}
     days = union_all(
@@ -108,3 +130,16 @@ def load_new_events(
         rows_added="count_if(stage = 'after') - count_if(stage = 'before')",
         rows_after="count_if(stage = 'after')",
     )
+
+
+def high_water_mark(table: Table) -> str:
+    """The name of the note that holds the greatest load time stored for an event feed."""
+    return f"high_water_mark/{table.name}"
+
+
+def _recent_loads(warehouse: Warehouse, table: Table, settings: SourceSettings) -> str:
+    mark = warehouse.note(high_water_mark(table))
+    if mark is None:
+        return "true"
+    since = datetime.fromisoformat(mark) - timedelta(days=settings.look_back_days)
+    return f"created_at >= {literal(since)}"

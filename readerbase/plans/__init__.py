@@ -9,8 +9,34 @@ statements document the result and are what the tests compare with.
 
 from __future__ import annotations
 
+import inspect
 import re
-from importlib import resources
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = (
+    "loading",
+    "identity",
+    "features",
+    "reports",
+    "quality",
+    "segmentation",
+    "scoring",
+    "campaigns",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of ``(spark, data_dir)`` in the areas' modules."""
+    return {
+        name: query
+        for area in AREAS
+        for name, query in inspect.getmembers(import_module(f".{area}", __name__), inspect.isfunction)
+        if not name.startswith("_") and [*inspect.signature(query).parameters] == ["spark", "data_dir"]
+    }
 
 
 def plain_sql(name: str) -> str:

@@ -10,17 +10,24 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from readerbase.functions import literal
+from readerbase.functions import literal, literals
 from readerbase.operators.frames import project
 from readerbase.sources.schemas import AFFILIATE_CLICKS, CREATED_AT, TIME, WEB_EVENTS, Field, Table
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_JSON_OBJECT = r"(?s)\A\s*\{.*\}\s*\z"
 _JSON_TYPES = {"int": "BIGINT", "boolean": "BOOLEAN"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
 
 
 def _split_csv(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -34,23 +41,27 @@ def _split_csv(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def _split_json(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add the object's ``texts``, and whether it is whole and every value has its JSON type."""
-    members = ", ".join(f"{field.name}: variant" for field in fields)
-    # Inside a list, text after the object is an error too; on its own it would be ignored.
-    document = (
-        f"""from_json(concat('{{"list":[', line_text, ']}}'),"""
-        f" 'list array<struct<{members}>>, error string', map('columnNameOfCorruptRecord', 'error',"
-        " 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
-    )
-    only_object = "if(document.error IS NULL AND size(document.list) = 1, document.list[0], NULL)"
-    objects = project(project(lines, "*", document=document), *lines.columns, object=only_object)
-    typed = " AND ".join(
-        f"coalesce(schema_of_variant(object.{field.name}), 'VOID')"
-        f" IN ('VOID', '{_JSON_TYPES.get(field.type, 'STRING')}')"
-        for field in fields
-    )
+    schema = ", ".join(f"{field.name} variant" for field in fields)
+    options = literals(chain.from_iterable(_STRICT_JSON.items()))
+    parsed = f"from_json(line_text, '{schema}, unparsed string', map({options}))"
+    sound = [
+        f"line_text RLIKE {literal(_JSON_OBJECT)}",
+        "object.unparsed IS NULL",
+        # The parser ignores whatever follows the object. In a list, that would show.
+        "json_array_length(concat('[', line_text, ', 0]')) <=> 2",
+        *(
+            f"coalesce(schema_of_variant(object.{field.name}), 'VOID')"
+            f" IN ('VOID', '{_JSON_TYPES.get(field.type, 'STRING')}')"
+            for field in fields
+        ),
+    ]
     texts = ", ".join(f"string(object.{field.name}) AS {field.name}" for field in fields)
-    well_formed = f"object IS NOT NULL AND {typed}"
-    return project(objects, *lines.columns, well_formed=well_formed, texts=f"struct({texts})")
+    return project(
+        project(lines, "*", object=parsed),
+        *lines.columns,
+        well_formed=" AND ".join(sound),
+        texts=f"struct({texts})",
+    )
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,6 @@ EXPORT_LINES = Table(
 )
 
 LINES_PER_PIECE = 500_000
-_STAMP = "yyyyMMddHHmmss.SSSSSS"
 
 # Where a line came from: by its file's own metadata, or by the folder name of an archived piece.
 _FILE_ORIGIN = {
@@ -32,7 +31,7 @@ _FILE_ORIGIN = {
 }
 _PIECE_ORIGIN = {
     "first_line": "bigint(split(piece, '_', 3)[0])",
-    "landed_at": f"to_timestamp_ntz(split(piece, '_', 3)[1], '{_STAMP}')",
+    "landed_at": f"CAST(split(piece, '_', 3)[1] AS {TIME})",
     "file_name": "url_decode(split(piece, '_', 3)[2])",
 }
 
@@ -71,7 +70,7 @@ def land_archive(lines: DataFrame, folder: str) -> None:
     chunk = f"file_name, landed_at, line_no DIV {LINES_PER_PIECE}"
     follows = f"lag(line_no) OVER (PARTITION BY {chunk} ORDER BY line_no) = line_no - 1"
     first_line = f"max(if(follows, NULL, line_no)) OVER (PARTITION BY {chunk} ORDER BY line_no)"
-    name = f"{first_line}, date_format(landed_at, '{_STAMP}'), url_encode(file_name)"
+    name = f"{first_line}, string(landed_at), url_encode(file_name)"
     pieces = project(project(lines, "*", follows=follows), "*", piece=f"concat_ws('_', {name})")
     ordered = pieces.sortWithinPartitions("piece", "line_no").selectExpr("piece", "line_text")
     ordered.write.partitionBy("piece").text(folder)

@@ -30,11 +30,11 @@ class FileStream:
         reader = self.warehouse.spark.readStream.schema(table.ddl)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def run(self, name: str, rows: DataFrame, apply: Callable[[DataFrame], None]) -> None:
-        """Give each batch of ``rows`` to ``apply``, and publish that call's writes together.
+    def maintain(self, name: str, rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataFrame:
+        """Let ``apply`` write each batch of ``rows`` into the table ``name``, and return the table.
 
-        A stop between publishing and saving progress repeats the batch, so ``apply`` must give the
-        same tables when it sees a batch twice.
+        All writes of one call are published together. A stop between that and the saving of
+        progress repeats the batch, so ``apply`` must give the same tables when it sees one twice.
         """
 
         def publish(batch: DataFrame, _batch_id: int) -> None:
@@ -48,6 +48,9 @@ class FileStream:
             query.awaitTermination()
         finally:
             query.stop()
+        if not self.warehouse.has(name):
+            publish(self.warehouse.spark.createDataFrame([], rows.schema), 0)
+        return self.warehouse.read(name)
 
     def backfill(self, feed: DataFrame, waves: int = 3) -> Iterator[int]:
         """Land a stored feed in waves of load time, oldest first, pausing after each wave."""

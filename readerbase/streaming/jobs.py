@@ -43,8 +43,7 @@ def ingest_events(stream: FileStream, table: Table = WEB_EVENTS) -> DataFrame:
         new = _unseen(batch, warehouse.find(table.name), table)
         warehouse.append(table.name, new, partitions_for(table, batch))
 
-    stream.run(table.name, stream.read(table), apply)
-    return warehouse.read(table.name)
+    return stream.maintain(table.name, stream.read(table), apply)
 
 
 def maintain_bridge(stream: FileStream) -> DataFrame:
@@ -53,10 +52,11 @@ def maintain_bridge(stream: FileStream) -> DataFrame:
     Spark's state store holds one row per device, including those nobody has signed in on yet, and
     hands over the devices that a batch touched.
     """
-    warehouse, name = stream.warehouse, IDENTITY_BRIDGE.name
-    changes = build_bridge(stream.read(WEB_EVENTS))
-    stream.run(name, changes, lambda changed: warehouse.patch(name, changed, [IDENTITY_BRIDGE.key]))
-    return warehouse.read(name)
+
+    def apply(changed: DataFrame) -> None:
+        stream.warehouse.patch(IDENTITY_BRIDGE.name, changed, [IDENTITY_BRIDGE.key])
+
+    return stream.maintain(IDENTITY_BRIDGE.name, build_bridge(stream.read(WEB_EVENTS)), apply)
 
 
 def maintain_commerce_features(stream: FileStream) -> DataFrame:
@@ -69,8 +69,7 @@ def maintain_commerce_features(stream: FileStream) -> DataFrame:
         theirs = _rows_of(readers, warehouse.read(clicks.name), clicks)
         warehouse.patch(COMMERCE_FEATURES, features.commerce_features(theirs), ["user_id"])
 
-    stream.run(COMMERCE_FEATURES, stream.read(clicks), apply)
-    return warehouse.read(COMMERCE_FEATURES)
+    return stream.maintain(COMMERCE_FEATURES, stream.read(clicks), apply)
 
 
 def maintain_subscription_features(stream: FileStream, as_of: date = DEFAULTS.as_of) -> DataFrame:
@@ -95,8 +94,7 @@ def maintain_subscription_features(stream: FileStream, as_of: date = DEFAULTS.as
         current = readers.join(features.subscription_features(theirs, as_of), "user_id", "left")
         warehouse.patch(SUBSCRIPTION_FEATURES, current, ["user_id"], "has_subscription IS NULL")
 
-    stream.run(SUBSCRIPTION_FEATURES, stream.read(table), apply)
-    return warehouse.read(SUBSCRIPTION_FEATURES)
+    return stream.maintain(SUBSCRIPTION_FEATURES, stream.read(table), apply)
 
 
 def maintain_visits(stream: FileStream, settings: SourceSettings = DEFAULTS.sources) -> DataFrame:
@@ -112,9 +110,8 @@ def maintain_visits(stream: FileStream, settings: SourceSettings = DEFAULTS.sour
             fragments = fragments.unionByName(reopened.drop("bounced"))
         warehouse.patch(VISITS, sessions.merge_visits(fragments, settings), key)
 
-    events = stream.read(WEB_EVENTS).where("session_id IS NOT NULL")
-    stream.run(VISITS, events.selectExpr("event_id", "created_at", *sessions.SESSION_INPUTS), apply)
-    return warehouse.read(VISITS)
+    events = stream.read(WEB_EVENTS).selectExpr("event_id", "created_at", *sessions.SESSION_INPUTS)
+    return stream.maintain(VISITS, events.where("session_id IS NOT NULL"), apply)
 
 
 def _unseen(batch: DataFrame, stored: DataFrame | None, table: Table) -> DataFrame:
