@@ -1,57 +1,64 @@
 """How many natural groups the audience has, judged by density and without naming a number.
 
-Spark compresses all readers into a few hundred micro-clusters, which then act as data bubbles
-(Breunig et al., 2001). Groups are the most persistent branches of their density hierarchy (Campello,
-Moulavi and Sander, 2013). This approximates density clustering of the readers themselves, at a cost
-that is linear in their number.
+Groups are the most persistent branches of the density hierarchy (Campello, Moulavi and Sander,
+2013). The hierarchy is built on a few hundred anchor readers instead of on everyone (as in Jang and
+Jiang, 2019), but every reader counts: Spark measures the density around each anchor and the gaps
+between the anchors' cells over the whole matrix, at a cost that is linear in its size.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from readerbase.modeling.geometry import squared_distances
-from readerbase.modeling.matrix import Totals, feature_matrix
+from readerbase.modeling.matrix import Arrays, Block, Matrix, feature_matrix
 from readerbase.modeling.scaling import fit_scaler
-from readerbase.modeling.summary import summarize
+from readerbase.modeling.summary import Summary, summarize
 from readerbase.operators.frames import from_records
 from readerbase.settings import DEFAULTS, ClusteringSettings
 
-BUBBLES_PER_DRAW = 160
+ANCHORS_PER_DRAW = 200
 # However small the audience, fewer readers than this are not a group.
 MIN_GROUP_USERS = 5
+# A group lies at least this many times its own tightest spacing from the next. Smaller dips in
+# density arise by chance within a single cloud.
+MIN_SEPARATION = 1.5
+# The radii, in z-scores and 4% apart, within which readers are counted around each anchor.
+RADII = np.geomspace(1e-3, 1e3, 350)
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Branch:
-    """Connected bubbles: their readers, the sum of the densities at which those joined, and the
-    best choice of groups among the branch's descendants with its total persistence."""
+    """Connected cells. ``mass`` sums the densities at which their readers joined, and ``groups``
+    holds the sizes of the best choice among its descendants, whose total is ``persistence``."""
 
     users: float
+    peak_density: float
     mass: float
-    groups: list[float] = field(default_factory=list)
+    groups: tuple[float, ...] = ()
     persistence: float = 0.0
 
-    def close(self, density: float) -> tuple[list[float], float]:
+    def close(self, density: float) -> tuple[tuple[float, ...], float]:
         """The better of itself and its descendants, once it meets another group at ``density``."""
         own = self.mass - self.users * density
         if self.groups and own < self.persistence:
             return self.groups, self.persistence
-        return [self.users], own
+        return (self.users,), own
 
 
 def discover_k(readers: DataFrame, settings: ClusteringSettings = DEFAULTS.clustering) -> DataFrame:
     """One row: ``natural_k``, the size of each dense group, and the readers left as noise."""
     with feature_matrix(readers, fit_scaler(readers)) as matrix:
-        summaries = summarize(matrix, [settings.seed], BUBBLES_PER_DRAW)
-    users = sum(int(summary.totals.users.sum()) for summary in summaries)
-    smallest = max(math.ceil(Fraction(str(settings.min_cluster_share)) * users), MIN_GROUP_USERS)
-    sizes = _dense_groups(summaries[0].totals, smallest) if users >= smallest else []
+        summaries = summarize(matrix, [settings.seed], ANCHORS_PER_DRAW)
+        users = sum(int(summary.totals.users.sum()) for summary in summaries)
+        min_share = Fraction(str(settings.min_cluster_share))
+        smallest = max(math.ceil(min_share * users), MIN_GROUP_USERS)
+        sizes = _dense_groups(matrix, summaries[0], smallest) if users >= smallest else []
     record = {
         "natural_k": len(sizes),
         "users": users,
@@ -66,38 +73,52 @@ def discover_k(readers: DataFrame, settings: ClusteringSettings = DEFAULTS.clust
     return from_records(readers.sparkSession, [record], columns)
 
 
-def _dense_groups(bubbles: Totals, smallest: int) -> list[int]:
-    """Join bubbles from the densest link down, and give the sizes of the groups that persist."""
-    densities = 1 / np.maximum(_reachability(bubbles, smallest), 1e-9)
-    branches = [_Branch(n, n * own) for n, own in zip(bubbles.users, densities.diagonal())]
+def _dense_groups(matrix: Matrix, summary: Summary, smallest: int) -> list[int]:
+    """Join cells from the densest link down, and give the sizes of the groups that persist."""
+    cores = _core_distances(matrix, summary.anchors, smallest)
+    reachability = np.maximum(_gaps(matrix, summary.anchors), np.maximum.outer(cores, cores))
+    branches = [_Branch(n, 1 / core, n / core) for n, core in zip(summary.totals.users, cores)]
     branch_of = np.arange(len(branches))
     firsts, seconds = np.triu_indices(len(branches), 1)
-    for link in np.argsort(-densities[firsts, seconds], kind="stable"):
+    for link in np.argsort(reachability[firsts, seconds], kind="stable"):
         a, b = branch_of[firsts[link]], branch_of[seconds[link]]
         if a != b:
-            density = densities[firsts[link], seconds[link]]
+            density = 1 / reachability[firsts[link], seconds[link]]
             branches[a] = _joined(branches[a], branches[b], density, smallest)
             branch_of[branch_of == b] = a
     root = branches[branch_of[0]]
     return sorted(map(int, root.groups or [root.users]), reverse=True)
 
 
-def _reachability(bubbles: Totals, smallest: int) -> np.ndarray:
-    """Mutual reachability, from the root-mean-square distance between two bubbles' readers."""
-    spread = bubbles.costs / bubbles.users
-    apart = np.sqrt(squared_distances(bubbles.means, bubbles.means) + spread[:, None] + spread)
-    neighbours = np.argsort(apart, axis=1)
-    enough = (np.cumsum(bubbles.users[neighbours], axis=1) >= smallest).argmax(axis=1)
-    core = np.sort(apart, axis=1)[np.arange(len(apart)), enough]
-    return np.maximum(apart, np.maximum.outer(core, core))
+def _core_distances(matrix: Matrix, anchors: np.ndarray, neighbours: int) -> np.ndarray:
+    """Per anchor, the smallest of the radii that holds that many readers."""
+
+    def rings(block: Block) -> Arrays:
+        ring = np.searchsorted(RADII[:-1] ** 2, squared_distances(anchors, block.points))
+        return [np.array([np.bincount(own, block.users, len(RADII)) for own in ring])]
+
+    [counts] = matrix.fold(rings)
+    return RADII[(counts.cumsum(axis=1) >= neighbours).argmax(axis=1)]
+
+
+def _gaps(matrix: Matrix, anchors: np.ndarray) -> np.ndarray:
+    """For every two cells, how close a reader of either comes to the anchor of the other."""
+
+    def approaches(block: Block) -> Arrays:
+        squared = squared_distances(block.points, anchors)
+        homes, cells = squared.argmin(axis=1), range(len(anchors))
+        return [np.array([squared[homes == cell].min(axis=0, initial=np.inf) for cell in cells])]
+
+    [closest] = matrix.fold(approaches, np.minimum)
+    return np.sqrt(np.minimum(closest, closest.T))
 
 
 def _joined(a: _Branch, b: _Branch, density: float, smallest: int) -> _Branch:
-    small, large = sorted([a, b], key=lambda branch: branch.users)
+    minor, major = sorted([a, b], key=lambda side: (side.users >= smallest, side.peak_density))
     users = a.users + b.users
-    if large.users < smallest:
-        return _Branch(users, users * density)
-    if small.users < smallest:
-        return _Branch(users, large.mass + small.users * density, large.groups, large.persistence)
+    if major.users < smallest:
+        return _Branch(users, density, users * density)
+    if minor.users < smallest or minor.peak_density < MIN_SEPARATION * density:
+        return replace(major, users=users, mass=major.mass + minor.users * density)
     (groups_a, kept_a), (groups_b, kept_b) = a.close(density), b.close(density)
-    return _Branch(users, users * density, groups_a + groups_b, kept_a + kept_b)
+    return _Branch(users, major.peak_density, users * density, groups_a + groups_b, kept_a + kept_b)

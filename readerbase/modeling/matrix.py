@@ -18,7 +18,7 @@ from readerbase.operators.frames import aggregate, project
 from readerbase.sources.scratch import checkpoint
 
 # At most this many partial results of a pass are collected; more are first merged in tasks.
-MAX_COLLECTED_PARTS = 64
+MAX_COLLECTED_PARTS = 32
 
 Arrays = list[np.ndarray]
 
