@@ -4,4 +4,11 @@ Eight reader feeds become one row of features per account, then behavioural pers
 propensity scores. The README has a map of the package.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in tasks travel with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -68,7 +68,7 @@ def ingest_export(
     ]
     with warehouse.atomic():
         written, refused, files = side_by_side(
-            warehouse.spark, lambda append: warehouse.append(*append), appends
+            warehouse.spark, lambda append: warehouse.append(*append).row_count, appends
         )
     log.info("%s: wrote %d rows and refused %d lines of %d files", table.name, written, refused, files)
     return Ingested(judged.selectExpr(*_LINE, "status", *table.columns), written)
@@ -90,7 +90,7 @@ def _with_status(
     if stored:
         # Narrowing the stored keys to the delivered ones spares the large table a shuffle.
         keys = union_all(rows.selectExpr(table.key) for rows in stored).distinct()
-        taken = keys.join(parsed.selectExpr(table.key), table.key, "left_semi")
+        taken = keys.join(parsed.selectExpr(table.key).distinct(), table.key, "left_semi")
         firsts = firsts.join(taken, table.key, "left_anti")
     joined = checked.join(project(firsts, "at.*", is_first="true"), _LINE, "left")
     status = "coalesce(fault, if(is_first, 'loaded', 'duplicate'))"

@@ -6,7 +6,3 @@ of a model selection read the data about as often as a single fit does. MLlib's
 share passes or start from saved centroids, and its bisecting k-means and Gaussian mixture do not
 cope with the duplicated and constant features of this matrix.
 """
-
-from readerbase.session import ship_with_tasks
-
-ship_with_tasks(__name__)

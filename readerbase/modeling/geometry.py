@@ -49,9 +49,9 @@ def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Squared distances from one matrix product. Equal points are at exactly 0."""
-    squared = (-2 * points) @ others.T
-    squared += (1 - NOISE) * squared_norms(points)[:, None]
-    squared += (1 - NOISE) * squared_norms(others)
+    left = [-2 * points, (1 - NOISE) * squared_norms(points), np.ones(len(points))]
+    right = [others, np.ones(len(others)), (1 - NOISE) * squared_norms(others)]
+    squared = np.column_stack(left) @ np.column_stack(right).T
     return np.maximum(squared, 0, out=squared)
 
 
@@ -61,3 +61,11 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     excess = norms - 2 * (points @ centres.T)
     margin = NOISE * (squared_norms(points) + norms.max())
     return (excess <= (excess.min(axis=1) + margin)[:, None]).argmax(axis=1)
+
+
+def nearer_to_second(points: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each pair of centres, which points are nearer to its second. Ties go to the first."""
+    first, second = pairs.reshape(-1, 2, points.shape[1]).swapaxes(0, 1)
+    first_norms, second_norms = squared_norms(first)[:, None], squared_norms(second)[:, None]
+    lead = 2 * (second - first) @ points.T + (first_norms - second_norms)
+    return lead > NOISE * (squared_norms(points) + np.maximum(first_norms, second_norms))

@@ -8,7 +8,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 
-from readerbase.modeling.geometry import nearest, squared_distances
+from readerbase.modeling.geometry import nearer_to_second, nearest, squared_distances
 from readerbase.modeling.matrix import Arrays, Block, Matrix, Totals, tally
 from readerbase.modeling.summary import Summary
 
@@ -68,11 +68,13 @@ class SplitTree:
 
     def assign(self, points: np.ndarray) -> np.ndarray:
         labels = np.zeros(len(points), int)
-        for split, (parent, halves) in enumerate(zip(self.parents, self.halves)):
-            members = np.flatnonzero(labels == parent)
-            labels[members[nearest(points[members], halves) == 1]] = split + 1
+        for split, leaves in enumerate(nearer_to_second(points, self.halves)):
+            labels[leaves & (labels == self.parents[split])] = split + 1
         return labels
 
+    def cut_to(self, clusters: int) -> SplitTree:
+        return SplitTree(self.parents[: clusters - 1], self.halves[: clusters - 1])
+
     def refit(self, totals: Totals) -> SplitTree:
         """One 2-means step for every split at once, by adding up the leaves from the last split."""
         users, sums, halves = totals.users.copy(), totals.sums.copy(), self.halves.copy()
@@ -90,8 +92,14 @@ def fit_kmeans(matrix: Matrix, plans: Sequence[tuple[Summary, int]]) -> list[Fit
 
 
 def fit_bisecting(matrix: Matrix, plans: Sequence[tuple[Summary, int]]) -> list[Fit]:
-    """A bisecting k-means fit for each pair of summary and cluster count."""
-    return _settle(matrix, [starting_model(_seed_tree, *plan) for plan in plans])
+    """A bisecting k-means fit for each pair of summary and cluster count.
+
+    A summary's trees all begin with the same splits, so only the largest is seeded.
+    """
+    most = max(clusters for _, clusters in plans)
+    summaries = {summary.seed: summary for summary, _ in plans}
+    trees = {seed: starting_model(_seed_tree, summary, most) for seed, summary in summaries.items()}
+    return _settle(matrix, [trees[summary.seed].cut_to(clusters) for summary, clusters in plans])
 
 
 def refine(matrix: Matrix, centres: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray]:

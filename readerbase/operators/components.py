@@ -12,11 +12,8 @@ from pyspark.sql import DataFrame
 from readerbase.operators.frames import aggregate, assign, project
 from readerbase.operators.identity import sign_in_pairs
 from readerbase.operators.joins import lookup_join
-from readerbase.session import ship_with_tasks
 from readerbase.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
 # A task looks at this many Arrow batches of links at a time: a million links by default.
 BATCHES_PER_CHUNK = 100
 

@@ -11,10 +11,12 @@ from readerbase.functions import percent
 def with_total(groups: DataFrame, count: str) -> DataFrame:
     """Add ``total``, the sum of ``count`` over all groups.
 
-    A scalar subquery reuses the aggregate's shuffle where it can. A window would gather all groups
-    in one task, and a dirty category column can have any number of them.
+    A window would gather all groups in one task, and a dirty category column can have any number
+    of them. The subquery names every column so that none is pruned from its side: Spark then finds
+    the same shuffle on both sides and reads the table once.
     """
-    return groups.withColumn("total", groups.selectExpr(f"sum({count})").scalar())
+    whole = groups.selectExpr(f"struct(sum({count}) AS total, max(hash(*)))").scalar()
+    return groups.withColumn("total", whole["total"])
 
 
 def with_percent(groups: DataFrame, count: str, after: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from readerbase.functions import first_match, literals, mean, percent
 from readerbase.operators.enrichment import with_email_tier, with_newsletter_rollup
 from readerbase.operators.frames import aggregate, project
-from readerbase.operators.shares import top_rows, with_percent
+from readerbase.operators.shares import top_rows, with_percent, with_total
 from readerbase.settings import DEFAULTS, SourceSettings
 from readerbase.sources.schemas import MONEY, NEWSLETTERS
 
@@ -45,9 +45,10 @@ def traffic_breakdown(
     tagged = events.selectExpr(
         "user_pseudo_id", f"stack({len(dimensions)}, {pairs}) AS (dimension, dimension_value)"
     )
-    groups = _traffic(tagged, "dimension", "dimension_value")
-    all_events = "sum(event_count) OVER (PARTITION BY dimension)"
-    return project(groups, "*", pct=percent("event_count", all_events))
+    groups = with_total(_traffic(tagged, "dimension", "dimension_value"), "event_count")
+    # The total counts every event once per dimension.
+    share = percent(f"event_count * {len(dimensions)}", "total")
+    return project(groups, "* EXCEPT (total)", pct=share)
 
 
 def top_events(events: DataFrame, k: int = 10) -> DataFrame:

@@ -11,7 +11,7 @@ from readerbase.sources.schemas import AFFILIATE_CLICKS, SUBSCRIPTIONS, WEB_EVEN
 from readerbase.sources.scratch import new_folder
 from readerbase.sources.warehouse import Warehouse
 from readerbase.streaming import jobs
-from readerbase.streaming.file_stream import FileStream
+from readerbase.streaming.file_stream import Backfill, FileStream
 
 
 def stream_ingest_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,5 @@ def stream_subscription_features(spark: SparkSession, data_dir: str) -> DataFram
 def _backfill(
     spark: SparkSession, data_dir: str, table: Table, job: Callable[[FileStream], DataFrame]
 ) -> DataFrame:
-    """Run the job after each wave of files; every run resumes from the progress of the last."""
-    stream = FileStream(Warehouse.scratch(spark), new_folder(spark, "landing"))
-    for _ in stream.backfill(Feeds(spark, data_dir).raw(table)):
-        maintained = job(stream)
-    return maintained
+    feed = Feeds(spark, data_dir).raw(table)
+    return job(Backfill(Warehouse.scratch(spark), new_folder(spark, "landing"), feed=feed))

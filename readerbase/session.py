@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -38,8 +37,3 @@ def side_by_side(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions inside the tasks that use them, so executors need no install."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -38,11 +38,16 @@ class Storage:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft, final = self._path(f"{path}.{uuid4().hex}.draft"), self._path(path)
-        stream = self._fs.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(path)
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        destination = self._path(target)
+        if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
+            raise FileExistsError(target)

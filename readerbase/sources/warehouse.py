@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from itertools import count
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +31,13 @@ DEFAULT_TENANT = "public"
 MAX_PATCHES = 16
 
 
+class Appended(NamedTuple):
+    """How many rows an append wrote, and a way to read just those back."""
+
+    row_count: int
+    read: Callable[[], DataFrame]
+
+
 class Warehouse:
     """The tables of one tenant under ``root``. Other tenants' folders are never touched."""
 
@@ -129,8 +137,8 @@ class Warehouse:
                 own_types = {name: types[name] for name in columns}
                 self._draft["tables"][table] = _new_entry([folder], own_types, partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Add rows without rewriting stored ones, and return how many were written.
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Appended:
+        """Add rows without rewriting stored ones.
 
         ``partition_by`` lays out a new table; an existing one keeps its layout and types.
         """
@@ -145,7 +153,7 @@ class Warehouse:
                 self._draft["tables"][table] = written
             elif counter.get["rows"]:
                 stored["folders"] = stored["folders"] + written["folders"]
-        return counter.get["rows"]
+        return Appended(counter.get["rows"], partial(self._scan, written))
 
     def patch(
         self, table: str, rows: DataFrame, key: Sequence[str], deleted: str | None = None

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from readerbase.functions import literal
+from readerbase.functions import first_match, literal
+from readerbase.operators.frames import project
+from readerbase.sources.files import Storage
 from readerbase.sources.schemas import Table
 from readerbase.sources.warehouse import Warehouse
 
@@ -28,7 +31,8 @@ class FileStream:
 
     def read(self, table: Table) -> DataFrame:
         reader = self.warehouse.spark.readStream.schema(table.ddl)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        return reader.parquet(self.folder)
 
     def maintain(self, name: str, rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataFrame:
         """Let ``apply`` write each batch of ``rows`` into the table ``name``, and return the table.
@@ -45,18 +49,49 @@ class FileStream:
         writer = rows.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
         query = writer.start(checkpointLocation=f"{self.warehouse.home}/streams/{name}")
         try:
-            query.awaitTermination()
+            self._follow(query)
         finally:
             query.stop()
         if not self.warehouse.has(name):
             publish(self.warehouse.spark.createDataFrame([], rows.schema), 0)
         return self.warehouse.read(name)
 
-    def backfill(self, feed: DataFrame, waves: int = 3) -> Iterator[int]:
-        """Land a stored feed in waves of load time, oldest first, pausing after each wave."""
-        first, last = feed.selectExpr("min(created_at)", "max(created_at)").first()
-        cuts = [first + (last - first) * wave / waves for wave in range(1, waves)] if first else []
-        reached = ["true", *(f"created_at >= {literal(cut)}" for cut in cuts), "false"]
-        for wave, (start, end) in enumerate(pairwise(reached)):
-            feed.where(f"{start} AND NOT {end}").write.parquet(self.folder, mode="append")
-            yield wave
+    def _follow(self, query: StreamingQuery) -> None:
+        query.awaitTermination()
+
+
+@dataclass(frozen=True, kw_only=True)
+class Backfill(FileStream):
+    """A stream that first brings a job up to date with a stored ``feed``, and then returns.
+
+    The feed lands in ``waves`` of load time, oldest first. A ``FileStream`` on the same folder
+    carries on from there.
+    """
+
+    feed: DataFrame
+    waves: int = 3
+    poll: str = "0 seconds"
+
+    def read(self, table: Table) -> DataFrame:
+        Storage(self.warehouse.spark, self.folder).make_folder(self.folder)
+        return super().read(table)
+
+    def _follow(self, query: StreamingQuery) -> None:
+        # One pass writes all waves to a folder whose leading underscore hides it from the stream.
+        name = f"backfill-{uuid4().hex}"
+        in_waves = project(self.feed, "*", wave=self._wave())
+        in_waves.write.partitionBy("wave").parquet(f"{self.folder}/_{name}")
+        storage = Storage(self.warehouse.spark, self.folder)
+        for wave in range(self.waves):
+            if storage.exists(staged := f"{self.folder}/_{name}/wave={wave}"):
+                storage.move(staged, f"{self.folder}/{name}-{wave}")
+                query.processAllAvailable()
+
+    def _wave(self) -> str:
+        """Expression: which of the equal spans of load time the row falls in."""
+        first, last = self.feed.selectExpr("min(created_at)", "max(created_at)").first()
+        if first is None:
+            return "0"
+        ends = [first + (last - first) * wave / self.waves for wave in range(1, self.waves)]
+        spans = [(f"created_at < {literal(end)}", wave) for wave, end in enumerate(ends)]
+        return first_match(spans, self.waves - 1)

@@ -26,13 +26,12 @@ from readerbase.sources.schemas import (
     WEB_EVENTS,
     Table,
 )
-from readerbase.sources.scratch import materialize
 from readerbase.streaming.file_stream import FileStream
 
 COMMERCE_FEATURES = "commerce_features"
 SUBSCRIPTION_FEATURES = "subscription_features"
 VISITS = "visits"
-COUNTED_EVENTS = "visit_event_ids"
+VISIT_EVENTS = "visit_events"
 
 
 def ingest_events(stream: FileStream, table: Table = WEB_EVENTS) -> DataFrame:
@@ -102,8 +101,8 @@ def maintain_visits(stream: FileStream, settings: SourceSettings = DEFAULTS.sour
     warehouse, key = stream.warehouse, list(sessions.SESSION_KEY)
 
     def apply(batch: DataFrame) -> None:
-        new = materialize(_unseen(batch, warehouse.find(COUNTED_EVENTS), WEB_EVENTS))
-        warehouse.append(COUNTED_EVENTS, new.selectExpr("event_id", "created_at"))
+        unseen = _unseen(batch, warehouse.find(VISIT_EVENTS), WEB_EVENTS)
+        new = warehouse.append(VISIT_EVENTS, unseen).read()
         fragments = sessions.visit_fragments(new, settings)
         if (stored := warehouse.find(VISITS)) is not None:
             reopened = stored.join(new.selectExpr(*key).distinct(), key, "left_semi")

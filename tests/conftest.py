@@ -1,5 +1,6 @@
 """Fixtures shared by all tests."""
 
+import contextlib
 import os
 
 import pytest
@@ -14,15 +15,17 @@ from tests.support import session_options, write_feeds
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    builder = (
         session_builder("readerbase-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
     )
+    # Started from elsewhere, the Python workers cannot import the package, as on a bare cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

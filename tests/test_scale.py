@@ -1,6 +1,7 @@
 """Plans and operators that must hold up when tables are large and keys are skewed."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -95,6 +96,21 @@ def test_scoring_measures_distances_once_and_never_shuffles(spark, data_dir, que
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "keys"),
+    [
+        (reports.web_traffic_breakdown, "dimension, dimension_value"),
+        (reports.push_platform_summary, "platform"),
+    ],
+)
+def test_a_total_reuses_the_last_shuffle_of_its_report(spark, data_dir, query, keys):
+    report = query(spark, data_dir)
+    report.collect()
+    plan = re.sub(r"#\d+", "", physical_plan(report))
+    assert re.search(rf"ReusedExchange .* hashpartitioning\({keys}, \d+\)", plan)
+    assert "Window" not in plan
+
+
 def test_top_lists_filter_in_the_scan_and_do_not_sort_the_table(spark, data_dir):
     plan = physical_plan(reports.top_loyalists(spark, data_dir))
     assert "TakeOrderedAndProject" in plan and "EqualTo(persona_label,loyalist)" in plan

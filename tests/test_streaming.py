@@ -11,11 +11,12 @@ from readerbase.plans import plain_sql
 from readerbase.sources.files import Storage
 from readerbase.sources.schemas import AFFILIATE_CLICKS, SUBSCRIPTIONS, WEB_EVENTS
 from readerbase.streaming import jobs
-from readerbase.streaming.file_stream import FileStream
+from readerbase.streaming.file_stream import Backfill, FileStream
 from tests.support import (
     Stop,
     arrow_table,
     assert_same_rows,
+    frame,
     may,
     read_feed,
     run_sql,
@@ -65,6 +66,16 @@ def test_shuffled_batches_with_stops(stream, awkward_dir, monkeypatch, job, tabl
     assert_same_rows(job(stream).collect(), run_sql(plain_sql(result), awkward_dir)[1])
 
 
+def test_a_stream_carries_on_from_a_backfill(spark, stream):
+    events = [{"event_id": f"e{day}", "created_at": may(day)} for day in (9, 1, 5, 12)]
+    feed = frame(spark, WEB_EVENTS, events[:3])
+    jobs.ingest_events(Backfill(stream.warehouse, stream.folder, feed=feed))
+    batches = map(spark.read.parquet, stream.warehouse.folders("web_events"))
+    assert [values(batch, "event_id") for batch in batches] == [["e1"], ["e5"], ["e9"]]
+    land(stream, WEB_EVENTS, "later", events[2:])
+    assert values(jobs.ingest_events(stream), "event_id") == ["e1", "e12", "e5", "e9"]
+
+
 def test_a_late_event_joins_two_visits(stream):
     def events(*times):
         return [{"user_pseudo_id": "d", "session_id": "s", "event_timestamp": at} for at in times]

@@ -53,10 +53,10 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
 
 
 def test_appends_keep_stored_files_types_and_layout(spark, warehouse):
-    assert warehouse.append("a", numbers(spark, (1, 1), (2, 1)), partition_by=["value"]) == 2
+    assert warehouse.append("a", numbers(spark, (1, 1), (2, 1)), partition_by=["value"]).row_count == 2
     [first] = warehouse.folders("a")
-    assert warehouse.append("a", spark.range(3, 4).selectExpr("2 AS value", "id")) == 1
-    assert warehouse.append("a", numbers(spark, (9, 9)).where("id < 0")) == 0
+    assert warehouse.append("a", spark.range(3, 4).selectExpr("2 AS value", "id")).row_count == 1
+    assert warehouse.append("a", numbers(spark, (9, 9)).where("id < 0")).row_count == 0
     kept, added = warehouse.folders("a")
     assert kept == first and Path(added, "value=2").is_dir()
     assert values(warehouse.read("a")) == [(1, 1), (2, 1), (3, 2)]
