@@ -126,7 +126,7 @@ class Commands:
         return select.select_model(self.warehouse, self.settings)
 
     def segment(self) -> DataFrame:
-        """Fit a model on the stored features and write its results back; fail if it is held back."""
+        """Fit a model on the stored features and publish its results; fail if it is held back."""
         settings = select.with_selected_model(self.warehouse, self.settings)
         store = self.warehouse.read(FEATURE_STORE.name)
         return self._published(segment.segment_audience(self.warehouse, store, settings))

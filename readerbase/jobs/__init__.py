@@ -1 +1 @@
-"""Jobs that change a tenant's tables. Each publishes all of its writes or none, and can be rerun."""
+"""Jobs that change a tenant's tables. Each publishes all its writes or none, and can be rerun."""

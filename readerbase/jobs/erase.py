@@ -64,7 +64,8 @@ def _compare(
 ) -> DataFrame:
     # A row of neither stage keeps an empty table in the report.
     listed = [{"table_name": name} for name in before]
-    parts = [from_records(warehouse.spark, listed, "table_name string, stage string, user_id string")]
+    columns = "table_name string, stage string, user_id string"
+    parts = [from_records(warehouse.spark, listed, columns)]
     for stage, tables in {"before": before, "after": after}.items():
         for name, rows in tables.items():
             parts.append(project(rows, "user_id", table_name=literal(name), stage=literal(stage)))

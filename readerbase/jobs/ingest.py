@@ -70,7 +70,7 @@ def ingest_export(
         written, refused, files = side_by_side(
             warehouse.spark, lambda append: warehouse.append(*append).row_count, appends
         )
-    log.info("%s: wrote %d rows and refused %d lines of %d files", table.name, written, refused, files)
+    log.info("%s: %d rows written, %d lines refused, %d files", table.name, written, refused, files)
     return Ingested(judged.selectExpr(*_LINE, "status", *table.columns), written)
 
 
@@ -86,7 +86,8 @@ def _with_status(
     checked = project(checked, *parsed.columns, fault=first_match(faults))
 
     # Each new key's first sound line is joined back by its line, so copies cannot skew the join.
-    firsts = aggregate(checked.where("fault IS NULL"), table.key, at="min(struct(file_name, line_no))")
+    sound = checked.where("fault IS NULL")
+    firsts = aggregate(sound, table.key, at="min(struct(file_name, line_no))")
     if stored:
         # Narrowing the stored keys to the delivered ones spares the large table a shuffle.
         keys = union_all(rows.selectExpr(table.key) for rows in stored).distinct()

@@ -67,7 +67,9 @@ def merge_subscriptions(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     return warehouse.replace(SUBSCRIPTIONS.name, merged, audit=["action"])
 
 
-def merge_push_subscribers(warehouse: Warehouse, batch: DataFrame, accounts: DataFrame) -> DataFrame:
+def merge_push_subscribers(
+    warehouse: Warehouse, batch: DataFrame, accounts: DataFrame
+) -> DataFrame:
     """Upsert push opt-ins, tied to ``accounts`` by external id. Returns the table."""
     stored = warehouse.find(PUSH_SUBSCRIBERS.name)
     merged = merge_versions(stored, identity.stitch_push(batch, accounts), PUSH_SUBSCRIBERS)

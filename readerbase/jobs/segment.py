@@ -51,7 +51,8 @@ def segment_audience(
     scored = Scorer(warehouse.spark, run, settings).model_columns(features, clustering.cluster_id())
 
     with warehouse.atomic():
-        results = warehouse.replace(SEGMENTATION, project(scored, "*", published=literal(published)))
+        judged = project(scored, "*", published=literal(published))
+        results = warehouse.replace(SEGMENTATION, judged)
         if published:
             _write_back(warehouse, results)
         entry = {

@@ -95,10 +95,12 @@ class WeeklyRun:
         if (previous := warehouse.find(PREVIOUS_STORE)) is not None:
             means = monitoring.feature_drift(previous, fresh, quality)
             clustered = warehouse.read(segment.SEGMENTATION).where("cluster_id IS NOT NULL")
-            mix = monitoring.persona_drift(previous.where("cluster_id IS NOT NULL"), clustered, quality)
+            were_clustered = previous.where("cluster_id IS NOT NULL")
+            mix = monitoring.persona_drift(were_clustered, clustered, quality)
             alerts.append(_alerts("feature_drift", "feature", means.where("alert AND drifted")))
             alerts.append(_alerts("persona_drift", "persona_label", mix.where("alert")))
-        warehouse.append(ALERTS, project(union_all(alerts), "*", as_of=literal(self.settings.as_of)))
+        dated = project(union_all(alerts), "*", as_of=literal(self.settings.as_of))
+        warehouse.append(ALERTS, dated)
 
 
 def _alerts(kind: str, subject: str, findings: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ TIE_PLACES = 9
 _FEATURE_NAMES = f"array({literals(MODEL_FEATURES)})"
 
 
-def name_centroids(centroids: DataFrame, settings: PersonaSettings = DEFAULTS.personas) -> DataFrame:
+def name_centroids(
+    centroids: DataFrame, settings: PersonaSettings = DEFAULTS.personas
+) -> DataFrame:
     """Name each row's ``centroid`` of z-scores: add ``persona_label`` and ``rule_score``.
 
     A rule applies when its lead feature is positive and dominant. It scores the lead value plus
@@ -89,7 +91,8 @@ def feature_importance(readers: DataFrame) -> DataFrame:
 
     This is the correlation ratio over the clustered readers; 0 for a constant feature.
     """
-    overall = "sum(users * mean) OVER (PARTITION BY position) / sum(users) OVER (PARTITION BY position)"
+    all_clusters = "OVER (PARTITION BY position)"
+    overall = f"sum(users * mean) {all_clusters} / sum(users) {all_clusters}"
     split = aggregate(
         project(_cluster_moments(readers), "*", overall=overall),
         "position",

@@ -40,7 +40,8 @@ class Scorer:
         """A row per reader and centroid with the Euclidean distance; one per reader is nearest."""
         measured = project(self._measured(store), "user_id", "distances", nearest=_NEAREST)
         pairs = measured.selectExpr("*", "posexplode(distances) AS (cluster_id, distance)")
-        return project(pairs, "user_id", "cluster_id", "distance", is_nearest="cluster_id = nearest")
+        shown = ("user_id", "cluster_id", "distance")
+        return project(pairs, *shown, is_nearest="cluster_id = nearest")
 
     def personas(self, store: DataFrame) -> DataFrame:
         """The persona of the nearest centroid, for the readers who can be clustered."""

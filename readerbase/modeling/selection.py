@@ -48,7 +48,8 @@ def evaluate_candidates(
                 continue
             restarts = list(fit_restarts(matrix, summaries, algorithm, possible).values())
             best = [fits[0] for fits in restarts]
-            silhouettes = mean_silhouettes(spark, sample, [fit.model.assign(sample) for fit in best])
+            labelings = [fit.model.assign(sample) for fit in best]
+            silhouettes = mean_silhouettes(spark, sample, labelings)
             metrics = {
                 "algorithm": [algorithm] * len(possible),
                 "k": possible,

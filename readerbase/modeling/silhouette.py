@@ -1,7 +1,7 @@
 """The mean Euclidean silhouette (Rousseeuw, 1987), which gates publication of a model.
 
 Spark's own evaluator uses squared distances, to which the 0.30 gate does not carry over. The
-Euclidean form is quadratic, so it is defined on a uniform sample of bounded size and is exact there.
+Euclidean form is quadratic, so it is computed, exactly, on a uniform sample of bounded size.
 """
 
 from __future__ import annotations

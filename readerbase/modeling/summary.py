@@ -58,7 +58,7 @@ def summarize(
 def _draw_anchors(
     matrix: Matrix, anchors: Arrays, generators: Sequence[np.random.Generator], count: int
 ) -> Arrays:
-    """Weighted sampling as a race (Efraimidis and Spirakis, 2006): the first to finish are drawn."""
+    """Weighted sampling as a race (Efraimidis and Spirakis, 2006): the first home are drawn."""
     multipliers = [rng.integers(2**64, dtype=np.uint64) | np.uint64(1) for rng in generators]
 
     def leaders(*fields: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Reports on the source tables, each given with one row per primary key.
 
 Categories are compared exactly and null is a group of its own, so dirty values show up in the
-reports instead of hiding in them. Means and percentages are exact, then rounded half away from zero.
+reports instead of hiding in them. Exact means and percentages are rounded half away from zero.
 """
 
 from __future__ import annotations

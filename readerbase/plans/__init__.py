@@ -31,15 +31,17 @@ AREAS = (
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query by name: the public functions of ``(spark, data_dir)`` in the areas' modules."""
-    return {
-        name: query
-        for area in AREAS
-        for name, query in inspect.getmembers(import_module(f".{area}", __name__), inspect.isfunction)
-        if not name.startswith("_") and [*inspect.signature(query).parameters] == ["spark", "data_dir"]
-    }
+    queries = {}
+    for area in AREAS:
+        module = import_module(f".{area}", __name__)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if parameters == ["spark", "data_dir"] and not name.startswith("_"):
+                queries[name] = function
+    return queries
 
 
 def plain_sql(name: str) -> str:
-    """The SQL statement of a result. ``{{other}}`` in it stands for that statement as a subquery."""
+    """The SQL statement of a result. ``{{other}}`` in it is that statement as a subquery."""
     text = (resources.files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{plain_sql(other[1])})", text)

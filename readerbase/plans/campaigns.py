@@ -24,7 +24,10 @@ PRIORITY_RATES = {"loyalist": 0.97, "subscription_focused": 0.72}
 # The relative sizes of the nine allocation groups.
 GROUP_WEIGHTS = (506, 154, 101, 97, 77, 29, 28, 11, 6)
 # The personas of weight groups 1 and 2; everyone else is in group 3. Then each group's odds.
-WEIGHT_GROUPS = {1: ("loyalist", "sports_focused"), 2: ("social_engager", "celebrity_entertainment")}
+WEIGHT_GROUPS = {
+    1: ("loyalist", "sports_focused"),
+    2: ("social_engager", "celebrity_entertainment"),
+}
 PLATFORM_ODDS = {
     1: {"web_desktop": 0.35, "web_mobile": 0.25, "ios": 0.30, "android": 0.10},
     2: {"web_desktop": 0.20, "web_mobile": 0.45, "ios": 0.20, "android": 0.15},
@@ -68,7 +71,9 @@ def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored reader, with a 10% campaign audience marked that favours priority personas."""
     readers = Feeds(spark, data_dir).current(PRIOR_STORE, "persona_label")
-    drawn = sampling.sample_quota(readers, "user_id", "persona_label", PRIORITY_RATES, CAMPAIGN_SHARE)
+    drawn = sampling.sample_quota(
+        readers, "user_id", "persona_label", PRIORITY_RATES, CAMPAIGN_SHARE
+    )
     return drawn.drop("persona_label")
 
 

@@ -72,7 +72,8 @@ def merge_push_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_newsletter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly email snapshot, resolved to accounts and graded by engagement."""
     feeds = Feeds(spark, data_dir)
-    snapshot, accounts = feeds.raw(schemas.NEWSLETTER), feeds.current(schemas.USER_ACCOUNTS, "email")
+    snapshot = feeds.raw(schemas.NEWSLETTER)
+    accounts = feeds.current(schemas.USER_ACCOUNTS, "email")
     stored = refresh.refresh_newsletter(Warehouse.scratch(spark), snapshot, accounts)
     return stored.drop(*schemas.NEWSLETTERS, "last_synced_at", *_AUDIT_TIMES)
 
@@ -80,7 +81,8 @@ def refresh_newsletter(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly match file, resolved to accounts, with weak matches blanked."""
     feeds = Feeds(spark, data_dir)
-    matches, accounts = feeds.raw(schemas.DEMOGRAPHICS), feeds.current(schemas.USER_ACCOUNTS, "email")
+    matches = feeds.raw(schemas.DEMOGRAPHICS)
+    accounts = feeds.current(schemas.USER_ACCOUNTS, "email")
     stored = refresh.refresh_demographics(Warehouse.scratch(spark), matches, accounts)
     return stored.drop(*_AUDIT_TIMES)
 

@@ -51,7 +51,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table, how many rows belong to no account. Web events may be anonymous and are left out."""
+    """How many rows belong to no account, in each table but the partly anonymous web events."""
     feeds = Feeds(spark, data_dir)
     checked = [table for table in (*DEPENDENT_FEEDS, PRIOR_STORE) if table is not WEB_EVENTS]
     tables = {table: feeds.current(table, "user_id") for table in checked}

@@ -31,7 +31,8 @@ def test_from_first_load_to_rollback(run, warehouse, data_dir, tmp_path, capsys)
     assert run("segment") == 0
     assert run("weekly", "--feeds", data_dir, "--as-of", "2026-06-08") == 0
     chosen = warehouse.note("selected_model")["clusters"]
-    assert values(warehouse.read("fitted_models"), "run_id", "clusters") == [(1, chosen), (2, chosen)]
+    fitted = values(warehouse.read("fitted_models"), "run_id", "clusters")
+    assert fitted == [(1, chosen), (2, chosen)]
 
     assert run("rescore", 1) == 0
     assert run("rescore", 99) == 1
@@ -47,7 +48,8 @@ def test_daily_upkeep(spark, run, warehouse, awkward_dir, tmp_path, capsys):
 
     user = warehouse.read("user_accounts").where("user_id LIKE 'u_'").first().user_id
     (tmp_path / "exports").mkdir()
-    (tmp_path / "exports/clicks.csv").write_text(f"header\nnew,{user},shop,,2026-06-02 08:00:00,,,\n")
+    click = f"new,{user},shop,,2026-06-02 08:00:00,,,"
+    (tmp_path / "exports/clicks.csv").write_text(f"header\n{click}\n")
     assert run("ingest", "affiliate", "--landing", tmp_path / "exports") == 0
     Feeds(spark, awkward_dir).raw(AFFILIATE_CLICKS).write.parquet(str(tmp_path / "clicks"))
     assert run("stream", "commerce", "--landing", tmp_path / "clicks") == 0
@@ -72,5 +74,6 @@ def test_errors_and_missed_gates_give_a_failing_status(run, warehouse, planted_d
 def test_a_query_is_shown_or_written(spark, data_dir, tmp_path, capsys):
     assert main(["query", "persona_distribution", "--feeds", data_dir]) == 0
     assert "sports_focused" in capsys.readouterr().out
-    assert main(["query", "top_events", "--feeds", data_dir, "--output", str(tmp_path / "top")]) == 0
+    output = ["--output", str(tmp_path / "top")]
+    assert main(["query", "top_events", "--feeds", data_dir, *output]) == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10

@@ -124,7 +124,10 @@ def odd_events():
         *({"engagement_time_msec": n} for n in (None, -(2**31), 2**31, 10**30, 1.0, "7", True)),
         *({"is_bounce": flag} for flag in (None, True, "true", 0)),
         *({"event_date": day} for day in (None, "", "2026-02-30", "2026-3-8", "0000-01-01", 5)),
-        *({"event_timestamp": f"2026-03-08{t}"} for t in ("T02:30:00", " 02:30:00.000000", "T24:00:00.000000")),
+        *(
+            {"event_timestamp": f"2026-03-08{clock}"}
+            for clock in ("T02:30:00", " 02:30:00.000000", "T24:00:00.000000")
+        ),
         *({"user_id": user} for user in (None, "", "stranger", 7, ["ann"], {"id": "ann"})),
         *({"session_id": text} for text in ("", "é" * 64, "\U0001d42e" * 64, "s" * 65)),
         *({"page_path": text} for text in ("null", 'a"b\\c\n', "/" * 50_000)),
@@ -142,11 +145,14 @@ def odd_events():
 
 def odd_clicks():
     changes = [
-        *((2, name) for name in ('"a,""b"""', '""', '""""', 'a"b', '"a"b', '"a', ' "a"', " a ", "a\\", "\0")),
+        *((2, name) for name in ('"a,""b"""', '""', '""""', 'a"b', '"a"b', '"a', ' "a"')),
+        *((2, name) for name in (" a ", "a\\", "\0")),
         *((2, name) for name in ('"' + 'x""' * 20_000 + '"', '"a\\"', '"a\\""b"', "#a", "é" * 100)),
-        *((4, time) for time in ("", "2026-02-30 10:00:00", "2026-03-08T02:30:00", "2026-03-08 02:30:60")),
+        *((4, time) for time in ("", "2026-02-30 10:00:00")),
+        *((4, time) for time in ("2026-03-08T02:30:00", "2026-03-08 02:30:60")),
         *((5, flag) for flag in ("", '"false"', "TRUE", "1", "true ")),
-        *((7, amount) for amount in ("", "-3", "1.500", "1.505", "1e2", '"12,50"', " 1", "99999999.99")),
+        *((7, amount) for amount in ("", "-3", "1.500", "99999999.99")),
+        *((7, amount) for amount in ("1.505", "1e2", '"12,50"', " 1")),
         *((7, amount) for amount in ("100000000", "NaN", "٣", "007.5", "1,extra")),
         *((0, key) for key in ("", "stored", "#1", "\0a", " ")),
         *((1, user) for user in ("", "stranger", "ann ")),
@@ -164,7 +170,7 @@ def garbled(line, count):
     rng = random.Random(3)
     for _ in range(count):
         at, junk = rng.randrange(len(line)), rng.choice(['"', ",", "}", "{", "0", " ", "\\", ""])
-        yield rng.choice([line[:at], line[:at] + junk + line[at:], line[:at] + junk + line[at + 1 :]])
+        yield line[:at] + rng.choice(["", junk + line[at:], junk + line[at + 1 :]])
 
 
 def archived(feed, texts, file_name="day one.txt"):
@@ -198,10 +204,12 @@ def test_odd_and_garbled_lines(spark, tmp_path, at_scale, export):
 
 
 def test_archived_lines_survive_landing(spark, tmp_path):
-    rows = archived("web", ["", " padded ", "é\t", ""], "a_b=c%20 é/../*.txt") + archived("web", "x", "")
+    rows = archived("web", ["", " padded ", "é\t", ""], "a_b=c%20 é/../*.txt")
+    rows += archived("web", ["x"], file_name="")
+    skipped_hour = datetime(2026, 3, 8, 2, 30, 0, 9)
     rows += [
         {"file_name": "gaps", "line_no": number, "landed_at": landed, "line_text": str(number)}
-        for number, landed in [(2, may(1)), (3, may(1)), (4, datetime(2026, 3, 8, 2, 30, 0, 9)), (5, may(1))]
+        for number, landed in [(2, may(1)), (3, may(1)), (4, skipped_hour), (5, may(1))]
     ]
     rows += [{"file_name": "long", "line_no": number} for number in range(499_998, 500_003)]
     lines = frame(spark, EXPORT_LINES, rows).drop("feed")
@@ -235,7 +243,8 @@ def test_ingest_appends_by_day_quarantines_and_ignores_replays(spark, warehouse,
     assert ingest("monday").rows_written == 1
     assert ingest("monday").rows_written == 0
     assert Path(warehouse.folders("web_events")[0], "event_date=2026-03-08").is_dir()
-    assert values(warehouse.read(REJECTED_LINES), "line_no", "reason", "line_text", "broken_rules.rule") == [
+    rejected = warehouse.read(REJECTED_LINES)
+    assert values(rejected, "line_no", "reason", "line_text", "broken_rules.rule") == [
         (2, "malformed", texts[1], None),
         (3, "invalid", texts[2], ["not_null"]),
     ]

@@ -29,7 +29,8 @@ def built(spark, tmp_path_factory):
         ],
         schemas.WEB_EVENTS: [
             *[hit("reader", event_id="twice", session_id="a", page_category="sports")] * 2,
-            hit("reader", session_id="a", event_name="scroll", is_bounce=True, page_category="us_news"),
+            hit("reader", session_id="a", event_name="scroll", page_category="us_news")
+            | {"is_bounce": True},
             hit("reader", session_id="b", engagement_time_msec=4020, device_category="mobile"),
             hit("reader", event_date=date(2026, 4, 30), device_category="tablet"),
             hit("sessionless", event_date=date(2025, 1, 1)),
@@ -144,7 +145,8 @@ def test_only_confident_matches_give_demographics(store):
 def test_an_endless_session_does_not_abort_the_build(spark):
     events = frame(spark, schemas.WEB_EVENTS, [hit("crawler", session_id="s")] * 10_001)
     crawler = features.web_features(events).first()
-    assert (crawler.total_pageviews, crawler.pageviews_per_session) == (10_001, Decimal("9999.9999"))
+    assert crawler.total_pageviews == 10_001
+    assert crawler.pageviews_per_session == Decimal("9999.9999")
 
 
 def test_upsert_keeps_creation_time_and_model_columns(spark):
@@ -162,9 +164,13 @@ def test_upsert_keeps_creation_time_and_model_columns(spark):
 
 def test_a_bounce_is_one_event_of_under_ten_seconds(spark):
     sessions = [("brief", 9_999), ("long", 10_000), ("two", 1), ("two", 1), (None, 1)]
-    rows = [{"user_pseudo_id": "d", "session_id": s, "engagement_time_msec": ms} for s, ms in sessions]
+    rows = [
+        {"user_pseudo_id": "d", "session_id": session, "engagement_time_msec": msec}
+        for session, msec in sessions
+    ]
     bounces = session_bounces(frame(spark, schemas.WEB_EVENTS, rows))
-    assert dict(values(bounces, "session_id", "bounced")) == {"brief": True, "long": False, "two": False}
+    bounced = dict(values(bounces, "session_id", "bounced"))
+    assert bounced == {"brief": True, "long": False, "two": False}
 
 
 def test_only_a_pause_of_more_than_the_gap_ends_a_visit(spark):

@@ -48,7 +48,8 @@ def test_mean_is_rounded_only_once(spark):
 
 
 def test_saturate_gives_the_limit_of_the_type(spark):
-    cases = [("3000000000", "int"), ("-12345.6", "decimal(8,4)"), ("NULL", "smallint"), ("7", "int")]
+    cases = [("3000000000", "int"), ("-12345.6", "decimal(8,4)")]
+    cases += [("NULL", "smallint"), ("7", "int")]
     results = evaluate(spark, *(saturate(*case) for case in cases))
     assert results == [2**31 - 1, Decimal("-9999.9999"), 0, 7]
 

@@ -86,8 +86,12 @@ def test_a_stopped_load_changes_nothing_and_a_rerun_gives_the_same_tables(
     assert contents(warehouse) == expected == contents(neighbour)
 
 
-@pytest.mark.parametrize(("truncate", "events"), [(True, ["e1", "e9"]), (False, ["e1", "e2", "e5", "e9"])])
-def test_only_truncation_drops_rows_that_the_feed_lacks(spark, feeds, warehouse, tmp_path, truncate, events):
+@pytest.mark.parametrize(
+    ("truncate", "events"), [(True, ["e1", "e9"]), (False, ["e1", "e2", "e5", "e9"])]
+)
+def test_only_truncation_drops_rows_that_the_feed_lacks(
+    spark, feeds, warehouse, tmp_path, truncate, events
+):
     load.load_sources(feeds, warehouse)
     later = {
         USER_ACCOUNTS: [{"user_id": "ann", "email": "new@mail.example", "updated_at": may(9)}],
@@ -111,10 +115,16 @@ def test_a_large_events_table_is_partitioned_by_day(spark, feeds, warehouse, mon
 
 @pytest.mark.parametrize(
     ("table", "arrival"),
-    [(USER_ACCOUNTS, "updated_at"), (SUBSCRIPTIONS, "created_at"), (schemas.PUSH_SUBSCRIBERS, "created_at")],
+    [
+        (USER_ACCOUNTS, "updated_at"),
+        (SUBSCRIPTIONS, "created_at"),
+        (schemas.PUSH_SUBSCRIBERS, "created_at"),
+    ],
     ids=["accounts", "subscriptions", "push"],
 )
-def test_merges_survive_a_stop_and_ignore_replays(spark, awkward_dir, warehouse, monkeypatch, table, arrival):
+def test_merges_survive_a_stop_and_ignore_replays(
+    spark, awkward_dir, warehouse, monkeypatch, table, arrival
+):
     feeds = Feeds(spark, awkward_dir)
     accounts = feeds.current(USER_ACCOUNTS)
     merge = {
@@ -146,7 +156,9 @@ def test_a_snapshot_replaces_the_whole_table(spark, warehouse):
     assert stored == [("new", "ann", "stitched")]
 
 
-def test_an_incremental_load_neither_loses_nor_doubles_rows(spark, awkward_dir, warehouse, monkeypatch):
+def test_an_incremental_load_neither_loses_nor_doubles_rows(
+    spark, awkward_dir, warehouse, monkeypatch
+):
     feed, mark = Feeds(spark, awkward_dir).raw(WEB_EVENTS), refresh.high_water_mark(WEB_EVENTS)
     refresh.load_new_events(warehouse, WEB_EVENTS, deliveries(feed)[0])
     first_folders = warehouse.folders("web_events")
@@ -183,7 +195,7 @@ def test_a_refresh_of_all_sources_can_be_repeated(spark, awkward_dir, warehouse)
     assert first["identity_bridge"] == values(build_bridge(feeds.raw(WEB_EVENTS)))
 
 
-def test_erasure_is_all_or_nothing_and_reaches_the_quarantines(spark, feeds, warehouse, monkeypatch):
+def test_erasure_is_all_or_nothing_and_reaches_quarantines(spark, feeds, warehouse, monkeypatch):
     load.load_sources(feeds, warehouse)
     warehouse.replace("feature_store", frame(spark, FEATURE_STORE, [{"user_id": "ann"}]))
     before = contents(warehouse)

@@ -29,7 +29,8 @@ def test_personas_alert_when_they_appear_vanish_or_move_by_over_thirty_percent(s
 @pytest.mark.parametrize(("shares", "alert"), [(0, False), (1, True)])
 def test_more_than_three_features_must_drift(spark, shares, alert):
     before = {"open_rate": "0.35", "active_days": 10, "days_until_renewal": -10, "age_score": 1}
-    after = {"open_rate": "0.42", "active_days": 13, "days_until_renewal": -7, "total_shares": shares}
+    after = {"open_rate": "0.42", "active_days": 13, "days_until_renewal": -7}
+    after["total_shares"] = shares
     stores = (frame(spark, PRIOR_STORE, [reader]) for reader in (before, after))
     drift = keyed(monitoring.feature_drift(*stores), "feature")
     assert not drift["open_rate"].drifted and drift["age_score"].drifted
@@ -53,7 +54,8 @@ def test_every_check_runs_and_the_gate_names_the_failures(spark):
     sources = {name: spark.range(size) for name, size in sizes.items()}
     checks = validation.validate_store("store", frame(spark, PRIOR_STORE, rows + [{}] * 2), sources)
     assert checks.count() == 55
-    assert values(checks.where("NOT passed"), "subject") == ["all", "has_children", "push_subscribers"]
+    failed = values(checks.where("NOT passed"), "subject")
+    assert failed == ["all", "has_children", "push_subscribers"]
     with pytest.raises(validation.QualityGateError, match="has_children.*push_subscribers"):
         validation.enforce(checks)
     validation.enforce(checks.where("passed"))
@@ -72,7 +74,8 @@ def test_every_check_runs_and_the_gate_names_the_failures(spark):
 )
 def test_too_few_approved_runs_give_no_rows(spark, awkward_dir, tmp_path, query, approved):
     runs = read_feed(awkward_dir, MODEL_RUNS)
-    runs = [run | {"status": "approved" if n < approved else "failed"} for n, run in enumerate(runs)]
+    for number, run in enumerate(runs):
+        run["status"] = "approved" if number < approved else "failed"
     folder = write_feeds(tmp_path, {MODEL_RUNS: runs, PRIOR_STORE: [{"total_sessions": 9}]})
     result = query(spark, folder)
     assert (result.columns, result.collect()) == run_sql(plain_sql(query.__name__), folder)

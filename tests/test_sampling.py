@@ -1,4 +1,4 @@
-"""Draws have exact sizes, are fair, and do not depend on the layout. Estimates keep their bounds."""
+"""Draws have exact sizes, are fair and ignore the layout. Estimates keep their bounds."""
 
 import math
 from collections import Counter, defaultdict
@@ -42,7 +42,8 @@ def test_panel_and_groups_cover_each_account_once_with_exact_sizes(spark, folder
     groups = keyed(campaigns.allocate_proportional(spark, folder))
     sizes = [round(Fraction(len(accounts) * weight, 1009)) for weight in campaigns.GROUP_WEIGHTS]
     sizes[0] += len(accounts) - sum(sizes)
-    assert set(groups) == accounts and {row.total_users for row in groups.values()} == {len(accounts)}
+    assert set(groups) == accounts
+    assert {row.total_users for row in groups.values()} == {len(accounts)}
     assert Counter(row.group_no for row in groups.values()) == Counter(dict(enumerate(sizes, 1)))
 
 
@@ -86,7 +87,8 @@ def test_group_sizes(total, weights, sizes):
 
 def test_draws_are_fair_independent_and_repeatable(spark, at_scale):
     def panel(rows, seed=42):
-        return set(values(sampling.sample_exact(rows, "user_id", 0.35, seed).where("selected"), "id"))
+        drawn = sampling.sample_exact(rows, "user_id", 0.35, seed)
+        return set(values(drawn.where("selected"), "id"))
 
     everyone = readers(spark, 20_000)
     chosen = panel(everyone)
@@ -117,7 +119,8 @@ def test_weighted_draws_follow_their_odds_and_ignore_other_rows(spark):
 @each_folder
 def test_platforms_depend_on_the_persona(spark, folder):
     groups = {"loyalist": 1, "sports_focused": 1, "social_engager": 2, "celebrity_entertainment": 2}
-    expected = {r["user_id"]: groups.get(r["persona_label"], 3) for r in read_feed(folder, PRIOR_STORE)}
+    store = read_feed(folder, PRIOR_STORE)
+    expected = {reader["user_id"]: groups.get(reader["persona_label"], 3) for reader in store}
     drawn = keyed(campaigns.assign_weighted(spark, folder))
     assert {user: row.weight_group for user, row in drawn.items()} == expected
     for group, odds in campaigns.PLATFORM_ODDS.items():

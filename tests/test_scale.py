@@ -35,14 +35,16 @@ def test_lookup_join_spreads_a_key_that_holds_half_of_the_rows(spark, at_scale,
 
 
 def test_lookup_join_spreads_identical_rows(spark, at_scale):
-    copies = spark.range(0, 400_000, 1, 64).selectExpr("int(id < 0) AS id", "bigint(id < 0) AS user")
+    rows = spark.range(0, 400_000, 1, 64)
+    copies = rows.selectExpr("int(id < 0) AS id", "bigint(id < 0) AS user")
     joined = lookup_join(copies, spark.range(10).selectExpr("id AS user", "1 AS one"), "user", "id")
     assert largest_partition_share(joined) < 0.3
     assert joined.selectExpr("count(*)", "sum(one)").first() == (400_000, 400_000)
 
 
 def test_lookup_join_of_a_small_table_does_not_shuffle(spark):
-    facts, table = spark.range(10**9).toDF("user"), spark.range(10).selectExpr("id AS user", "1 AS x")
+    facts = spark.range(10**9).toDF("user")
+    table = spark.range(10).selectExpr("id AS user", "1 AS x")
     plan = physical_plan(lookup_join(facts, table, "user", "user"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
@@ -61,7 +63,8 @@ def test_a_long_chain_and_a_star_contract_over_several_levels(spark, at_scale):
     links = [(f"c{a}", f"c{b}") for a, b in zip(order, order[1:])]
     links += [(f"s{leaf}", "s") for leaf in range(300)] + [("p1", "p2"), ("p2", "p1")]
     with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        labels = keyed(connected_components(spark.createDataFrame(links, "a string, b string")), "node")
+        labelled = connected_components(spark.createDataFrame(links, "a string, b string"))
+    labels = keyed(labelled, "node")
     groups = Counter((node[0], row.label) for node, row in labels.items())
     assert sorted(groups.values()) == [2, 301, 400]
     assert len({label for _, label in groups}) == 3
@@ -78,7 +81,7 @@ def test_components_keep_users_and_devices_of_equal_name_apart(spark):
     ]
 
 
-def test_the_feature_build_scans_each_feed_once_and_joins_without_shuffles(spark, data_dir, at_scale):
+def test_the_feature_build_scans_feeds_once_and_joins_without_shuffles(spark, data_dir, at_scale):
     plan = physical_plan(features.build_feature_store(spark, data_dir))
     assert plan.count("FileScan") == 7
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "page_path"))

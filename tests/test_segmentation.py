@@ -48,10 +48,12 @@ def test_planted_groups_are_named_after_their_traits(segmented):
     assert [reader.persona_label for reader in newcomers] == ["new_user", "sports_cold_start"]
     for reader in newcomers:
         assert reader.is_cold_start and reader.churn_propensity_score is not None
-        assert reader.cluster_id is reader.soft_persona_scores is reader.cluster_top_features is None
+        assert reader.cluster_id is None
+        assert reader.soft_persona_scores is reader.cluster_top_features is None
     for user, reader in results.items():
         assert reader.persona_label == audience.planted_group(user) and reader.published
-        assert (reader.algorithm_used, reader.last_updated) == ("bisecting_kmeans", datetime(2026, 6, 1))
+        assert reader.algorithm_used == "bisecting_kmeans"
+        assert reader.last_updated == datetime(2026, 6, 1)
 
 
 def test_results_follow_from_the_clusters(spark, data_dir):
@@ -109,7 +111,8 @@ def test_a_weak_model_is_held_back_and_an_approved_one_can_be_restored(spark, pl
         return results.first().published, values(warehouse.read("feature_store"))
 
     _, first = store_after(DEFAULTS)
-    published, second = store_after(Settings.from_toml("[clustering]\nclusters = 6\nalgorithm = 'gmm'"))
+    small_mixture = Settings.from_toml("[clustering]\nclusters = 6\nalgorithm = 'gmm'")
+    published, second = store_after(small_mixture)
     assert published and second != first
     assert store_after(UNREACHABLE_GATE) == (False, second)
     assert values(warehouse.read("model_runs"), "status") == ["approved", "approved", "rejected"]
@@ -128,18 +131,20 @@ def test_an_audience_of_newcomers_is_labelled_but_not_published(spark, tmp_path)
 
 
 def test_selection_finds_the_planted_number_of_groups(spark, planted_dir):
-    candidates = sorted(segmentation.select_model(spark, planted_dir).collect(), key=lambda c: c["rank"])
+    candidates = segmentation.select_model(spark, planted_dir).orderBy("rank").collect()
     expected = {(algorithm, k) for algorithm in ("bisecting_kmeans", "gmm") for k in range(5, 16)}
     assert {(c.algorithm, c.k) for c in candidates} == expected
     assert [c["rank"] for c in candidates] == list(range(1, 23))
-    assert candidates == sorted(candidates, key=lambda c: (not c.acceptable, -c.composite, c.k, c.algorithm))
+    merits = [(not c.acceptable, -c.composite, c.k, c.algorithm) for c in candidates]
+    assert merits == sorted(merits)
     for c in candidates:
-        assert c.composite == pytest.approx(0.4 * (c.silhouette + c.interpretability) + 0.2 * c.stability)
+        weighted = 0.4 * c.silhouette + 0.4 * c.interpretability + 0.2 * c.stability
+        assert c.composite == pytest.approx(weighted)
         assert c.acceptable == (c.stability >= 0.8 and c.min_share >= 0.005)
         assert c.selected == (c["rank"] == 1)
 
     users, points = audience.z_scores(read_feed(planted_dir, PRIOR_STORE))
-    planted = audience.silhouette(points, np.array([audience.planted_group(user) for user in users]))
+    planted = audience.silhouette(points, np.array([*map(audience.planted_group, users)]))
     assert candidates[0][:6] == pytest.approx(("bisecting_kmeans", 9, planted, 1, 1, 8 / 700))
 
 
@@ -186,7 +191,9 @@ def stitched_by_sql(warehouse, folder):
     return folder
 
 
-def test_a_weekly_run_stopped_in_every_step_ends_like_an_unbroken_one(spark, data_dir, monkeypatch, tmp_path):
+def test_a_weekly_run_stopped_in_every_step_ends_like_an_unbroken_one(
+    spark, data_dir, monkeypatch, tmp_path
+):
     feeds = Feeds(spark, data_dir)
     warehouse = trial_warehouse(feeds)
     run = weekly.WeeklyRun(feeds, warehouse)
@@ -216,9 +223,10 @@ def test_a_held_back_week_updates_features_but_not_personas(spark, awkward_dir):
     assert results and not any(reader.published for reader in results.values())
     assert all(store[user].total_pageviews == results[user].total_pageviews for user in results)
     for user, before in keyed(feeds.raw(PRIOR_STORE)).items():
-        assert [store[user][name] for name in MODEL_COLUMNS] == [before[name] for name in MODEL_COLUMNS]
+        assert all(store[user][name] == before[name] for name in MODEL_COLUMNS)
     assert not warehouse.has(segment.PERSONA_CACHE)
-    assert {"coverage", "feature_drift", "persona_drift"} <= set(values(warehouse.read("alerts"), "kind"))
+    kinds = set(values(warehouse.read(weekly.ALERTS), "kind"))
+    assert kinds >= {"coverage", "feature_drift", "persona_drift"}
 
 
 @pytest.mark.parametrize(
@@ -228,8 +236,11 @@ def test_a_held_back_week_updates_features_but_not_personas(spark, awkward_dir):
         (lambda built: built.replace(0, None, "age_score"), "completeness of age_score"),
     ],
 )
-def test_a_faulty_build_stops_the_run_of_a_new_tenant(spark, awkward_dir, warehouse, monkeypatch, damage, finding):
-    run = weekly.WeeklyRun(Feeds(spark, awkward_dir), warehouse, replace(DEFAULTS, as_of=date(2026, 6, 8)))
+def test_a_faulty_build_stops_the_run_of_a_new_tenant(
+    spark, awkward_dir, warehouse, monkeypatch, damage, finding
+):
+    settings = replace(DEFAULTS, as_of=date(2026, 6, 8))
+    run = weekly.WeeklyRun(Feeds(spark, awkward_dir), warehouse, settings)
     build = features.build_feature_store
     with monkeypatch.context() as patch, pytest.raises(QualityGateError, match=finding):
         patch.setattr(features, "build_feature_store", lambda *args: damage(build(*args)))

@@ -83,16 +83,19 @@ def test_a_late_event_joins_two_visits(stream):
     land(stream, WEB_EVENTS, "first", events(may(1, 9), may(1, 10)))
     assert values(jobs.maintain_visits(stream), "bounced") == [True, True]
     land(stream, WEB_EVENTS, "late", events(may(1, 9, 30)))
-    visits = values(jobs.maintain_visits(stream), "started_at", "ended_at", "event_count", "bounced")
+    shown = ("started_at", "ended_at", "event_count", "bounced")
+    visits = values(jobs.maintain_visits(stream), *shown)
     assert visits == [(may(1, 9), may(1, 10), 3, False)]
 
 
 def test_the_bridge_remembers_anonymous_events_and_yields_to_an_earlier_sign_in(stream):
-    arrivals = [(None, 1, []), ("bob", 9, [("bob", may(1), may(9))]), ("ann", 5, [("ann", may(1), may(9))])]
+    span = (may(1), may(9))
+    arrivals = [(None, 1, []), ("bob", 9, [("bob", *span)]), ("ann", 5, [("ann", *span)])]
     for user, day, bridge in arrivals:
         event = {"user_pseudo_id": "d", "user_id": user, "event_timestamp": may(day)}
         land(stream, WEB_EVENTS, day, [event])
-        assert values(jobs.maintain_bridge(stream), "user_id", "first_seen_at", "last_seen_at") == bridge
+        stored = jobs.maintain_bridge(stream)
+        assert values(stored, "user_id", "first_seen_at", "last_seen_at") == bridge
 
 
 def test_a_subscription_that_changes_hands_leaves_its_former_holder(stream):

@@ -47,13 +47,15 @@ def test_a_second_writer_cannot_undo_the_first(spark, warehouse, tmp_path):
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
     before = warehouse.replace("a", numbers(spark, (1, 1), (2, 2)))
-    written = warehouse.replace("a", before.where("id = 2").selectExpr("*", "'x' AS why"), audit=["why"])
+    changed = before.where("id = 2").selectExpr("*", "'x' AS why")
+    written = warehouse.replace("a", changed, audit=["why"])
     assert values(written) == [(2, 2, "x")] and values(warehouse.read("a")) == [(2, 2)]
     assert before.count() == 2
 
 
 def test_appends_keep_stored_files_types_and_layout(spark, warehouse):
-    assert warehouse.append("a", numbers(spark, (1, 1), (2, 1)), partition_by=["value"]).row_count == 2
+    rows = numbers(spark, (1, 1), (2, 1))
+    assert warehouse.append("a", rows, partition_by=["value"]).row_count == 2
     [first] = warehouse.folders("a")
     assert warehouse.append("a", spark.range(3, 4).selectExpr("2 AS value", "id")).row_count == 1
     assert warehouse.append("a", numbers(spark, (9, 9)).where("id < 0")).row_count == 0
@@ -115,7 +117,8 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
 
 @pytest.mark.parametrize("feed_format", ["csv", "json", "orc"])
 def test_feeds_are_read_in_other_formats(spark, data_dir, tmp_path, feed_format):
-    rows, feeds = Feeds(spark, data_dir).raw(SUBSCRIPTIONS), Feeds(spark, str(tmp_path), feed_format)
+    rows = Feeds(spark, data_dir).raw(SUBSCRIPTIONS)
+    feeds = Feeds(spark, str(tmp_path), feed_format)
     micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
     rows.write.save(feeds.path(SUBSCRIPTIONS), feed_format, header=True, timestampNTZFormat=micros)
     assert values(feeds.raw(SUBSCRIPTIONS)) == values(rows)
