@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from readerbase.operators.frames import from_records
 from readerbase.operators.identity import build_bridge, extend_bridge, stitch_events
+from readerbase.operators.versions import drop_copies
 from readerbase.sources.layout import partitions_for
 from readerbase.sources.schemas import IDENTITY_BRIDGE, WEB_EVENTS
 from readerbase.sources.warehouse import Warehouse
@@ -27,5 +28,6 @@ def update_bridge(warehouse: Warehouse, new_events: DataFrame) -> DataFrame:
 
 def write_stitched_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Store each event once, with signed-out ones given to their device's owner in the bridge."""
-    stitched = stitch_events(events, warehouse.read(IDENTITY_BRIDGE.name)).distinct()
+    bridge = warehouse.read(IDENTITY_BRIDGE.name)
+    stitched = drop_copies(events, WEB_EVENTS.key, lambda rows: stitch_events(rows, bridge))
     return warehouse.replace(STITCHED_EVENTS, stitched, partitions_for(WEB_EVENTS, events))

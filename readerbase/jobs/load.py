@@ -38,9 +38,9 @@ def load_sources(feeds: Feeds, warehouse: Warehouse, truncate: bool = True) -> D
             rows = _with_stored(rows, warehouse.read(table.name), table)
         accounts = None if table is USER_ACCOUNTS else warehouse.read(USER_ACCOUNTS.name)
         screened = screen_feed(rows, table, accounts)
-        target = f"if(reason IS NULL, {literal(table.name)}, {literal(quarantine_of(table))})"
         tables = {table.name: table.columns, quarantine_of(table): screened.columns}
-        warehouse.replace_many(project(screened, "*", target=target), tables, layout)
+        routed = project(screened, "*", target="if(reason IS NULL, 0, 1)")
+        warehouse.replace_many(routed, tables, layout)
         if table.delivery is Delivery.EVENTS:
             warehouse.set_note(high_water_mark(table), None)
         if table is WEB_EVENTS:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from readerbase.functions import first_match, literal, literals
 from readerbase.operators.frames import aggregate, assign, project, union_all
 from readerbase.operators.joins import flag_members
-from readerbase.operators.versions import current_rows
+from readerbase.operators.versions import current_rows, drop_copies
 from readerbase.sources.schemas import Delivery, Table
 
 
@@ -111,11 +112,11 @@ def screen_feed(feed: DataFrame, table: Table, accounts: DataFrame | None) -> Da
         rows = current_rows(feed, table)
     else:
         reasons.append(("user_id IS NOT NULL AND NOT has_account", "orphaned"))
+        flagged = partial(flag_accounts, accounts=accounts, spread_by=table.key)
         if table.delivery is Delivery.EVENTS:
-            # Joining first lets the search for frequent users read one column of the files.
-            rows = current_rows(flag_accounts(feed, accounts, table.key), table)
+            rows = drop_copies(feed, table.key, flagged)
         else:
-            rows = flag_accounts(current_rows(feed, table), accounts, table.key)
+            rows = flagged(current_rows(feed, table))
     verdict = {"reason": first_match(reasons), "broken_rules": broken_rules(table)}
     screened = project(rows, *table.columns, **verdict)
     return _flag_conflicts(screened, table) if table.unique else screened

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from readerbase.functions import first_match, literal
-from readerbase.operators.frames import aggregate, project
+from readerbase.operators.frames import aggregate, estimated_bytes, project
+from readerbase.operators.joins import fits_broadcast
 from readerbase.sources.schemas import DAILY_FEEDS, Delivery, Table
+from readerbase.sources.scratch import materialize
+
+# The sizes at which it pays to look for repeated keys first. Smaller inputs shuffle quickly anyway,
+# and larger ones have too many repeats to broadcast.
+SELECTIVE_SHUFFLE_BYTES = range(128 * 2**20, 64 * 2**30)
 
 
 def best_rows(rows: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
@@ -27,7 +33,28 @@ def current_rows(rows: DataFrame, table: Table, columns: Sequence[str] = ()) ->
     if table.delivery is Delivery.CHANGES and values:
         return best_rows(rows, table.key, "updated_at", values)
     narrow = rows.selectExpr(table.key, *values) if columns else rows
-    return narrow if table.delivery is Delivery.SNAPSHOT else narrow.distinct()
+    return narrow if table.delivery is Delivery.SNAPSHOT else drop_copies(narrow, table.key)
+
+
+def drop_copies(
+    events: DataFrame, key: str, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Each event once, where rows equal in ``key`` are copies.
+
+    Copies are rare. If the digests of the repeated keys fit a broadcast, only their rows are
+    shuffled, and the rest keep the time order that later aggregates and filters profit from.
+    Otherwise all rows are shuffled, after ``enrich``: a row-wise step such as ``lookup_join``,
+    which counts its keys more cheaply in the files than behind a shuffle.
+    """
+    if len(events.columns) > 1 and estimated_bytes(events) in SELECTIVE_SHUFFLE_BYTES:
+        digested = project(events, "*", digest=f"xxhash64({key})")
+        counts = aggregate(digested, "digest", copies="count(*)")
+        repeated = materialize(counts.where("copies > 1").drop("copies"))
+        if fits_broadcast(repeated):
+            single = digested.join(repeated, "digest", "left_anti")
+            copied = digested.join(repeated, "digest", "left_semi").distinct()
+            return enrich(single.unionByName(copied).drop("digest"))
+    return enrich(events).distinct()
 
 
 def conform(
@@ -107,7 +134,7 @@ def upsert(
 
 def unseen_events(batch: DataFrame, stored: DataFrame | None, table: Table) -> DataFrame:
     """The events of ``batch`` that are not among the ``stored`` ones, once each."""
-    events = batch.distinct()
+    events = drop_copies(batch, table.key)
     if stored is None:
         return events
     return events.join(stored.selectExpr(table.key), table.key, "left_anti")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.functions import literal
 from readerbase.jobs.identity import rebuild_bridge, update_bridge, write_stitched_events
 from readerbase.operators import components, features, identity
 from readerbase.operators.frames import union_all
-from readerbase.operators.versions import current_rows
+from readerbase.operators.versions import drop_copies
 from readerbase.plans.trial import deliveries
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import (
@@ -55,7 +57,7 @@ def stitch_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stitched_web_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reader's web features after stitching, and the activity that stitching recovered."""
-    return features.stitching_gains(_stitched_events(Feeds(spark, data_dir), *features.WEB_INPUTS))
+    return features.stitching_gains(_stitched_events(Feeds(spark, data_dir), features.WEB_INPUTS))
 
 
 def identity_resolution_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def identity_resolution_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = feeds.current(USER_ACCOUNTS, "email")
     subscribers = feeds.current(PUSH_SUBSCRIBERS, "user_id", "external_id")
     stitched = {
-        WEB_EVENTS: _stitched_events(feeds),
+        WEB_EVENTS: _stitched_events(feeds, ["user_id"]),
         NEWSLETTER: identity.stitch_newsletter(feeds.current(NEWSLETTER), accounts),
         DEMOGRAPHICS: identity.stitch_demographics(feeds.current(DEMOGRAPHICS), accounts),
         PUSH_SUBSCRIBERS: identity.stitch_push(subscribers, accounts),
@@ -75,7 +77,13 @@ def identity_resolution_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stitched_events(feeds: Feeds, *columns: str) -> DataFrame:
+def _stitched_events(feeds: Feeds, columns: Sequence[str]) -> DataFrame:
+    """Each event once, stitched, with its ``resolution`` and ``columns``, which hold its user."""
     events = feeds.raw(WEB_EVENTS)
-    stitched = identity.stitch_events(events, materialize(identity.build_bridge(events)))
-    return current_rows(stitched, WEB_EVENTS, [*columns, "resolution"])
+    bridge = materialize(identity.build_bridge(events).selectExpr("user_pseudo_id", "user_id"))
+
+    def stitch(rows: DataFrame) -> DataFrame:
+        return identity.stitch_events(rows, bridge).drop("user_pseudo_id")
+
+    narrow = events.selectExpr(WEB_EVENTS.key, "user_pseudo_id", *columns)
+    return drop_copies(narrow, WEB_EVENTS.key, stitch)

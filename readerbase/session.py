@@ -17,6 +17,9 @@ SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task that writes a table and its quarantine keeps both files open instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording Python call sites costs a dozen JVM calls per column of a 64-column plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

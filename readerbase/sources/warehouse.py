@@ -6,7 +6,7 @@ the notes that record a job's progress. Nothing is overwritten or deleted. A ten
 at a time; a writer that finds the catalog moved on fails instead of undoing the other's work.
 
     <root>/<tenant>/catalog/00000007.json
-    <root>/<tenant>/data/write_id=<id>/target=<table>/[<partition>=<value>/]part-*.parquet
+    <root>/<tenant>/data/write_id=<id>-<table>/target=<n>/[<partition>=<value>/]part-*.parquet
 """
 
 from __future__ import annotations
@@ -123,16 +123,16 @@ class Warehouse:
     def replace_many(
         self, rows: DataFrame, tables: Mapping[str, Sequence[str]], partition_by: Sequence[str] = ()
     ) -> None:
-        """Replace several tables in one pass: ``rows.target`` names the table of each row.
+        """Replace several ``tables``, each given with its columns, in one pass over ``rows``.
 
-        ``tables`` gives the columns of each table.
+        A row's ``target`` is the position of its table, from 0.
         """
         with self.atomic():
-            write, types = self._new_write(), dict(rows.dtypes)
+            write, types = self._new_write(next(iter(tables))), dict(rows.dtypes)
             writer = _clustered(rows, partition_by).write.partitionBy("target", *partition_by)
             writer.parquet(f"{self.home}/data/{write}")
-            for table, columns in tables.items():
-                folder = f"{write}/target={table}"
+            for position, (table, columns) in enumerate(tables.items()):
+                folder = f"{write}/target={position}"
                 self._storage.make_folder(f"{self.home}/data/{folder}")
                 own_types = {name: types[name] for name in columns}
                 self._draft["tables"][table] = _new_entry([folder], own_types, partition_by)
@@ -225,13 +225,13 @@ class Warehouse:
             raise LookupError(f"tenant {self.tenant!r} has no table {table!r}")
         return entry
 
-    def _new_write(self) -> str:
+    def _new_write(self, table: str) -> str:
         """A folder name that sorts after every earlier write and never repeats after a stop."""
         version, number = self._draft["version"], next(self._write_numbers)
-        return f"write_id={version:08d}-{number:08d}-{uuid4().hex[:8]}"
+        return f"write_id={version:08d}-{number:08d}-{uuid4().hex[:8]}-{table}"
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> dict[str, Any]:
-        folder = f"{self._new_write()}/target={table}"
+        folder = f"{self._new_write(table)}/target=0"
         rows.write.parquet(f"{self.home}/data/{folder}", partitionBy=list(partition_by) or None)
         return _new_entry([folder], dict(rows.dtypes), partition_by)
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from readerbase.operators import versions
 from readerbase.plans import all_queries, plain_sql
 from tests.support import assert_same_rows, run_sql, session_options
 
@@ -55,6 +56,25 @@ def test_on_awkward_feeds_with_large_table_plans(spark, awkward_dir, at_scale, n
         assert_matches_sql(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_feature_store",
+        "load_source_tables",
+        "stitch_web_events",
+        "stitched_web_features",
+        "stream_ingest_web_events",
+    ],
+)
+def test_when_repeated_keys_are_sought_first(
+    spark, awkward_dir, monkeypatch, name, broadcast_limit
+):
+    monkeypatch.setattr(versions, "SELECTIVE_SHUFFLE_BYTES", range(2**63))
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_matches_sql(spark, name, awkward_dir)
+
+
 @each_query
 def test_on_empty_feeds(spark, empty_dir, name):
     assert_matches_sql(spark, name, empty_dir)
