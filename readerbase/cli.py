@@ -22,7 +22,7 @@ from readerbase.operators import validation
 from readerbase.operators.frames import aggregate
 from readerbase.plans import all_queries
 from readerbase.session import session_builder
-from readerbase.settings import DEFAULTS, Settings
+from readerbase.settings import Settings
 from readerbase.sources import schemas
 from readerbase.sources.exports import EXPORTS
 from readerbase.sources.feeds import FEED_FORMATS, Feeds
@@ -65,7 +65,8 @@ class Commands:
     @cached_property
     def settings(self) -> Settings:
         file = self.options.settings
-        settings = Settings.from_toml(file.read_text(encoding="utf-8")) if file else DEFAULTS
+        text = file.read_text(encoding="utf-8") if file else ""
+        settings = Settings.from_toml(text, as_of=date.today())
         return replace(settings, as_of=self.options.as_of or settings.as_of)
 
     def adopt(self) -> None:
@@ -171,7 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     tenant.add_argument("--warehouse", required=True, help="root folder of all tenants' tables")
     tenant.add_argument("--tenant", default=DEFAULT_TENANT)
     tenant.add_argument("--settings", type=Path, help="the tenant's TOML file")
-    tenant.add_argument("--as-of", type=date.fromisoformat, help="the run's date, as YYYY-MM-DD")
+    tenant.add_argument("--as-of", type=date.fromisoformat, help="YYYY-MM-DD; today if omitted")
     feeds = argparse.ArgumentParser(add_help=False)
     feeds.add_argument("--feeds", required=True, help="folder of the delivered feeds")
     feeds.add_argument("--format", choices=FEED_FORMATS, default="parquet")

@@ -44,8 +44,9 @@ def build_features(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
 
 def store_features(warehouse: Warehouse, fresh: DataFrame) -> DataFrame:
     """Upsert ``fresh`` features into the store. Returns the store with each row's ``action``."""
-    store = warehouse.find(FEATURE_STORE.name) or fresh.limit(0)
-    return warehouse.replace(FEATURE_STORE.name, upsert_features(store, fresh), audit=["action"])
+    store = warehouse.find(FEATURE_STORE.name)
+    upserted = upsert_features(fresh.limit(0) if store is None else store, fresh)
+    return warehouse.replace(FEATURE_STORE.name, upserted, audit=["action"])
 
 
 def validate_features(

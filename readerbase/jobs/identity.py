@@ -21,8 +21,10 @@ def rebuild_bridge(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
 def update_bridge(warehouse: Warehouse, new_events: DataFrame) -> DataFrame:
     """Extend the stored bridge from new events alone. Returns it with each row's ``action``."""
-    empty = from_records(warehouse.spark, [], IDENTITY_BRIDGE.ddl)
-    extended = extend_bridge(warehouse.find(IDENTITY_BRIDGE.name) or empty, new_events)
+    bridge = warehouse.find(IDENTITY_BRIDGE.name)
+    if bridge is None:
+        bridge = from_records(warehouse.spark, [], IDENTITY_BRIDGE.ddl)
+    extended = extend_bridge(bridge, new_events)
     return warehouse.replace(IDENTITY_BRIDGE.name, extended, audit=["action"])
 
 

@@ -112,7 +112,7 @@ def load_new_events(
     with warehouse.atomic():
         recent, before = _recent_loads(warehouse, table, settings), warehouse.find(table.name)
         batch, mark = feed.where(recent), high_water_mark(table)
-        new = unseen_events(batch, before and before.where(recent), table)
+        new = unseen_events(batch, None if before is None else before.where(recent), table)
         warehouse.append(table.name, new, partitions_for(table, feed))
         if newest := batch.selectExpr("max(created_at)").first()[0]:
             warehouse.set_note(mark, max(newest.isoformat(), warehouse.note(mark) or ""))

@@ -52,13 +52,19 @@ class _Branch:
 
 
 def discover_k(readers: DataFrame, settings: ClusteringSettings = DEFAULTS.clustering) -> DataFrame:
-    """One row: ``natural_k``, the size of each dense group, and the readers left as noise."""
+    """One row: ``natural_k``, the size of each dense group, and the readers left as noise.
+
+    Each restart draws its own anchors, and the one with the median number of groups is reported.
+    """
     with feature_matrix(readers, fit_scaler(readers)) as matrix:
-        summaries = summarize(matrix, [settings.seed], ANCHORS_PER_DRAW)
-        users = sum(int(summary.totals.users.sum()) for summary in summaries)
+        summaries = summarize(matrix, settings.seeds, ANCHORS_PER_DRAW)
+        users = int(summaries[0].totals.users.sum()) if summaries else 0
         min_share = Fraction(str(settings.min_cluster_share))
         smallest = max(math.ceil(min_share * users), MIN_GROUP_USERS)
-        sizes = _dense_groups(matrix, summaries[0], smallest) if users >= smallest else []
+        sizes = []
+        if users >= smallest:
+            found = [_dense_groups(matrix, summary, smallest) for summary in summaries]
+            sizes = sorted(found, key=len)[len(found) // 2]
     record = {
         "natural_k": len(sizes),
         "users": users,

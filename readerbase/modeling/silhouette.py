@@ -79,15 +79,15 @@ def mean_silhouettes(
 
 def _silhouette_sums(points: np.ndarray, labelings: list[np.ndarray], own: slice) -> list[float]:
     """Per labeling, the summed silhouettes of the points in the slice ``own``."""
-    indicators = [np.eye(labels.max() + 1) for labels in labelings]
+    clusters = [np.arange(labels.max() + 1) for labels in labelings]
     sums = 0
     for start in range(0, len(points), TILE):
         tile = slice(start, start + TILE)
-        members = np.hstack([eye[labels[tile]] for eye, labels in zip(indicators, labelings)])
+        members = np.hstack([labels[tile, None] == ids for labels, ids in zip(labelings, clusters)])
         squared = squared_distances(points[own], points[tile])
-        sums += np.sqrt(squared, out=squared) @ members
+        sums += np.sqrt(squared, out=squared) @ members.astype(float)
 
-    totals, ends = [], np.cumsum([len(eye) for eye in indicators])
+    totals, ends = [], np.cumsum([len(ids) for ids in clusters])
     for labels, to_clusters in zip(labelings, np.hsplit(sums, ends[:-1])):
         sizes, home = np.bincount(labels), (np.arange(len(to_clusters)), labels[own])
         others = sizes[labels[own]] - 1

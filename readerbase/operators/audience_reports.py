@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from readerbase.functions import first_match, literal, literals, mean
 from readerbase.operators.frames import aggregate, project
 from readerbase.operators.joins import lookup_join
-from readerbase.operators.shares import top_rows, with_percent, with_total
+from readerbase.operators.shares import largest_first, top_rows, with_percent, with_total
 from readerbase.settings import DEFAULTS
 from readerbase.sources.store_schema import MODEL_FEATURES, SCORE_COLUMNS, SECTIONS
 
@@ -23,7 +23,8 @@ SKETCH_BITS = 14
 def persona_distribution(store: DataFrame, unlabelled: str | None = None) -> DataFrame:
     """The size and share of each persona. Readers without one are shown as ``unlabelled``."""
     label = f"coalesce(persona_label, {literal(unlabelled)}) AS persona_label"
-    return with_percent(aggregate(store, label, users="count(*)"), "users")
+    personas = with_percent(aggregate(store, label, users="count(*)"), "users")
+    return largest_first(personas, "users", "persona_label")
 
 
 def cluster_sizes(
@@ -52,7 +53,8 @@ def bounce_histogram(store: DataFrame) -> DataFrame:
         ],
         "0.80-1.00 (very high)",
     )
-    return with_percent(aggregate(store, f"{band} AS bounce_bucket", users="count(*)"), "users")
+    bands = aggregate(store, f"{band} AS bounce_bucket", users="count(*)")
+    return with_percent(bands, "users").orderBy("bounce_bucket")
 
 
 def propensity_summary(store: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def persona_profile(store: DataFrame) -> DataFrame:
         avg_comments=mean("total_comments", "decimal(11,1)"),
         avg_conversion=mean("conversion_rate", "decimal(5,3)"),
         avg_bounce=mean("bounce_rate", "decimal(5,3)"),
-    )
+    ).orderBy(F.asc_nulls_last("persona_label"))
 
 
 def top_users(store: DataFrame, persona: str, by: str = "total_sessions", k: int = 10) -> DataFrame:
@@ -135,6 +137,16 @@ def persona_reach(events: DataFrame, store: DataFrame) -> DataFrame:
         "page_category",
         "period",
         delivered_rows="sum(hits)",
-        approx_devices="hll_sketch_estimate(hll_union_agg(devices))",
-        approx_users="hll_sketch_estimate(hll_union_agg(users))",
+        approx_devices=_merged_estimate("devices"),
+        approx_users=_merged_estimate("users"),
     )
+
+
+def _merged_estimate(sketches: str) -> str:
+    """Aggregate: the distinct count of all ``sketches``.
+
+    A sketch that was never merged estimates from the order of its inserts. Merging it with itself
+    leaves only its registers, so the figure does not change with the layout of the files.
+    """
+    merged = f"hll_union_agg({sketches})"
+    return f"hll_sketch_estimate(hll_union({merged}, {merged}))"

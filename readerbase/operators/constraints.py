@@ -81,20 +81,20 @@ def flag_accounts(rows: DataFrame, accounts: DataFrame, spread_by: str) -> DataF
 
 def dangling_rows(tables: Mapping[Table, DataFrame], accounts: DataFrame) -> DataFrame:
     """The keys of rows that point to a missing account, once each. A null user id passes."""
-    references = _references(tables).where("user_id IS NOT NULL")
-    missing = flag_accounts(references, accounts, "row_key").where("NOT has_account")
+    links = _user_links(tables).where("user_id IS NOT NULL")
+    missing = flag_accounts(links, accounts, "row_key").where("NOT has_account")
     return missing.drop("has_account").distinct()
 
 
 def orphan_counts(tables: Mapping[Table, DataFrame], accounts: DataFrame) -> DataFrame:
     """Per table, zero included, the rows without an account. A null user id counts here."""
-    checked = flag_accounts(_references(tables), accounts, "row_key")
+    checked = flag_accounts(_user_links(tables), accounts, "row_key")
     counts = {table.name: f"count_if(table_name = {literal(table.name)})" for table in tables}
     totals = aggregate(checked.where("NOT has_account"), **counts)
     return totals.unpivot([], None, "source", "orphan_rows")
 
 
-def _references(tables: Mapping[Table, DataFrame]) -> DataFrame:
+def _user_links(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(
         project(rows, table_name=literal(table.name), row_key=table.key, user_id="user_id")
         for table, rows in tables.items()

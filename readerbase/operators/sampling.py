@@ -24,10 +24,16 @@ DEFAULT_SEED = 42
 OTHER_STRATUM = "other"
 
 
-def sample_exact(rows: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Mark as ``selected`` exactly ``panel_size`` rows: the whole part of ``fraction`` of all."""
+def sample_exact(
+    rows: DataFrame, key: str, wanted: float | int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Mark exactly ``panel_size`` rows as ``selected``.
+
+    ``wanted`` is a number of rows, or, as a float, a share of all rows that is rounded down.
+    """
     ranked, counts = rank_rows(rows, [F.expr(_draw("panel", key, seed)), key])
-    size = math.floor(_share(fraction) * counts.total())
+    total = counts.total()
+    size = min(wanted, total) if isinstance(wanted, int) else math.floor(_share(wanted) * total)
     return project(ranked, *rows.columns, selected=f"rank <= {size}", panel_size=f"{size}L")
 
 

@@ -1,4 +1,4 @@
-"""Shares of a total and top-k lists, on top of an aggregate."""
+"""Shares of a total, report order and top-k lists, on top of an aggregate."""
 
 from __future__ import annotations
 
@@ -26,6 +26,11 @@ def with_percent(groups: DataFrame, count: str, after: str | None = None) -> Dat
     return with_total(groups, count).selectExpr(*columns)
 
 
+def largest_first(groups: DataFrame, size: str, *keys: str) -> DataFrame:
+    """Order a report by descending ``size``, and equal groups by their ``keys``, nulls last."""
+    return groups.orderBy(F.desc(size), *map(F.asc_nulls_last, keys))
+
+
 def top_rows(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first ``k`` rows by ``order``, with their ``rank``. Each task keeps only its best k."""
     best = rows.orderBy(*order).limit(k)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from readerbase.functions import first_match, literals, mean, percent
 from readerbase.operators.enrichment import with_email_tier, with_newsletter_rollup
 from readerbase.operators.frames import aggregate, project
-from readerbase.operators.shares import top_rows, with_percent, with_total
+from readerbase.operators.shares import largest_first, top_rows, with_percent, with_total
 from readerbase.settings import DEFAULTS, SourceSettings
 from readerbase.sources.schemas import MONEY, NEWSLETTERS
 
@@ -48,7 +48,8 @@ def traffic_breakdown(
     groups = with_total(_traffic(tagged, "dimension", "dimension_value"), "event_count")
     # The total counts every event once per dimension.
     share = percent(f"event_count * {len(dimensions)}", "total")
-    return project(groups, "* EXCEPT (total)", pct=share)
+    report = project(groups, "* EXCEPT (total)", pct=share)
+    return report.orderBy("dimension", F.desc("event_count"), F.asc_nulls_last("dimension_value"))
 
 
 def top_events(events: DataFrame, k: int = 10) -> DataFrame:
@@ -68,12 +69,13 @@ def activity_histogram(events: DataFrame, bands: Sequence[int] = ACTIVITY_BANDS)
     devices = aggregate(events, "user_pseudo_id", events="count(*)")
     band = f"{first_match(limits, len(bands))} AS bucket_order"
     label = f"elt(bucket_order, {literals(labels)}) AS events_bucket"
-    return aggregate(devices, band, user_count="count(*)").selectExpr(label, "*")
+    counts = aggregate(devices, band, user_count="count(*)")
+    return counts.selectExpr(label, "*").orderBy("bucket_order")
 
 
 def subscription_summary(subscriptions: DataFrame) -> DataFrame:
     """Counts, prices and billing tenure by status and plan."""
-    return aggregate(
+    plans = aggregate(
         subscriptions,
         "status",
         "plan_id",
@@ -83,19 +85,20 @@ def subscription_summary(subscriptions: DataFrame) -> DataFrame:
         max_amount="max(amount)",
         avg_billing_cycles=mean("billing_cycle_count", "bigint"),
     )
+    return largest_first(plans, "subscriptions", "status", "plan_id")
 
 
 def payment_method_breakdown(subscriptions: DataFrame) -> DataFrame:
     """The split of subscriptions by payment method."""
     methods = aggregate(subscriptions, "payment_method", subscriptions="count(*)")
-    return with_percent(methods, "subscriptions")
+    return largest_first(with_percent(methods, "subscriptions"), "subscriptions", "payment_method")
 
 
 def email_tier_summary(
     profiles: DataFrame, settings: SourceSettings = DEFAULTS.sources
 ) -> DataFrame:
     """Email profiles, mean rates and newsletters held per engagement tier."""
-    return aggregate(
+    tiers = aggregate(
         with_newsletter_rollup(with_email_tier(profiles, settings)),
         "engagement_tier",
         users="count(*)",
@@ -103,6 +106,7 @@ def email_tier_summary(
         avg_click_rate=mean("click_through_rate", "decimal(5,3)"),
         avg_newsletters_subscribed=mean("newsletter_count", "bigint"),
     )
+    return largest_first(tiers, "avg_open_rate", "engagement_tier")
 
 
 def newsletter_popularity(profiles: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ def push_platform_summary(subscribers: DataFrame) -> DataFrame:
         active="count_if(push_is_active)",
         avg_push_open_count=mean("push_open_count", "decimal(11,1)"),
     )
-    return with_percent(platforms, "subscribers")
+    return largest_first(with_percent(platforms, "subscribers"), "subscribers", "platform")
 
 
 def social_breakdown(social_events: DataFrame) -> DataFrame:
@@ -128,7 +132,8 @@ def social_breakdown(social_events: DataFrame) -> DataFrame:
     types = aggregate(
         social_events, "event_type", event_count="count(*)", unique_users="count(DISTINCT user_id)"
     )
-    return with_percent(types, "event_count", after="unique_users")
+    report = with_percent(types, "event_count", after="unique_users")
+    return largest_first(report, "event_count", "event_type")
 
 
 def social_user_summary(social_events: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def social_user_summary(social_events: DataFrame) -> DataFrame:
 
 def commerce_category_summary(clicks: DataFrame) -> DataFrame:
     """Clicks, readers, mean amount and conversion per product category."""
-    return aggregate(
+    categories = aggregate(
         clicks,
         "product_category",
         clicks="count(*)",
@@ -152,6 +157,7 @@ def commerce_category_summary(clicks: DataFrame) -> DataFrame:
         conversions="count_if(converted)",
         conversion_rate_pct=percent("count_if(converted)", "count(*)"),
     )
+    return largest_first(categories, "clicks", "product_category")
 
 
 def demographic_crosstab(matches: DataFrame) -> DataFrame:
@@ -163,7 +169,7 @@ def demographic_crosstab(matches: DataFrame) -> DataFrame:
         users="count(*)",
         has_children_count="count_if(has_children)",
     )
-    return with_percent(cells, "users")
+    return largest_first(with_percent(cells, "users"), "users", "age_range", "income_range")
 
 
 def confidence_histogram(matches: DataFrame) -> DataFrame:
@@ -176,4 +182,4 @@ def confidence_histogram(matches: DataFrame) -> DataFrame:
         "below 0.70 (excluded from ML)",
     )
     bands = aggregate(matches, f"{band} AS confidence_bucket", records="count(*)")
-    return with_percent(bands, "records")
+    return with_percent(bands, "records").orderBy("confidence_bucket")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from readerbase.operators import constraints, monitoring, validation
 from readerbase.operators.frames import union_all
 from readerbase.operators.identity import build_bridge, sign_in_pairs
+from readerbase.operators.shares import largest_first
 from readerbase.plans.features import build_feature_store
 from readerbase.plans.scoring import newest_model
 from readerbase.settings import DEFAULTS
@@ -70,7 +71,8 @@ def check_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct keys in each feed, the identity bridge and the store."""
-    return validation.table_row_counts(_keys(Feeds(spark, data_dir)))
+    counts = validation.table_row_counts(_keys(Feeds(spark, data_dir)))
+    return largest_first(counts, "row_count", "table_name")
 
 
 def validate_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:

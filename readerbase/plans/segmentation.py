@@ -1,4 +1,4 @@
-"""Queries that fit and judge clusterings, up to the whole weekly run."""
+"""Queries that fit and evaluate clusterings, up to the whole weekly run."""
 
 from __future__ import annotations
 

@@ -198,9 +198,9 @@ class Settings:
         return datetime.combine(self.as_of, time())
 
     @classmethod
-    def from_toml(cls, text: str) -> Settings:
+    def from_toml(cls, text: str, **defaults: Any) -> Settings:
         """The defaults overlaid with a tenant's file. Unknown keys are refused."""
-        return _overlay(cls(), tomllib.loads(text))
+        return _overlay(cls(**defaults), tomllib.loads(text))
 
 
 def _overlay(section: Any, overrides: Mapping[str, Any]) -> Any:

@@ -12,13 +12,23 @@ from tests.audience import planted_readers
 from tests.awkward import awkward_tables
 from tests.support import session_options, write_feeds
 
+# The tests run thousands of tiny plans, so compiling each quickly matters more than running it.
+QUICK_START = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     builder = (
         session_builder("readerbase-tests")
         .master("local[*]")
-        .config("spark.driver.memory", "4g")
+        .config(map=QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -75,6 +75,20 @@ def test_when_repeated_keys_are_sought_first(
         assert_matches_sql(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "column", "descending"),
+    [
+        ("persona_distribution", "users", True),
+        ("email_tier_summary", "avg_open_rate", True),
+        ("activity_histogram", "bucket_order", False),
+        ("bounce_histogram", "bounce_bucket", False),
+    ],
+)
+def test_reports_come_in_reading_order(spark, data_dir, name, column, descending):
+    shown = [row[column] for row in all_queries()[name](spark, data_dir).collect()]
+    assert shown == sorted(shown, reverse=descending)
+
+
 @each_query
 def test_on_empty_feeds(spark, empty_dir, name):
     assert_matches_sql(spark, name, empty_dir)

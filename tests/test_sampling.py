@@ -85,6 +85,12 @@ def test_group_sizes(total, weights, sizes):
     assert sampling.group_sizes(total, weights) == sizes
 
 
+@pytest.mark.parametrize(("wanted", "size"), [(0.29, 29), (1.0, 100), (1, 1), (0, 0), (500, 100)])
+def test_a_panel_is_a_share_or_a_number_of_rows(spark, wanted, size):
+    panel = sampling.sample_exact(readers(spark, 100), "user_id", wanted).collect()
+    assert sum(row.selected for row in panel) == panel[0].panel_size == size
+
+
 def test_draws_are_fair_independent_and_repeatable(spark, at_scale):
     def panel(rows, seed=42):
         drawn = sampling.sample_exact(rows, "user_id", 0.35, seed)
@@ -166,13 +172,15 @@ def test_reach_is_close_to_the_exact_counts(spark, folder):
         assert row[4:] == pytest.approx((len(devices), len(users - {None})), rel=0.03)
 
 
-def test_reach_stays_accurate_for_a_large_audience(spark):
-    events = spark.range(0, 600_000, 1, 8).selectExpr(
+def test_reach_of_a_large_audience_is_accurate_whatever_the_repeats_and_layout(spark):
+    events = spark.range(0, 600_000, 1, 1).selectExpr(
         "string(id % 90000) AS user_id",
         "string(id % 250000) AS user_pseudo_id",
         "'sports' AS page_category",
         "date_add(DATE '2026-01-01', int(id DIV 5000)) AS event_date",
     )
-    nobody = spark.createDataFrame([], "user_id string, persona_label string")
-    overall = audience_reports.persona_reach(events, nobody).where("period = 'all'").first()
-    assert overall[3:] == pytest.approx((600_000, 250_000, 90_000), rel=0.03)
+    nobody = spark.range(0).selectExpr("string(id) AS user_id", "'none' AS persona_label")
+    reach = keyed(audience_reports.persona_reach(events, nobody), "period")
+    assert reach["all"][3:] == pytest.approx((600_000, 250_000, 90_000), rel=0.03)
+    doubled = audience_reports.persona_reach(events.union(events).repartition(5), nobody)
+    assert all(row[4:] == reach[row.period][4:] for row in doubled.collect())
