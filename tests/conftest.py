@@ -10,7 +10,7 @@ from readerbase.sources.store_schema import PRIOR_STORE
 from readerbase.sources.warehouse import Warehouse
 from tests.audience import planted_readers
 from tests.awkward import awkward_tables
-from tests.support import session_options, write_feeds
+from tests.support import LARGE_TABLE_PLANS, session_options, write_feeds
 
 # The tests run thousands of tiny plans, so compiling each quickly matters more than running it.
 QUICK_START = {
@@ -74,10 +74,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def at_scale(spark):
-    """Plans as for large tables: nothing is small enough to broadcast or to coalesce."""
-    options = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_options(spark, options):
+    with session_options(spark, LARGE_TABLE_PLANS):
         yield

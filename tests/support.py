@@ -16,6 +16,11 @@ from readerbase.sources.schemas import FEEDS, USER_REQUESTS
 from readerbase.sources.store_schema import MODEL_RUNS, PRIOR_STORE
 
 ALL_TABLES = (*FEEDS, PRIOR_STORE, MODEL_RUNS, EXPORT_LINES, USER_REQUESTS)
+# Plans as for large tables: nothing is small enough to broadcast or to coalesce.
+LARGE_TABLE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -9,6 +9,7 @@ from readerbase.jobs.identity import update_bridge
 from readerbase.operators import constraints
 from readerbase.operators.identity import build_bridge
 from readerbase.plans.trial import deliveries
+from readerbase.session import side_by_side
 from readerbase.sources import layout, schemas
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.files import Storage
@@ -45,8 +46,10 @@ def feeds(spark, tmp_path):
     return Feeds(spark, write_feeds(tmp_path / "feeds", SMALL_PUBLISHER))
 
 
-def contents(warehouse, *tables):
-    return {name: values(warehouse.read(name)) for name in tables or warehouse.tables()}
+def contents(warehouse):
+    names = warehouse.tables()
+    tables = side_by_side(warehouse.spark, lambda name: values(warehouse.read(name)), names)
+    return dict(zip(names, tables))
 
 
 def test_a_load_quarantines_each_refused_row_with_its_reason(feeds, warehouse):

@@ -1,10 +1,12 @@
 """Every query that plain SQL can state gives the same rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from readerbase.operators import versions
 from readerbase.plans import all_queries, plain_sql
-from tests.support import assert_same_rows, run_sql, session_options
+from tests.support import LARGE_TABLE_PLANS, assert_same_rows, run_sql, session_options
 
 # A stream ends with the table that these statements describe.
 STREAM_RESULTS = {
@@ -45,15 +47,48 @@ def assert_matches_sql(spark, name, folder):
     return rows
 
 
+def compare_together(spark, request, folder):
+    """The finished comparison of each selected test of the requesting fixture, by query name.
+
+    One small query leaves most cores idle, so several run at once. Streams take turns.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in users]
+    with ThreadPoolExecutor(5) as batches, ThreadPoolExecutor(1) as streams:
+        pools = {name: streams if name in STREAM_RESULTS else batches for name in names}
+        return {name: pools[name].submit(assert_matches_sql, spark, name, folder) for name in names}
+
+
+@pytest.fixture(scope="module")
+def realistic(spark, request, data_dir):
+    return compare_together(spark, request, data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward(spark, request, awkward_dir):
+    options = LARGE_TABLE_PLANS | {"spark.sql.session.timeZone": "America/New_York"}
+    with session_options(spark, options):
+        return compare_together(spark, request, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty(spark, request, empty_dir):
+    return compare_together(spark, request, empty_dir)
+
+
 @each_query
-def test_on_realistic_feeds(spark, data_dir, name):
-    assert assert_matches_sql(spark, name, data_dir)
+def test_on_realistic_feeds(realistic, name):
+    assert realistic[name].result()
 
 
 @each_query
-def test_on_awkward_feeds_with_large_table_plans(spark, awkward_dir, at_scale, name):
-    with session_options(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(spark, name, awkward_dir)
+def test_on_awkward_feeds_with_large_table_plans(awkward, name):
+    awkward[name].result()
+
+
+@each_query
+def test_on_empty_feeds(empty, name):
+    empty[name].result()
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
@@ -89,11 +124,6 @@ def test_reports_come_in_reading_order(spark, data_dir, name, column, descending
     assert shown == sorted(shown, reverse=descending)
 
 
-@each_query
-def test_on_empty_feeds(spark, empty_dir, name):
-    assert_matches_sql(spark, name, empty_dir)
-
-
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"discover_k"}))
 def test_other_queries_give_no_rows_for_empty_feeds(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).collect() == []
