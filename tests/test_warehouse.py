@@ -1,6 +1,7 @@
 """Publishing tables, and reading feeds."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -115,6 +116,12 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert Warehouse.scratch(spark).home.startswith(shared)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @pytest.mark.parametrize("feed_format", ["csv", "json", "orc"])
 def test_feeds_are_read_in_other_formats(spark, data_dir, tmp_path, feed_format):
     rows = Feeds(spark, data_dir).raw(SUBSCRIPTIONS)
