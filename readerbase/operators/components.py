@@ -80,7 +80,8 @@ def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
         draw_a=f"xxhash64({seed}, a)",
         draw_b=f"xxhash64({seed}, b)",
     )
-    offers = drawn.mapInArrow(_reach_in_chunks, "node string, label string, draw bigint")
+    node = links.schema["a"].dataType.simpleString()
+    offers = drawn.mapInArrow(_reach_in_chunks, f"node {node}, label {node}, draw bigint")
     return aggregate(offers, "node", label="min(struct(draw, label)).label")
 
 
