@@ -72,3 +72,20 @@ def flat_spans(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def list_lengths(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy()
+
+
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` consecutive values, in logarithmically many passes."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def repeated(values: np.ndarray) -> np.ndarray:
+    """The positions of the values that occur more than once, with equal values side by side."""
+    order = np.argsort(values)
+    first = run_starts(values[order])
+    return order[~(first & np.roll(first, -1))]

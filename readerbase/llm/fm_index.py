@@ -1,4 +1,4 @@
-"""An FM-index (Ferragina and Manzini, 2000) over one shard's words, searched many phrases at once."""
+"""An FM-index (Ferragina and Manzini, 2000) of a shard's words, for many phrases at once."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ class WaveletTree:
 
 
 class FmIndex:
-    """An index of symbols from 1 to ``alphabet - 1``. It keeps neither them nor the suffix array."""
+    """An index of symbols from 1 to ``alphabet - 1``. It keeps no text and no suffix array."""
 
     def __init__(self, symbols: np.ndarray, alphabet: int) -> None:
         text = np.append(symbols, END).astype(np.int32)

@@ -1,7 +1,7 @@
 """Quality rules as a ledger of measurements and failure bits.
 
-The texts are read once, by ``build_ledger``. Policies are versioned masks over the bits, so a stored
-ledger answers what any policy keeps, and what each rule costs, without the texts. The thresholds
+The texts are read once, by ``build_ledger``. Policies are versioned masks over the bits, so a
+stored ledger answers what any policy keeps, and what each rule costs, without the texts. The rules
 follow the heuristics of Rae et al. (2021) and Raffel et al. (2020).
 """
 
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from readerbase.functions.literals import literal
-from readerbase.llm.arrays import merge_spans, run_starts
+from readerbase.llm.arrays import merge_spans, repeated, run_starts
 from readerbase.llm.texts import WHITESPACE, Texts, Words, annotate, scramble
 from readerbase.operators.frames import aggregate, assign, project
 
@@ -175,8 +175,6 @@ def _repeated_words(words: Words) -> np.ndarray:
     hashes, whole = words.window_hashes(REPEAT_WINDOW)
     owners, places = words.owners, np.flatnonzero(whole)
     keys = (hashes + scramble(owners.astype(np.uint64)))[places]
-    order = np.argsort(keys)
-    first = run_starts(keys[order])
-    repeated = places[order[~(first & np.roll(first, -1))]]
-    covered, starts, ends = merge_spans(owners[repeated], repeated, repeated + REPEAT_WINDOW)
+    twice = places[repeated(keys)]
+    covered, starts, ends = merge_spans(owners[twice], twice, twice + REPEAT_WINDOW)
     return np.bincount(covered, ends - starts, len(words.counts))

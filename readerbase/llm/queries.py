@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readerbase.llm import decontamination, quality, tokenizer
+from readerbase.llm import (
+    chunk_dedup,
+    decontamination,
+    jaccard,
+    language,
+    pii,
+    quality,
+    suffix_dedup,
+    tokenizer,
+    urls,
+)
+from readerbase.llm.pii_patterns import PATTERN_KINDS
 from readerbase.operators.frames import project
 
 
@@ -29,6 +40,22 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and links at a Jaccard similarity of 0.8 on five-word shingles."""
+    joined = jaccard.jaccard_join(_texts(spark, data_dir))
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when only the first copy of every repeated passage stays."""
+    return _removal_report(chunk_dedup.remove_repeated_chunks(_texts(spark, data_dir)))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all copies of every repeated 400-byte string go."""
+    return _removal_report(suffix_dedup.remove_repeated_substrings(_texts(spark, data_dir)))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word benchmark passages, and of which items."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -43,6 +70,32 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches by kind, their digest, and all spans as kind:start:end."""
+    docs = _texts(spark, data_dir)
+    found = pii.find_personal_data(docs, pii.fit_tagger_without_labels(docs))
+    matched = "filter(spans, span -> span.by_pattern)"
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    counts = {
+        f"n_{kind}": f"CAST(size(filter({matched}, s -> s.kind = '{kind}')) AS bigint)"
+        for kind in PATTERN_KINDS
+    }
+    digest = f"sha2({listed(matched)}, 256)"
+    return project(found, "doc_id", **counts, base_sha256=digest, spans=listed("spans"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the default rules allow each page's address, and which of them say so."""
+    judged = urls.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern", "n_rules_run")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page, with a text model counted from all labelled documents."""
+    model = language.fit_text_model(read_table(spark, data_dir, "documents"))
+    return language.identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failure bits and verdicts by the base and current policies."""
     return project(
@@ -65,5 +118,9 @@ def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ablations(quality.build_ledger(_texts(spark, data_dir)))
 
 
+def _removal_report(cut: DataFrame) -> DataFrame:
+    return project(cut, "doc_id", "n_bytes", "n_removed", "n_spans", kept_sha256="sha2(kept, 256)")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
