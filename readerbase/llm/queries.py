@@ -6,6 +6,8 @@ their SHA-256 digests so that two runs are easy to compare.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.llm import (
@@ -27,6 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def plain_sql(name: str) -> str:
+    """A DuckDB statement for the leading columns of a result, which the tests compare it with."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     model = tokenizer.PieceModel.load()
