@@ -61,7 +61,7 @@ def fit_tagger_without_labels(docs: DataFrame, training: Training = Training())
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans`` of (kind, start, end, by_pattern) in code points, ordered by kind and start.
 
-    Every pattern match stays, even where kinds overlap. The tagger adds the spans that touch none.
+    Every pattern match stays, even where kinds overlap. The tagger adds spans between them.
     A null or empty text has no spans.
     """
     return annotate(docs, partial(_find, tagger), _SPANS, "text")
@@ -105,7 +105,7 @@ def _find(tagger: Tagger, column: pa.Array) -> dict[str, pa.Array]:
     for marks, spans in zip(taken, found):
         for _, start, end, _ in spans:
             marks[start:end] = b"\1" * (end - start)
-    for row, tag, start, end in tagger.spans(texts):
+    for row, tag, start, end in tagger.spans(texts, np.frombuffer(b"".join(taken), bool)):
         if any(taken[row][start:end]):
             continue
         start, end = _whole_tokens(texts[row], taken[row], start, end)

@@ -77,6 +77,8 @@ def planted_examples(
             kind = rng.choice([*FORMS, None, None, None])
             value = _fill(rng.choice(FORMS.get(kind, HARMLESS_FORMS)), rng)
             before, after = rng.choice(SETTINGS).split("{}")
+            if rng.random() < 0.15:
+                after = rng.choice(string.punctuation) * rng.randint(1, 3) + after
             text += prose + before
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))

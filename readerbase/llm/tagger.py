@@ -49,20 +49,20 @@ class Tagger(NamedTuple):
         weights = embedding, recurrence, emission, np.zeros((tags, 1)), 2.0 * np.eye(tags)
         return cls(*(array.astype(np.float32) for array in weights))
 
-    def spans(self, texts: Sequence[str]) -> list[tuple[int, int, int, int]]:
-        """The text, tag, start and end of every tagged run of characters.
+    def spans(self, texts: Sequence[str], settled: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """The text, tag, start and end of every tagged run of characters that are not ``settled``.
 
         Every window is decoded on its own. Each character then takes its tag from the window in
         whose middle it lies, runs are joined across windows, and a run takes its commonest tag.
         """
-        windows, owners, origins = cut_windows(*symbols_of(texts), _PADDING)
+        symbols, lengths = symbols_of(texts)
+        windows, owners, origins = cut_windows(symbols, lengths, _PADDING)
         tags = np.zeros(windows.shape, np.uint8)
         for start in range(0, len(windows), _WINDOWS_PER_PASS):
             some = slice(start, start + _WINDOWS_PER_PASS)
             tags[some] = self.best_paths(self.scores(windows[some].T)[0]).T
+        tags[cut_windows(settled, lengths, True)[0]] = OUTSIDE
         window, column = np.nonzero(tags[:, MARGIN:-MARGIN])
-        real = windows[window, column + MARGIN] != _PADDING
-        window, column = window[real], column[real]
         owners, places = owners[window], origins[window] + column
 
         first = np.ones(len(places), bool)
