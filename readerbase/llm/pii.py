@@ -38,8 +38,8 @@ class Training:
     """``examples`` bounds the rows that are sampled for a fit, whatever the size of the table."""
 
     examples: int = 2_000
-    hidden: int = 12
-    steps: int = 500
+    hidden: int = 8
+    steps: int = 400
     seed: int = 42
 
 

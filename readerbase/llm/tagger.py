@@ -23,7 +23,7 @@ LEARNING_RATE = 0.03
 
 # ASCII characters are their own symbols. The next stands for all others, and the last for no text.
 _NON_ASCII, _PADDING = 128, 129
-_WINDOWS_PER_PASS = 384
+_WINDOWS_PER_PASS = 1000
 
 
 class Tagger(NamedTuple):
@@ -102,23 +102,31 @@ class Tagger(NamedTuple):
         return scores, states, gates, cells
 
     def best_paths(self, scores: np.ndarray) -> np.ndarray:
-        """The Viterbi path of each window. ``scores`` is overwritten."""
-        outside = scores[0, OUTSIDE].copy()
-        for step in range(1, len(scores)):
-            outside += self.transitions[OUTSIDE, OUTSIDE]
-            outside += scores[step, OUTSIDE]
-            scores[step] += (scores[step - 1][:, None] + self.transitions[:, :, None]).max(axis=0)
-
-        # Where no path beats staying outside, that is the best path and needs no tracing back.
+        """The Viterbi path of each window."""
         paths = np.zeros((len(scores), scores.shape[2]), np.uint8)
-        tagged = np.flatnonzero(scores[-1].max(axis=0) > outside)
-        if len(tagged):
-            best, onward = scores[:, :, tagged], 0
-            for step in reversed(range(len(scores))):
-                paths[step, tagged] = tags = (best[step] + onward).argmax(axis=0)
-                onward = self.transitions[:, tags]
+        if not len(contested := np.flatnonzero(self._most_gain(scores) >= 0)):
+            return paths
+        best, onward = scores[:, :, contested], 0
+        for step in range(1, len(best)):
+            best[step] += (best[step - 1][:, None] + self.transitions[:, :, None]).max(axis=0)
+        for step in reversed(range(len(best))):
+            paths[step, contested] = tags = (best[step] + onward).argmax(axis=0)
+            onward = self.transitions[:, tags]
         return paths
 
+    def _most_gain(self, scores: np.ndarray) -> np.ndarray:
+        """Per window, an upper bound on what any tagged run gains over staying outside.
+
+        Where it is negative, staying outside is the Viterbi path.
+        """
+        moves = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
+        enter, stay, leave = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
+        runs = scores[:, 1:].max(axis=1) - scores[:, OUTSIDE]
+        for step in range(1, len(runs)):
+            runs[step] += np.maximum(runs[step - 1] + stay, enter)
+        runs[:-1] += leave
+        return runs.max(axis=0)
+
     def gradient(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
         """The negative log-likelihood of the tags, and its derivative by every weight."""
         scores, states, gates, cells = self.scores(symbols, trace=True)
