@@ -5,10 +5,11 @@ A wide projection reaches the JVM as one call per column that way, instead of on
 """
 
 from readerbase.functions.literals import double, literal, literals
-from readerbase.functions.numeric import clamp, first_match, mean, percent, ratio, saturate
+from readerbase.functions.numeric import checked, clamp, first_match, mean, percent, ratio
 from readerbase.functions.text import email_hash, match_key, ordinal
 
 __all__ = [
+    "checked",
     "clamp",
     "double",
     "email_hash",
@@ -20,5 +21,4 @@ __all__ = [
     "ordinal",
     "percent",
     "ratio",
-    "saturate",
 ]

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
-from decimal import Decimal
 
 from readerbase.functions.literals import Scalar, literal
 
-_INTEGER_LIMITS = {"smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
+_INTEGER_TYPES = ("smallint", "int", "bigint")
 
 
 def ratio(numerator: str, count: str, result_type: str) -> str:
@@ -18,7 +16,7 @@ def ratio(numerator: str, count: str, result_type: str) -> str:
     for any count below 10^14.
     """
     quotient = f"try_divide(CAST({numerator} AS decimal(24,4)), CAST({count} AS decimal(15,0)))"
-    if result_type in _INTEGER_LIMITS:
+    if result_type in _INTEGER_TYPES:
         quotient = f"round({quotient})"
     return f"CAST({quotient} AS {result_type})"
 
@@ -38,17 +36,14 @@ def clamp(value: str, low: Scalar, high: Scalar) -> str:
     return f"greatest({literal(low)}, least({literal(high)}, coalesce({value}, 0)))"
 
 
-def saturate(value: str, result_type: str) -> str:
-    """Cast to a numeric type, giving its limit where the value does not fit and 0 for null.
+def checked(value: str, result_type: str, subject: str) -> str:
+    """Cast to a numeric type, with 0 for null. A value that does not fit fails the job.
 
-    One crawler's figures must not abort the build for every other reader.
+    ``subject`` is an expression for the text that says whose value it was.
     """
-    if result_type in _INTEGER_LIMITS:
-        limit = Decimal(_INTEGER_LIMITS[result_type])
-    else:
-        precision, scale = map(int, re.findall(r"\d+", result_type))
-        limit = Decimal(10**precision - 1).scaleb(-scale)
-    return f"CAST({clamp(value, -limit, limit)} AS {result_type})"
+    fitted = f"try_cast(coalesce({value}, 0) AS {result_type})"
+    complaint = f"concat({subject}, ' is ', {value}, ', which does not fit {result_type}')"
+    return f"coalesce({fitted}, raise_error({complaint}))"
 
 
 def first_match(cases: Iterable[tuple[str, Scalar]], otherwise: Scalar = None) -> str:

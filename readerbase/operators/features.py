@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readerbase.functions import clamp, literal, ordinal, ratio, saturate
+from readerbase.functions import checked, clamp, literal, ordinal, ratio
 from readerbase.operators.enrichment import with_email_tier, with_newsletter_rollup
 from readerbase.operators.frames import aggregate, named, project
 from readerbase.operators.versions import best_rows
@@ -39,13 +39,17 @@ SOCIAL_ACTIONS = {
     "share": ("total_shares", 2),
 }
 
+_COMMERCE_SUMS = {name: f"sum({name})" for name in ("clicks", "sales", "revenue")}
 _SECTION_COUNTS = {f"in_{name}": f"count_if(page_category = '{name}')" for name in SECTIONS}
 _SECTION_SHARES = {f"ratio_{name}": ratio(f"in_{name}", "events", RATE) for name in SECTIONS}
 
 
 def _fitted(**features: str) -> dict[str, str]:
-    """Features that grow with activity, held within their column's type."""
-    return {name: saturate(value, FEATURE_TYPES[name]) for name, value in features.items()}
+    """Features that grow with activity, which fail by name if they outgrow their column."""
+    return {
+        name: checked(value, FEATURE_TYPES[name], f"'{name} of user ' || user_id")
+        for name, value in features.items()
+    }
 
 
 _WEB_BEHAVIOUR = {
@@ -182,13 +186,30 @@ def social_features(social_events: DataFrame) -> DataFrame:
 
 def commerce_features(clicks: DataFrame) -> DataFrame:
     """Affiliate clicks, sales, revenue and conversion. Every amount is revenue, refunds too."""
-    totals = aggregate(
+    return commerce_from_totals(commerce_totals(clicks))
+
+
+def commerce_totals(clicks: DataFrame) -> DataFrame:
+    """Clicks, sales and revenue per reader and advertiser. Those of two batches add up."""
+    return aggregate(
         clicks.where("user_id IS NOT NULL"),
         "user_id",
+        "advertiser_id",
         clicks="count(*)",
         sales="count_if(converted)",
         revenue="sum(transaction_amount)",
-        advertisers="count(DISTINCT advertiser_id)",
+    )
+
+
+def sum_commerce_totals(totals: DataFrame) -> DataFrame:
+    """One row per reader and advertiser, from the ``commerce_totals`` of several batches."""
+    return aggregate(totals, "user_id", "advertiser_id", **_COMMERCE_SUMS)
+
+
+def commerce_from_totals(by_advertiser: DataFrame) -> DataFrame:
+    """The ``commerce_features`` that follow from ``commerce_totals``."""
+    totals = aggregate(
+        by_advertiser, "user_id", **_COMMERCE_SUMS, advertisers="count(advertiser_id)"
     )
     features = _fitted(
         total_affiliate_clicks="clicks",

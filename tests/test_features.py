@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from readerbase.operators import features
 from readerbase.operators.feature_store import upsert_features
@@ -142,11 +143,14 @@ def test_only_confident_matches_give_demographics(store):
     assert (store["fan"].age_score, store["reader"].age_score) == (0, 2)
 
 
-def test_an_endless_session_does_not_abort_the_build(spark):
-    events = frame(spark, schemas.WEB_EVENTS, [hit("crawler", session_id="s")] * 10_001)
-    crawler = features.web_features(events).first()
-    assert crawler.total_pageviews == 10_001
-    assert crawler.pageviews_per_session == Decimal("9999.9999")
+def test_a_feature_that_outgrows_its_column_fails_with_the_user_and_column(spark):
+    def depth_of(pages):
+        events = frame(spark, schemas.WEB_EVENTS, [hit("crawler", session_id="s")] * pages)
+        return features.web_features(events).first().pageviews_per_session
+
+    assert depth_of(9_999) == 9_999
+    with pytest.raises(PySparkException, match="pageviews_per_session of user crawler is 10000"):
+        depth_of(10_000)
 
 
 def test_upsert_keeps_creation_time_and_model_columns(spark):

@@ -8,8 +8,9 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
-from readerbase.functions import double, email_hash, literal, mean, ordinal, ratio, saturate
+from readerbase.functions import checked, double, email_hash, literal, mean, ordinal, ratio
 from readerbase.settings import DEFAULTS, Propensity, SelectionWeights, Settings
 from readerbase.sources.store_schema import FEATURE_STORE, MODEL_COLUMNS, MODEL_FEATURES
 
@@ -47,11 +48,16 @@ def test_mean_is_rounded_only_once(spark):
     assert rates.selectExpr(mean("r", "decimal(5,3)")).first()[0] == Decimal("0.000")
 
 
-def test_saturate_gives_the_limit_of_the_type(spark):
-    cases = [("3000000000", "int"), ("-12345.6", "decimal(8,4)")]
-    cases += [("NULL", "smallint"), ("7", "int")]
-    results = evaluate(spark, *(saturate(*case) for case in cases))
-    assert results == [2**31 - 1, Decimal("-9999.9999"), 0, 7]
+def test_a_checked_cast_keeps_what_fits(spark):
+    cases = [("2147483647L", "int"), ("-9999.99994", "decimal(8,4)"), ("NULL", "smallint")]
+    results = evaluate(spark, *(checked(*case, "'x'") for case in cases))
+    assert results == [2**31 - 1, Decimal("-9999.9999"), 0]
+
+
+@pytest.mark.parametrize(("value", "kind"), [("2147483648", "int"), ("9999.99995", "decimal(8,4)")])
+def test_a_checked_cast_names_what_does_not_fit(spark, value, kind):
+    with pytest.raises(PySparkException, match=f"depth of ann is {value}, which does not fit"):
+        evaluate(spark, checked(value, kind, "'depth of ann'"))
 
 
 def test_email_hash_ignores_case_and_padding(spark):
