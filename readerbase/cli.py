@@ -14,10 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.jobs import erase, features, identity, refresh, segment, select
 from readerbase.jobs.ingest import ingest_export
-from readerbase.jobs.load import load_sources
+from readerbase.jobs.load import load_increment, load_sources
 from readerbase.jobs.weekly import WeeklyRun
-from readerbase.modeling.density import discover_k
-from readerbase.modeling.scaling import eligible
 from readerbase.operators import validation
 from readerbase.operators.frames import aggregate
 from readerbase.plans import all_queries
@@ -31,6 +29,7 @@ from readerbase.sources.store_schema import FEATURE_STORE, MODEL_RUNS
 from readerbase.sources.warehouse import DEFAULT_TENANT, Warehouse
 from readerbase.streaming import jobs as streams
 from readerbase.streaming.file_stream import FileStream
+from readerbase.streaming.validated import ingest_validated
 
 log = logging.getLogger("readerbase")
 
@@ -44,6 +43,10 @@ STREAMS: dict[str, Callable[[FileStream, Settings], DataFrame]] = {
     "subscriptions": lambda stream, settings: streams.maintain_subscription_features(
         stream, settings.as_of
     ),
+    **{
+        f"validated-{table.name}": lambda stream, _, table=table: ingest_validated(stream, table)
+        for table in schemas.DAILY_FEEDS
+    },
 }
 
 
@@ -75,11 +78,13 @@ class Commands:
 
     def load(self) -> DataFrame:
         """Load the eight feeds under the tables' constraints."""
-        return load_sources(self.feeds, self.warehouse, self.options.truncate)
+        truncate = self.options.truncate
+        return load_sources(self.feeds, self.warehouse, truncate, keep_stored=not truncate)
 
     def refresh(self) -> None:
         """Apply the feeds' latest deliveries to the source tables and the identity bridge."""
-        refresh.refresh_sources(self.feeds, self.warehouse, self.settings.sources)
+        job = refresh.refresh_sources if self.options.on_trust else load_increment
+        job(self.feeds, self.warehouse, self.settings.sources)
 
     def ingest(self) -> DataFrame:
         """Load landed export files, quarantining bad lines."""
@@ -119,13 +124,27 @@ class Commands:
 
     def discover_k(self) -> DataFrame:
         """Estimate the natural number of clusters by density."""
-        clustering = self.settings.clustering
-        return discover_k(eligible(self.warehouse.read(FEATURE_STORE.name), clustering), clustering)
+        return select.discover_groups(self.warehouse, self.settings)
 
     def select_model(self) -> DataFrame:
         """Rank the candidate models and save the best for later runs."""
         return select.select_model(self.warehouse, self.settings)
 
+    def deploy_model(self) -> DataFrame:
+        """Discover, rank the candidates and segment with the best; fail if it is held back."""
+        results = select.evaluate_and_deploy(self.warehouse, self.settings)
+        if results.isEmpty():
+            raise validation.QualityGateError("there are too few readers for any candidate")
+        return self._published(results)
+
+    def timeline(self) -> DataFrame | None:
+        """Extract some readers' web activity for a range of days."""
+        options = self.options
+        readers = self.spark.createDataFrame([(user,) for user in options.users], "user_id string")
+        events = identity.read_timelines(self.warehouse, readers, options.first, options.last)
+        ordered = events.orderBy("user_id", "position")
+        return ordered.write.parquet(options.output) if options.output else ordered
+
     def segment(self) -> DataFrame:
         """Fit a model on the stored features and publish its results; fail if it is held back."""
         settings = select.with_selected_model(self.warehouse, self.settings)
@@ -192,9 +211,11 @@ def build_parser() -> argparse.ArgumentParser:
     adopt.add_argument("table", choices=ADOPTABLE)
     adopt.add_argument("path")
     command(Commands.load, tenant, feeds).add_argument(
-        "--truncate", action="store_true", help="also drop stored rows that the feeds lack"
+        "--truncate", action="store_true", help="drop what the feeds lack; files can land again"
+    )
+    command(Commands.refresh, tenant, feeds).add_argument(
+        "--on-trust", action="store_true", help="do not validate new rows, but resolve their users"
     )
-    command(Commands.refresh, tenant, feeds)
     command(Commands.ingest, tenant, landing).add_argument("export", choices=EXPORTS)
     stream = command(Commands.stream, tenant, landing)
     stream.add_argument("job", choices=STREAMS)
@@ -207,6 +228,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.validate, tenant)
     command(Commands.discover_k, tenant)
     command(Commands.select_model, tenant)
+    command(Commands.deploy_model, tenant)
+    timeline = command(Commands.timeline, tenant)
+    timeline.add_argument("users", nargs="+")
+    timeline.add_argument("--first", type=date.fromisoformat, required=True)
+    timeline.add_argument("--last", type=date.fromisoformat, required=True)
+    timeline.add_argument("--output", help="write all events to this new folder")
     command(Commands.segment, tenant)
     command(Commands.rescore, tenant).add_argument("run_id", type=int)
     command(Commands.export_cache, tenant)

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
-from readerbase.jobs.identity import STITCHED_EVENTS
+from readerbase.jobs.erasures import record_erasure, without_erased
+from readerbase.jobs.identity import DEVICE_SIGHTINGS
 from readerbase.jobs.ingest import REJECTED_LINES
-from readerbase.jobs.load import quarantine_of
+from readerbase.jobs.segment import PERSONA_CACHE
 from readerbase.operators.frames import aggregate, assign, from_records, project, union_all
 from readerbase.operators.joins import flag_members
 from readerbase.session import side_by_side
-from readerbase.sources.schemas import FEEDS, IDENTITY_BRIDGE
-from readerbase.sources.scratch import materialize
+from readerbase.sources.layout import STITCHED_EVENTS
+from readerbase.sources.schemas import FEEDS, IDENTITY_BRIDGE, WEB_EVENTS
 from readerbase.sources.warehouse import Warehouse
 
 # The tables whose rows stay, unlinked, when their account goes, and those whose rows go with it.
-UNLINKED_TABLES = (*(feed.name for feed in FEEDS if feed.outlives_user), STITCHED_EVENTS)
+UNLINKED_TABLES = (
+    *(feed.name for feed in FEEDS if feed.outlives_user),
+    STITCHED_EVENTS,
+    DEVICE_SIGHTINGS,
+)
 CASCADED_TABLES = (
     *(feed.name for feed in FEEDS if not feed.outlives_user),
+    *(feed.quarantine for feed in FEEDS),
     IDENTITY_BRIDGE.name,
-    *map(quarantine_of, FEEDS),
     REJECTED_LINES,
+    PERSONA_CACHE,
 )
+# Landed rows wait for the next full load, so they are treated like rows that are yet to arrive.
+_LANDED_TABLES = {feed.landed: feed for feed in FEEDS}
 
 
 def requested_erasures(requests: DataFrame) -> DataFrame:
@@ -35,30 +44,58 @@ def requested_erasures(requests: DataFrame) -> DataFrame:
 def erase_users(warehouse: Warehouse, users: DataFrame, purge: Sequence[str] = ()) -> DataFrame:
     """Delete or unlink the rows of ``users`` in all source tables, and publish them together.
 
-    Derived tables such as the feature store keep their rows unless named in ``purge``. The result
-    compares every table that has a ``user_id`` before and after. The erased rows stay on disk
-    until ``Warehouse.superseded_folders`` have been purged.
+    The ids are recorded in the same step, and every later load honours them. Only folders that hold
+    such a row are rewritten; the old ones stay on disk until ``Warehouse.superseded_folders`` have
+    been purged. Derived tables such as the feature store keep their rows unless named in ``purge``.
+    The result compares every table that has a ``user_id`` before and after.
     """
-    erased = materialize(users.where("user_id IS NOT NULL").selectExpr("user_id").distinct())
-    tables = {name: warehouse.read(name) for name in {*warehouse.tables(), *purge}}
-    before = {name: rows for name, rows in sorted(tables.items()) if "user_id" in rows.columns}
-
-    def erase_from(name: str) -> DataFrame:
-        rows = before[name]
-        if name not in (*UNLINKED_TABLES, *CASCADED_TABLES, *purge):
-            return rows
+
+    def without_users(name: str, rows: DataFrame) -> DataFrame:
+        if name in _LANDED_TABLES and name not in purge:
+            return without_erased(warehouse, rows, _LANDED_TABLES[name])
         flagged = flag_members(rows, erased, "user_id", "is_erased", spread_by=rows.columns[0])
         if name in UNLINKED_TABLES and name not in purge:
-            remaining = assign(flagged, user_id="if(is_erased, NULL, user_id)")
-        else:
-            remaining = flagged.where("NOT is_erased")
-        return warehouse.rewrite(name, remaining.drop("is_erased"))
+            return assign(flagged, user_id="if(is_erased, NULL, user_id)").select(*rows.columns)
+        return flagged.where("NOT is_erased").select(*rows.columns)
+
+    def erase_from(name: str) -> tuple[DataFrame, DataFrame]:
+        rows = warehouse.read(name)
+        if name in (*UNLINKED_TABLES, *CASCADED_TABLES, *_LANDED_TABLES, *purge):
+            warehouse.revise(name, erased, partial(without_users, name))
+        return rows, warehouse.read(name)
 
     with warehouse.atomic():
-        after = dict(zip(before, side_by_side(warehouse.spark, erase_from, before)))
+        known = sorted({*warehouse.tables(), *purge})
+        names = [name for name in known if "user_id" in warehouse.columns(name)]
+        erased = warehouse.stage(users.where("user_id IS NOT NULL").select("user_id").distinct())
+        record_erasure(warehouse, erased, keep_unlinked=WEB_EVENTS.name not in purge)
+        states = dict(zip(names, side_by_side(warehouse.spark, erase_from, names)))
+    before, after = ({name: both[side] for name, both in states.items()} for side in (0, 1))
     return _compare(warehouse, before, after)
 
 
+def audit(states: Mapping[tuple[str, str], DataFrame], requested: DataFrame) -> DataFrame:
+    """For tables named by stage and name: rows, users, and rows of the distinct ``requested``."""
+    rows = union_all(
+        project(table, "user_id", stage=literal(stage), table_name=literal(name))
+        for (stage, name), table in states.items()
+    )
+    by_user = aggregate(rows, "stage", "table_name", "user_id", held="count(*)")
+    marked = by_user.join(project(requested, "user_id", requested="true"), "user_id", "left")
+    # A row of nothing keeps an empty table in the report.
+    listed = [{"stage": stage, "table_name": name, "held": 0} for stage, name in states]
+    blanks = from_records(rows.sparkSession, listed, "stage string, table_name string, held bigint")
+    return aggregate(
+        marked.unionByName(blanks, allowMissingColumns=True),
+        "stage",
+        "table_name",
+        row_count="sum(held)",
+        users="count(user_id)",
+        anonymous_rows="sum(if(user_id IS NULL, held, 0))",
+        requested_rows="sum(if(requested, held, 0))",
+    )
+
+
 def _compare(
     warehouse: Warehouse, before: dict[str, DataFrame], after: dict[str, DataFrame]
 ) -> DataFrame:

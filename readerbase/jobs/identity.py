@@ -2,34 +2,87 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 
-from readerbase.operators.frames import from_records
-from readerbase.operators.identity import build_bridge, extend_bridge, stitch_events
-from readerbase.operators.versions import drop_copies
-from readerbase.sources.layout import partitions_for
+from readerbase.jobs.erasures import held_rows, without_erased
+from readerbase.operators import identity
+from readerbase.operators.frames import from_records, union_all
+from readerbase.operators.timelines import timelines
+from readerbase.sources.layout import BY_DAY, STITCHED_EVENTS
 from readerbase.sources.schemas import IDENTITY_BRIDGE, WEB_EVENTS
 from readerbase.sources.warehouse import Warehouse
 
-STITCHED_EVENTS = "stitched_web_events"
+# When each device was used by each account, and by nobody. The bridge follows from it.
+DEVICE_SIGHTINGS = "device_sightings"
 
 
 def rebuild_bridge(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Replace the bridge with that of the whole event history, and return it."""
-    return warehouse.replace(IDENTITY_BRIDGE.name, build_bridge(events))
+    with warehouse.atomic():
+        seen = identity.sightings(without_erased(warehouse, events, WEB_EVENTS))
+        owners = identity.bridge_of(warehouse.replace(DEVICE_SIGHTINGS, seen))
+        return warehouse.replace(IDENTITY_BRIDGE.name, _without_retired(warehouse, owners))
+
+
+def correct_bridge(
+    warehouse: Warehouse, new_events: DataFrame, withdrawn: DataFrame | None = None
+) -> None:
+    """Make the bridge what a rebuild would give, touching only the devices concerned.
+
+    An owner yields to an earlier sign-in that arrives late, and never to a later one. The events of
+    the ``withdrawn`` users stop counting. ``new_events`` must already honour the erasures.
+    """
+    key = IDENTITY_BRIDGE.key
+    with warehouse.atomic():
+        if warehouse.has(IDENTITY_BRIDGE.name) and not warehouse.has(DEVICE_SIGHTINGS):
+            stored = warehouse.read(IDENTITY_BRIDGE.name)
+            warehouse.replace(DEVICE_SIGHTINGS, identity.implied_sightings(stored))
+        arrived = warehouse.stage(identity.sightings(new_events))
+        vacated = None if withdrawn is None else warehouse.lookup(DEVICE_SIGHTINGS, withdrawn)
+        devices = union_all([arrived, vacated]).select(key).distinct()
+        seen = union_all([arrived, warehouse.lookup(DEVICE_SIGHTINGS, devices)])
+        cleared = None
+        if vacated is not None:
+            seen, cleared = seen.join(withdrawn, "user_id", "left_anti"), vacated.select(key)
+        merged = warehouse.stage(identity.merge_sightings(seen))
+        warehouse.patch(DEVICE_SIGHTINGS, merged, [key], cleared)
+        owners = _without_retired(warehouse, identity.bridge_of(merged))
+        warehouse.patch(IDENTITY_BRIDGE.name, owners, [key], cleared)
 
 
 def update_bridge(warehouse: Warehouse, new_events: DataFrame) -> DataFrame:
-    """Extend the stored bridge from new events alone. Returns it with each row's ``action``."""
+    """Extend the bridge without ever changing an owner. Returns it with each row's ``action``."""
     bridge = warehouse.find(IDENTITY_BRIDGE.name)
     if bridge is None:
         bridge = from_records(warehouse.spark, [], IDENTITY_BRIDGE.ddl)
-    extended = extend_bridge(bridge, new_events)
-    return warehouse.replace(IDENTITY_BRIDGE.name, extended, audit=["action"])
+    extended = identity.extend_bridge(bridge, without_erased(warehouse, new_events, WEB_EVENTS))
+    with warehouse.atomic():
+        # The owners no longer follow from the sightings, so later corrections start from them.
+        warehouse.drop(DEVICE_SIGHTINGS)
+        current = _without_retired(warehouse, extended)
+        return warehouse.replace(IDENTITY_BRIDGE.name, current, audit=["action"])
 
 
 def write_stitched_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Store each event once, with signed-out ones given to their device's owner in the bridge."""
-    bridge = warehouse.read(IDENTITY_BRIDGE.name)
-    stitched = drop_copies(events, WEB_EVENTS.key, lambda rows: stitch_events(rows, bridge))
-    return warehouse.replace(STITCHED_EVENTS, stitched, partitions_for(WEB_EVENTS, events))
+    stitched = identity.stitch_events(events, warehouse.read(IDENTITY_BRIDGE.name))
+    arranged = BY_DAY.measure(events).gather(stitched, drop_copies=True)
+    return warehouse.replace(STITCHED_EVENTS, arranged)
+
+
+def read_timelines(warehouse: Warehouse, readers: DataFrame, first: date, last: date) -> DataFrame:
+    """The stored web events of ``readers`` from the ``first`` day to the ``last``, in order.
+
+    Signed-out events count for their device's owner. No file of another day is opened.
+    """
+    days = {str(first + timedelta(days=day)) for day in range((last - first).days + 1)}
+    events, bridge = warehouse.read(WEB_EVENTS.name, days), warehouse.read(IDENTITY_BRIDGE.name)
+    return timelines(events, bridge, readers)
+
+
+def _without_retired(warehouse: Warehouse, bridge: DataFrame) -> DataFrame:
+    """An erased reader's device gets no new owner, who would inherit that reader's history."""
+    retired = held_rows(warehouse, IDENTITY_BRIDGE)
+    return bridge if retired is None else bridge.join(retired, IDENTITY_BRIDGE.key, "left_anti")

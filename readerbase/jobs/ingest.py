@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from readerbase.functions import first_match, literal
+from readerbase.jobs.erasures import without_erased
+from readerbase.jobs.events import INGESTED_FILES, store_landed
 from readerbase.operators.constraints import breaks_a_rule, broken_rules, flag_accounts
 from readerbase.operators.frames import aggregate, project, union_all
 from readerbase.session import side_by_side
 from readerbase.sources.exports import Export
-from readerbase.sources.schemas import Table
-from readerbase.sources.scratch import materialize
+from readerbase.sources.layout import LAYOUTS
+from readerbase.sources.schemas import USER_ACCOUNTS, Table
+from readerbase.sources.scratch import Scratch, materialize
 from readerbase.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-INGESTED_FILES = "ingested_files"
 REJECTED_LINES = "rejected_lines"
 _FILE = ["file_name", "landed_at"]
 _LINE = ["file_name", "line_no"]
@@ -47,8 +50,12 @@ def ingest_export(
     table = export.table
     if (seen := warehouse.find(INGESTED_FILES)) is not None:
         lines = lines.join(seen.where(f"feed = {literal(export.feed)}"), _FILE, "left_anti")
+    accounts = without_erased(warehouse, accounts.select("user_id"), USER_ACCOUNTS)
+    # A key may come again with another date, so every partition is searched for it.
     stored = [rows for rows in (warehouse.find(table.name), history) if rows is not None]
-    judged = materialize(_with_status(materialize(export.parse(lines)), table, accounts, stored))
+    with Scratch() as scratch:
+        parsed = scratch.keep(export.parse(lines))
+        judged = materialize(_with_status(parsed, table, accounts, stored))
 
     rejected = project(
         judged.where("status <> 'loaded'"),
@@ -60,15 +67,17 @@ def ingest_export(
         reason="status",
         broken_rules=f"if(status = 'invalid', {broken_rules(table)}, NULL)",
     )
-    by_day = [table.day] if table.day in table.columns else []
+    loaded = judged.where("status = 'loaded'").selectExpr(*table.columns)
+    arranged = LAYOUTS[table.name].measure(loaded).gather(loaded)
+    ledger = project(judged, *_FILE, feed=literal(export.feed)).distinct()
     appends = [
-        (table.name, judged.where("status = 'loaded'").selectExpr(*table.columns), by_day),
-        (REJECTED_LINES, rejected),
-        (INGESTED_FILES, project(judged, *_FILE, feed=literal(export.feed)).distinct()),
+        partial(store_landed, warehouse, table, arranged),
+        partial(warehouse.append, REJECTED_LINES, rejected),
+        partial(warehouse.append, INGESTED_FILES, ledger),
     ]
     with warehouse.atomic():
         written, refused, files = side_by_side(
-            warehouse.spark, lambda append: warehouse.append(*append).row_count, appends
+            warehouse.spark, lambda append: append().row_count, appends
         )
     log.info("%s: %d rows written, %d lines refused, %d files", table.name, written, refused, files)
     return Ingested(judged.selectExpr(*_LINE, "status", *table.columns), written)

@@ -1,70 +1,200 @@
-"""Reloading a tenant's source tables from the raw feeds."""
+"""Loading a tenant's source tables under their constraints, in full or from one delivery.
+
+Both kinds of load end with the same tables. Accounts come first, because the other feeds are
+checked against the accounts that passed. Refused rows go to a quarantine, with their reason.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
-from readerbase.jobs.identity import rebuild_bridge
-from readerbase.jobs.refresh import high_water_mark
-from readerbase.operators.constraints import screen_feed
+from readerbase.jobs import events
+from readerbase.jobs.erasures import held_rows, without_erased
+from readerbase.jobs.identity import correct_bridge, rebuild_bridge
+from readerbase.operators.constraints import flag_conflicts, screen_rows, strangers_in
 from readerbase.operators.frames import aggregate, project, union_all
+from readerbase.operators.joins import flag_members
+from readerbase.operators.versions import current_rows
 from readerbase.session import side_by_side
+from readerbase.settings import DEFAULTS, SourceSettings
 from readerbase.sources.feeds import Feeds
-from readerbase.sources.layout import partitions_for
-from readerbase.sources.schemas import DEPENDENT_FEEDS, USER_ACCOUNTS, WEB_EVENTS, Delivery, Table
+from readerbase.sources.layout import LAYOUTS
+from readerbase.sources.schemas import (
+    DEPENDENT_FEEDS,
+    FEEDS,
+    USER_ACCOUNTS,
+    WEB_EVENTS,
+    Delivery,
+    Table,
+)
 from readerbase.sources.warehouse import Warehouse
 
 REASONS = ("invalid", "orphaned", "conflicting")
 
 
-def quarantine_of(table: Table) -> str:
-    """The table that holds the refused rows, each with its ``reason`` and ``broken_rules``."""
-    return f"{table.name}_quarantine"
+class _Turnover(NamedTuple):
+    """The ids that a delivery made accounts and those it unmade; None where there are none."""
+
+    admitted: DataFrame | None = None
+    withdrawn: DataFrame | None = None
+
 
+def load_sources(
+    feeds: Feeds, warehouse: Warehouse, truncate: bool = False, keep_stored: bool = False
+) -> DataFrame:
+    """Do a full load as ``reload_tables`` does, and account for every row read, per table."""
+    read = reload_tables(feeds, warehouse, truncate, keep_stored)
+    return union_all(side_by_side(feeds.spark, partial(_account_for, warehouse, read), FEEDS))
 
-def load_sources(feeds: Feeds, warehouse: Warehouse, truncate: bool = True) -> DataFrame:
+
+def reload_tables(
+    feeds: Feeds, warehouse: Warehouse, truncate: bool = False, keep_stored: bool = False
+) -> dict[Table, DataFrame]:
     """Replace the eight source tables, their quarantines and the identity bridge.
 
-    Accounts load first, because the other feeds are checked against the accounts that passed.
-    Without ``truncate``, stored rows that the feed does not supersede are read along with it and
-    face the same checks. The result accounts for every row read, per table.
+    Rows that came by file or stream are read along with the feeds and face the same checks, as do
+    all stored rows that the feeds lack with ``keep_stored``. With ``truncate`` only the feeds are
+    loaded, and landed files count as new again. Erasures hold in any case. Returns what was read.
     """
+    if truncate and keep_stored:
+        raise ValueError("a load cannot both truncate and keep the stored rows")
 
     def load(table: Table) -> DataFrame:
-        rows = feeds.raw(table)
-        layout = partitions_for(table, rows)
-        if not truncate and warehouse.has(table.name):
-            rows = _with_stored(rows, warehouse.read(table.name), table)
-        accounts = None if table is USER_ACCOUNTS else warehouse.read(USER_ACCOUNTS.name)
-        screened = screen_feed(rows, table, accounts)
-        tables = {table.name: table.columns, quarantine_of(table): screened.columns}
-        routed = project(screened, "*", target="if(reason IS NULL, 0, 1)")
-        warehouse.replace_many(routed, tables, layout)
-        if table.delivery is Delivery.EVENTS:
-            warehouse.set_note(high_water_mark(table), None)
+        carried = warehouse.find(table.name if keep_stored else table.landed)
+        rows = _with_carried(feeds.raw(table), carried, table)
+        if table.delivery is not Delivery.EVENTS:
+            replace_screened(warehouse, table, rows)
+            return rows
+        for name in (table.name, table.quarantine):
+            warehouse.drop(name)
+        screened = screen(warehouse, table, without_erased(warehouse, rows, table))
+        arranged = LAYOUTS[table.name].measure(rows).gather(screened, drop_copies=True)
+        loaded = _append_screened(warehouse, table, arranged)
+        warehouse.set_note(events.high_water_mark(table), None)
+        events.advance_mark(warehouse, table, feeds.raw(table))
         if table is WEB_EVENTS:
-            rebuild_bridge(warehouse, warehouse.read(table.name))
-        return _account_for(rows, warehouse, table)
+            rebuild_bridge(warehouse, loaded())
+        return rows
+
+    with warehouse.atomic():
+        if truncate:
+            events.forget_landed(warehouse, FEEDS)
+        read = [load(USER_ACCOUNTS), *side_by_side(feeds.spark, load, DEPENDENT_FEEDS)]
+    return dict(zip(FEEDS, read))
+
+
+def load_increment(
+    feeds: Feeds, warehouse: Warehouse, settings: SourceSettings = DEFAULTS.sources
+) -> None:
+    """Bring the tables up to date from one delivery, which may also repeat earlier ones.
+
+    Changes are merged with the stored and the quarantined rows, snapshots replace their table, and
+    new events are appended. Stored events move only when their account comes or goes.
+    """
+
+    def update(table: Table, turnover: _Turnover) -> None:
+        delivered = feeds.raw(table)
+        if table.delivery is Delivery.EVENTS:
+            batch = events.since_mark(warehouse, table, delivered, settings)
+            _add_events(warehouse, table, batch, turnover)
+            return
+        earlier = (table.name, table.quarantine) if table.delivery is Delivery.CHANGES else ()
+        stored = [warehouse.read(name) for name in earlier if warehouse.has(name)]
+        versions = union_all(rows.select(*table.columns) for rows in (delivered, *stored))
+        replace_screened(warehouse, table, versions)
+
+    def missing(ours: DataFrame, theirs: DataFrame) -> DataFrame | None:
+        ids = warehouse.stage(ours.select("user_id").join(theirs, "user_id", "left_anti"))
+        return None if ids.isEmpty() else ids
 
     with warehouse.atomic():
-        reports = [load(USER_ACCOUNTS), *side_by_side(feeds.spark, load, DEPENDENT_FEEDS)]
-    return union_all(reports)
+        before, turnover = warehouse.find(USER_ACCOUNTS.name), _Turnover()
+        update(USER_ACCOUNTS, turnover)
+        if before is not None:
+            after = warehouse.read(USER_ACCOUNTS.name)
+            turnover = _Turnover(missing(after, before), missing(before, after))
+        side_by_side(feeds.spark, partial(update, turnover=turnover), DEPENDENT_FEEDS)
+
+
+def screen(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """The rows with the ``reason``, if any, to refuse each on its own: 'invalid' or 'orphaned'."""
+    if table is USER_ACCOUNTS:
+        return screen_rows(rows, table)
+    strangers = warehouse.stage(strangers_in(rows, warehouse.read(USER_ACCOUNTS.name)))
+    return screen_rows(rows, table, strangers)
+
+
+def replace_screened(warehouse: Warehouse, table: Table, versions: DataFrame) -> None:
+    """Replace a table of changes or a snapshot, and its quarantine, with the current versions."""
+    with warehouse.atomic():
+        current = without_erased(warehouse, current_rows(versions, table), table)
+        screened = screen(warehouse, table, current)
+        if table.unique:
+            screened = flag_conflicts(screened, table, held_rows(warehouse, table))
+        for name in (table.name, table.quarantine):
+            warehouse.drop(name)
+        _append_screened(warehouse, table, screened)
+
+
+def _add_events(warehouse: Warehouse, table: Table, batch: DataFrame, turnover: _Turnover) -> None:
+    """Append the batch's unseen events, and check again those whose account came or went."""
+    layout = LAYOUTS[table.name]
+    extent = layout.measure(batch)
+    new = events.unseen(warehouse, batch, extent, [table.name, table.quarantine])
+    moves = ((table.quarantine, turnover.admitted), (table.name, turnover.withdrawn))
+    moved = [
+        _take_out(warehouse, name, users).select(*table.columns)
+        for name, users in moves
+        if users is not None and warehouse.has(name)
+    ]
+    if moved:
+        extent = layout.measure(union_all([batch, *moved]))
+    screened = screen(warehouse, table, union_all([without_erased(warehouse, new, table), *moved]))
+    loaded = _append_screened(warehouse, table, extent.gather(screened, drop_copies=True))
+    events.advance_mark(warehouse, table, batch)
+    if table is WEB_EVENTS:
+        correct_bridge(warehouse, loaded(), turnover.withdrawn)
+
+
+def _take_out(warehouse: Warehouse, name: str, users: DataFrame) -> DataFrame:
+    """Remove the rows of ``users`` from a stored table, and return them."""
+
+    def others(rows: DataFrame) -> DataFrame:
+        flagged = flag_members(rows, users, "user_id", "moves", spread_by=rows.columns[0])
+        return flagged.where("NOT moves").select(*rows.columns)
+
+    return warehouse.revise(name, users, others).join(users, "user_id", "left_semi")
+
+
+def _append_screened(
+    warehouse: Warehouse, table: Table, screened: DataFrame
+) -> Callable[[], DataFrame]:
+    """Route rows to the table or its quarantine. Returns a reader of those that were loaded."""
+    routed = project(screened, "*", target="if(reason IS NULL, 0, 1)")
+    targets = {table.name: table.columns, table.quarantine: screened.columns}
+    return warehouse.append_many(routed, targets)[0]
 
 
-def _with_stored(feed: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    stored = stored.selectExpr(*table.columns)
+def _with_carried(feed: DataFrame, carried: DataFrame | None, table: Table) -> DataFrame:
+    if carried is None:
+        return feed
+    carried = carried.selectExpr(*table.columns)
     if table.delivery is not Delivery.CHANGES:
-        stored = stored.join(feed.selectExpr(table.key).distinct(), table.key, "left_anti")
-    return feed.unionByName(stored)
+        carried = carried.join(feed.selectExpr(table.key), table.key, "left_anti")
+    return feed.unionByName(carried)
 
 
-def _account_for(read: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+def _account_for(warehouse: Warehouse, read: dict[Table, DataFrame], table: Table) -> DataFrame:
     """One row of counts, taken from the written tables rather than from the plan that made them."""
     fates = union_all(
         [
-            project(read, fate="'read'"),
-            project(warehouse.read(quarantine_of(table)), fate="reason"),
+            project(read[table], fate="'read'"),
+            project(warehouse.read(table.quarantine), fate="reason"),
             project(warehouse.read(table.name), fate="'loaded'"),
         ]
     )

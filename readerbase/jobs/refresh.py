@@ -1,27 +1,27 @@
-"""Keeping source tables current between full loads.
+"""Keeping source tables current on trust, with the columns that the feeds leave to us.
 
 Change feeds are merged, snapshots replace their table, and event feeds are appended from a
-high-water mark. Replaying a delivery changes no stored value. Rows are taken on trust here; the
-next full load quarantines those that break a rule.
+high-water mark. Replaying a delivery changes no stored value. New rows are not validated here, as
+they are by ``load.load_increment``, but what was quarantined or erased before stays out.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
 from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
-from readerbase.jobs.identity import update_bridge
+from readerbase.jobs import events
+from readerbase.jobs.erasures import held_rows, without_erased
+from readerbase.jobs.identity import correct_bridge
 from readerbase.operators import enrichment, identity
 from readerbase.operators.frames import aggregate, assign, project, union_all
-from readerbase.operators.versions import merge_versions, unseen_events
+from readerbase.operators.versions import merge_versions
 from readerbase.session import side_by_side
 from readerbase.settings import DEFAULTS, SourceSettings
 from readerbase.sources.feeds import Feeds
-from readerbase.sources.layout import partitions_for
 from readerbase.sources.schemas import (
     DEMOGRAPHICS,
     EVENT_FEEDS,
@@ -32,38 +32,49 @@ from readerbase.sources.schemas import (
     WEB_EVENTS,
     Table,
 )
-from readerbase.sources.warehouse import Warehouse
+from readerbase.sources.warehouse import Appended, Warehouse
 
 
 def refresh_sources(
     feeds: Feeds, warehouse: Warehouse, settings: SourceSettings = DEFAULTS.sources
 ) -> None:
     """Bring all eight tables and the identity bridge up to date, and publish them together."""
+
+    def append(table: Table) -> None:
+        added = append_new_events(warehouse, table, feeds.raw(table), settings)
+        if table is WEB_EVENTS:
+            correct_bridge(warehouse, added.read())
+
     with warehouse.atomic():
         accounts = merge_accounts(warehouse, feeds.raw(USER_ACCOUNTS))
-        new_hits = feeds.raw(WEB_EVENTS).where(_recent_loads(warehouse, WEB_EVENTS, settings))
         updates = [
             partial(merge_subscriptions, warehouse, feeds.raw(SUBSCRIPTIONS)),
             partial(merge_push_subscribers, warehouse, feeds.raw(PUSH_SUBSCRIBERS), accounts),
             partial(refresh_newsletter, warehouse, feeds.raw(NEWSLETTER), accounts, settings),
             partial(refresh_demographics, warehouse, feeds.raw(DEMOGRAPHICS), accounts, settings),
-            partial(update_bridge, warehouse, new_hits),
+            *(partial(append, table) for table in EVENT_FEEDS),
         ]
-        for table in EVENT_FEEDS:
-            updates.append(partial(load_new_events, warehouse, table, feeds.raw(table), settings))
         side_by_side(feeds.spark, call, updates)
 
 
+def merge_changes(
+    warehouse: Warehouse, stored: DataFrame | None, batch: DataFrame, table: Table
+) -> DataFrame:
+    """As ``merge_versions``, without the versions that the tenant has refused or erased."""
+    merged = merge_versions(stored, _not_refused(warehouse, batch, table), table)
+    return without_erased(warehouse, merged, table)
+
+
 def merge_accounts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Upsert account versions and hash their emails. Returns the table with each ``action``."""
-    merged = merge_versions(warehouse.find(USER_ACCOUNTS.name), batch, USER_ACCOUNTS)
+    merged = merge_changes(warehouse, warehouse.find(USER_ACCOUNTS.name), batch, USER_ACCOUNTS)
     hashed = enrichment.with_hashed_email(merged).selectExpr("* EXCEPT (action)", "action")
     return warehouse.replace(USER_ACCOUNTS.name, hashed, audit=["action"])
 
 
 def merge_subscriptions(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Upsert billing states. Returns the table with each row's ``action``."""
-    merged = merge_versions(warehouse.find(SUBSCRIPTIONS.name), batch, SUBSCRIPTIONS)
+    merged = merge_changes(warehouse, warehouse.find(SUBSCRIPTIONS.name), batch, SUBSCRIPTIONS)
     return warehouse.replace(SUBSCRIPTIONS.name, merged, audit=["action"])
 
 
@@ -71,8 +82,8 @@ def merge_push_subscribers(
     warehouse: Warehouse, batch: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """Upsert push opt-ins, tied to ``accounts`` by external id. Returns the table."""
-    stored = warehouse.find(PUSH_SUBSCRIBERS.name)
-    merged = merge_versions(stored, identity.stitch_push(batch, accounts), PUSH_SUBSCRIBERS)
+    stored, tied = warehouse.find(PUSH_SUBSCRIBERS.name), identity.stitch_push(batch, accounts)
+    merged = merge_changes(warehouse, stored, tied, PUSH_SUBSCRIBERS)
     # Rows from a full load have no resolution yet; they all came with their user id.
     resolved = assign(merged, resolution="coalesce(resolution, 'given')").drop("action")
     return warehouse.replace(PUSH_SUBSCRIBERS.name, resolved)
@@ -85,7 +96,8 @@ def refresh_newsletter(
     settings: SourceSettings = DEFAULTS.sources,
 ) -> DataFrame:
     """Replace the email profiles: resolved by email, with tier and newsletter roll-ups."""
-    tiered = enrichment.with_email_tier(identity.stitch_newsletter(snapshot, accounts), settings)
+    profiles = _admissible(warehouse, snapshot, NEWSLETTER)
+    tiered = enrichment.with_email_tier(identity.stitch_newsletter(profiles, accounts), settings)
     return warehouse.replace(NEWSLETTER.name, enrichment.with_newsletter_rollup(tiered))
 
 
@@ -96,27 +108,31 @@ def refresh_demographics(
     settings: SourceSettings = DEFAULTS.sources,
 ) -> DataFrame:
     """Replace the third-party matches: resolved by hashed email, with weak ones blanked."""
-    resolved = identity.stitch_demographics(snapshot, accounts)
+    matches = _admissible(warehouse, snapshot, DEMOGRAPHICS)
+    resolved = identity.stitch_demographics(matches, accounts)
     return warehouse.replace(DEMOGRAPHICS.name, enrichment.blank_weak_matches(resolved, settings))
 
 
-def load_new_events(
+def append_new_events(
     warehouse: Warehouse, table: Table, feed: DataFrame, settings: SourceSettings = DEFAULTS.sources
-) -> DataFrame:
-    """Append the feed's unseen events, and report on the load by ``event_day``.
+) -> Appended:
+    """Append the unseen events that the feed has loaded since the high-water mark.
 
-    Only rows loaded since the high-water mark, less a look-back, are read. Copies share their load
-    time, so the same filter narrows the stored keys they are checked against. The rows and the new
-    mark are published together.
+    The rows and the new mark are published together.
     """
     with warehouse.atomic():
-        recent, before = _recent_loads(warehouse, table, settings), warehouse.find(table.name)
-        batch, mark = feed.where(recent), high_water_mark(table)
-        new = unseen_events(batch, None if before is None else before.where(recent), table)
-        warehouse.append(table.name, new, partitions_for(table, feed))
-        if newest := batch.selectExpr("max(created_at)").first()[0]:
-            warehouse.set_note(mark, max(newest.isoformat(), warehouse.note(mark) or ""))
+        batch = events.since_mark(warehouse, table, feed, settings)
+        added = warehouse.append(table.name, events.new_events(warehouse, table, batch))
+        events.advance_mark(warehouse, table, batch)
+    return added
+
 
+def load_new_events(
+    warehouse: Warehouse, table: Table, feed: DataFrame, settings: SourceSettings = DEFAULTS.sources
+) -> DataFrame:
+    """Do ``append_new_events`` and report on the whole table by ``event_day``."""
+    before, batch = warehouse.find(table.name), events.since_mark(warehouse, table, feed, settings)
+    append_new_events(warehouse, table, feed, settings)
     stages = {"before": before, "read": batch, "after": warehouse.read(table.name)}
     days = union_all(
         project(rows, table_name=literal(table.name), event_day=table.day, stage=literal(stage))
@@ -134,14 +150,17 @@ def load_new_events(
     )
 
 
-def high_water_mark(table: Table) -> str:
-    """The name of the note that holds the greatest load time stored for an event feed."""
-    return f"high_water_mark/{table.name}"
+def _admissible(warehouse: Warehouse, snapshot: DataFrame, table: Table) -> DataFrame:
+    return without_erased(warehouse, _not_refused(warehouse, snapshot, table), table)
 
 
-def _recent_loads(warehouse: Warehouse, table: Table, settings: SourceSettings) -> str:
-    mark = warehouse.note(high_water_mark(table))
-    if mark is None:
-        return "true"
-    since = datetime.fromisoformat(mark) - timedelta(days=settings.look_back_days)
-    return f"created_at >= {literal(since)}"
+def _not_refused(warehouse: Warehouse, versions: DataFrame, table: Table) -> DataFrame:
+    """The versions that are newer than any of their key that is quarantined or held."""
+    bars = [held_rows(warehouse, table)]
+    if (quarantine := warehouse.find(table.quarantine)) is not None:
+        bars.append(project(quarantine, table.key, held_until="updated_at"))
+    if all(bar is None for bar in bars):
+        return versions
+    newest = aggregate(union_all(bars), table.key, held_until="max(held_until)")
+    marked = versions.join(newest, table.key, "left")
+    return marked.where("held_until IS NULL OR updated_at > held_until").drop("held_until")

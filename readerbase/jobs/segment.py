@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
+from readerbase.jobs.erasures import without_erased
 from readerbase.modeling.clustering import Clustering, fit_clustering
 from readerbase.modeling.runs import Run, approved_run
 from readerbase.modeling.scaling import eligible
@@ -80,9 +81,9 @@ def rescore_from_run(warehouse: Warehouse, run_id: int, settings: Settings = DEF
 
 
 def export_persona_cache(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace the tenant's cache export with the store's current personas and scores."""
-    entries = cache_entries(warehouse.read(FEATURE_STORE.name), warehouse.tenant, settings)
-    return warehouse.replace(PERSONA_CACHE, entries)
+    """Replace the tenant's cache export with the store's personas, leaving out erased readers."""
+    store = without_erased(warehouse, warehouse.read(FEATURE_STORE.name), FEATURE_STORE)
+    return warehouse.replace(PERSONA_CACHE, cache_entries(store, warehouse.tenant, settings))
 
 
 def _silhouette(

@@ -1,4 +1,7 @@
-"""Choosing the algorithm and the number of clusters that the weekly run will use."""
+"""Choosing the algorithm and the number of clusters that the weekly run will use.
+
+The logs of one evaluation share a ``sweep``, a digest of the features and settings that it used.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +9,58 @@ import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from readerbase.functions import literal
+from readerbase.jobs import segment
+from readerbase.modeling.density import discover_k
 from readerbase.modeling.scaling import eligible
 from readerbase.modeling.selection import CANDIDATE_COLUMNS, evaluate_candidates, rank_candidates
 from readerbase.operators.frames import from_records, project
 from readerbase.settings import DEFAULTS, Settings
-from readerbase.sources.store_schema import FEATURE_STORE
+from readerbase.sources.store_schema import FEATURE_STORE, MODEL_COLUMNS
 from readerbase.sources.warehouse import Warehouse
 
 MODEL_CANDIDATES = "model_candidates"
+DISCOVERED_GROUPS = "discovered_groups"
 SELECTED_MODEL = "selected_model"
+DEPLOYMENT = "deployment"
+
+
+def evaluate_and_deploy(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+    """Discover the natural number of groups, rank the candidates and segment with the winner.
+
+    The result is ``segment_audience``'s, with ``discovered_k`` and the winner's ``k``,
+    ``composite`` and ``acceptable``; it is empty without a candidate. Fits are repeatable, so the
+    deployed one is the winner's best. A restart repeats no finished stage.
+    """
+
+    def situation() -> list:
+        return [_sweep_id(warehouse, settings), repr(settings), warehouse.note(segment.LAST_RUN)]
+
+    deployment = warehouse.note(DEPLOYMENT)
+    if not deployment or deployment["situation"] != situation():
+        found = {"discovered_k": discover_groups(warehouse, settings).first().natural_k}
+        winner = select_model(warehouse, settings).where("selected").first()
+        store = warehouse.read(FEATURE_STORE.name)
+        if winner is None:
+            flags = {"is_cold_start": "false", "published": "false"}
+            return _with_choice(project(store.limit(0), "user_id", *MODEL_COLUMNS, **flags), found)
+        with warehouse.atomic():
+            segment.segment_audience(warehouse, store, with_selected_model(warehouse, settings))
+            deployment = {"situation": situation(), "choice": found | winner.asDict()}
+            warehouse.set_note(DEPLOYMENT, deployment)
+    return _with_choice(warehouse.read(segment.SEGMENTATION), deployment["choice"])
+
+
+def discover_groups(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+    """Log what ``discover_k`` finds in the stored features, once per sweep, and return it."""
+    sweep, log = literal(_sweep_id(warehouse, settings)), warehouse.find(DISCOVERED_GROUPS)
+    if log is None or log.where(f"sweep = {sweep}").isEmpty():
+        readers = eligible(warehouse.read(FEATURE_STORE.name), settings.clustering)
+        found = discover_k(readers, settings.clustering)
+        warehouse.append(DISCOVERED_GROUPS, project(found, "*", sweep=sweep))
+    return warehouse.read(DISCOVERED_GROUPS).where(f"sweep = {sweep}").drop("sweep")
 
 
 def select_model(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,6 +108,14 @@ def _sweep_id(warehouse: Warehouse, settings: Settings) -> str:
     inputs = (
         warehouse.folders(FEATURE_STORE.name),
         (clustering.min_sessions, clustering.seeds, clustering.silhouette_sample),
+        (clustering.anchors, clustering.settled_share, clustering.settled_gain),
+        (clustering.anchors_per_group, clustering.min_cluster_share),
         (personas.naming_rules, personas.dominant_features),
     )
     return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+
+
+def _with_choice(results: DataFrame, choice: dict) -> DataFrame:
+    types = {"discovered_k": "int", "k": "int", "composite": "double", "acceptable": "boolean"}
+    values = {name: F.lit(choice.get(name)).cast(kind) for name, kind in types.items()}
+    return results.withColumns(values)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
 from readerbase.jobs import features, segment
-from readerbase.jobs.load import load_sources
+from readerbase.jobs.load import load_increment, reload_tables
 from readerbase.jobs.select import with_selected_model
 from readerbase.operators import monitoring
 from readerbase.operators.frames import project, union_all
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 ALERTS = "alerts"
 PREVIOUS_STORE = "previous_feature_store"
 PROGRESS = "weekly_run"
+STEPS = ("load", "build_features", "segment", "export", "raise_alerts")
 
 
 @dataclass(frozen=True)
@@ -41,22 +42,27 @@ class WeeklyRun:
 
     def run(self, resume: bool = True) -> DataFrame:
         """Do the steps that remain. Returns each account's fresh features and model results."""
+        self.advance(resume=resume)
+        fresh = self.warehouse.read(features.FRESH_FEATURES).drop(*MODEL_COLUMNS)
+        return fresh.join(self.warehouse.read(segment.SEGMENTATION), "user_id")
+
+    def advance(self, through: str = STEPS[-1], resume: bool = True) -> None:
+        """Do the remaining steps up to and including the one named."""
         week, progress = self.settings.as_of.isoformat(), self.warehouse.note(PROGRESS)
         finished = progress["finished"] if resume and progress and progress["as_of"] == week else []
-        for step in (self.load, self.build_features, self.segment, self.export, self.raise_alerts):
-            if step.__name__ in finished:
-                continue
-            log.info("week of %s: %s", week, step.__name__)
+        for step in STEPS[len(finished) : STEPS.index(through) + 1]:
+            log.info("week of %s: %s", week, step)
             with self.warehouse.atomic():
-                step()
-                finished = [*finished, step.__name__]
+                getattr(self, step)()
+                finished = [*finished, step]
                 self.warehouse.set_note(PROGRESS, {"as_of": week, "finished": finished})
-        fresh = self.warehouse.read(features.FRESH_FEATURES).drop(*MODEL_COLUMNS)
-        return fresh.join(self.warehouse.read(segment.SEGMENTATION), "user_id")
 
     def load(self) -> None:
-        """Reload the source tables, quarantine what they refuse, and rebuild the bridge."""
-        load_sources(self.feeds, self.warehouse)
+        """Bring the source tables and the bridge up to date, quarantining what they refuse."""
+        if self.settings.sources.incremental:
+            load_increment(self.feeds, self.warehouse, self.settings.sources)
+        else:
+            reload_tables(self.feeds, self.warehouse)
 
     def build_features(self) -> None:
         """Stitch, build, validate and upsert the features, keeping the old store to compare."""

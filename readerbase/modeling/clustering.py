@@ -15,6 +15,7 @@ from readerbase.modeling.kmeans import (
     Fit,
     Model,
     SplitTree,
+    UnsettledFitError,
     fit_bisecting,
     fit_kmeans,
     refine,
@@ -22,7 +23,7 @@ from readerbase.modeling.kmeans import (
 from readerbase.modeling.matrix import Matrix, feature_matrix
 from readerbase.modeling.mixture import Mixture, fit_mixture
 from readerbase.modeling.scaling import DIMENSIONS, Scaler, fit_scaler
-from readerbase.modeling.summary import ANCHORS_PER_DRAW, Summary, summarize
+from readerbase.modeling.summary import Summary, summarize
 from readerbase.operators.frames import aggregate, from_records, project
 from readerbase.settings import DEFAULTS, ClusteringSettings
 from readerbase.sources.store_schema import MODEL_FEATURES
@@ -98,21 +99,32 @@ class Clustering:
 def summarize_for(matrix: Matrix, settings: ClusteringSettings) -> list[Summary]:
     """A summary per restart, fine enough for the most clusters that the settings ask for."""
     most = max(settings.clusters, settings.k_max)
-    return summarize(matrix, settings.seeds, max(ANCHORS_PER_DRAW, 4 * most))
+    return summarize(matrix, settings.seeds, max(settings.anchors, 12 * most))
 
 
 def fit_restarts(
-    matrix: Matrix, summaries: Sequence[Summary], algorithm: str, cluster_counts: Sequence[int]
+    matrix: Matrix,
+    summaries: Sequence[Summary],
+    algorithm: str,
+    cluster_counts: Sequence[int],
+    settings: ClusteringSettings,
 ) -> dict[int, list[Fit]]:
     """For each cluster count, one fit per summary, best first. All of them share their passes."""
     if algorithm not in _FITTERS:
         raise ValueError(f"unknown algorithm {algorithm!r}; choose from {sorted(_FITTERS)}")
     plans = [(summary, clusters) for clusters in cluster_counts for summary in summaries]
     restarts = {clusters: [] for clusters in cluster_counts}
-    for (_, clusters), fit in zip(plans, _FITTERS[algorithm](matrix, plans)):
+    for (_, clusters), fit in zip(plans, _FITTERS[algorithm](matrix, plans, settings)):
         restarts[clusters].append(fit)
+    if stuck := [k for k, fits in restarts.items() if not any(fit.settled for fit in fits)]:
+        raise UnsettledFitError(
+            f"{algorithm} with {stuck} clusters did not settle in {settings.max_passes} passes"
+        )
     # Restarts that found the same clusters differ only by noise; then the earlier seed wins.
-    return {k: sorted(fits, key=lambda fit: np.float32(fit.loss)) for k, fits in restarts.items()}
+    return {
+        k: sorted(fits, key=lambda fit: (not fit.settled, np.float32(fit.loss)))
+        for k, fits in restarts.items()
+    }
 
 
 def fit_clustering(
@@ -125,7 +137,7 @@ def fit_clustering(
         if not summaries:
             none = np.empty(0, int)
             return Clustering(algorithm, scaler, None, none, np.empty((0, DIMENSIONS)), none, 0.0)
-        model, totals, _ = fit_restarts(matrix, summaries, algorithm, [k])[k][0]
+        model, totals, *_ = fit_restarts(matrix, summaries, algorithm, [k], settings)[k][0]
     groups = _largest_first(readers, scaler, model, totals.users)
     filled = groups[: np.count_nonzero(totals.users)]
     users, cost = totals.users[filled].astype(int), float(totals.costs.sum())

@@ -1,14 +1,16 @@
 """How many natural groups the audience has, judged by density and without naming a number.
 
-Groups are the most persistent branches of the density hierarchy (Campello, Moulavi and Sander,
-2013). The hierarchy is built on a few hundred anchor readers instead of on everyone (as in Jang and
-Jiang, 2019), but every reader counts: Spark measures the density around each anchor and the gaps
-between the anchors' cells over the whole matrix, at a cost that is linear in its size.
+Groups are the prominent peaks (Chazal et al., 2013) of the density hierarchy (Campello, Moulavi and
+Sander, 2013). The hierarchy is built on anchor readers instead of on everyone (as in Jang and
+Jiang, 2019), enough of them to resolve the smallest group that counts. Still, every reader is
+measured: Spark finds the density around each anchor and the gaps between the anchors' cells over
+the whole matrix, at a cost that is linear in its size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -22,33 +24,30 @@ from readerbase.modeling.summary import Summary, summarize
 from readerbase.operators.frames import from_records
 from readerbase.settings import DEFAULTS, ClusteringSettings
 
-ANCHORS_PER_DRAW = 200
+# Every two anchors are compared, so settings that need more than this are refused.
+MAX_ANCHORS = 3_000
 # However small the audience, fewer readers than this are not a group.
 MIN_GROUP_USERS = 5
-# A group lies at least this many times its own tightest spacing from the next. Smaller dips in
-# density arise by chance within a single cloud.
-MIN_SEPARATION = 1.5
+# A group lies at least this many times its own tightest spacing from the next.
+MIN_SEPARATION = 1.4
+# The dip in density between them must also be this many standard errors deep. That demands more
+# in small audiences that vary along few directions, where chance alone leaves wide gaps.
+MIN_SIGNIFICANCE = 4.5
 # The radii, in z-scores and 4% apart, within which readers are counted around each anchor.
 RADII = np.geomspace(1e-3, 1e3, 350)
 
 
 @dataclass(frozen=True)
 class _Branch:
-    """Connected cells. ``mass`` sums the densities at which their readers joined, and ``groups``
-    holds the sizes of the best choice among its descendants, whose total is ``persistence``."""
+    """Connected cells, and the sizes that their ``groups`` had when they met, if several did."""
 
     users: float
     peak_density: float
-    mass: float
     groups: tuple[float, ...] = ()
-    persistence: float = 0.0
 
-    def close(self, density: float) -> tuple[tuple[float, ...], float]:
-        """The better of itself and its descendants, once it meets another group at ``density``."""
-        own = self.mass - self.users * density
-        if self.groups and own < self.persistence:
-            return self.groups, self.persistence
-        return (self.users,), own
+    @property
+    def sizes(self) -> tuple[float, ...]:
+        return self.groups or (self.users,)
 
 
 def discover_k(readers: DataFrame, settings: ClusteringSettings = DEFAULTS.clustering) -> DataFrame:
@@ -56,10 +55,13 @@ def discover_k(readers: DataFrame, settings: ClusteringSettings = DEFAULTS.clust
 
     Each restart draws its own anchors, and the one with the median number of groups is reported.
     """
+    min_share = Fraction(str(settings.min_cluster_share))
+    if min_share * MAX_ANCHORS < settings.anchors_per_group:
+        raise ValueError(f"resolving groups this small would take over {MAX_ANCHORS} anchors")
     with feature_matrix(readers, fit_scaler(readers)) as matrix:
-        summaries = summarize(matrix, settings.seeds, ANCHORS_PER_DRAW)
+        anchors = math.ceil(settings.anchors_per_group / min_share)
+        summaries = summarize(matrix, settings.seeds, anchors)
         users = int(summaries[0].totals.users.sum()) if summaries else 0
-        min_share = Fraction(str(settings.min_cluster_share))
         smallest = max(math.ceil(min_share * users), MIN_GROUP_USERS)
         sizes = []
         if users >= smallest:
@@ -80,31 +82,43 @@ def discover_k(readers: DataFrame, settings: ClusteringSettings = DEFAULTS.clust
 
 
 def _dense_groups(matrix: Matrix, summary: Summary, smallest: int) -> list[int]:
-    """Join cells from the densest link down, and give the sizes of the groups that persist."""
-    cores = _core_distances(matrix, summary.anchors, smallest)
+    """Join cells from the densest link down, and give the sizes of the groups that stand out."""
+    cores, wider = _core_distances(matrix, summary.anchors, [smallest, 2 * smallest])
+    # Density is a power of the radius. How fast the radius grows with the readers says which.
+    growth = max(np.median(np.log2(wider / cores)), 0)
+    separation = max(MIN_SEPARATION, math.exp(growth * MIN_SIGNIFICANCE * math.sqrt(2 / smallest)))
     reachability = np.maximum(_gaps(matrix, summary.anchors), np.maximum.outer(cores, cores))
-    branches = [_Branch(n, 1 / core, n / core) for n, core in zip(summary.totals.users, cores)]
+    branches = [_Branch(n, 1 / core) for n, core in zip(summary.totals.users, cores)]
     branch_of = np.arange(len(branches))
-    firsts, seconds = np.triu_indices(len(branches), 1)
-    for link in np.argsort(reachability[firsts, seconds], kind="stable"):
-        a, b = branch_of[firsts[link]], branch_of[seconds[link]]
-        if a != b:
-            density = 1 / reachability[firsts[link], seconds[link]]
-            branches[a] = _joined(branches[a], branches[b], density, smallest)
-            branch_of[branch_of == b] = a
-    root = branches[branch_of[0]]
-    return sorted(map(int, root.groups or [root.users]), reverse=True)
+    for length, first, second in sorted(_spanning_tree(reachability)):
+        a, b = branch_of[first], branch_of[second]
+        branches[a] = _joined(branches[a], branches[b], 1 / length, smallest, separation)
+        branch_of[branch_of == b] = a
+    return sorted(map(int, branches[branch_of[0]].sizes), reverse=True)
 
 
-def _core_distances(matrix: Matrix, anchors: np.ndarray, neighbours: int) -> np.ndarray:
-    """Per anchor, the smallest of the radii that holds that many readers."""
+def _spanning_tree(lengths: np.ndarray) -> Iterator[tuple[float, int, int]]:
+    """The links of a minimum spanning tree, by Prim's algorithm."""
+    outside = np.arange(1, len(lengths))
+    shortest, partners = lengths[0, 1:].copy(), np.zeros(len(outside), int)
+    while len(outside):
+        at = shortest.argmin()
+        cell = outside[at]
+        yield shortest[at], partners[at], cell
+        outside, shortest, partners = (np.delete(row, at) for row in (outside, shortest, partners))
+        nearer = lengths[cell, outside] < shortest
+        shortest[nearer], partners[nearer] = lengths[cell, outside[nearer]], cell
+
+
+def _core_distances(matrix: Matrix, anchors: np.ndarray, sizes: list[int]) -> Arrays:
+    """For each of the sizes and each anchor, the smallest of the radii with that many readers."""
 
     def rings(block: Block) -> Arrays:
         ring = np.searchsorted(RADII[:-1] ** 2, squared_distances(anchors, block.points))
         return [np.array([np.bincount(own, block.users, len(RADII)) for own in ring])]
 
     [counts] = matrix.fold(rings)
-    return RADII[(counts.cumsum(axis=1) >= neighbours).argmax(axis=1)]
+    return [RADII[(counts.cumsum(axis=1) >= size).argmax(axis=1)] for size in sizes]
 
 
 def _gaps(matrix: Matrix, anchors: np.ndarray) -> np.ndarray:
@@ -119,12 +133,11 @@ def _gaps(matrix: Matrix, anchors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.minimum(closest, closest.T))
 
 
-def _joined(a: _Branch, b: _Branch, density: float, smallest: int) -> _Branch:
+def _joined(a: _Branch, b: _Branch, density: float, smallest: int, separation: float) -> _Branch:
     minor, major = sorted([a, b], key=lambda side: (side.users >= smallest, side.peak_density))
     users = a.users + b.users
     if major.users < smallest:
-        return _Branch(users, density, users * density)
-    if minor.users < smallest or minor.peak_density < MIN_SEPARATION * density:
-        return replace(major, users=users, mass=major.mass + minor.users * density)
-    (groups_a, kept_a), (groups_b, kept_b) = a.close(density), b.close(density)
-    return _Branch(users, major.peak_density, users * density, groups_a + groups_b, kept_a + kept_b)
+        return _Branch(users, density)
+    if minor.users < smallest or minor.peak_density < separation * density:
+        return replace(major, users=users)
+    return _Branch(users, major.peak_density, a.sizes + b.sizes)

@@ -11,13 +11,13 @@ import numpy as np
 from readerbase.modeling.geometry import nearer_to_second, nearest, squared_distances
 from readerbase.modeling.matrix import Arrays, Block, Matrix, Totals, tally
 from readerbase.modeling.summary import Summary
+from readerbase.settings import ClusteringSettings
 
-# A fit has settled once a further pass would move at most this share of the readers.
-SETTLED_SHARE = 0.005
-MAX_PASSES = 100
 SEEDING_TRIES = 5
 SEEDING_STEPS = 20
 
+Plans = Sequence[tuple[Summary, int]]
+
 
 class Model(Protocol):
     """Anything that puts points into ``clusters`` groups."""
@@ -34,6 +34,11 @@ class Fit(NamedTuple):
     model: Model
     totals: Totals
     loss: float
+    settled: bool = True
+
+
+class UnsettledFitError(RuntimeError):
+    """No restart of a fit settled within the allowed number of passes."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,6 +58,15 @@ class Centroids:
         """Move each centre to the mean of its readers. One without readers stays."""
         return Centroids(np.where(totals.users[:, None] > 0, totals.means, self.centres))
 
+    def reseed(self, totals: Totals, summary: Summary) -> Centroids:
+        """Put each centre without readers on the anchor that the other centres serve worst."""
+        centres, filled = self.centres.copy(), totals.users > 0
+        for empty in np.flatnonzero(~filled):
+            gaps = squared_distances(summary.anchors, centres[filled]).min(axis=1)
+            centres[empty] = summary.anchors[(gaps * summary.totals.users).argmax()]
+            filled[empty] = True
+        return Centroids(centres)
+
 
 @dataclass(frozen=True, eq=False)
 class SplitTree:
@@ -85,13 +99,24 @@ class SplitTree:
             users[parent], sums[parent] = users[sides].sum(), sums[sides].sum(axis=0)
         return SplitTree(self.parents, halves)
 
+    def reseed(self, totals: Totals, summary: Summary) -> SplitTree:
+        """Keep the splits before the first that has an empty side, and grow the others anew."""
+        users, sound = totals.users.copy(), len(self.parents)
+        for split in reversed(range(len(self.parents))):
+            sides = [self.parents[split], split + 1]
+            sound = sound if users[sides].all() else split
+            users[sides[0]] = users[sides].sum()
+        rng, stump = np.random.default_rng(summary.seed), self.cut_to(sound + 1)
+        return _seed_tree(summary.anchors, summary.totals.users, self.clusters, rng, stump)
 
-def fit_kmeans(matrix: Matrix, plans: Sequence[tuple[Summary, int]]) -> list[Fit]:
+
+def fit_kmeans(matrix: Matrix, plans: Plans, settings: ClusteringSettings) -> list[Fit]:
     """A k-means fit for each pair of summary and cluster count."""
-    return _settle(matrix, [starting_model(seed_centroids, *plan) for plan in plans])
+    models = [starting_model(seed_centroids, *plan) for plan in plans]
+    return settle(matrix, models, plans, settings)
 
 
-def fit_bisecting(matrix: Matrix, plans: Sequence[tuple[Summary, int]]) -> list[Fit]:
+def fit_bisecting(matrix: Matrix, plans: Plans, settings: ClusteringSettings) -> list[Fit]:
     """A bisecting k-means fit for each pair of summary and cluster count.
 
     A summary's trees all begin with the same splits, so only the largest is seeded.
@@ -99,7 +124,8 @@ def fit_bisecting(matrix: Matrix, plans: Sequence[tuple[Summary, int]]) -> list[
     most = max(clusters for _, clusters in plans)
     summaries = {summary.seed: summary for summary, _ in plans}
     trees = {seed: starting_model(_seed_tree, summary, most) for seed, summary in summaries.items()}
-    return _settle(matrix, [trees[summary.seed].cut_to(clusters) for summary, clusters in plans])
+    models = [trees[summary.seed].cut_to(clusters) for summary, clusters in plans]
+    return settle(matrix, models, plans, settings)
 
 
 def refine(matrix: Matrix, centres: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,25 +151,35 @@ def cluster_totals(matrix: Matrix, models: Sequence[Model]) -> list[Totals]:
     return [Totals.of(table) for table in matrix.fold(measure)]
 
 
-def _settle(matrix: Matrix, models: Sequence[Centroids | SplitTree]) -> list[Fit]:
-    """Assign and refit in turns until each model has settled, or a step would empty a cluster."""
+def settle(
+    matrix: Matrix,
+    models: Sequence[Centroids | SplitTree],
+    plans: Plans,
+    settings: ClusteringSettings,
+) -> list[Fit]:
+    """Assign and refit in turns until each model has settled. An emptied cluster is reseeded."""
     fits = [_fit(model, totals) for model, totals in zip(models, cluster_totals(matrix, models))]
+
+    def successor(position: int) -> Model:
+        (model, totals, *_), (summary, _) = fits[position], plans[position]
+        return model.refit(totals) if totals.users.all() else model.reseed(totals, summary)
+
     moving = list(range(len(fits)))
-    for _ in range(MAX_PASSES):
+    for _ in range(settings.max_passes):
         if not moving:
             break
-        steps, still_moving = _step(matrix, [fits[position] for position in moving]), []
-        for position, (fit, moved) in zip(moving, steps):
-            if moved > SETTLED_SHARE * fit.totals.users.sum() and fit.totals.users.all():
+        pairs, still_moving = [(fits[at].model, successor(at)) for at in moving], []
+        for position, (fit, moved) in zip(moving, _step(matrix, pairs)):
+            users = fits[position].totals.users
+            if moved > settings.settled_share * users.sum() or not users.all():
                 fits[position] = fit
                 still_moving.append(position)
         moving = still_moving
-    return fits
+    return [fit._replace(settled=position not in moving) for position, fit in enumerate(fits)]
 
 
-def _step(matrix: Matrix, fits: Sequence[Fit]) -> list[tuple[Fit, float]]:
-    """Each fit after one more refit, and how many readers changed cluster."""
-    pairs = [(fit.model, fit.model.refit(fit.totals)) for fit in fits]
+def _step(matrix: Matrix, pairs: Sequence[tuple[Model, Model]]) -> list[tuple[Fit, float]]:
+    """The fit of each pair's second model, and how many readers it moves to another cluster."""
 
     def measure(block: Block) -> Arrays:
         moved, tables = [], []
@@ -205,13 +241,20 @@ def _spread_out(
 
 
 def _seed_tree(
-    points: np.ndarray, users: np.ndarray, clusters: int, rng: np.random.Generator
+    points: np.ndarray,
+    users: np.ndarray,
+    clusters: int,
+    rng: np.random.Generator,
+    stump: SplitTree | None = None,
 ) -> SplitTree:
     """Keep splitting the group of micro-clusters whose split lowers the cost most."""
-    labels = np.zeros(len(points), int)
+    labels = stump.assign(points) if stump else np.zeros(len(points), int)
+    parents, halves = ([*stump.parents], [*stump.halves]) if stump else ([], [])
 
     def best_split(cluster: int) -> tuple[float, np.ndarray, np.ndarray]:
         members = np.flatnonzero(labels == cluster)
+        if not len(members):
+            return -np.inf, points[members], members
         two = seed_centroids(points[members], users[members], 2, rng)
         sides = two.assign(points[members])
         table = tally(points[members], users[members], sides, 2)
@@ -219,8 +262,8 @@ def _seed_tree(
         gain = whole.costs.sum() - parts.costs.sum() if parts.users.all() else -np.inf
         return gain, two.centres, members[sides == 1]
 
-    offers, parents, halves = {0: best_split(0)}, [], []
-    for new in range(1, clusters):
+    offers = {cluster: best_split(cluster) for cluster in range(len(parents) + 1)}
+    for new in range(len(parents) + 1, clusters):
         parent = max(offers, key=lambda cluster: offers[cluster][0])
         gain, centres, leavers = offers[parent]
         if gain == -np.inf:

@@ -7,17 +7,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from readerbase.modeling.kmeans import Fit, cluster_totals, seed_centroids, starting_model
+from readerbase.modeling.kmeans import Fit, Plans, cluster_totals, seed_centroids, starting_model
 from readerbase.modeling.matrix import Arrays, Block, Matrix
 from readerbase.modeling.summary import Summary
+from readerbase.settings import ClusteringSettings
 
 # In z-scores. Many features are flags or zeros within a persona; without a floor, a component
 # would collapse onto them and its likelihood would have no bound.
 MIN_VARIANCE = 0.05
 STARTING_VARIANCE = 0.25
-# A fit has settled once a pass gains less than this in log-likelihood per reader.
-SETTLED_GAIN = 0.01
-MAX_PASSES = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,23 +57,26 @@ class Mixture:
         return moments @ terms.T if fast else np.einsum("nd,kd->nk", moments, terms)
 
 
-def fit_mixture(matrix: Matrix, plans: Sequence[tuple[Summary, int]]) -> list[Fit]:
+def fit_mixture(matrix: Matrix, plans: Plans, settings: ClusteringSettings) -> list[Fit]:
     """A mixture for each pair of summary and component count; the loss is minus log-likelihood."""
     mixtures = [_starting_mixture(*plan) for plan in plans]
     likelihoods = [-np.inf] * len(plans)
     moving = list(range(len(plans)))
-    for _ in range(MAX_PASSES):
+    for _ in range(settings.max_passes):
         if not moving:
             break
         steps, still_moving = _step(matrix, [mixtures[position] for position in moving]), []
         for position, (likelihood, mixture) in zip(moving, steps):
-            if likelihood - likelihoods[position] >= SETTLED_GAIN:
+            if likelihood - likelihoods[position] >= settings.settled_gain:
                 mixtures[position] = mixture
                 still_moving.append(position)
             likelihoods[position] = likelihood
         moving = still_moving
     outcomes = zip(mixtures, cluster_totals(matrix, mixtures), likelihoods)
-    return [Fit(mixture, totals, -likelihood) for mixture, totals, likelihood in outcomes]
+    return [
+        Fit(mixture, totals, -likelihood, settled=position not in moving)
+        for position, (mixture, totals, likelihood) in enumerate(outcomes)
+    ]
 
 
 def _starting_mixture(summary: Summary, components: int) -> Mixture:

@@ -111,10 +111,10 @@ class Scorer:
 
     def _propensities(self) -> dict[str, str]:
         weight_sets = self._settings.personas.propensities
-        return {name: self._propensity(weights) for name, weights in weight_sets.items()}
+        return {name: self.propensity(weights) for name, weights in weight_sets.items()}
 
-    def _propensity(self, weights: Propensity) -> str:
-        """The logistic function of the weighted z-scores and nearnesses.
+    def propensity(self, weights: Propensity) -> str:
+        """Expression: the logistic function of the weighted z-scores and nearnesses.
 
         Nearness is 1 / (1 + distance to the persona's closest centroid), or 0 if it has none.
         """

@@ -46,7 +46,8 @@ def evaluate_candidates(
             possible = [k for k in cluster_counts if k <= distinct]
             if not possible:
                 continue
-            restarts = list(fit_restarts(matrix, summaries, algorithm, possible).values())
+            fitted = fit_restarts(matrix, summaries, algorithm, possible, settings.clustering)
+            restarts = list(fitted.values())
             best = [fits[0] for fits in restarts]
             labelings = [fit.model.assign(sample) for fit in best]
             silhouettes = mean_silhouettes(spark, sample, labelings)

@@ -18,7 +18,6 @@ from readerbase.modeling.matrix import Arrays, Block, Matrix, Totals, tally
 from readerbase.modeling.scaling import DIMENSIONS
 
 DRAWS = 3
-ANCHORS_PER_DRAW = 64
 
 
 class Summary(NamedTuple):
@@ -32,14 +31,12 @@ class Summary(NamedTuple):
     totals: Totals
 
 
-def summarize(
-    matrix: Matrix, seeds: Sequence[int], per_draw: int = ANCHORS_PER_DRAW
-) -> list[Summary]:
+def summarize(matrix: Matrix, seeds: Sequence[int], size: int) -> list[Summary]:
     """An independent summary for each seed, all from the same few passes; none without readers."""
     anchors = [np.empty((0, DIMENSIONS)) for _ in seeds]
     for draw in range(DRAWS):
         generators = [np.random.default_rng([seed, draw]) for seed in seeds]
-        drawn = _draw_anchors(matrix, anchors, generators, per_draw)
+        drawn = _draw_anchors(matrix, anchors, generators, -(-size // DRAWS))
         if not any(map(len, drawn)):
             break
         anchors = [np.vstack(pair) for pair in zip(anchors, drawn)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from readerbase.operators.frames import aggregate, assign, project
 from readerbase.operators.identity import sign_in_pairs
 from readerbase.operators.joins import lookup_join
-from readerbase.sources.scratch import materialize
+from readerbase.sources.scratch import Scratch, materialize
 
 # A task looks at this many Arrow batches of links at a time: a million links by default.
 BATCHES_PER_CHUNK = 100
@@ -54,21 +54,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrinks by a constant factor at every level, so even a long chain takes logarithmically many.
     """
     levels = []
-    while True:
-        moves = materialize(_first_neighbours(links, seed=len(levels)))
-        levels.append(moves)
-        moved = _follow(_follow(links, "a", moves, spread_by="b"), "b", moves, spread_by="a")
-        remaining = project(moved.where("a <> b"), a="least(a, b)", b="greatest(a, b)")
-        links = materialize(remaining.distinct())
-        if links.isEmpty():
-            break
-
-    # A label is a node of the level where its component collapsed. Nodes never leave their
-    # component, so labels of different components differ.
-    labels = levels.pop()
-    for moves in reversed(levels):
-        labels = materialize(_follow(moves, "label", labels, spread_by="node"))
-    return labels
+    with Scratch() as scratch:
+        while True:
+            moves = scratch.keep(_first_neighbours(links, seed=len(levels)))
+            levels.append(moves)
+            moved = _follow(_follow(links, "a", moves, spread_by="b"), "b", moves, spread_by="a")
+            remaining = project(moved.where("a <> b"), a="least(a, b)", b="greatest(a, b)")
+            links = scratch.keep(remaining.distinct())
+            if links.isEmpty():
+                break
+
+        # A label is a node of the level where its component collapsed. Nodes never leave their
+        # component, so labels of different components differ.
+        labels = levels.pop()
+        while levels:
+            followed = _follow(levels.pop(), "label", labels, spread_by="node")
+            labels = scratch.keep(followed) if levels else followed
+        return materialize(labels)
 
 
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from readerbase.functions import first_match, literal, literals
 from readerbase.operators.frames import aggregate, assign, project, union_all
 from readerbase.operators.joins import flag_members
-from readerbase.operators.versions import current_rows, drop_copies
-from readerbase.sources.schemas import Delivery, Table
+from readerbase.operators.versions import current_rows
+from readerbase.sources.schemas import Table
 
 
 def _rules(table: Table) -> Iterator[tuple[str, str, str]]:
@@ -101,31 +100,40 @@ def _user_links(tables: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
-def screen_feed(feed: DataFrame, table: Table, accounts: DataFrame | None) -> DataFrame:
-    """The feed's current rows, each with the first ``reason`` to refuse it, or null.
+def strangers_in(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The distinct user ids of ``rows`` that are no account. Only that column is read."""
+    users = rows.where("user_id IS NOT NULL").select("user_id").distinct()
+    # An anti-join would be pushed below the distinct, and shuffle every row of a hot account.
+    marked = users.join(project(accounts, "user_id", known="true"), "user_id", "left")
+    return marked.where("known IS NULL").drop("known")
 
-    In order: 'invalid' (see ``broken_rules``), 'orphaned' (its user is not in ``accounts``) and
-    'conflicting' (a passing row with a smaller key has the same unique value).
+
+def screen_rows(rows: DataFrame, table: Table, strangers: DataFrame | None = None) -> DataFrame:
+    """Give each row the first ``reason`` to refuse it, or null: 'invalid' (see ``broken_rules``),
+    then 'orphaned' (its user is among the ``strangers``).
+
+    Strangers are far fewer than accounts, so they usually reach the rows without a shuffle.
     """
     reasons = [(breaks_a_rule(table), "invalid")]
-    if accounts is None:
-        rows = current_rows(feed, table)
-    else:
-        reasons.append(("user_id IS NOT NULL AND NOT has_account", "orphaned"))
-        flagged = partial(flag_accounts, accounts=accounts, spread_by=table.key)
-        if table.delivery is Delivery.EVENTS:
-            rows = drop_copies(feed, table.key, flagged)
-        else:
-            rows = flagged(current_rows(feed, table))
+    if strangers is not None:
+        rows = flag_members(rows, strangers, "user_id", "is_stranger", spread_by=table.key)
+        reasons.append(("is_stranger", "orphaned"))
     verdict = {"reason": first_match(reasons), "broken_rules": broken_rules(table)}
-    screened = project(rows, *table.columns, **verdict)
-    return _flag_conflicts(screened, table) if table.unique else screened
+    return project(rows, *table.columns, **verdict)
 
 
-def _flag_conflicts(screened: DataFrame, table: Table) -> DataFrame:
-    """The winners are joined back by primary key, so a much-repeated value causes no skew."""
+def flag_conflicts(screened: DataFrame, table: Table, held: DataFrame | None = None) -> DataFrame:
+    """Refuse as 'conflicting' a passing row whose unique value one with a smaller key has too.
+
+    So are the versions that are ``held`` out. The winners are joined back by primary key, so a
+    much-repeated value causes no skew.
+    """
+    columns = screened.columns
+    if held is not None:
+        barred = "coalesce(reason, if(updated_at <= held_until, 'conflicting', NULL))"
+        screened = assign(screened.join(held, table.key, "left"), reason=barred)
     contends = f"reason IS NULL AND {table.unique} IS NOT NULL"
     winners = aggregate(screened.where(contends), table.unique, winner=f"min({table.key})")
     joined = screened.join(project(winners, "winner", **{table.key: "winner"}), table.key, "left")
     lost = f"if({contends} AND winner IS NULL, 'conflicting', reason)"
-    return assign(joined, reason=lost).drop("winner")
+    return assign(joined, reason=lost).select(*columns)

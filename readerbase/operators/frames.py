@@ -32,8 +32,9 @@ def named(expressions: Mapping[str, str]) -> list[str]:
     return [f"{text} AS `{name}`" for name, text in expressions.items()]
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame | None]) -> DataFrame:
+    """The rows of all parts, by column name. None stands for a table that does not exist yet."""
+    return reduce(DataFrame.unionByName, (part for part in parts if part is not None))
 
 
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:

@@ -26,20 +26,34 @@ def identity_pairs(events: DataFrame) -> DataFrame:
     return counted.selectExpr("user_id", "user_pseudo_id", "devices_of_user", "users_of_device")
 
 
-def device_history(events: DataFrame) -> DataFrame:
-    """Per device, the columns of the identity bridge; ``user_id`` is null if nobody signed in.
+def sightings(events: DataFrame) -> DataFrame:
+    """When each device was first and last used by each user; a null user is a signed-out one.
 
-    The owner is the user of the earliest signed-in event, ties to the smaller id. Only minima and
-    maxima are taken, so repeats and arrival order do not matter. ``events`` may be a stream.
+    Only minima and maxima are taken, so repeats and arrival order do not matter.
+    """
+    span = {"earliest": "min(event_timestamp)", "latest": "max(event_timestamp)"}
+    return aggregate(events, "user_pseudo_id", "user_id", **span)
+
+
+def merge_sightings(seen: DataFrame) -> DataFrame:
+    """One row per device and user, from the ``sightings`` of several batches."""
+    span = {"earliest": "min(earliest)", "latest": "max(latest)"}
+    return aggregate(seen, "user_pseudo_id", "user_id", **span)
+
+
+def implied_sightings(bridge: DataFrame) -> DataFrame:
+    """Sightings for a bridge whose events are not at hand: each owner was there from the start."""
+    span = {"earliest": "first_seen_at", "latest": "last_seen_at"}
+    return project(bridge, "user_pseudo_id", "user_id", **span)
+
+
+def device_history(seen: DataFrame) -> DataFrame:
+    """Per sighted device, the columns of the bridge; ``user_id`` is null if nobody signed in.
+
+    The owner is the user of the earliest signed-in event, ties to the smaller id.
     """
-    if events.isStreaming:
-        sightings = project(events, "*", earliest="event_timestamp", latest="event_timestamp")
-    else:
-        # This hash aggregate leaves the sort that a minimum over structs needs little to do.
-        span = {"earliest": "min(event_timestamp)", "latest": "max(event_timestamp)"}
-        sightings = aggregate(events, "user_pseudo_id", "user_id", **span)
     devices = aggregate(
-        sightings,
+        seen,
         "user_pseudo_id",
         user_id="min(if(user_id IS NULL, NULL, struct(earliest, user_id))).user_id",
         first_seen_at="min(earliest)",
@@ -48,9 +62,14 @@ def device_history(events: DataFrame) -> DataFrame:
     return project(devices, "*", bridge_id="sha2(user_pseudo_id, 256)")
 
 
+def bridge_of(seen: DataFrame) -> DataFrame:
+    """The identity bridge: one owner for every sighted device on which somebody has signed in."""
+    return device_history(seen).where("user_id IS NOT NULL")
+
+
 def build_bridge(events: DataFrame) -> DataFrame:
-    """The identity bridge: one owner for every device on which somebody has signed in."""
-    return device_history(events).where("user_id IS NOT NULL")
+    """The identity bridge of these events."""
+    return bridge_of(sightings(events))
 
 
 def extend_bridge(bridge: DataFrame, new_events: DataFrame) -> DataFrame:
@@ -59,7 +78,7 @@ def extend_bridge(bridge: DataFrame, new_events: DataFrame) -> DataFrame:
     A stored device keeps its owner and only its seen range grows. ``action`` is 'inserted',
     'widened' or 'unchanged'.
     """
-    arrived = project(device_history(new_events), "user_pseudo_id", arrived="struct(*)")
+    arrived = project(device_history(sightings(new_events)), "user_pseudo_id", arrived="struct(*)")
     grew = "arrived.first_seen_at < first_seen_at OR arrived.last_seen_at > last_seen_at"
     merged = assign(
         bridge.join(arrived, "user_pseudo_id", "full"),
@@ -109,17 +128,15 @@ def stitch_by_key(
 
 
 def _fill_user(rows: DataFrame, row_key: str, owners: DataFrame, spread_by: str) -> DataFrame:
-    keyed = project(rows, "*", match_on=f"if(user_id IS NULL, {row_key}, NULL)")
-    outcomes = [
-        ("user_id IS NOT NULL", "given"),
-        ("owners = 1", "stitched"),
-        ("owners > 1", "ambiguous"),
-    ]
+    """Only the rows without a user go through the join."""
+    keyed = project(rows.where("user_id IS NULL"), "*", match_on=row_key)
+    outcomes = [("owners = 1", "stitched"), ("owners > 1", "ambiguous")]
     columns = {name: name for name in rows.columns} | {
-        "user_id": "coalesce(user_id, if(owners = 1, owner_id, NULL))",
+        "user_id": "if(owners = 1, owner_id, NULL)",
         "resolution": first_match(outcomes, "unmatched"),
     }
-    return project(lookup_join(keyed, owners, "match_on", spread_by), **columns)
+    given = assign(rows.where("user_id IS NOT NULL"), resolution="'given'")
+    return given.unionByName(project(lookup_join(keyed, owners, "match_on", spread_by), **columns))
 
 
 def resolution_rate(stitched: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readerbase.operators.frames import aggregate, from_records, project
-from readerbase.sources.scratch import checkpoint
+from readerbase.operators.joins import lookup_join
+from readerbase.sources.scratch import checkpoint, materialize
 
 
 class Ranked(NamedTuple):
@@ -47,3 +48,14 @@ def rank_rows(rows: DataFrame, order: Sequence[Column | str], count_by: str = "t
     starts = from_records(rows.sparkSession, offsets, "sort_partition int, preceding_rows bigint")
     joined = placed.join(F.broadcast(starts), "sort_partition", "left")
     return Ranked(project(joined, *rows.columns, rank="preceding_rows + sort_position + 1"), counts)
+
+
+def rank_within(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``rank`` in its non-null ``group``, from 1, and the ``group_size``.
+
+    Unlike a window, this spreads a large group over many tasks. ``order`` must end in a unique key.
+    """
+    ranked = rank_rows(rows, [group, *order]).rows
+    groups = materialize(aggregate(ranked, group, first_rank="min(rank)", group_size="count(*)"))
+    joined = lookup_join(ranked, groups, group, spread_by="rank")
+    return project(joined, *rows.columns, "group_size", rank="rank - first_rank + 1")

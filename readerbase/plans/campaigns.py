@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.functions import first_match, literals
-from readerbase.operators import activation, sampling
+from readerbase.modeling import backtest
+from readerbase.operators import activation, recommendations, sampling
 from readerbase.operators.frames import project
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import (
@@ -14,9 +17,12 @@ from readerbase.sources.schemas import (
     SUBSCRIPTIONS,
     USER_ACCOUNTS,
     USER_REQUESTS,
+    WEB_EVENTS,
 )
-from readerbase.sources.store_schema import PRIOR_STORE
+from readerbase.sources.store_schema import MODEL_RUNS, PRIOR_STORE
 
+# The first days of the twelve months before the default as-of date.
+BACKTEST_CUTOFFS = tuple(date(2025 + month // 12, month % 12 + 1, 1) for month in range(5, 17))
 PANEL_SHARE = 0.35
 CAMPAIGN_SHARE = 0.10
 # The personas that a campaign takes first, and the share of each that it wants.
@@ -62,6 +68,18 @@ def churn_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return activation.churn_watchlist(feeds.raw(PRIOR_STORE), subscriptions)
 
 
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month of the past year, how each decile of the churn score went on to cancel."""
+    tables = map(Feeds(spark, data_dir).raw, (SUBSCRIPTIONS, WEB_EVENTS, MODEL_RUNS))
+    return backtest.churn_backtest(*tables, BACKTEST_CUTOFFS)
+
+
+def newsletter_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each newsletter recipient, the five pages most read in their persona that they missed."""
+    tables = map(Feeds(spark, data_dir).raw, (WEB_EVENTS, PRIOR_STORE, USER_ACCOUNTS))
+    return recommendations.newsletter_picks(*tables)
+
+
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account, with a reproducible panel of exactly 35% marked."""
     accounts = Feeds(spark, data_dir).current(USER_ACCOUNTS, "user_id")

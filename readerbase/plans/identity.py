@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.functions import literal
-from readerbase.jobs.identity import rebuild_bridge, update_bridge, write_stitched_events
+from readerbase.jobs.identity import (
+    read_timelines,
+    rebuild_bridge,
+    update_bridge,
+    write_stitched_events,
+)
+from readerbase.jobs.refresh import append_new_events
 from readerbase.operators import components, features, identity
 from readerbase.operators.frames import union_all
-from readerbase.operators.versions import drop_copies
 from readerbase.plans.trial import deliveries
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import (
@@ -18,11 +24,14 @@ from readerbase.sources.schemas import (
     NEWSLETTER,
     PUSH_SUBSCRIBERS,
     USER_ACCOUNTS,
+    USER_REQUESTS,
     WEB_EVENTS,
 )
 from readerbase.sources.scratch import materialize
 from readerbase.sources.warehouse import Warehouse
 
+TIMELINE_DAYS = (date(2026, 5, 1), date(2026, 5, 31))
+
 
 def identity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pairing of account and device, showing shared devices and multi-device readers."""
@@ -77,13 +86,20 @@ def identity_resolution_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reader_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the looked-up readers did on the web in May, signed-out visits included, in order."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
+    with warehouse.atomic():
+        append_new_events(warehouse, WEB_EVENTS, feeds.raw(WEB_EVENTS))
+        rebuild_bridge(warehouse, feeds.raw(WEB_EVENTS))
+    lookups = feeds.raw(USER_REQUESTS).where("request_type = 'lookup'")
+    readers = lookups.selectExpr("explode(user_ids) AS user_id")
+    return read_timelines(warehouse, readers, *TIMELINE_DAYS)
+
+
 def _stitched_events(feeds: Feeds, columns: Sequence[str]) -> DataFrame:
     """Each event once, stitched, with its ``resolution`` and ``columns``, which hold its user."""
     events = feeds.raw(WEB_EVENTS)
     bridge = materialize(identity.build_bridge(events).selectExpr("user_pseudo_id", "user_id"))
-
-    def stitch(rows: DataFrame) -> DataFrame:
-        return identity.stitch_events(rows, bridge).drop("user_pseudo_id")
-
     narrow = events.selectExpr(WEB_EVENTS.key, "user_pseudo_id", *columns)
-    return drop_copies(narrow, WEB_EVENTS.key, stitch)
+    return identity.stitch_events(narrow, bridge).drop("user_pseudo_id").distinct()

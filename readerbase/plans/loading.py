@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.functions import literal
 from readerbase.jobs import erase, refresh
-from readerbase.jobs.identity import rebuild_bridge
+from readerbase.jobs.identity import DEVICE_SIGHTINGS, rebuild_bridge
 from readerbase.jobs.ingest import ingest_export
-from readerbase.jobs.load import load_sources
+from readerbase.jobs.load import load_increment, load_sources, reload_tables
 from readerbase.operators.frames import union_all
 from readerbase.plans.trial import deliveries
 from readerbase.session import side_by_side
@@ -16,7 +18,7 @@ from readerbase.sources import schemas
 from readerbase.sources.exports import AFFILIATE_EXPORT, WEB_EXPORT, Export
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.landing import EXPORT_LINES, land_archive, read_lines
-from readerbase.sources.scratch import new_folder
+from readerbase.sources.scratch import materialize, new_folder
 from readerbase.sources.store_schema import PRIOR_STORE
 from readerbase.sources.warehouse import Warehouse
 
@@ -32,8 +34,8 @@ def incremental_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the event feeds up to last week, then catch up from the high-water marks; by day."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
 
-    def first_load(table: schemas.Table) -> DataFrame:
-        return refresh.load_new_events(warehouse, table, deliveries(feeds.raw(table))[0])
+    def first_load(table: schemas.Table) -> None:
+        refresh.append_new_events(warehouse, table, deliveries(feeds.raw(table))[0])
 
     def second_load(table: schemas.Table) -> DataFrame:
         return refresh.load_new_events(warehouse, table, feeds.raw(table))
@@ -111,7 +113,38 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in (*schemas.FEEDS, PRIOR_STORE):
             warehouse.adopt(table, feeds.path(table))
         rebuild_bridge(warehouse, feeds.raw(schemas.WEB_EVENTS))
-    return erase.erase_users(warehouse, erase.requested_erasures(feeds.raw(schemas.USER_REQUESTS)))
+    requested = erase.requested_erasures(feeds.raw(schemas.USER_REQUESTS))
+    return erase.erase_users(warehouse, requested).where(f"table_name <> '{DEVICE_SIGHTINGS}'")
+
+
+def erasure_safe_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenant's source tables after a load, an ingest, an erasure, and the same inputs again.
+
+    From the erasure on, no table has a row of a requested id, and no later stage changes a figure.
+    """
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
+    requested = erase.requested_erasures(feeds.raw(schemas.USER_REQUESTS))
+    requested = materialize(requested.where("user_id IS NOT NULL").distinct())
+    exports = (WEB_EXPORT, AFFILIATE_EXPORT)
+    landed = side_by_side(spark, partial(_landed, feeds), exports)
+
+    def ingest() -> None:
+        for export, lines in zip(exports, landed):
+            ingest_export(warehouse, export, lines, warehouse.read(schemas.USER_ACCOUNTS.name))
+
+    stages = {
+        "load": partial(reload_tables, feeds, warehouse),
+        "ingest": ingest,
+        "erase": partial(erase.erase_users, warehouse, requested),
+        "refresh": partial(load_increment, feeds, warehouse),
+        "reload": partial(reload_tables, feeds, warehouse),
+        "replay": ingest,
+    }
+    states = {}
+    for stage, job in stages.items():
+        job()
+        states |= {(stage, table.name): warehouse.read(table.name) for table in schemas.FEEDS}
+    return erase.audit(states, requested)
 
 
 def _landed(feeds: Feeds, export: Export) -> DataFrame:

@@ -25,12 +25,18 @@ from readerbase.sources.store_schema import MODEL_RUNS, PRIOR_STORE
 
 
 def check_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule that a current feed row breaks, with the offending value."""
+    """Every rule that a current feed row breaks, with the offending value.
+
+    Of missing values only a push subscriber's user is listed, which stitching can still supply.
+    Loads refuse any other missing required value too.
+    """
     feeds = Feeds(spark, data_dir)
     splits = {table: constraints.split_valid(feeds.current(table), table) for table in FEEDS}
-    return union_all(
+    violations = union_all(
         constraints.rule_violations(quarantine, table) for table, (_, quarantine) in splits.items()
     )
+    unresolved = "table_name = 'push_subscribers' AND column_name = 'user_id'"
+    return violations.where(f"rule <> 'not_null' OR {unresolved}")
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.jobs import segment, select
+from readerbase.jobs.features import FRESH_FEATURES
 from readerbase.jobs.weekly import WeeklyRun
-from readerbase.modeling import clustering, density, personas, scaling, silhouette
-from readerbase.plans.trial import trial_warehouse
+from readerbase.modeling import clustering, personas, scaling, silhouette
+from readerbase.plans.trial import PREVIOUS_RUN, WeeklyDelivery, trial_warehouse
 from readerbase.settings import DEFAULTS
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.store_schema import PRIOR_STORE, SCORE_COLUMNS
@@ -26,14 +27,51 @@ HEADLINE_FEATURES = (
     "total_revenue_generated",
     "age_score",
 )
+# Features that late events, late versions and a change of device owner would each show up in.
+INCREMENT_FEATURES = (
+    "total_sessions",
+    "total_pageviews",
+    "active_days",
+    "bounce_rate",
+    "days_since_last_visit",
+    "ratio_sports",
+    "has_subscription",
+    "days_until_renewal",
+    "newsletter_count",
+    "social_engagement_score",
+    "total_revenue_generated",
+    "unique_advertisers_clicked",
+    "age_score",
+)
+_OUTCOME = ("is_cold_start", "persona_label", "cluster_id", "cluster_score", *SCORE_COLUMNS)
 
 
 def weekly_audience_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, stitch, build, validate, segment, export and alert; one row per loaded account."""
     feeds = Feeds(spark, data_dir)
     results = WeeklyRun(feeds, trial_warehouse(feeds)).run()
-    model = ("is_cold_start", "persona_label", "cluster_id", "cluster_score", *SCORE_COLUMNS)
-    return results.selectExpr("user_id", *HEADLINE_FEATURES, *model, "published")
+    return results.selectExpr("user_id", *HEADLINE_FEATURES, *_OUTCOME, "published")
+
+
+def incremental_weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This week's run from only what came since last week's; its features equal a full reload's."""
+    warehouse = trial_warehouse(Feeds(spark, data_dir))
+    settings = replace(DEFAULTS, sources=replace(DEFAULTS.sources, incremental=True))
+    earlier, later = (WeeklyDelivery(spark, data_dir, latest=latest) for latest in (False, True))
+    last_week = WeeklyRun(earlier, warehouse, replace(settings, as_of=PREVIOUS_RUN.date()))
+    last_week.advance(through="build_features")
+    built = warehouse.read(FRESH_FEATURES)
+    before = built.selectExpr("user_id", "total_pageviews AS previous_pageviews")
+    results = WeeklyRun(later, warehouse, settings).run().join(before, "user_id", "left")
+    shown = (*INCREMENT_FEATURES, "previous_pageviews", *_OUTCOME, "published")
+    return results.selectExpr("user_id", *shown)
+
+
+def evaluate_and_deploy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the number of groups, rank the candidates, and segment readers with the best."""
+    results = select.evaluate_and_deploy(trial_warehouse(Feeds(spark, data_dir)))
+    choice = ("discovered_k", "algorithm_used", "k", "composite", "acceptable")
+    return results.selectExpr("user_id", *choice, *_OUTCOME, "published")
 
 
 def segment_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +86,8 @@ def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of dense groups among the clusterable readers, and their sizes."""
-    return density.discover_k(_clusterable(spark, data_dir))
+    """The number of dense groups among the clusterable readers, and their sizes, as logged."""
+    return select.discover_groups(trial_warehouse(Feeds(spark, data_dir)))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

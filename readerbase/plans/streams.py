@@ -6,11 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readerbase.jobs.load import replace_screened
+from readerbase.operators.frames import union_all
 from readerbase.sources.feeds import Feeds
-from readerbase.sources.schemas import AFFILIATE_CLICKS, SUBSCRIPTIONS, WEB_EVENTS, Table
+from readerbase.sources.schemas import (
+    AFFILIATE_CLICKS,
+    DAILY_FEEDS,
+    SUBSCRIPTIONS,
+    USER_ACCOUNTS,
+    WEB_EVENTS,
+    Table,
+)
 from readerbase.sources.scratch import new_folder
 from readerbase.sources.warehouse import Warehouse
-from readerbase.streaming import jobs
+from readerbase.streaming import jobs, validated
 from readerbase.streaming.file_stream import Backfill, FileStream
 
 
@@ -39,6 +48,16 @@ def stream_subscription_features(spark: SparkSession, data_dir: str) -> DataFram
     return _backfill(spark, data_dir, SUBSCRIPTIONS, jobs.maintain_subscription_features)
 
 
+def stream_validated_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every distinct row of the five daily feeds, streamed under the constraints."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
+    replace_screened(warehouse, USER_ACCOUNTS, feeds.raw(USER_ACCOUNTS))
+    for table in DAILY_FEEDS:
+        stream = Backfill(warehouse, new_folder(spark, "landing"), feed=feeds.raw(table))
+        validated.ingest_validated(stream, table)
+    return union_all(validated.row_statuses(warehouse, table) for table in DAILY_FEEDS)
+
+
 def _backfill(
     spark: SparkSession, data_dir: str, table: Table, job: Callable[[FileStream], DataFrame]
 ) -> DataFrame:

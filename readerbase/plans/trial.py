@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from readerbase.functions import literal
 from readerbase.settings import DEFAULTS
 from readerbase.sources.feeds import Feeds
+from readerbase.sources.schemas import USER_ACCOUNTS, Delivery, Table
 from readerbase.sources.store_schema import FEATURE_STORE, MODEL_RUNS, PRIOR_STORE
 from readerbase.sources.warehouse import Warehouse
 
@@ -28,3 +30,17 @@ def deliveries(feed: DataFrame, arrival: str = "created_at") -> tuple[DataFrame,
     """The rows that had arrived before the previous weekly run, and those that came since."""
     before = f"{arrival} < {literal(PREVIOUS_RUN)}"
     return feed.where(before), feed.where(f"NOT {before}")
+
+
+@dataclass(frozen=True, kw_only=True)
+class WeeklyDelivery(Feeds):
+    """The feeds as the previous weekly run got them or, if ``latest``, what has come since."""
+
+    latest: bool
+
+    def raw(self, table: Table) -> DataFrame:
+        feed = super().raw(table)
+        if self.latest and table.delivery is Delivery.SNAPSHOT:
+            return feed
+        earlier, later = deliveries(feed, "updated_at" if table is USER_ACCOUNTS else "created_at")
+        return later if self.latest else earlier

@@ -18,8 +18,10 @@ def _require_unit_sum(what: str, weights: Iterable[float]) -> None:
 
 @dataclass(frozen=True)
 class SourceSettings:
-    """How feed rows are interpreted."""
+    """How feeds are delivered and their rows interpreted."""
 
+    # Whether a weekly delivery holds only what is new, rather than the whole history.
+    incremental: bool = False
     medium_open_rate: float = 0.15
     high_open_rate: float = 0.35
     min_match_confidence: float = 0.70
@@ -57,12 +59,21 @@ class ClusteringSettings:
     min_silhouette: float = 0.30
     min_stability: float = 0.80
     min_cluster_share: float = 0.005
+    # Fits start from this many micro-clusters, or from twelve per cluster if that is more.
+    anchors: int = 192
+    # A fit has settled once a pass moves at most this share of the readers or, for a mixture, gains
+    # less log-likelihood per reader than this. One that has not after ``max_passes`` is an error.
+    settled_share: float = 0.005
+    settled_gain: float = 0.01
+    max_passes: int = 100
+    # Density discovery draws so many anchors that a group of the least share can expect this many.
+    anchors_per_group: float = 3
 
     def __post_init__(self) -> None:
         if not 2 <= self.k_min <= self.k_max:
             raise ValueError("the cluster range needs 2 <= k_min <= k_max")
-        if self.clusters < 1 or self.restarts < 1:
-            raise ValueError("clusters and restarts must be at least 1")
+        if min(self.clusters, self.restarts, self.max_passes) < 1:
+            raise ValueError("clusters, restarts and max_passes must be at least 1")
 
     @property
     def seeds(self) -> range:

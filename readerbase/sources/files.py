@@ -24,11 +24,6 @@ class Storage:
         """The names that match a glob pattern, in order."""
         return [match.getPath().getName() for match in self._fs.globStatus(self._path(pattern))]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        matches = self._fs.globStatus(self._path(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

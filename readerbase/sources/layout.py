@@ -1,17 +1,77 @@
-"""How stored tables are laid out."""
+"""How stored tables are partitioned. Each table has one declared layout, whatever its size."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from readerbase.operators.frames import estimated_bytes
-from readerbase.sources.schemas import Table
+from readerbase.functions import literal
+from readerbase.operators.frames import aggregate, assign
+from readerbase.sources.schemas import AFFILIATE_CLICKS, SOCIAL_EVENTS, WEB_EVENTS
+
+ROWS_PER_FILE = 1_000_000
+# What Spark calls the partition of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+STITCHED_EVENTS = "stitched_web_events"
+VISIT_EVENTS = "visit_events"
+
+
+class Layout(NamedTuple):
+    """A table is partitioned by the date ``column``, one of its own or made by ``value``."""
+
+    column: str
+    value: str
+
+    @property
+    def partition(self) -> str:
+        """Expression: the name of the row's partition."""
+        return f"coalesce(string({self.value}), '{NULL_PARTITION}')"
+
+    def measure(self, rows: DataFrame) -> Extent:
+        """Count the rows of each partition, reading only the column that decides it."""
+        return Extent(self, dict(aggregate(rows, self.partition, size="count(*)").collect()))
+
+
+class Extent(NamedTuple):
+    """The ``partitions`` that some rows fall in, each with its number of rows."""
+
+    layout: Layout
+    partitions: Mapping[str, int]
+
+    def gather(self, rows: DataFrame, drop_copies: bool = False) -> DataFrame:
+        """Arrange the rows, or some of them, for writing well-sized files, in one shuffle.
 
-# Below this, a year of daily partitions is hundreds of small files that cost more than they prune.
-MIN_PARTITIONED_BYTES = 4 * 2**30
+        A large partition is sliced by the first column, the key. Copies share partition and key, so
+        they meet in the same shuffle.
+        """
+        needed = {name: -(-size // ROWS_PER_FILE) for name, size in self.partitions.items()}
+        large = ", ".join(f"{literal(name)}, {n}" for name, n in needed.items() if n > 1)
+        slices = f"coalesce(map({large})[{self.layout.partition}], 1)" if large else "1"
+        places = {
+            self.layout.column: self.layout.value,
+            "file_slice": f"pmod(xxhash64({rows.columns[0]}), {slices})",
+        }
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = assign(rows, **places).repartition(min(tasks, sum(needed.values()) or 1), *places)
+        return (placed.distinct() if drop_copies else placed).select(*rows.columns)
 
 
-def partitions_for(table: Table, feed: DataFrame) -> list[str]:
-    """The partition columns for a table built from ``feed``: its day column, once it is large."""
-    large = table.day in table.columns and estimated_bytes(feed) >= MIN_PARTITIONED_BYTES
-    return [table.day] if large else []
+BY_DAY = Layout("event_date", "event_date")
+# The two smaller event feeds bring a few percent of the web's rows, too few for daily files.
+_FEED_LAYOUTS = {
+    WEB_EVENTS: BY_DAY,
+    SOCIAL_EVENTS: Layout("event_month", f"trunc({SOCIAL_EVENTS.day}, 'MONTH')"),
+    AFFILIATE_CLICKS: Layout("event_month", f"trunc({AFFILIATE_CLICKS.day}, 'MONTH')"),
+}
+# Tables that are not listed have a row per reader, device or run, and no partitions.
+LAYOUTS = {
+    STITCHED_EVENTS: BY_DAY,
+    VISIT_EVENTS: BY_DAY,
+    **{
+        name: layout
+        for feed, layout in _FEED_LAYOUTS.items()
+        for name in (feed.name, feed.quarantine, feed.landed)
+    },
+}

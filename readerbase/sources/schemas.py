@@ -52,6 +52,16 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def quarantine(self) -> str:
+        """The table that holds the refused rows, each with its ``reason`` and ``broken_rules``."""
+        return f"{self.name}_quarantine"
+
+    @property
+    def landed(self) -> str:
+        """The table of the rows that came by file or stream, which the feed may never hold."""
+        return f"{self.name}_landed"
+
     @property
     def ddl(self) -> str:
         return ddl(self.fields)

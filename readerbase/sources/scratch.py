@@ -35,7 +35,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet, so later plans prune columns and know the true size."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratch().keep(rows)
+
+
+class Scratch:
+    """Intermediate results whose folders are removed when the ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._made: list[tuple[SparkSession, str]] = []
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """As ``materialize``. The result must not be used after the block."""
+        spark = rows.sparkSession
+        folder = new_folder(spark, "stage")
+        rows.write.parquet(folder)
+        self._made.append((spark, folder))
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._made:
+            spark, folder = self._made.pop()
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

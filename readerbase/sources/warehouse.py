@@ -2,18 +2,21 @@
 
 Every write goes to a new folder and counts only once a new catalog file names it. A job that stops
 halfway therefore leaves the previous tables readable, and several tables can change together with
-the notes that record a job's progress. Nothing is overwritten or deleted. A tenant has one writer
-at a time; a writer that finds the catalog moved on fails instead of undoing the other's work.
+the notes that record a job's progress. No table's file is overwritten or deleted. A tenant has one
+writer at a time; a writer that finds the catalog moved on fails rather than undo the other's work.
 
     <root>/<tenant>/catalog/00000007.json
     <root>/<tenant>/data/write_id=<id>-<table>/target=<n>/[<partition>=<value>/]part-*.parquet
+
+The catalog lists the innermost folders, so single partitions can be read or replaced.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import count
@@ -23,12 +26,18 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from readerbase.operators.frames import assign, project, union_all
+from readerbase.operators.joins import fits_broadcast
 from readerbase.sources.files import Storage
+from readerbase.sources.layout import LAYOUTS
 from readerbase.sources.schemas import Table
-from readerbase.sources.scratch import new_folder
+from readerbase.sources.scratch import Scratch, new_folder
 
 DEFAULT_TENANT = "public"
-MAX_PATCHES = 16
+# A partition, or a table without any, is folded into one folder when it has more than this many.
+MAX_FOLDERS = 16
+
+Entry = dict[str, Any]
 
 
 class Appended(NamedTuple):
@@ -39,7 +48,10 @@ class Appended(NamedTuple):
 
 
 class Warehouse:
-    """The tables of one tenant under ``root``. Other tenants' folders are never touched."""
+    """The tables of one tenant under ``root``. Other tenants' folders are never touched.
+
+    Rows are written as they are partitioned; ``Extent.gather`` arranges them for a table's layout.
+    """
 
     def __init__(self, spark: SparkSession, root: str, tenant: str = DEFAULT_TENANT) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", tenant):
@@ -48,7 +60,9 @@ class Warehouse:
         self.tenant = tenant
         self.home = f"{root.rstrip('/')}/{tenant}"
         self._storage = Storage(spark, self.home)
+        self._scratch = Scratch()
         self._draft: dict[str, Any] | None = None
+        self._version = 0
         self._write_numbers = count()
 
     @classmethod
@@ -69,30 +83,56 @@ class Warehouse:
         self._draft = self._catalog()
         self._draft["version"] += 1
         try:
-            yield
-            path = f"{self.home}/catalog/{self._draft['version']:08d}.json"
-            self._storage.create_text(path, json.dumps(self._draft))
+            with self._scratch:
+                yield
+                path = self._catalog_path(self._draft["version"])
+                self._storage.create_text(path, json.dumps(self._draft))
         finally:
             self._draft = None
 
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute an intermediate result once. It lasts until the ``atomic`` block ends."""
+        return self._scratch.keep(rows)
+
     def tables(self) -> list[str]:
         return sorted(self._catalog()["tables"])
 
     def has(self, table: str) -> bool:
         return table in self._catalog()["tables"]
 
+    def columns(self, table: str) -> list[str]:
+        return list(self._entry(table)["types"])
+
     def folders(self, table: str) -> list[str]:
-        """Where the table's current files lie, for tools other than this library."""
-        return self._paths(self._entry(table))
+        """Where the table's current files lie. The list changes whenever the table does."""
+        entry = self._entry(table)
+        return entry.get("adopted", []) + self._paths(entry["folders"])
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. The DataFrame goes on showing that state after later writes."""
-        return self._scan(self._entry(table))
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or only the named ``partitions`` of its layout.
 
-    def find(self, table: str) -> DataFrame | None:
-        """The table, or None if nothing has written it yet."""
-        entry = self._catalog()["tables"].get(table)
-        return self._scan(entry) if entry else None
+        The DataFrame goes on showing that state after later writes.
+        """
+        return self._rows(table, self._entry(table), partitions)
+
+    def find(self, table: str, partitions: Collection[str] | None = None) -> DataFrame | None:
+        """As ``read``, or None if nothing has written the table yet."""
+        return self.read(table, partitions) if self.has(table) else None
+
+    def lookup(self, table: str, wanted: DataFrame) -> DataFrame | None:
+        """The rows that equal one of ``wanted`` in its columns, or None without such a table.
+
+        Patches are resolved only for the keys concerned.
+        """
+        if not self.has(table):
+            return None
+        entry = self._entry(table)
+        versions, key = self._files(table, entry), entry.get("patch_key")
+        matching = versions.join(wanted, wanted.columns, "left_semi")
+        if not key or set(wanted.columns) <= set(key):
+            return _resolved(matching, entry)
+        current = _resolved(versions.join(matching.select(*key), key, "left_semi"), entry)
+        return current.join(wanted, wanted.columns, "left_semi").select(*current.columns)
 
     def note(self, name: str) -> Any:
         """A value saved by ``set_note``, or None."""
@@ -103,93 +143,100 @@ class Warehouse:
         with self.atomic():
             self._draft["notes"][name] = value
 
-    def replace(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        audit: Sequence[str] = (),
-    ) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back.
 
         The ``audit`` columns describe this write: they are returned, but the table omits them.
         """
         with self.atomic():
-            written = self._write(table, _clustered(rows, partition_by), partition_by)
+            written = self._write(table, rows)
             kept = {name: kind for name, kind in written["types"].items() if name not in audit}
             self._draft["tables"][table] = written | {"types": kept}
-        return self._scan(written)
+        return self._rows(table, written)
 
-    def replace_many(
-        self, rows: DataFrame, tables: Mapping[str, Sequence[str]], partition_by: Sequence[str] = ()
-    ) -> None:
-        """Replace several ``tables``, each given with its columns, in one pass over ``rows``.
-
-        A row's ``target`` is the position of its table, from 0.
-        """
+    def append(self, table: str, rows: DataFrame, also_to: Sequence[str] = ()) -> Appended:
+        """Add rows without rewriting stored ones. The tables ``also_to`` share the new files."""
         with self.atomic():
-            write, types = self._new_write(next(iter(tables))), dict(rows.dtypes)
-            writer = _clustered(rows, partition_by).write.partitionBy("target", *partition_by)
-            writer.parquet(f"{self.home}/data/{write}")
-            for position, (table, columns) in enumerate(tables.items()):
-                folder = f"{write}/target={position}"
-                self._storage.make_folder(f"{self.home}/data/{folder}")
-                own_types = {name: types[name] for name in columns}
-                self._draft["tables"][table] = _new_entry([folder], own_types, partition_by)
+            if self.has(table):
+                rows = _typed_as(rows, self._entry(table)["types"])
+            counter = Observation()
+            written = self._write(table, rows.observe(counter, F.expr("count(*) AS rows")))
+            if not counter.get["rows"]:
+                written["folders"] = []
+            for name in (table, *also_to):
+                self._extend(name, written)
+        return Appended(counter.get["rows"], partial(self._rows, table, written))
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Appended:
-        """Add rows without rewriting stored ones.
+    def append_many(self, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> list[Callable]:
+        """Add to several ``tables`` of one layout, each given with its columns, in one pass.
 
-        ``partition_by`` lays out a new table; an existing one keeps its layout and types.
+        A row's ``target`` is the position of its table. Returns a reader of each table's new rows.
         """
+        first, types, readers = next(iter(tables)), dict(rows.dtypes), []
         with self.atomic():
-            stored = self._draft["tables"].get(table)
-            if stored:
-                rows, partition_by = _typed_as(rows, stored), stored["partition_by"]
-            counter = Observation()
-            counted = _clustered(rows, partition_by).observe(counter, F.expr("count(*) AS rows"))
-            written = self._write(table, counted, partition_by)
-            if not stored:
-                self._draft["tables"][table] = written
-            elif counter.get["rows"]:
-                stored["folders"] = stored["folders"] + written["folders"]
-        return Appended(counter.get["rows"], partial(self._scan, written))
+            write = self._new_write(first)
+            self._save(first, rows, write, "target")
+            for position, (table, columns) in enumerate(tables.items()):
+                folders = self._innermost(table, f"{write}/target={position}")
+                written = {"folders": folders, "types": {name: types[name] for name in columns}}
+                self._extend(table, written)
+                readers.append(partial(self._rows, table, written))
+        return readers
 
     def patch(
-        self, table: str, rows: DataFrame, key: Sequence[str], deleted: str | None = None
+        self, table: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None
     ) -> None:
         """Upsert at the cost of the change alone: ``rows`` supersede stored rows with their key.
 
-        A row that meets the ``deleted`` condition removes its key. Readers resolve the patches, so
-        every ``MAX_PATCHES`` of them are folded into one folder.
+        The keys in ``cleared`` lose their stored rows even where ``rows`` has none for them.
         """
         with self.atomic():
             if self.has(table) and "adopted" in self._entry(table):
                 self.compact(table)
-            self.append(table, rows)
-            entry = self._entry(table)
-            entry |= {"patch_key": list(key), "deleted": deleted}
-            if len(entry["folders"]) > MAX_PATCHES:
-                self.compact(table)
+            types = self._entry(table)["types"] if self.has(table) else dict(rows.dtypes)
+            changes = _typed_as(rows, types)
+            if cleared is not None:
+                marks = project(cleared, *key, is_cleared="true")
+                changes = changes.unionByName(marks, allowMissingColumns=True)
+            written = self._write(table, changes) | {"types": types, "patch_key": list(key)}
+            self._extend(table, written)
+
+    def revise(
+        self, table: str, users: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Pass the folders that hold a row of ``users`` through ``change``, and keep the others.
 
-    def rewrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace an existing table, keeping its layout."""
-        return self.replace(table, rows, self._entry(table)["partition_by"])
+        Returns the rows of those folders as they were.
+        """
+        with self.atomic():
+            entry = self._entry(table)
+            held = self._files(table, entry).join(users, "user_id", "left_semi")
+            hit = {row.folder for row in held.select("folder").distinct().collect()}
+            if hit and "patch_key" in entry:
+                hit = set(entry["folders"])
+            taken = self._take(table, hit)
+            if hit:
+                # Rows that no join has moved are still arranged as the layout wants them.
+                in_place = fits_broadcast(users) and None not in hit
+                self.append(table, change(taken) if in_place else _gathered(table, taken, change))
+        return taken
 
     def compact(self, table: str) -> None:
-        """Fold the table's appends and patches into one folder."""
-        self.rewrite(table, self.read(table))
+        """Fold the table's appends and patches into one folder per partition."""
+        self.replace(table, _gathered(table, self.read(table)))
 
     def adopt(self, table: Table, path: str) -> None:
         """Start a table as a copy of the Parquet data at ``path``, which is only ever read."""
         with self.atomic():
             types = {field.name: field.type for field in table.fields}
-            self._draft["tables"][table.name] = _new_entry([], types, []) | {"adopted": [path]}
+            self._draft["tables"][table.name] = {"folders": [], "types": types, "adopted": [path]}
 
     def snapshot(self, table: str, name: str) -> None:
         """Keep the table as it is now under another name, without copying a file."""
+        if LAYOUTS.get(table) != LAYOUTS.get(name):
+            raise ValueError(f"{name!r} is not declared with the layout of {table!r}")
         with self.atomic():
-            self._draft["tables"][name] = dict(self._entry(table))
+            self._draft["tables"][name] = self._entry(table)
 
     def drop(self, table: str) -> None:
         """Take the table out of the catalog, if it is there."""
@@ -202,69 +249,138 @@ class Warehouse:
         Folders of a write that may still be in progress are left out.
         """
         catalog = self._catalog()
-        entries = catalog["tables"].values()
-        used = {folder.split("/")[0] for entry in entries for folder in entry["folders"]}
+        used = {folder for entry in catalog["tables"].values() for folder in entry["folders"]}
+        above = {folder.rsplit("/", depth)[0] for folder in used for depth in (1, 2)}
+
+        def unused(folder: str) -> list[str]:
+            if folder not in above:
+                return [] if folder in used else [folder]
+            inside = self._storage.names(f"{self.home}/data/{folder}/*=*")
+            return [found for name in inside for found in unused(f"{folder}/{name}")]
+
         in_progress = f"write_id={catalog['version'] + 1:08d}"
-        return [
-            f"{self.home}/data/{write}"
-            for write in self._storage.names(f"{self.home}/data/write_id=*")
-            if write not in used and write < in_progress
-        ]
+        writes = self._storage.names(f"{self.home}/data/write_id=*")
+        finished = [write for write in writes if write < in_progress]
+        return self._paths([old for write in finished for old in unused(write)])
+
+    def _catalog_path(self, version: int) -> str:
+        return f"{self.home}/catalog/{version:08d}.json"
 
     def _catalog(self) -> dict[str, Any]:
         if self._draft is not None:
             return self._draft
-        newest = self._storage.last_name(f"{self.home}/catalog/*.json")
-        if newest is None:
+        # Versions have no gaps, so the newest is found by growing steps instead of a listing.
+        version, step = self._version, 1
+        while step:
+            if self._storage.exists(self._catalog_path(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        self._version = version
+        if not version:
             return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads(self._storage.read_text(f"{self.home}/catalog/{newest}"))
+        return json.loads(self._storage.read_text(self._catalog_path(version)))
 
-    def _entry(self, table: str) -> dict[str, Any]:
+    def _entry(self, table: str) -> Entry:
         entry = self._catalog()["tables"].get(table)
         if entry is None:
             raise LookupError(f"tenant {self.tenant!r} has no table {table!r}")
         return entry
 
+    def _extend(self, table: str, written: Entry) -> None:
+        """Add written folders to the table, and fold the partitions that then have too many."""
+        stored = self._draft["tables"].get(table, written | {"folders": []})
+        folders = stored["folders"] + written["folders"]
+        self._draft["tables"][table] = written | stored | {"folders": folders}
+        sizes = Counter(map(_partition_of, folders))
+        if crowded := {folder for folder in folders if sizes[_partition_of(folder)] > MAX_FOLDERS}:
+            self.append(table, _gathered(table, self._take(table, crowded)))
+
+    def _take(self, table: str, folders: Collection[str | None]) -> DataFrame:
+        """Take folders out of the table and return their rows. None stands for adopted data."""
+        entry = self._entry(table)
+        taken = entry | {"folders": [name for name in entry["folders"] if name in folders]}
+        left = entry | {"folders": [name for name in entry["folders"] if name not in folders]}
+        (left if None in folders else taken).pop("adopted", None)
+        self._draft["tables"][table] = left
+        return self._rows(table, taken)
+
     def _new_write(self, table: str) -> str:
         """A folder name that sorts after every earlier write and never repeats after a stop."""
         version, number = self._draft["version"], next(self._write_numbers)
         return f"write_id={version:08d}-{number:08d}-{uuid4().hex[:8]}-{table}"
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> dict[str, Any]:
+    def _write(self, table: str, rows: DataFrame) -> Entry:
         folder = f"{self._new_write(table)}/target=0"
-        rows.write.parquet(f"{self.home}/data/{folder}", partitionBy=list(partition_by) or None)
-        return _new_entry([folder], dict(rows.dtypes), partition_by)
-
-    def _paths(self, entry: Mapping[str, Any]) -> list[str]:
-        own = [f"{self.home}/data/{folder}" for folder in entry["folders"]]
-        return entry.get("adopted", []) + own
-
-    def _scan(self, entry: Mapping[str, Any]) -> DataFrame:
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in entry["types"].items())
-        paths, key = self._paths(entry), ", ".join(entry.get("patch_key", []))
-        if not key and not entry["partition_by"]:
-            return self.spark.read.schema(schema).parquet(*paths)
-        reader = self.spark.read.schema(f"{schema}, write_id string")
-        rows = reader.option("basePath", f"{self.home}/data").parquet(*paths)
-        if key and len(paths) > 1:
-            age = f"rank() OVER (PARTITION BY {key} ORDER BY write_id DESC) AS write_age"
-            rows = rows.selectExpr("*", age).where("write_age = 1")
-        if entry.get("deleted"):
-            rows = rows.where(f"NOT ({entry['deleted']})")
-        return rows.selectExpr(*(f"`{name}`" for name in entry["types"]))
-
-
-def _new_entry(folders: list[str], types: dict[str, str], partition_by: Sequence[str]) -> dict:
-    return {"folders": folders, "types": types, "partition_by": list(partition_by)}
-
-
-def _typed_as(rows: DataFrame, entry: Mapping[str, Any]) -> DataFrame:
-    if dict(rows.dtypes) == entry["types"]:
+        self._save(table, rows, folder)
+        return {"folders": self._innermost(table, folder), "types": dict(rows.dtypes)}
+
+    def _save(self, table: str, rows: DataFrame, folder: str, *split_by: str) -> None:
+        if layout := LAYOUTS.get(table):
+            rows = assign(rows, **{layout.column: layout.value})
+            split_by = (*split_by, layout.column)
+        rows.write.parquet(f"{self.home}/data/{folder}", partitionBy=list(split_by) or None)
+
+    def _innermost(self, table: str, folder: str) -> list[str]:
+        path = f"{self.home}/data/{folder}"
+        if table in LAYOUTS:
+            return [f"{folder}/{name}" for name in self._storage.names(f"{path}/*=*")]
+        return [folder] if self._storage.exists(path) else []
+
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.home}/data/{folder}" for folder in folders]
+
+    def _rows(
+        self, table: str, entry: Entry, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        return _resolved(self._files(table, entry, partitions), entry)
+
+    def _files(
+        self, table: str, entry: Entry, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Every stored row with its ``folder``, superseded and ``is_cleared`` ones included."""
+        types, folders = entry["types"] | {"is_cleared": "boolean"}, entry["folders"]
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+        columns, parts = [f"`{name}`" for name in types], []
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        if folders:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.home}/data")
+            folder = "regexp_extract(_metadata.file_path, '.*/(write_id=.*)/', 1)"
+            parts.append(project(reader.parquet(*self._paths(folders)), *columns, folder=folder))
+        if "adopted" in entry or not folders:
+            rows = self.spark.read.schema(schema).parquet(*entry.get("adopted", []))
+            if partitions is not None:
+                rows = rows.where(F.expr(LAYOUTS[table].partition).isin(*partitions))
+            parts.append(project(rows, *columns, folder="string(NULL)"))
+        return union_all(parts)
+
+
+def _partition_of(folder: str) -> str | None:
+    return folder.rpartition("=")[2] if folder.count("/") == 2 else None
+
+
+def _resolved(versions: DataFrame, entry: Entry) -> DataFrame:
+    """The table's own columns, of the rows that no later patch has superseded."""
+    if key := ", ".join(entry.get("patch_key", [])):
+        if len(entry["folders"]) > 1:
+            age = f"rank() OVER (PARTITION BY {key} ORDER BY folder DESC)"
+            versions = project(versions, "*", write_age=age).where("write_age = 1")
+        versions = versions.where("is_cleared IS NULL")
+    return versions.selectExpr(*(f"`{name}`" for name in entry["types"]))
+
+
+def _typed_as(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The rows with exactly these columns; those that they lack are null."""
+    given = dict(rows.dtypes)
+    if given == types:
         return rows
-    types = entry["types"].items()
-    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types))
+    values = {name: f"`{name}`" if name in given else "NULL" for name in types}
+    return project(rows, **{name: f"CAST({values[name]} AS {types[name]})" for name in types})
 
 
-def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Few, well-sized files per partition; Spark splits a partition that is too big for a task."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+def _gathered(
+    table: str, rows: DataFrame, change: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    layout = LAYOUTS.get(table)
+    return layout.measure(rows).gather(change(rows)) if layout else change(rows)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from readerbase.functions import first_match, literal
+from readerbase.jobs.events import STREAM_GENERATION
 from readerbase.operators.frames import project
 from readerbase.sources.files import Storage
 from readerbase.sources.schemas import Table
@@ -47,7 +48,9 @@ class FileStream:
 
         trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-        query = writer.start(checkpointLocation=f"{self.warehouse.home}/streams/{name}")
+        generation = self.warehouse.note(STREAM_GENERATION) or 0
+        progress = f"{self.warehouse.home}/streams/{generation}/{name}"
+        query = writer.start(checkpointLocation=progress)
         try:
             self._follow(query)
         finally:

@@ -1,24 +1,25 @@
 """The streaming jobs. Each ends with the same table as its batch twin, however files are batched.
 
 Rows arrive months late and none may be dropped, so there is no watermark to expire state by. State
-with a row per event therefore lives in tables, where old files can be skipped, and a batch writes
-only the keys that it changes.
+therefore lives in the tenant's tables, where loads and erasures reach it too. A batch reads stored
+events only from its own partitions, and shuffles and writes only the keys that it concerns.
 """
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from readerbase.functions import literal
+from readerbase.jobs import events
+from readerbase.jobs.erasures import without_erased
+from readerbase.jobs.identity import correct_bridge
+from readerbase.jobs.refresh import merge_changes
 from readerbase.operators import features, sessions
 from readerbase.operators.frames import union_all
-from readerbase.operators.identity import build_bridge
-from readerbase.operators.joins import flag_members
-from readerbase.operators.versions import merge_versions, unseen_events
 from readerbase.settings import DEFAULTS, SourceSettings
-from readerbase.sources.layout import partitions_for
+from readerbase.sources.layout import BY_DAY, VISIT_EVENTS
 from readerbase.sources.schemas import (
     AFFILIATE_CLICKS,
     IDENTITY_BRIDGE,
@@ -29,44 +30,59 @@ from readerbase.sources.schemas import (
 from readerbase.streaming.file_stream import FileStream
 
 COMMERCE_FEATURES = "commerce_features"
+# Additive totals per reader and advertiser. A note of this name says which clicks they cover.
+COMMERCE_TOTALS = "commerce_totals"
 SUBSCRIPTION_FEATURES = "subscription_features"
 VISITS = "visits"
-VISIT_EVENTS = "visit_events"
 
 
 def ingest_events(stream: FileStream, table: Table = WEB_EVENTS) -> DataFrame:
-    """Append each landed event to its table exactly once. Returns the table."""
+    """Append each landed event to its table exactly once, on trust. Returns the table."""
     warehouse = stream.warehouse
 
     def apply(batch: DataFrame) -> None:
-        new = _unseen(batch, warehouse.find(table.name), table)
-        warehouse.append(table.name, new, partitions_for(table, batch))
+        events.store_landed(warehouse, table, events.new_events(warehouse, table, batch))
 
     return stream.maintain(table.name, stream.read(table), apply)
 
 
 def maintain_bridge(stream: FileStream) -> DataFrame:
-    """Keep the identity bridge current; an earlier sign-in that arrives late changes the owner.
-
-    Spark's state store holds one row per device, including those nobody has signed in on yet, and
-    hands over the devices that a batch touched.
-    """
+    """Keep the identity bridge current; an earlier sign-in that arrives late changes the owner."""
+    warehouse = stream.warehouse
 
-    def apply(changed: DataFrame) -> None:
-        stream.warehouse.patch(IDENTITY_BRIDGE.name, changed, [IDENTITY_BRIDGE.key])
+    def apply(batch: DataFrame) -> None:
+        if warehouse.has(WEB_EVENTS.quarantine):
+            batch = events.unseen(warehouse, batch, BY_DAY.measure(batch), [WEB_EVENTS.quarantine])
+        correct_bridge(warehouse, without_erased(warehouse, batch, WEB_EVENTS))
 
-    return stream.maintain(IDENTITY_BRIDGE.name, build_bridge(stream.read(WEB_EVENTS)), apply)
+    return stream.maintain(IDENTITY_BRIDGE.name, stream.read(WEB_EVENTS), apply)
 
 
 def maintain_commerce_features(stream: FileStream) -> DataFrame:
-    """Store new clicks and recompute the commerce features of the readers who made them."""
+    """Store new clicks and add them to the totals and features of the readers who made them.
+
+    When another job has changed the stored clicks, the totals are first counted afresh.
+    """
     warehouse, clicks = stream.warehouse, AFFILIATE_CLICKS
 
+    def stored_clicks() -> str:
+        folders = warehouse.folders(clicks.name) if warehouse.has(clicks.name) else None
+        return hashlib.sha256(repr(folders).encode()).hexdigest()
+
     def apply(batch: DataFrame) -> None:
-        warehouse.append(clicks.name, _unseen(batch, warehouse.find(clicks.name), clicks))
-        readers = batch.selectExpr("user_id").distinct()
-        theirs = _rows_of(readers, warehouse.read(clicks.name), clicks)
-        warehouse.patch(COMMERCE_FEATURES, features.commerce_features(theirs), ["user_id"])
+        in_step = warehouse.note(COMMERCE_TOTALS) == stored_clicks()
+        added = events.store_landed(warehouse, clicks, events.new_events(warehouse, clicks, batch))
+        if in_step:
+            new = features.commerce_totals(added.read())
+            earlier = warehouse.lookup(COMMERCE_TOTALS, new.select("user_id"))
+            totals = warehouse.stage(features.sum_commerce_totals(new.unionByName(earlier)))
+            warehouse.patch(COMMERCE_TOTALS, totals, ["user_id"])
+            warehouse.patch(COMMERCE_FEATURES, features.commerce_from_totals(totals), ["user_id"])
+        else:
+            counted = features.commerce_totals(warehouse.read(clicks.name))
+            totals = warehouse.replace(COMMERCE_TOTALS, counted)
+            warehouse.replace(COMMERCE_FEATURES, features.commerce_from_totals(totals))
+        warehouse.set_note(COMMERCE_TOTALS, stored_clicks())
 
     return stream.maintain(COMMERCE_FEATURES, stream.read(clicks), apply)
 
@@ -80,18 +96,16 @@ def maintain_subscription_features(stream: FileStream, as_of: date = DEFAULTS.as
     warehouse, table = stream.warehouse, SUBSCRIPTIONS
 
     def apply(batch: DataFrame) -> None:
-        earlier = warehouse.find(table.name)
-        if earlier is not None:
-            earlier = earlier.join(batch.selectExpr(table.key).distinct(), table.key, "left_semi")
-        merged = merge_versions(earlier, batch, table)
-        changed = merged.where("action IN ('inserted', 'updated')").drop("action")
-        warehouse.patch(table.name, changed, [table.key])
-
-        versions = [rows.selectExpr("user_id") for rows in (batch, earlier) if rows is not None]
-        readers = union_all(versions).distinct()
-        theirs = _rows_of(readers, warehouse.read(table.name), table)
-        current = readers.join(features.subscription_features(theirs, as_of), "user_id", "left")
-        warehouse.patch(SUBSCRIPTION_FEATURES, current, ["user_id"], "has_subscription IS NULL")
+        keys = batch.select(table.key).distinct()
+        earlier = warehouse.lookup(table.name, keys)
+        merged = warehouse.stage(merge_changes(warehouse, earlier, batch, table).drop("action"))
+        for name in (table.name, table.landed):
+            warehouse.patch(name, merged, [table.key], cleared=keys)
+
+        versions = [rows.select("user_id") for rows in (merged, earlier) if rows is not None]
+        readers = warehouse.stage(union_all(versions).distinct())
+        current = features.subscription_features(warehouse.lookup(table.name, readers), as_of)
+        warehouse.patch(SUBSCRIPTION_FEATURES, current, ["user_id"], cleared=readers)
 
     return stream.maintain(SUBSCRIPTION_FEATURES, stream.read(table), apply)
 
@@ -101,25 +115,14 @@ def maintain_visits(stream: FileStream, settings: SourceSettings = DEFAULTS.sour
     warehouse, key = stream.warehouse, list(sessions.SESSION_KEY)
 
     def apply(batch: DataFrame) -> None:
-        unseen = _unseen(batch, warehouse.find(VISIT_EVENTS), WEB_EVENTS)
-        new = warehouse.append(VISIT_EVENTS, unseen).read()
-        fragments = sessions.visit_fragments(new, settings)
-        if (stored := warehouse.find(VISITS)) is not None:
-            reopened = stored.join(new.selectExpr(*key).distinct(), key, "left_semi")
+        extent = BY_DAY.measure(batch)
+        unseen = events.unseen(warehouse, batch, extent, [VISIT_EVENTS])
+        new = warehouse.append(VISIT_EVENTS, extent.gather(unseen, drop_copies=True)).read()
+        fragments = warehouse.stage(sessions.visit_fragments(new, settings))
+        if (reopened := warehouse.lookup(VISITS, fragments.select(*key))) is not None:
             fragments = fragments.unionByName(reopened.drop("bounced"))
         warehouse.patch(VISITS, sessions.merge_visits(fragments, settings), key)
 
-    events = stream.read(WEB_EVENTS).selectExpr("event_id", "created_at", *sessions.SESSION_INPUTS)
-    return stream.maintain(VISITS, events.where("session_id IS NOT NULL"), apply)
-
-
-def _unseen(batch: DataFrame, stored: DataFrame | None, table: Table) -> DataFrame:
-    """Copies share their load time, so only stored rows of the batch's loads are compared."""
-    if stored is not None:
-        first, last = batch.selectExpr("min(created_at)", "max(created_at)").first()
-        stored = stored.where(f"created_at BETWEEN {literal(first)} AND {literal(last)}")
-    return unseen_events(batch, stored, table)
-
-
-def _rows_of(readers: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
-    return flag_members(rows, readers, "user_id", "concerned", table.key).where("concerned")
+    tracked = stream.read(WEB_EVENTS).where("session_id IS NOT NULL")
+    hits = tracked.select("event_id", "event_date", *sessions.SESSION_INPUTS)
+    return stream.maintain(VISITS, hits, apply)

@@ -44,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """Realistic feeds of about a thousand readers."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

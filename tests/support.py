@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import tomllib
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,12 +11,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from readerbase.sources.landing import EXPORT_LINES
 from readerbase.sources.schemas import FEEDS, USER_REQUESTS
 from readerbase.sources.store_schema import MODEL_RUNS, PRIOR_STORE
 
 ALL_TABLES = (*FEEDS, PRIOR_STORE, MODEL_RUNS, EXPORT_LINES, USER_REQUESTS)
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 # Plans as for large tables: nothing is small enough to broadcast or to coalesce.
 LARGE_TABLE_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -112,6 +115,12 @@ def values(rows, *columns):
     return [value for (value,) in picked] if len(columns) == 1 else picked
 
 
+def assert_columns(query, result):
+    """The result has the columns and types that are promised for the query."""
+    promised = StructType.fromDDL(RESULT_COLUMNS[query])
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in promised]
+
+
 def assert_same_rows(actual, expected):
     """The same rows in any order. Doubles may differ by rounding; all else must be equal."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

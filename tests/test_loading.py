@@ -4,13 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from readerbase.jobs import erase, load, refresh
+from readerbase.jobs import erase, events, load, refresh
 from readerbase.jobs.identity import update_bridge
 from readerbase.operators import constraints
 from readerbase.operators.identity import build_bridge
 from readerbase.plans.trial import deliveries
 from readerbase.session import side_by_side
-from readerbase.sources import layout, schemas
+from readerbase.sources import schemas
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.files import Storage
 from readerbase.sources.schemas import FEEDS, SUBSCRIPTIONS, USER_ACCOUNTS, WEB_EVENTS
@@ -56,7 +56,7 @@ def test_a_load_quarantines_each_refused_row_with_its_reason(feeds, warehouse):
     load.load_sources(feeds, warehouse)
 
     def reasons(table):
-        return dict(values(warehouse.read(load.quarantine_of(table)), table.key, "reason"))
+        return dict(values(warehouse.read(table.quarantine), table.key, "reason"))
 
     assert reasons(USER_ACCOUNTS) == {"bob": "conflicting", "cy": "invalid"}
     assert reasons(WEB_EVENTS) == {"e3": "orphaned", "e4": "invalid"}
@@ -90,30 +90,50 @@ def test_a_stopped_load_changes_nothing_and_a_rerun_gives_the_same_tables(
 
 
 @pytest.mark.parametrize(
-    ("truncate", "events"), [(True, ["e1", "e9"]), (False, ["e1", "e2", "e5", "e9"])]
+    ("keep_stored", "kept"), [(False, ["e1", "e9"]), (True, ["e1", "e2", "e5", "e9"])]
 )
-def test_only_truncation_drops_rows_that_the_feed_lacks(
-    spark, feeds, warehouse, tmp_path, truncate, events
+def test_a_load_can_keep_rows_that_the_feed_lacks(
+    spark, feeds, warehouse, tmp_path, keep_stored, kept
 ):
     load.load_sources(feeds, warehouse)
     later = {
         USER_ACCOUNTS: [{"user_id": "ann", "email": "new@mail.example", "updated_at": may(9)}],
         WEB_EVENTS: [{"event_id": "e1", "user_id": "ann"}, {"event_id": "e9", "user_id": "ann"}],
     }
-    load.load_sources(Feeds(spark, write_feeds(tmp_path / "later", later)), warehouse, truncate)
-    assert values(warehouse.read("web_events"), "event_id") == events
+    later_feeds = Feeds(spark, write_feeds(tmp_path / "later", later))
+    load.load_sources(later_feeds, warehouse, keep_stored=keep_stored)
+    assert values(warehouse.read("web_events"), "event_id") == kept
     assert keyed(warehouse.read("user_accounts"))["ann"].email == "new@mail.example"
 
 
-def test_a_large_events_table_is_partitioned_by_day(spark, feeds, warehouse, monkeypatch):
-    monkeypatch.setattr(layout, "MIN_PARTITIONED_BYTES", 0)
+def test_an_erasure_rewrites_only_the_days_and_tables_that_hold_the_reader(spark, feeds, warehouse):
     report = keyed(load.load_sources(feeds, warehouse), "table_name")["web_events"]
     assert report[1:] == (5, 0, 1, 1, 0, 3)
-    warehouse.append("web_events", frame(spark, WEB_EVENTS, [{"event_id": "e6", "user_id": "dee"}]))
+    later = [
+        {"event_id": f"e{day}", "user_id": user, "event_date": may(day).date()}
+        for day, user in [(6, "ann"), (7, "dee")]
+    ]
+    warehouse.append("web_events", frame(spark, WEB_EVENTS, later))
+
+    def folders():
+        return {(name, folder) for name in warehouse.tables() for folder in warehouse.folders(name)}
+
+    before = folders()
     erase.erase_users(warehouse, spark.createDataFrame([("dee",)], "user_id string"))
-    [folder] = warehouse.folders("web_events")
-    assert Path(folder, "event_date=2026-05-01").is_dir()
-    assert values(warehouse.read("web_events"), "event_id") == ["e1", "e2", "e5", "e6"]
+    replaced = before - folders()
+    assert sorted((name, Path(folder).name) for name, folder in replaced) == [
+        ("device_sightings", "target=0"),
+        ("identity_bridge", "target=0"),
+        ("subscriptions_quarantine", "target=1"),
+        ("user_accounts", "target=0"),
+        ("web_events", "event_date=2026-05-01"),
+        ("web_events", "event_date=2026-05-07"),
+    ]
+    purgeable = tuple(warehouse.superseded_folders())
+    assert all(folder.startswith(purgeable) for _, folder in replaced)
+    assert not any(folder.startswith(purgeable) for _, folder in folders())
+    stored = dict(values(warehouse.read("web_events"), "event_id", "user_id"))
+    assert stored == {"e1": "ann", "e2": None, "e5": None, "e6": "ann", "e7": None}
 
 
 @pytest.mark.parametrize(
@@ -162,7 +182,7 @@ def test_a_snapshot_replaces_the_whole_table(spark, warehouse):
 def test_an_incremental_load_neither_loses_nor_doubles_rows(
     spark, awkward_dir, warehouse, monkeypatch
 ):
-    feed, mark = Feeds(spark, awkward_dir).raw(WEB_EVENTS), refresh.high_water_mark(WEB_EVENTS)
+    feed, mark = Feeds(spark, awkward_dir).raw(WEB_EVENTS), events.high_water_mark(WEB_EVENTS)
     refresh.load_new_events(warehouse, WEB_EVENTS, deliveries(feed)[0])
     first_folders = warehouse.folders("web_events")
     with stopped_at(monkeypatch, Warehouse, "set_note"), pytest.raises(Stop):
@@ -173,7 +193,7 @@ def test_an_incremental_load_neither_loses_nor_doubles_rows(
     replay = refresh.load_new_events(warehouse, WEB_EVENTS, feed)
     assert sum(values(replay, "rows_added")) == 0 and warehouse.note(mark) == "2026-06-03T00:00:00"
     assert values(warehouse.read("web_events")) == values(feed.distinct())
-    assert warehouse.folders("web_events")[:-1] == first_folders
+    assert set(warehouse.folders("web_events")) > set(first_folders)
 
 
 def test_a_stored_device_keeps_its_owner_and_replays_change_nothing(spark, warehouse):
@@ -207,15 +227,15 @@ def test_erasure_is_all_or_nothing_and_reaches_quarantines(spark, feeds, warehou
     def tables_that_know_ann():
         return [name for name, rows in contents(warehouse).items() if any("ann" in r for r in rows)]
 
-    with stopped_at(monkeypatch, Warehouse, "rewrite", after_calls=5), pytest.raises(Stop):
+    with stopped_at(monkeypatch, Warehouse, "revise", after_calls=5), pytest.raises(Stop):
         erase.erase_users(warehouse, ann)
     assert contents(warehouse) == before
 
     report = keyed(erase.erase_users(warehouse, ann), "table_name")
     assert report["web_events"][1:] == (3, 0, 1, 3, 1)
     assert report["subscriptions"][1:] == (1, 1, 0, 0, 0)
-    assert tables_that_know_ann() == ["feature_store"]
+    assert tables_that_know_ann() == ["erased_users", "feature_store"]
 
     again = erase.erase_users(warehouse, ann, purge=["feature_store"])
     assert values(again.where("rows_deleted + rows_nulled > 0"), "table_name") == ["feature_store"]
-    assert tables_that_know_ann() == []
+    assert tables_that_know_ann() == ["erased_users"]

@@ -4,9 +4,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from readerbase.operators import versions
 from readerbase.plans import all_queries, plain_sql
-from tests.support import LARGE_TABLE_PLANS, assert_same_rows, run_sql, session_options
+from tests.support import (
+    LARGE_TABLE_PLANS,
+    assert_columns,
+    assert_same_rows,
+    run_sql,
+    session_options,
+)
 
 # A stream ends with the table that these statements describe.
 STREAM_RESULTS = {
@@ -15,12 +20,16 @@ STREAM_RESULTS = {
     "stream_session_bounces": "visit_bounces",
     "stream_commerce_features": "commerce_features",
     "stream_subscription_features": "subscription_features",
+    "stream_validated_feeds": "stream_validated_feeds",
 }
 # Parsers, fits, draws and estimates. Their own test modules compare them with brute force.
 WITHOUT_SQL = {
     "ingest_web_export",
     "ingest_affiliate_export",
+    "erasure_safe_reload",
     "weekly_audience_run",
+    "incremental_weekly_run",
+    "evaluate_and_deploy_model",
     "segment_audience",
     "select_model",
     "discover_k",
@@ -43,6 +52,7 @@ def assert_matches_sql(spark, name, folder):
     columns, rows = run_sql(plain_sql(STREAM_RESULTS.get(name, name)), folder)
     result = all_queries()[name](spark, folder)
     assert result.columns == columns
+    assert_columns(name, result)
     assert_same_rows(result.collect(), rows)
     return rows
 
@@ -91,25 +101,6 @@ def test_on_empty_feeds(empty, name):
     empty[name].result()
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-@pytest.mark.parametrize(
-    "name",
-    [
-        "build_feature_store",
-        "load_source_tables",
-        "stitch_web_events",
-        "stitched_web_features",
-        "stream_ingest_web_events",
-    ],
-)
-def test_when_repeated_keys_are_sought_first(
-    spark, awkward_dir, monkeypatch, name, broadcast_limit
-):
-    monkeypatch.setattr(versions, "SELECTIVE_SHUFFLE_BYTES", range(2**63))
-    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        assert_matches_sql(spark, name, awkward_dir)
-
-
 @pytest.mark.parametrize(
     ("name", "column", "descending"),
     [
@@ -124,6 +115,8 @@ def test_reports_come_in_reading_order(spark, data_dir, name, column, descending
     assert shown == sorted(shown, reverse=descending)
 
 
-@pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"discover_k"}))
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"discover_k", "erasure_safe_reload"}))
 def test_other_queries_give_no_rows_for_empty_feeds(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).collect() == []
+    result = all_queries()[name](spark, empty_dir)
+    assert_columns(name, result)
+    assert result.collect() == []

@@ -153,9 +153,9 @@ def test_selection_resumes_and_its_choice_reaches_later_runs(spark, planted_dir,
     settings = Settings.from_toml("[clustering]\nk_min = 3\nk_max = 4")
     fitted, fit_restarts = [], selection.fit_restarts
 
-    def recorded(matrix, summaries, algorithm, counts):
+    def recorded(matrix, summaries, algorithm, counts, clustering):
         fitted.append((algorithm, counts))
-        return fit_restarts(matrix, summaries, algorithm, counts)
+        return fit_restarts(matrix, summaries, algorithm, counts, clustering)
 
     monkeypatch.setattr(selection, "fit_restarts", recorded)
     with stopped_at(monkeypatch, selection, "fit_restarts", after_calls=1), pytest.raises(Stop):
@@ -167,6 +167,26 @@ def test_selection_resumes_and_its_choice_reaches_later_runs(spark, planted_dir,
     assert select.with_selected_model(warehouse, settings).clustering.clusters == 4
 
 
+def test_the_winner_is_deployed_and_a_restart_repeats_no_stage(spark, data_dir, monkeypatch):
+    warehouse = trial_warehouse(Feeds(spark, data_dir))
+    settings = Settings.from_toml("[clustering]\nk_min = 7\nk_max = 10")
+    with stopped_at(monkeypatch, segment, "segment_audience"), pytest.raises(Stop):
+        select.evaluate_and_deploy(warehouse, settings)
+    with stopped_at(monkeypatch, select, "discover_k"):
+        with stopped_at(monkeypatch, select, "evaluate_candidates"):
+            winner = select.select_model(warehouse, settings).where("selected").first()
+            results = select.evaluate_and_deploy(warehouse, settings)
+            with stopped_at(monkeypatch, segment, "segment_audience"):
+                assert values(select.evaluate_and_deploy(warehouse, settings)) == values(results)
+
+    shown = ("discovered_k", "algorithm_used", "k", "composite", "cluster_score", "published")
+    [(*choice, score, published)] = set(values(results, *shown))
+    [found] = warehouse.read(select.DISCOVERED_GROUPS).collect()
+    assert choice == [found.natural_k, winner.algorithm, winner.k, winner.composite]
+    assert float(score) == pytest.approx(winner.silhouette, abs=5e-5) and published
+    assert set(values(warehouse.read(select.MODEL_CANDIDATES), "sweep")) == {found.sweep}
+
+
 def test_selection_omits_more_clusters_than_distinct_readers(spark, tmp_path):
     readers = [{"total_sessions": 5 + number % 6} for number in range(30)]
     candidates = segmentation.select_model(spark, write_feeds(tmp_path, {PRIOR_STORE: readers}))

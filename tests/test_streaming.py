@@ -9,9 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from readerbase.plans import plain_sql
 from readerbase.sources.files import Storage
-from readerbase.sources.schemas import AFFILIATE_CLICKS, SUBSCRIPTIONS, WEB_EVENTS
+from readerbase.sources.schemas import (
+    AFFILIATE_CLICKS,
+    IDENTITY_BRIDGE,
+    SUBSCRIPTIONS,
+    USER_ACCOUNTS,
+    WEB_EVENTS,
+)
 from readerbase.streaming import jobs
 from readerbase.streaming.file_stream import Backfill, FileStream
+from readerbase.streaming.validated import ingest_validated, row_statuses
 from tests.support import (
     Stop,
     arrow_table,
@@ -66,6 +73,48 @@ def test_shuffled_batches_with_stops(stream, awkward_dir, monkeypatch, job, tabl
     assert_same_rows(job(stream).collect(), run_sql(plain_sql(result), awkward_dir)[1])
 
 
+def test_constraints_hold_after_every_batch_of_a_validated_stream(spark, stream):
+    stream.warehouse.replace("user_accounts", frame(spark, USER_ACCOUNTS, [{"user_id": "ann"}]))
+
+    def version(key, day, customer, **more):
+        named = {"subscription_id": key, "billing_customer_id": customer}
+        return {**named, "user_id": "ann", "updated_at": may(day), **more}
+
+    batches = [
+        ([version("s2", 1, "x"), version("s1", 2, "x")], ["loaded", "conflicting"]),
+        (
+            [version("s1", 8, "y", status="lost"), version("s1", 9, "y", user_id="nobody")] * 2,
+            ["loaded", "invalid", "orphan", "conflicting"],
+        ),
+        (
+            [version("s1", 3, "y"), version("s1", 1, "x"), version("s1", 2, "x")],
+            ["superseded", "superseded", "loaded", "invalid", "orphan", "loaded"],
+        ),
+    ]
+    for number, (batch, statuses) in enumerate(batches):
+        land(stream, SUBSCRIPTIONS, number, batch)
+        assert ingest_validated(stream, SUBSCRIPTIONS).count() == statuses.count("loaded")
+        report = values(row_statuses(stream.warehouse, SUBSCRIPTIONS))
+        assert [status for *_, status in report] == statuses
+
+
+def test_commerce_totals_are_counted_afresh_after_another_job_changed_the_clicks(spark, stream):
+    for number, clicks in enumerate((1, 3)):
+        land(stream, AFFILIATE_CLICKS, number, [{"user_id": "ann"}])
+        assert values(jobs.maintain_commerce_features(stream), "total_affiliate_clicks") == [clicks]
+        loaded = frame(spark, AFFILIATE_CLICKS, [{"user_id": "ann"}])
+        stream.warehouse.append("affiliate_clicks", loaded)
+
+
+def test_a_bridge_from_elsewhere_keeps_its_owner_against_a_later_sign_in(spark, stream):
+    stored = {"user_pseudo_id": "d", "user_id": "first", "first_seen_at": may(1)}
+    stream.warehouse.replace("identity_bridge", frame(spark, IDENTITY_BRIDGE, [stored]))
+    sign_in = {"user_pseudo_id": "d", "user_id": "a", "event_timestamp": may(9)}
+    land(stream, WEB_EVENTS, "later", [sign_in])
+    bridge = values(jobs.maintain_bridge(stream), "user_id", "first_seen_at", "last_seen_at")
+    assert bridge == [("first", may(1), may(9))]
+
+
 def test_a_stream_carries_on_from_a_backfill(spark, stream):
     events = [{"event_id": f"e{day}", "created_at": may(day)} for day in (9, 1, 5, 12)]
     feed = frame(spark, WEB_EVENTS, events[:3])

@@ -9,9 +9,11 @@ from readerbase.operators.versions import conform
 from readerbase.sources import scratch
 from readerbase.sources import warehouse as warehouse_module
 from readerbase.sources.feeds import Feeds
-from readerbase.sources.schemas import SOCIAL_EVENTS, SUBSCRIPTIONS
+from readerbase.sources.files import Storage
+from readerbase.sources.layout import NULL_PARTITION
+from readerbase.sources.schemas import SOCIAL_EVENTS, SUBSCRIPTIONS, WEB_EVENTS
 from readerbase.sources.warehouse import Warehouse
-from tests.support import Stop, may, values
+from tests.support import Stop, frame, may, stopped_at, values
 
 
 def numbers(spark, *pairs):
@@ -54,28 +56,71 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
     assert before.count() == 2
 
 
-def test_appends_keep_stored_files_types_and_layout(spark, warehouse):
-    rows = numbers(spark, (1, 1), (2, 1))
-    assert warehouse.append("a", rows, partition_by=["value"]).row_count == 2
+def hits(spark, *days):
+    return frame(spark, WEB_EVENTS, [{"event_date": day and may(day).date()} for day in days])
+
+
+def test_appends_keep_stored_files_and_types(spark, warehouse):
+    assert warehouse.append("a", numbers(spark, (1, 1), (2, 1))).row_count == 2
     [first] = warehouse.folders("a")
     assert warehouse.append("a", spark.range(3, 4).selectExpr("2 AS value", "id")).row_count == 1
     assert warehouse.append("a", numbers(spark, (9, 9)).where("id < 0")).row_count == 0
-    kept, added = warehouse.folders("a")
-    assert kept == first and Path(added, "value=2").is_dir()
+    assert warehouse.folders("a")[:-1] == [first]
     assert values(warehouse.read("a")) == [(1, 1), (2, 1), (3, 2)]
 
 
-def test_patches_supersede_delete_and_are_folded(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
+def test_events_are_partitioned_from_their_first_row_and_folded_day_by_day(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
+    warehouse.append("web_events", hits(spark, 1, 2, None))
+    quiet = [folder for folder in warehouse.folders("web_events") if "05-02" not in folder]
+    assert Path(quiet[0]).name == "event_date=2026-05-01"
+    for folders in (4, 3):
+        warehouse.append("web_events", hits(spark, 2))
+        assert len(warehouse.folders("web_events")) == folders
+    assert warehouse.folders("web_events")[:2] == quiet
+    assert warehouse.read("web_events", ["2026-05-02", NULL_PARTITION]).count() == 4
+
+
+def test_folders_and_catalog_reads_stay_bounded_over_a_hundred_batches(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    for batch in range(100):
+        warehouse.append("a", spark.range(batch, batch + 1, 1, 1))
+        assert len(warehouse.folders("a")) <= warehouse_module.MAX_FOLDERS
+    assert sorted(values(warehouse.read("a"), "id")) == [*range(100)]
+    newcomer = Warehouse(spark, str(tmp_path / "warehouse"), warehouse.tenant)
+    with stopped_at(monkeypatch, Storage, "names"):
+        for reader, probes in [(warehouse, 3), (newcomer, 30)]:
+            with stopped_at(monkeypatch, Storage, "exists", after_calls=probes):
+                assert reader.tables() == ["a"]
+
+
+def test_patches_supersede_clear_and_are_folded(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
     steps = [
-        ([(1, 1), (1, 2), (2, 1)], [(1, 1), (1, 2), (2, 1)], 1),
-        ([(1, 3), (3, 1)], [(1, 3), (2, 1), (3, 1)], 2),
-        ([(2, None)], [(1, 3), (3, 1)], 1),
-        ([(2, 5), (3, None)], [(1, 3), (2, 5)], 2),
+        ([(1, 1), (1, 2), (2, 1)], [], [(1, 1), (1, 2), (2, 1)], 1),
+        ([(1, 3), (3, 1)], [1], [(1, 3), (2, 1), (3, 1)], 2),
+        ([], [2], [(1, 3), (3, 1)], 1),
+        ([(2, 3), (1, 5)], [3], [(1, 5), (2, 3)], 2),
     ]
-    for patch, table, folders in steps:
-        warehouse.patch("a", numbers(spark, *patch), ["id"], deleted="value IS NULL")
+    for patch, cleared, table, folders in steps:
+        keys = numbers(spark, *((key, 0) for key in cleared))
+        warehouse.patch("a", numbers(spark, *patch), ["id"], keys)
         assert (values(warehouse.read("a")), len(warehouse.folders("a"))) == (table, folders)
+    wanted = numbers(spark, (1, 3), (3, 1))
+    assert values(warehouse.lookup("a", wanted.select("id"))) == [(1, 5)]
+    assert values(warehouse.lookup("a", wanted.select("value"))) == [(2, 3)]
+
+
+def test_staged_results_are_released_once_the_block_has_published(spark, warehouse):
+    with warehouse.atomic():
+        staged = warehouse.stage(spark.range(3))
+        files = [Path(file.removeprefix("file://")) for file in staged.inputFiles()]
+        warehouse.replace("a", staged)
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and warehouse.read("a").count() == 3
 
 
 def test_adopted_data_is_never_changed(spark, warehouse, awkward_dir):
