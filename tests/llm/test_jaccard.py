@@ -38,7 +38,7 @@ def by_all_pairs(rows, width=5, percent=80):
 def test_list_merging_finds_what_counting_does(search):
     rng = random.Random(1)
     for _ in range(500):
-        lengths = sorted((rng.choice((1, 3, 10, 38)) for _ in range(rng.randrange(9))), reverse=True)
+        lengths = sorted(rng.choices((1, 3, 10, 38), k=rng.randrange(9)), reverse=True)
         lists = [(sorted(rng.sample(range(40), n)), rng.choice((1, 1, 2, 7))) for n in lengths]
         threshold, within = rng.randint(1, 12), range(rng.randrange(10), rng.randrange(20, 41))
         totals = [(n, sum(weight for holders, weight in lists if n in holders)) for n in within]

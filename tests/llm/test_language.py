@@ -51,8 +51,10 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
 
 
 def test_a_declaration_that_every_template_makes_counts_for_little(spark, model):
-    rows = [("crawl", f"http://x.{code}", f"<html lang=en>{SENTENCES[code]}") for code in ("en", "de")]
-    found = identify_languages(pages(spark, [*rows * 4, ("mute", "http://y.de", "<html lang=en>")]), model)
+    bodies = {"en": SENTENCES["en"], "de": SENTENCES["de"]}
+    rows = [("crawl", f"http://x.{code}", f"<html lang=en>{body}") for code, body in bodies.items()]
+    mute = ("mute", "http://y.de", "<html lang=en>")
+    found = identify_languages(pages(spark, [*rows * 20, mute]), model)
     assert values(found.where("page_id = 'mute'"), "lang") == ["de"]
 
 

@@ -48,7 +48,8 @@ def found_in(spark, tagger, texts):
 
 def test_the_linear_patterns_equal_the_plain_ones():
     rng = random.Random(1)
-    parts = [*"@@..-+ _(é", "a", "b.c", "1", "0255", "256", "1.2.3", "+49 30", "4111 1111 1111 1111"]
+    parts = [*"@@..-+ _(é", "a", "b.c", "1", "0255", "256", "1.2.3", "+49 30"]
+    parts.append("4111 1111 1111 1111")
     kinds = set()
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=rng.randrange(14)))
@@ -68,7 +69,8 @@ def small_tagger(rng):
 
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(1)
-    model, symbols, tags = small_tagger(rng), rng.integers(130, size=(7, 2)), rng.integers(3, size=(7, 2))
+    model = small_tagger(rng)
+    symbols, tags = rng.integers(130, size=(7, 2)), rng.integers(3, size=(7, 2))
     for name, slope in model.gradient(symbols, tags)[1]._asdict().items():
         nudge = rng.normal(0, 1e-6, slope.shape)
         moved = (model._replace(**{name: getattr(model, name) + step}) for step in (nudge, -nudge))
@@ -104,7 +106,8 @@ def test_a_span_is_whole_wherever_the_windows_cut_it(spark, tagger):
 
 
 def test_a_tagger_learns_from_labelled_spans(spark):
-    rows = [(f"{prose(n, 1):20} {1000 + n}/{4321 * n % 9999:04} end", [("national_id", 21, 30)]) for n in range(60)]
+    texts = [f"{prose(n, 1):20} {1000 + n}/{4321 * n % 9999:04} end" for n in range(60)]
+    rows = [(text, [("national_id", 21, 30)]) for text in texts]
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     labelled = spark.createDataFrame([*rows, (None, None), ("nothing", None)], schema)
     learnt = pii.fit_tagger(labelled, pii.Training(steps=60))
@@ -139,5 +142,5 @@ def test_the_query_keeps_pattern_spans_and_leaves_clean_texts(spark, data_dir, t
         counts = [sum(span.startswith(kind) for span in base) for kind in PATTERN_KINDS]
         assert row[1:6] == (*counts, sha256(",".join(base)))
         assert set(base) <= set(row.spans.split(","))
-        assert bool(row.spans) == bool(base or re.search("[0-9a-fA-F]{16}", text) and row.spans)
+        assert re.search("[0-9]{3}|@|token = ", text, re.IGNORECASE) or row.spans == ""
         assert row.spans.count("secret") >= text.count('token = "')

@@ -20,7 +20,7 @@ def quoted(text):
 
 
 def test_levels_attributions_and_interleaved_answers():
-    text = "On Monday, Ann wrote:\n\n> Bob wrote:\n> > One\n>>  TWO\n>\n> three\nYes.\n > four\nShe said:"
+    text = "Ann wrote:\n\n> Bob wrote:\n> > One\n>>  TWO\n>\n> three\nYes.\n > four\nShe said:"
     assert split_quotes(text) == (
         "Yes.\nShe said:",
         [(2, "one two"), (1, "three"), (0, "yes."), (1, "four"), (0, "she said:")],

@@ -71,8 +71,9 @@ def test_the_index_finds_what_running_every_rule_does_with_few_of_them(spark):
     compiled = [(rule, re.compile(rule.regex)) for rule in rules]
     judged = judge_urls(pages(spark, urls), rules).collect()
     for row in judged:
-        fitting = [(len(r.name), r.verdict == "allow", r.name) for r, x in compiled if x.match(row.url)]
-        _, allowed, name = max(fitting, default=(0, True, None))
+        fitting = [rule for rule, regex in compiled if regex.match(row.url)]
+        merits = [(len(rule.name), rule.verdict == "allow", rule.name) for rule in fitting]
+        _, allowed, name = max(merits, default=(0, True, None))
         assert (row.pattern, row.verdict == "allow") == (name, allowed)
     assert sum(row.pattern is not None for row in judged) > 50
     assert max(row.n_rules_run for row in judged) < len(rules) / 10
@@ -83,3 +84,7 @@ def test_empty_tables_and_wrong_rules(spark):
     assert values(judge_urls(pages(spark, ["http://casino.org"]), []), "verdict") == ["allow"]
     with pytest.raises(ValueError):
         judge_urls(pages(spark, []), [SiteRule("maybe", "org")])
+
+
+def test_the_query_matches_sql(spark, data_dir):
+    assert_matches_sql(queries.url_verdicts(spark, data_dir), "site_rule_matches", data_dir)
