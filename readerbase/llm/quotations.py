@@ -127,7 +127,11 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 
 def _roots(parents: DataFrame) -> DataFrame:
-    """The ``root`` and ``depth`` of each node. Each step doubles how far the climbers have got."""
+    """The ``root`` and ``depth`` of each node.
+
+    Each step doubles the ``reach``, the depth below which nodes are done. A conversation that ends
+    short of it takes no further part, so a few deep ones do not cost a pass over all the others.
+    """
     step = project(
         parents,
         "node",
@@ -135,11 +139,13 @@ def _roots(parents: DataFrame) -> DataFrame:
         depth="bigint(parent IS NOT NULL)",
         done="parent IS NULL",
     )
-    finished = []
+    finished, reach = [step.where("done")], 1
     while not (climbing := step.where("NOT done")).isEmpty():
-        known = union_all([*finished, step])
-        above = project(known, root="node", further="root", extra="depth", top="done")
-        finished.append(step.where("done"))
+        above = project(step, root="node", further="root", extra="depth", top="done")
         joined = lookup_join(climbing, above, "root", spread_by="node")
-        step = settle(project(joined, "node", root="further", depth="depth + extra", done="top"))
-    return union_all([*finished, step]).drop("done")
+        climbed = project(joined, "node", root="further", depth="depth + extra", done="top")
+        deep = step.where(f"done AND depth = {reach - 1}").select("root").distinct()
+        step = settle(climbed.unionByName(step.where("done").join(deep, "root", "left_semi")))
+        finished.append(step.where(f"done AND depth >= {reach}"))
+        reach *= 2
+    return union_all(finished).drop("done")
