@@ -36,10 +36,8 @@ def plain_sql(name: str) -> str:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    model = tokenizer.PieceModel.load()
-    encoded = tokenizer.encode(_texts(spark, data_dir), model)
     return project(
-        tokenizer.decode(encoded.drop("text"), model),
+        tokenizer.round_trip(_texts(spark, data_dir), tokenizer.PieceModel.load()),
         "doc_id",
         n_tokens="CAST(size(ids) AS bigint)",
         ids_sha256="sha2(array_join(CAST(ids AS array<string>), ','), 256)",

@@ -19,8 +19,11 @@ from pyspark.sql.types import StructType
 from readerbase.llm.arrays import list_lengths, offsets_of, owners_of, ranges
 
 SLICE_BYTES = 2 << 20
+# Results such as token ids are several times their texts, so batches are kept small.
+BATCH_BYTES = 8 << 20
 WHITESPACE = b" \t\n\v\f\r"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -155,8 +158,11 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of ``ddl``, which ``compute`` makes from slices of the ``inputs``.
 
-    Only the inputs travel to Python, and the first of them decides the size of a slice.
+    Only the inputs travel to Python, and the first of them decides the size of a slice. A session
+    that has not chosen a size for Arrow batches is given ``BATCH_BYTES``.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_type(schema))
 

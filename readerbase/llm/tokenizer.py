@@ -29,6 +29,8 @@ from readerbase.llm.texts import Texts, annotate
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # A round merges one pair per word, so a longer run of joinable characters uses a heap instead.
 LONGEST_IN_ROUNDS = 256
+# The larger a slice, the more of its words are repeats that need no merging.
+SLICE_BYTES = 4 << 20
 
 _SPACE_MARK = "▁"
 _CODE_POINTS = 0x110000
@@ -40,7 +42,7 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """Add ``ids``, the tokens of the whole text without begin or end ids. Null has no tokens."""
     return annotate(
-        docs, lambda texts: {"ids": model.encode(texts)}, "ids array<int>", text, limit=4 << 20
+        docs, lambda texts: {"ids": model.encode(texts)}, "ids array<int>", text, limit=SLICE_BYTES
     )
 
 
@@ -54,6 +56,16 @@ def decode(docs: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
     return annotate(docs, lambda lists: {"decoded": model.decode(lists)}, "decoded string", tokens)
 
 
+def round_trip(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """As ``encode`` and then ``decode``, in one Python worker instead of two."""
+
+    def both(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = model.encode(texts)
+        return {"ids": ids, "decoded": model.decode(ids)}
+
+    return annotate(docs, both, "ids array<int>, decoded string", text, limit=SLICE_BYTES)
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A BPE vocabulary with byte fallback that leaves text unnormalised.
