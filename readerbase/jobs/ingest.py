@@ -46,6 +46,7 @@ def ingest_export(
     A line is 'malformed', 'invalid', an 'orphan' (its user is not in ``accounts``), a 'duplicate'
     or 'loaded'. A duplicate has the key of a stored row, of an earlier loaded line, or of a row of
     ``history``, which holds events kept outside the warehouse. Files seen before are skipped.
+    An erased reader's lines are orphans, and are not kept.
     """
     table = export.table
     if (seen := warehouse.find(INGESTED_FILES)) is not None:
@@ -58,7 +59,7 @@ def ingest_export(
         judged = materialize(_with_status(parsed, table, accounts, stored))
 
     rejected = project(
-        judged.where("status <> 'loaded'"),
+        without_erased(warehouse, judged.where("status <> 'loaded'"), USER_ACCOUNTS),
         *_LINE,
         "landed_at",
         "line_text",

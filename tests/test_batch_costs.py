@@ -11,7 +11,7 @@ from readerbase.sources import layout
 from readerbase.sources.schemas import AFFILIATE_CLICKS, SUBSCRIPTIONS, USER_ACCOUNTS, WEB_EVENTS
 from readerbase.streaming import jobs as streams
 from readerbase.streaming.file_stream import FileStream
-from tests.support import arrow_table, frame, may, values
+from tests.support import LARGE_TABLE_PLANS, arrow_table, frame, may, session_options, values
 
 
 def operators(plan):
@@ -108,14 +108,17 @@ def test_no_stream_runs_a_window_over_a_whole_table(
     assert set(below_windows) == {"Join LeftSemi"}
 
 
-def test_copies_are_dropped_in_the_shuffle_that_lays_out_the_days(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize(("options", "joins"), [({}, 0), (LARGE_TABLE_PLANS, 1)])
+def test_copies_are_dropped_in_the_shuffle_that_lays_out_the_days(
+    spark, warehouse, monkeypatch, options, joins
+):
     monkeypatch.setattr(layout, "ROWS_PER_FILE", 4)
     warehouse.replace("user_accounts", frame(spark, USER_ACCOUNTS, [{"user_id": "bob"}]))
     feed = frame(spark, WEB_EVENTS, hits(1, 1, 2))
-    with warehouse.atomic():
+    with session_options(spark, options), warehouse.atomic():
         screened = load.screen(warehouse, WEB_EVENTS, feed)
         arranged = layout.BY_DAY.measure(feed).gather(screened, drop_copies=True)
-        assert wide_shuffles(arranged) == [30] and arranged.count() == 20
+        assert wide_shuffles(arranged) == [30] * (1 + joins) and arranged.count() == 20
         tasks = arranged.selectExpr("spark_partition_id()").distinct()
         assert tasks.count() > 2
 

@@ -242,7 +242,8 @@ def test_ingest_appends_by_day_quarantines_and_ignores_replays(spark, warehouse,
 
     assert ingest("monday").rows_written == 1
     assert ingest("monday").rows_written == 0
-    assert Path(warehouse.folders("web_events")[0], "event_date=2026-03-08").is_dir()
+    [folder] = map(Path, warehouse.folders("web_events"))
+    assert folder.name == "event_date=2026-03-08" and folder.is_dir()
     rejected = warehouse.read(REJECTED_LINES)
     assert values(rejected, "line_no", "reason", "line_text", "broken_rules.rule") == [
         (2, "malformed", texts[1], None),
