@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.llm.documents import IDENTITY
 from readerbase.llm.texts import scramble, sliced
-from readerbase.sources.scratch import materialize
+from readerbase.sources.scratch import Scratch
 
 # A sender sees this much text at once, and sends a key that repeats in it only once.
 LOAD_BYTES = 16 << 20
@@ -98,13 +98,16 @@ def identities(batch: pa.RecordBatch, rows: np.ndarray | slice) -> list[np.ndarr
     return [batch[name].to_numpy()[rows] for name in IDENTITY]
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write a step's result to the shared folder, and let Spark release the shuffles behind it."""
+def settle(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Write a step's result to the shared folder, and let Spark release the shuffles behind it.
+
+    With a ``scratch``, the result lasts only as long as that does.
+    """
     conf = rows.sparkSession.conf
     before = conf.get(_RELEASE_SHUFFLES)
     conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return (scratch or Scratch()).keep(rows)
     finally:
         conf.set(_RELEASE_SHUFFLES, before)
 

@@ -9,12 +9,16 @@
    searched in *tiles* of two blocks. A tile returns link counts and a spanning forest, never pairs.
 5. The forests are joined into connected components.
 
+The tiles of a home grow with the square of its size, which counting links cannot avoid. Components
+can: each block of a *crowd* is searched with the same few pilots, the classes that thereby reach
+the commonest root form its connected core, and only the loose rest is searched against everyone.
+
 Shingles are compared by 64-bit hashes and whole sets by 128-bit digests.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -50,20 +54,24 @@ from readerbase.llm.exchange import (
 )
 from readerbase.llm.texts import Texts, Words, sliced
 from readerbase.operators.components import connected_components
-from readerbase.operators.frames import aggregate, project
+from readerbase.operators.frames import aggregate, assign, project
 from readerbase.operators.joins import lookup_join
+from readerbase.sources.scratch import Scratch
 
 TEXT_BYTES_PER_BUCKET = 32 << 20
 # A block of a home holds about this many classes or shingles, whichever is reached first.
 BLOCK_CLASSES = 1_000
 BLOCK_SHINGLES = 500_000
+# A home of more blocks is a crowd. Its pilots add this share to each block.
+CROWD_BLOCKS = 8
+PILOT_SHARE = 1 / 8
 
 _PROFILE = np.dtype(
     [("id", "i8"), ("text_hash", "i8"), ("set_high", "i8"), ("set_low", "i8"), ("n_shingles", "i8")]
 )
 _POSTING = np.dtype([("shingle", "i8"), ("set_high", "i8")])
 _CREDIT = np.dtype([("set_high", "i8"), ("shared", "i8")])
-_SURVEY = pa.schema([(name, pa.int64()) for name in (*_PROFILE.names, "needed", "shared")])
+_CENSUS = pa.schema([(name, pa.int64()) for name in (*_PROFILE.names, "needed", "shared")])
 _TILE = ("home", "first_block", "second_block")
 
 
@@ -104,48 +112,54 @@ class Similarity:
 
 
 def jaccard_join(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_classes: int = BLOCK_CLASSES
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    count_links: bool = False,
+    block_classes: int = BLOCK_CLASSES,
 ) -> DataFrame:
-    """Add ``n_shingles``, ``n_links`` and ``component_id``, the least ``doc_id`` that links reach.
+    """Add ``n_shingles``, ``component_id`` (the least ``doc_id`` that links reach) and, if asked
+    for, ``n_links`` (how many other rows are similar enough).
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text of fewer words than a
     shingle is one shingle, and a text without words is linked with nothing. Repeated rows are
     linked with each other. The component id is null only where all ids of the component are.
     """
-    members = _memberships(docs, similarity, block_classes)
+    members = _memberships(docs, similarity, count_links, block_classes)
     named = project(
         members, *IDENTITY, "n_shingles", "n_links", component_id=f"nullif(leader.id, {NULL_ID})"
     )
-    return attach(docs, named)
+    return attach(docs, named if count_links else named.drop("n_links"))
 
 
 def keep_one_per_component(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the least ``doc_id`` of each component. Of repeated rows, one stays."""
-    members = _memberships(docs, similarity, BLOCK_CLASSES)
+    members = _memberships(docs, similarity, count_links=False, block_classes=BLOCK_CLASSES)
     return pick(docs, members.where("leader = struct(id, text_hash)"))
 
 
-def _memberships(docs: DataFrame, similarity: Similarity, block_classes: int) -> DataFrame:
+def _memberships(
+    docs: DataFrame, similarity: Similarity, count_links: bool, block_classes: int
+) -> DataFrame:
     """Per document: its shingles, its links and the identity of its component's ``leader``."""
     texts = identified(docs)
     buckets = bucket_count(docs.sparkSession, text_bytes(docs), TEXT_BYTES_PER_BUCKET)
-    ddl = ", ".join(f"{name} bigint" for name in _SURVEY.names)
+    ddl = ", ".join(f"{name} bigint" for name in _CENSUS.names)
     send, receive = partial(_send, similarity, buckets), partial(_receive, similarity)
-    survey = settle(exchange(texts, send, receive, buckets, ddl))
-    profiles = project(survey.where("id IS NOT NULL"), "*", set_key="struct(set_high, set_low)")
-    classes = settle(_classes(profiles, survey.where("id IS NULL")))
+    census = settle(exchange(texts, send, receive, buckets, ddl))
+    profiles = project(census.where("id IS NOT NULL"), "*", set_key="struct(set_high, set_low)")
+    classes = settle(_classes(profiles, census.where("id IS NULL")))
 
     searched = classes.where("searched").select("first.*", "node", "copies")
     examples = texts.join(searched, list(IDENTITY)).dropDuplicates(list(IDENTITY))
     ddl = "node bigint, copies bigint, n_shingles bigint, shingles array<bigint>"
-    sets = settle(examples.mapInArrow(partial(_sets, similarity), ddl))
-    tiles = _tiles(sets, _homes(sets, similarity), block_classes)
-    grouped = tiles.repartition(buckets, *_TILE).sortWithinPartitions(*_TILE, "block", "node")
-    ddl = "node bigint, root bigint, links bigint"
-    forest = settle(grouped.mapInArrow(partial(_search_tiles, similarity), ddl))
+    with Scratch() as scratch:
+        sets = settle(examples.mapInArrow(partial(_sets, similarity), ddl), scratch)
+        search = partial(_search, sets, similarity, buckets, scratch)
+        forest = _forest(_homes(sets, similarity, scratch), search, count_links, block_classes)
+        linked = _components(forest, classes)
 
     outcomes = project(
-        classes.join(_components(forest, classes), "node", "left"),
+        classes.join(linked, "node", "left"),
         "set_key",
         leader="coalesce(leader, first)",
         n_links="if(n_shingles = 0, 0, copies - 1 + coalesce(links, 0))",
@@ -170,7 +184,7 @@ def _receive(similarity: Similarity, inbox: Inbox) -> Batches:
     def rows(records: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
         given = {name: np.ascontiguousarray(records[name]) for name in records.dtype.names} | more
         absent = pa.nulls(len(records), pa.int64())
-        return pa.record_batch([given.get(name, absent) for name in _SURVEY.names], _SURVEY)
+        return pa.record_batch([given.get(name, absent) for name in _CENSUS.names], _CENSUS)
 
     profiles = unpack(_PROFILE, inbox["profiles"])
     smallest_partners = similarity.least_overlap(profiles["n_shingles"])
@@ -229,42 +243,94 @@ def _sets(similarity: Similarity, batches: Batches) -> Batches:
         yield pa.record_batch(columns, ["node", "copies", "n_shingles", "shingles"])
 
 
-def _homes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _homes(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The homes of the classes that share one of their rarest shingles."""
     above, below = similarity.ratio
     postings = project(sets, "node", "n_shingles", shingle="explode(shingles)")
     # A shingle of a single class can link nothing, but takes up a place among that class's rarest.
-    counts = settle(aggregate(postings, "shingle", classes="count(*)").where("classes > 1"))
+    counted = aggregate(postings, "shingle", classes="count(*)")
+    counts = settle(counted.where("classes > 1"), scratch)
     ranked = project(
         postings.join(counts, "shingle"),
         "*",
         commoner="row_number() OVER (PARTITION BY node ORDER BY classes DESC, shingle)",
     )
     rarest = ranked.where(f"commoner * {below}L >= n_shingles * {above}")
-    rarest = settle(rarest.select("node", "n_shingles", "shingle"))
+    rarest = settle(rarest.select("node", "n_shingles", "shingle"), scratch)
     meetings = aggregate(rarest, "shingle", home="min(node)", classes="count(*)")
     visits = rarest.join(meetings.where("classes > 1"), "shingle")
-    return settle(aggregate(visits, "node", "n_shingles", homes="collect_set(home)"))
+    return settle(aggregate(visits, "node", "n_shingles", homes="collect_set(home)"), scratch)
 
 
-def _tiles(sets: DataFrame, homes: DataFrame, block_classes: int) -> DataFrame:
-    """Each class's set, once for every tile that it is in."""
-    guests = project(homes, "*", home="explode(homes)")
-    blocks = f"ceil(greatest(count(*) / {block_classes}, sum(n_shingles) / {BLOCK_SHINGLES}))"
-    seated = project(
-        guests.join(aggregate(guests, "home", blocks=blocks), "home"),
+def _forest(
+    homes: DataFrame,
+    search: Callable[[DataFrame], DataFrame],
+    count_links: bool,
+    block_classes: int,
+) -> DataFrame:
+    """Search every home. A ``weight`` is the share of a block that a class takes up."""
+    guests = project(
+        project(homes, "*", home="explode(homes)"),
         "node",
         "home",
-        "blocks",
-        block="pmod(xxhash64(node), blocks)",
+        weight=f"greatest(1D / {block_classes}, n_shingles / {BLOCK_SHINGLES})",
         earlier_homes="filter(homes, other -> other < home)",
+        loose="true",
     )
-    return project(
-        project(seated.join(sets, "node"), "*", other="explode(sequence(0L, blocks - 1))"),
-        "* EXCEPT (blocks, other, n_shingles)",
-        first_block="least(block, other)",
-        second_block="greatest(block, other)",
+    sizes = aggregate(guests, "home", blocks=_blocks("true"))
+    crowds = sizes.where(f"blocks > {CROWD_BLOCKS}")
+    if count_links or crowds.isEmpty():
+        return search(_seats(guests))
+
+    # A crowd must connect its own members, whatever earlier homes they share.
+    crowded = assign(guests.join(crowds, "home"), earlier_homes="slice(earlier_homes, 1, 0)")
+    ordinary = guests.join(crowds, "home", "left_anti")
+    forest = search(_seats(ordinary).unionByName(_seats_with_pilots(crowded)))
+    trees = aggregate(forest.join(crowds, "home", "left_semi"), "home", "root", size="count(*)")
+    largest = aggregate(trees, "home", root="max(struct(size, root)).root")
+    core = forest.join(largest, ["home", "root"]).select("home", "node", "root").distinct()
+    sorted_out = assign(crowded.join(core, ["home", "node"], "left"), loose="root IS NULL")
+    return forest.unionByName(search(_seats(sorted_out)))
+
+
+def _blocks(condition: str) -> str:
+    """Aggregate: the blocks that the classes meeting a condition fill, whatever their order."""
+    return f"bigint(ceil(sum(if({condition}, CAST(weight AS decimal(18,9)), 0))))"
+
+
+def _seats(guests: DataFrame) -> DataFrame:
+    """Each guest's block and tiles, such that every ``loose`` one meets all others of its home."""
+    sizes = aggregate(
+        guests, "home", loose_blocks=_blocks("loose"), core_blocks=_blocks("NOT loose")
+    )
+    own = "pmod(xxhash64(node), if(loose, loose_blocks, core_blocks)) + if(loose, 0, loose_blocks)"
+    partners = "sequence(0L, loose_blocks + if(loose, core_blocks, 0) - 1)"
+    seated = assign(guests.join(sizes.where("loose_blocks > 0"), "home"), block=own)
+    tiles = f"transform({partners}, other -> array(least(block, other), greatest(block, other)))"
+    return project(seated, "node", "home", "earlier_homes", "block", tiles=tiles)
+
+
+def _seats_with_pilots(crowded: DataFrame) -> DataFrame:
+    """One tile for each block of a crowd. The pilots join all of them, and come first."""
+    pilot = f"pmod(xxhash64(node, home), bigint(blocks / {PILOT_SHARE})) = 0"
+    seated = assign(crowded, block=f"if({pilot}, -1, pmod(xxhash64(node), blocks))")
+    tiles = "transform(if(block < 0, sequence(0L, blocks - 1), array(block)), b -> array(b, b))"
+    return project(seated, "node", "home", "earlier_homes", "block", tiles=tiles)
+
+
+def _search(
+    sets: DataFrame, similarity: Similarity, tasks: int, scratch: Scratch, seats: DataFrame
+) -> DataFrame:
+    """Bring each class's set to its tiles and search them."""
+    placed = project(
+        project(seats.join(sets, "node"), "*", tile="explode(tiles)"),
+        "* EXCEPT (tiles, tile, n_shingles)",
+        first_block="tile[0]",
+        second_block="tile[1]",
     )
+    grouped = placed.repartition(tasks, *_TILE).sortWithinPartitions(*_TILE, "block", "node")
+    ddl = "home bigint, node bigint, root bigint, links bigint"
+    return settle(grouped.mapInArrow(partial(_search_tiles, similarity), ddl), scratch)
 
 
 def _search_tiles(similarity: Similarity, batches: Batches) -> Batches:
@@ -274,15 +340,15 @@ def _search_tiles(similarity: Similarity, batches: Batches) -> Batches:
             bounds = [*np.flatnonzero(run_starts(*keys.T)).tolist(), len(keys)]
             yield from ((keys[start].tolist(), batch[start:end]) for start, end in pairwise(bounds))
 
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     for (_, first, second), parts in groupby(pieces(), lambda piece: piece[0]):
         tile = pa.concat_batches([part for _, part in parts])
         found.append(_search_tile(similarity, tile, first == second))
-    yield pa.record_batch([*np.hstack(found).copy()], ["node", "root", "links"])
+    yield pa.record_batch([*np.hstack(found).copy()], ["home", "node", "root", "links"])
 
 
 def _search_tile(similarity: Similarity, tile: pa.RecordBatch, one_block: bool) -> np.ndarray:
-    """The node, the root within the tile and the number of linked documents of each linked class.
+    """For each linked class: the home, its node, its root in the tile and its linked documents.
 
     A pair belongs to the first home that it shares, so no link is counted twice.
     """
@@ -313,13 +379,16 @@ def _search_tile(similarity: Similarity, tile: pa.RecordBatch, one_block: bool)
             joined = np.zeros(len(nodes), bool)
             joined[roots[partners]] = joined[query] = True
             roots[joined[roots]] = joined.argmax()
-    return np.stack([nodes, nodes[roots], links])[:, links > 0]
+    return np.stack([tile["home"].to_numpy(), nodes, nodes[roots], links])[:, links > 0]
 
 
 def _components(forest: DataFrame, classes: DataFrame) -> DataFrame:
     """For each linked class, its ``links`` to other classes' documents and its ``leader``."""
-    labels = connected_components(project(forest.where("node <> root"), a="node", b="root"))
-    linked = aggregate(forest, "node", links="sum(links)").join(labels, "node")
-    linked = settle(linked.join(classes.select("node", "first"), "node"))
+    trees = aggregate(forest, "node", links="sum(links)", roots="collect_set(root)")
+    trees = settle(assign(trees.join(classes.select("node", "first"), "node"), tree="roots[0]"))
+    # Most components lie within one tile, so only the trees that share a class are left to join.
+    overlaps = project(trees, a="tree", b="explode(roots)").where("a <> b")
+    labels = project(connected_components(settle(overlaps.distinct())), "label", tree="node")
+    linked = assign(trees.join(labels, "tree", "left"), label="coalesce(label, tree)")
     leaders = aggregate(linked, "label", leader="min(first)")
     return linked.join(leaders, "label").select("node", "links", "leader")

@@ -46,8 +46,14 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component and links at a Jaccard similarity of 0.8 on five-word shingles."""
+    """Each document's component at a Jaccard similarity of 0.8 on five-word shingles."""
     joined = jaccard.jaccard_join(_texts(spark, data_dir))
+    return joined.select("doc_id", "n_shingles", "component_id")
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same components, with the exact number of documents that each one is similar to."""
+    joined = jaccard.jaccard_join(_texts(spark, data_dir), count_links=True)
     return joined.select("doc_id", "n_shingles", "component_id", "n_links")
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from readerbase.llm import queries
+from readerbase.llm import jaccard, queries
 from readerbase.llm.divide_skip import divide_skip, merge_skip
 from readerbase.llm.jaccard import Similarity, jaccard_join, keep_one_per_component
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, read_rows, with_clashes
@@ -56,7 +56,7 @@ def test_chains_boundaries_and_odd_rows(spark, at_scale):
     rows = list(enumerate([*chain, *boundary, *short, *long, *ODD_TEXTS, *ODD_TEXTS]))
     rows += [(None, chain[3]), (None, "alone"), (None, None), (0, "same id"), (90, "")] * 2
     docs = with_clashes(documents(spark, rows), "id", "text_hash", "leader", "n_links")
-    joined = jaccard_join(docs)
+    joined = jaccard_join(docs, count_links=True)
     assert_same_rows(joined.select(*RESULT).collect(), by_all_pairs(rows))
     assert set(values(joined, "`a.b`", "id", "text_hash", "leader")) == {("mine",) * 4}
 
@@ -67,10 +67,27 @@ def test_a_crowd_of_near_copies_and_shared_boilerplate(spark, width, percent, bl
     crowd = [edited(base, seed, seed % (5 if width == 5 else 25)) for seed in range(250)]
     padded = [f"{prose(seed, seed % 15)} {footer}" for seed in range(120)]
     rows = list(enumerate(crowd + padded))
-    joined = jaccard_join(documents(spark, rows), Similarity(width, percent / 100), block)
+    joined = jaccard_join(documents(spark, rows), Similarity(width, percent / 100), True, block)
     assert_same_rows(joined.select(*RESULT).collect(), by_all_pairs(rows, width, percent))
 
 
+def test_the_components_of_a_crowd_take_far_fewer_tiles_than_its_pairs(spark, monkeypatch):
+    base = prose(1, 150)
+    texts = [edited(base, seed, 1 if seed % 20 else 2 + seed % 3) for seed in range(600)]
+    # These two are linked with one loose member each, and with nobody else.
+    rows = list(enumerate([*texts, edited(texts[20], 1, 3), edited(texts[40], 2, 3)]))
+    seats, search = [], jaccard._search
+
+    def counting(*args):
+        seats.append(args[-1].selectExpr("sum(size(tiles))").first()[0])
+        return search(*args)
+
+    monkeypatch.setattr(jaccard, "_search", counting)
+    joined = jaccard_join(documents(spark, rows), block_classes=30)
+    assert_same_rows(joined.select(*RESULT[:3]).collect(), [row[:3] for row in by_all_pairs(rows)])
+    assert len(seats) == 2 and sum(seats) < len(rows) ** 2 / 30
+
+
 def test_one_row_of_each_component_stays(spark):
     text = prose(1, 200)
     rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text)]
@@ -80,10 +97,10 @@ def test_one_row_of_each_component_stays(spark):
 
 
 def test_an_empty_table(spark):
-    assert jaccard_join(documents(spark, [])).select(*RESULT).collect() == []
+    assert jaccard_join(documents(spark, [])).collect() == []
 
 
 def test_the_query_on_realistic_documents(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")]
-    result = queries.near_duplicate_components(spark, data_dir)
+    result = queries.near_duplicate_links(spark, data_dir)
     assert_same_rows(result.collect(), by_all_pairs(rows))
