@@ -164,11 +164,11 @@ def _add_events(warehouse: Warehouse, table: Table, batch: DataFrame, turnover:
 def _take_out(warehouse: Warehouse, name: str, users: DataFrame) -> DataFrame:
     """Remove the rows of ``users`` from a stored table, and return them."""
 
-    def others(rows: DataFrame) -> DataFrame:
-        flagged = flag_members(rows, users, "user_id", "moves", spread_by=rows.columns[0])
-        return flagged.where("NOT moves").select(*rows.columns)
+    def those_that(condition: str, rows: DataFrame) -> DataFrame:
+        flagged = flag_members(rows, users, "user_id", "move", spread_by=rows.columns[0])
+        return flagged.where(condition).select(*rows.columns)
 
-    return warehouse.revise(name, users, others).join(users, "user_id", "left_semi")
+    return those_that("move", warehouse.revise(name, users, partial(those_that, "NOT move")))
 
 
 def _append_screened(

@@ -210,7 +210,8 @@ class Warehouse:
         """
         with self.atomic():
             entry = self._entry(table)
-            held = self._files(table, entry).join(users, "user_id", "left_semi")
+            residents = self._files(table, entry).select("folder", "user_id").distinct()
+            held = residents.join(users.select("user_id"), "user_id")
             hit = {row.folder for row in held.select("folder").distinct().collect()}
             if hit and "patch_key" in entry:
                 hit = set(entry["folders"])

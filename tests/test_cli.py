@@ -28,7 +28,7 @@ def test_from_first_load_to_rollback(run, warehouse, data_dir, tmp_path, capsys)
     assert run("validate", "--settings", settings) == 0
     assert run("discover-k") == 0
     assert run("select-model", "--settings", settings) == 0
-    assert run("segment") == 0
+    assert run("deploy-model", "--settings", settings) == 0
     assert run("weekly", "--feeds", data_dir, "--as-of", "2026-06-08") == 0
     chosen = warehouse.note("selected_model")["clusters"]
     fitted = values(warehouse.read("fitted_models"), "run_id", "clusters")
@@ -57,6 +57,8 @@ def test_daily_upkeep(spark, run, warehouse, awkward_dir, tmp_path, capsys):
     assert warehouse.read("affiliate_clicks").count() == stored + 1
 
     assert run("stitch") == 0
+    assert run("timeline", user, "--first", "2026-05-01", "--last", "2026-05-31") == 0
+    assert "position" in capsys.readouterr().out
     assert run("erase", "--feeds", awkward_dir, "--everywhere") == 0
     capsys.readouterr()
     assert run("superseded") == 0
