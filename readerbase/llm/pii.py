@@ -77,8 +77,11 @@ def redact(found: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, training: Training) -> list:
-    draw = F.xxhash64(F.lit(training.seed), "text")
-    return rows.where("text IS NOT NULL").orderBy(draw).limit(training.examples).collect()
+    """The distinct rows with the least hashes. A filter first thins them to about twice as many."""
+    texts, draw = rows.where("text IS NOT NULL"), f"pmod(xxhash64({training.seed}, text), {2**53})"
+    limit = 2**53 * 2 * training.examples // max(rows.count(), 2 * training.examples)
+    drawn = texts.where(f"{draw} < {limit}").distinct()
+    return drawn.orderBy(F.expr(draw)).limit(training.examples).collect()
 
 
 def _fit(examples: Iterable[tuple[str, Sequence[Span]]], training: Training) -> Tagger:
