@@ -34,12 +34,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``[EMAIL]``, and keep ``n_chars`` in step."""
-    found = pii.find_personal_data(_with_original(docs), pii.fit_tagger_without_labels(docs))
+    found = pii.find_and_redact(_with_original(docs), pii.fit_tagger_without_labels(docs))
     masked = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.expr("if(text <=> original.text, original.n_chars, length(text))")
         masked = masked.withField("n_chars", length)
-    return pii.redact(found).select(masked.alias("masked")).select("masked.*")
+    return found.select(masked.alias("masked")).select("masked.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -69,11 +69,17 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 def redact(found: DataFrame) -> DataFrame:
     """Replace the ``spans`` in ``text`` by marks such as ``[EMAIL]``. A null text stays null."""
+    return annotate(found, _redact, "text string", "text", "spans")
 
-    def masked(texts: pa.Array, spans: pa.Array) -> dict[str, list[str | None]]:
-        return {"text": [*map(_masked, texts.to_pylist(), spans.to_pylist())]}
 
-    return annotate(found, masked, "text string", "text", "spans")
+def find_and_redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
+    """As ``find_personal_data`` and then ``redact``, in one Python worker instead of two."""
+
+    def both(texts: pa.Array) -> dict[str, pa.Array | list]:
+        found = _find(tagger, texts)
+        return found | _redact(texts, found["spans"])
+
+    return annotate(docs, both, f"text string, {_SPANS}", "text")
 
 
 def _sample(rows: DataFrame, training: Training) -> list:
@@ -133,6 +139,10 @@ def _whole_tokens(text: str, taken: bytearray, start: int, end: int) -> tuple[in
     return start, end
 
 
+def _redact(texts: pa.Array, spans: pa.Array) -> dict[str, list[str | None]]:
+    return {"text": [*map(_masked, texts.to_pylist(), spans.to_pylist())]}
+
+
 def _masked(text: str | None, spans: list[dict] | None) -> str | None:
     if not text or not spans:
         return text

@@ -172,6 +172,8 @@ def annotate(
             made = compute(*(column[part] for column in columns))
             values = [pa.array(made[field.name]).cast(field.type) for field in fields]
             parts.append(pa.StructArray.from_arrays(values, fields=fields))
+        # A worker outlives its task, and would keep the memory of its largest slice meanwhile.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     # Left deterministic, the function would be copied into every filter on its result.

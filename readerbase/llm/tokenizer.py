@@ -24,16 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerbase.llm.arrays import list_array, list_lengths, offsets_of, owners_of, run_starts
-from readerbase.llm.texts import Texts, annotate
+from readerbase.llm.texts import Texts, annotate, slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # A round merges one pair per word, so a longer run of joinable characters uses a heap instead.
 LONGEST_IN_ROUNDS = 256
 # The larger a slice, the more of its words are repeats that need no merging.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+# Distinct words are merged this many bytes at a time, which keeps the rounds' arrays in cache.
+MERGE_BYTES = 64 << 10
 
 _SPACE_MARK = "▁"
-_CODE_POINTS = 0x110000
 _NO_PAIR = 2**30
 # The types of pieces in a model file.
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
@@ -77,7 +78,7 @@ class PieceModel:
     surfaces: pa.Array
     kinds: np.ndarray
     byte_ids: np.ndarray
-    characters: np.ndarray
+    characters: pd.Index
     character_ids: np.ndarray
     neighbours: pd.Index
     pairs: pd.Index
@@ -106,7 +107,7 @@ class PieceModel:
                 if left is not None and right is not None:
                     merges[left << 32 | right] = merged
         pairs, pair_ids = np.array(sorted(merges.items())).T.copy()
-        singles = sorted((ord(piece), i) for piece, i in ids.items() if len(piece) == 1)
+        singles = {ord(piece): i for piece, i in ids.items() if len(piece) == 1}
         adjacent = {pair for piece in ids for pair in pairwise(piece)}
 
         surfaces, byte_ids = [], np.zeros(256, np.int32)
@@ -120,7 +121,8 @@ class PieceModel:
             pa.array(surfaces, pa.large_binary()),
             np.array(kinds, np.uint8),
             byte_ids,
-            *np.array(singles).T.copy(),
+            pd.Index([*singles]),
+            np.array([*singles.values()]),
             pd.Index([symbol(left) << 32 | symbol(right) for left, right in adjacent]),
             pd.Index(pairs),
             ranks[pair_ids],
@@ -140,7 +142,8 @@ class PieceModel:
         opens[texts.offsets] = True
         bounds = np.flatnonzero(opens)
         words = Texts(texts.data, bounds).to_arrow().dictionary_encode()
-        tokens = self._encode_words(words.dictionary).take(words.indices)
+        portions = (words.dictionary[some] for some in slices(words.dictionary, MERGE_BYTES))
+        tokens = pa.concat_arrays([*map(self._encode_words, portions)]).take(words.indices)
         offsets = offsets_of(list_lengths(tokens))[np.searchsorted(bounds, texts.offsets)]
         return list_array(offsets, tokens.flatten())
 
@@ -179,9 +182,8 @@ class PieceModel:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         points = np.frombuffer(Texts.of(words).data.decode().encode("utf-32-le"), np.uint32)
-        symbol_of = np.arange(len(self.kinds), len(self.kinds) + _CODE_POINTS)
-        symbol_of[self.characters] = self.character_ids
-        symbols = symbol_of[points]
+        entry = self.characters.get_indexer(points.astype(np.int64))
+        symbols = np.where(entry >= 0, self.character_ids[entry], points + len(self.kinds))
         offsets = offsets_of(pc.utf8_length(words.cast(pa.large_string())).to_numpy())
 
         # Words also fall apart between two characters that are adjacent in no piece.
