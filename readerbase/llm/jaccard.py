@@ -13,7 +13,9 @@ The tiles of a home grow with the square of its size, which counting links canno
 can: each block of a *crowd* is searched with the same few pilots, the classes that thereby reach
 the commonest root form its connected core, and only the loose rest is searched against everyone.
 
-Shingles are compared by 64-bit hashes and whole sets by 128-bit digests.
+Totals per shingle, home or component are written out before they are joined back, which lets
+adaptive execution split a hot key. Shingles are compared by 64-bit hashes and whole sets by
+128-bit digests.
 """
 
 from __future__ import annotations
@@ -155,7 +157,8 @@ def _memberships(
     with Scratch() as scratch:
         sets = settle(examples.mapInArrow(partial(_sets, similarity), ddl), scratch)
         search = partial(_search, sets, similarity, buckets, scratch)
-        forest = _forest(_homes(sets, similarity, scratch), search, count_links, block_classes)
+        guests = _guests(_homes(sets, similarity, scratch), block_classes)
+        forest = _forest(guests, search, count_links, scratch)
         linked = _components(forest, classes)
 
     outcomes = project(
@@ -258,55 +261,59 @@ def _homes(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFra
     rarest = ranked.where(f"commoner * {below}L >= n_shingles * {above}")
     rarest = settle(rarest.select("node", "n_shingles", "shingle"), scratch)
     meetings = aggregate(rarest, "shingle", home="min(node)", classes="count(*)")
-    visits = rarest.join(meetings.where("classes > 1"), "shingle")
+    visits = rarest.join(settle(meetings.where("classes > 1"), scratch), "shingle")
     return settle(aggregate(visits, "node", "n_shingles", homes="collect_set(home)"), scratch)
 
 
-def _forest(
-    homes: DataFrame,
-    search: Callable[[DataFrame], DataFrame],
-    count_links: bool,
-    block_classes: int,
-) -> DataFrame:
-    """Search every home. A ``weight`` is the share of a block that a class takes up."""
-    guests = project(
+def _guests(homes: DataFrame, block_classes: int) -> DataFrame:
+    """A row for each class and home. Its ``weight`` is the share of a block that it takes up."""
+    weight = f"greatest(1D / {block_classes}, n_shingles / {BLOCK_SHINGLES})"
+    return project(
         project(homes, "*", home="explode(homes)"),
         "node",
         "home",
-        weight=f"greatest(1D / {block_classes}, n_shingles / {BLOCK_SHINGLES})",
+        weight=f"CAST({weight} AS decimal(18,9))",
         earlier_homes="filter(homes, other -> other < home)",
         loose="true",
     )
-    sizes = aggregate(guests, "home", blocks=_blocks("true"))
-    crowds = sizes.where(f"blocks > {CROWD_BLOCKS}")
+
+
+def _forest(
+    guests: DataFrame, search: Callable[[DataFrame], DataFrame], count_links: bool, scratch: Scratch
+) -> DataFrame:
+    """Search every home, and crowds in two steps unless each link must be counted."""
+    sizes = settle(_blocks(guests), scratch)
+    crowds = project(sizes, "home", blocks="loose_blocks").where(f"blocks > {CROWD_BLOCKS}")
     if count_links or crowds.isEmpty():
-        return search(_seats(guests))
+        return search(_seats(guests, sizes))
 
     # A crowd must connect its own members, whatever earlier homes they share.
     crowded = assign(guests.join(crowds, "home"), earlier_homes="slice(earlier_homes, 1, 0)")
-    ordinary = guests.join(crowds, "home", "left_anti")
-    forest = search(_seats(ordinary).unionByName(_seats_with_pilots(crowded)))
+    ordinary = _seats(guests, sizes.where(f"loose_blocks <= {CROWD_BLOCKS}"))
+    forest = search(ordinary.unionByName(_seats_with_pilots(crowded)))
     trees = aggregate(forest.join(crowds, "home", "left_semi"), "home", "root", size="count(*)")
-    largest = aggregate(trees, "home", root="max(struct(size, root)).root")
+    largest = settle(aggregate(trees, "home", root="max(struct(size, root)).root"), scratch)
     core = forest.join(largest, ["home", "root"]).select("home", "node", "root").distinct()
     sorted_out = assign(crowded.join(core, ["home", "node"], "left"), loose="root IS NULL")
-    return forest.unionByName(search(_seats(sorted_out)))
+    return forest.unionByName(search(_seats(sorted_out, settle(_blocks(sorted_out), scratch))))
 
 
-def _blocks(condition: str) -> str:
-    """Aggregate: the blocks that the classes meeting a condition fill, whatever their order."""
-    return f"bigint(ceil(sum(if({condition}, CAST(weight AS decimal(18,9)), 0))))"
+def _blocks(guests: DataFrame) -> DataFrame:
+    """For the homes that have ``loose`` guests, how many blocks those and the others fill."""
+    return aggregate(
+        guests,
+        "home",
+        loose_blocks="bigint(ceil(sum(if(loose, weight, 0))))",
+        core_blocks="bigint(ceil(sum(if(loose, 0, weight))))",
+    ).where("loose_blocks > 0")
 
 
-def _seats(guests: DataFrame) -> DataFrame:
+def _seats(guests: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each guest's block and tiles, such that every ``loose`` one meets all others of its home."""
-    sizes = aggregate(
-        guests, "home", loose_blocks=_blocks("loose"), core_blocks=_blocks("NOT loose")
-    )
     own = "pmod(xxhash64(node), if(loose, loose_blocks, core_blocks)) + if(loose, 0, loose_blocks)"
     partners = "sequence(0L, loose_blocks + if(loose, core_blocks, 0) - 1)"
-    seated = assign(guests.join(sizes.where("loose_blocks > 0"), "home"), block=own)
     tiles = f"transform({partners}, other -> array(least(block, other), greatest(block, other)))"
+    seated = assign(guests.join(sizes, "home"), block=own)
     return project(seated, "node", "home", "earlier_homes", "block", tiles=tiles)
 
 
@@ -390,5 +397,5 @@ def _components(forest: DataFrame, classes: DataFrame) -> DataFrame:
     overlaps = project(trees, a="tree", b="explode(roots)").where("a <> b")
     labels = project(connected_components(settle(overlaps.distinct())), "label", tree="node")
     linked = assign(trees.join(labels, "tree", "left"), label="coalesce(label, tree)")
-    leaders = aggregate(linked, "label", leader="min(first)")
+    leaders = settle(aggregate(linked, "label", leader="min(first)"))
     return linked.join(leaders, "label").select("node", "links", "leader")
