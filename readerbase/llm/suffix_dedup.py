@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,7 @@ from readerbase.llm.suffix_runs import Run, Suffix, common_prefix, merge_runs, r
 from readerbase.llm.texts import Texts, scramble, sliced
 from readerbase.operators.frames import aggregate
 from readerbase.operators.joins import lookup_join
+from readerbase.sources.scratch import Scratch
 
 LENGTH = 400
 # A core in more documents is crowded: its windows are sorted one by one, all over the buckets.
@@ -72,10 +73,15 @@ def remove_repeated_substrings(
     repeated row loses what a copy under another id would. Adds ``n_bytes``, ``n_removed``,
     ``n_spans``, the removed ``spans`` and the ``kept`` bytes, which may end inside a character.
     """
-    texts = identified(docs)
-    cores = settle(texts.mapInArrow(partial(_count_cores, length), _CORES))
+    with Scratch() as scratch:
+        spans = settle(_repeated_spans(identified(docs), length, crowd, scratch))
+    return remove_spans(docs, spans)
+
+
+def _repeated_spans(texts: DataFrame, length: int, crowd: int, scratch: Scratch) -> DataFrame:
+    cores = settle(texts.mapInArrow(partial(_count_cores, length), _CORES), scratch)
     counted = aggregate(cores, "core", docs="count(*)", total="sum(occurrences)")
-    common = settle(counted.where("total > 1").drop("total"))
+    common = settle(counted.where("total > 1").drop("total"), scratch)
     wanted = aggregate(
         lookup_join(cores, common, "core", spread_by="id").where("docs IS NOT NULL"),
         *IDENTITY,
@@ -83,15 +89,14 @@ def remove_repeated_substrings(
         crowded=f"collect_set(core) FILTER (WHERE docs > {crowd})",
     )
     size = aggregate(common, size=f"sum(docs * if(docs > {crowd}, {length // 2}, 1))").first().size
-    buckets = bucket_count(docs.sparkSession, size or 0, SUFFIXES_PER_BUCKET)
-    spans = exchange(
-        texts.join(settle(wanted), list(IDENTITY)),
+    buckets = bucket_count(texts.sparkSession, size or 0, SUFFIXES_PER_BUCKET)
+    return exchange(
+        texts.join(settle(wanted, scratch), list(IDENTITY)),
         partial(_send_runs, length, buckets),
         partial(_merge_bucket, length),
         buckets,
         SPAN_ROWS,
     )
-    return remove_spans(docs, settle(spans))
 
 
 def _core_length(length: int) -> int:
@@ -131,27 +136,41 @@ def _count_cores(length: int, batches: Batches) -> Batches:
 
 
 def _send_runs(length: int, buckets: int, load: Batches) -> Batches:
-    """One run per bucket. Equal surroundings are repeats already, and only one of them is sent."""
+    """Runs by bucket. Equal surroundings are repeats already, and only one of them is sent."""
     places = defaultdict(list)
     for batch in sliced(load, _SCAN_BYTES):
         for surroundings, place in _wanted_anchors(batch, length):
             places[surroundings].append(place)
 
-    runs, settled, core = defaultdict(list), [], _core_length(length)
-    for (text, lead, crowded), found in places.items():
-        if len(found) > 1:
-            settled += [(*doc, start, start + len(text)) for *doc, start in found]
-        *doc, start = found[0]
-        if crowded:
-            for step in range(len(text) - length + 1):
-                suffix = Suffix(text[step : step + length], b"", *doc, start + step)
-                runs[xxhash.xxh3_64_intdigest(suffix.text) % buckets].append(suffix)
-        else:
-            suffix = Suffix(text[lead:], text[:lead][::-1], *doc, start + lead)
-            runs[xxhash.xxh3_64_intdigest(suffix.text[:core]) % buckets].append(suffix)
-    yield parcels("run", {bucket: write_run(suffixes) for bucket, suffixes in runs.items()})
+    settled = [
+        (*doc, start, start + len(text))
+        for (text, _, _), found in places.items()
+        if len(found) > 1
+        for *doc, start in found
+    ]
     yield settled_parcels(np.array(settled, SPAN), buckets)
 
+    routed = (pair for key, found in places.items() for pair in _suffixes(*key, found[0], length))
+    while portion := list(islice(routed, SUFFIXES_PER_BUCKET)):
+        runs = defaultdict(list)
+        for route, suffix in portion:
+            runs[xxhash.xxh3_64_intdigest(route) % buckets].append(suffix)
+        yield parcels("run", {bucket: write_run(suffixes) for bucket, suffixes in runs.items()})
+
+
+def _suffixes(
+    text: bytes, lead: int, crowded: bool, place: tuple[int, int, int], length: int
+) -> Iterator[tuple[bytes, Suffix]]:
+    """The suffixes that stand for an anchor's windows, each after the bytes that route it."""
+    *doc, start = place
+    if crowded:
+        for step in range(len(text) - length + 1):
+            window = text[step : step + length]
+            yield window, Suffix(window, b"", *doc, start + step)
+    else:
+        core = text[lead : lead + _core_length(length)]
+        yield core, Suffix(text[lead:], text[:lead][::-1], *doc, start + lead)
+
 
 def _wanted_anchors(batch: pa.RecordBatch, length: int) -> Iterator[tuple[tuple, tuple]]:
     """Per anchor of a repeated core: its windows' bytes, its offset in them and whether it is
