@@ -135,9 +135,11 @@ def _occurrences(phrases: _Phrases, words: Words) -> tuple[np.ndarray, np.ndarra
     index = FmIndex(symbols, len(words.vocabulary) + _FIRST_WORD)
     known = pc.index_in(phrases.vocabulary, words.vocabulary).fill_null(_ABSENT - _FIRST_WORD)
     symbol_of = np.append(known.to_numpy() + _FIRST_WORD, NO_SYMBOL).astype(np.int32)
-    phrase, positions = index.find(symbol_of[phrases.rows])
+    wanted = symbol_of[phrases.rows]
+    possible = np.flatnonzero((wanted != _ABSENT).all(axis=1))
+    phrase, positions = index.find(wanted[possible])
     docs = np.searchsorted(words.offsets + np.arange(len(words.offsets)), positions, "right") - 1
-    return phrase, docs, positions - docs
+    return possible[phrase], docs, positions - docs
 
 
 def _united(docs: np.ndarray, item_lists: pa.Array, size: int) -> pa.Array:
