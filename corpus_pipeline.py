@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from readerbase.llm import decontamination, jaccard, pii, quality, tokenizer
 from readerbase.llm.exchange import settle
-from readerbase.llm.queries import read_table
+from readerbase.llm.queries import known_insults, read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the current quality policy. Null and empty texts do not."""
-    judged = quality.apply_policy(quality.build_ledger(_with_original(docs)))
-    return judged.where("kept").select("original.*")
+    ledger = quality.build_ledger(_with_original(docs), known_insults(spark, sf_dir))
+    return quality.apply_policy(ledger).where("kept").select("original.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from readerbase.operators.frames import aggregate, assign, project
 
 REPEAT_WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
-# Common English insults. Pass a lexicon of your own for other languages or stricter standards.
+# Common English insults. ``lexicon.learn_insults`` finds those of other languages from labels.
 INSULTS = frozenset(
     "asshole bastard bitch clown cretin disgusting dumbass idiot idiots imbecile jerk loser losers "
     "moron morons pathetic scum scumbag slut stupid trash whore worthless".split()

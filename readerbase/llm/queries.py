@@ -15,6 +15,7 @@ from readerbase.llm import (
     decontamination,
     jaccard,
     language,
+    lexicon,
     pii,
     quality,
     suffix_dedup,
@@ -23,12 +24,21 @@ from readerbase.llm import (
 )
 from readerbase.llm.pii_patterns import PATTERN_KINDS
 from readerbase.operators.frames import project
+from readerbase.sources.files import Storage
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def known_insults(spark: SparkSession, data_dir: str) -> frozenset[str]:
+    """The built-in insults, and those learnt from the folder's ``labels`` if it has that table."""
+    if not Storage(spark, data_dir).exists(f"{data_dir}/labels.parquet"):
+        return quality.INSULTS
+    labels = read_table(spark, data_dir, "labels")
+    return quality.INSULTS | lexicon.learn_insults(_texts(spark, data_dir), labels)
+
+
 def plain_sql(name: str) -> str:
     """A DuckDB statement for the leading columns of a result, which the tests compare it with."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
@@ -110,7 +120,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failure bits and verdicts by the base and current policies."""
     return project(
-        quality.apply_policy(quality.build_ledger(_texts(spark, data_dir))),
+        quality.apply_policy(_ledger(spark, data_dir)),
         "doc_id",
         "n_words",
         "word_chars",
@@ -126,7 +136,11 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each policy version and rule, how much of the corpus dropping the rule would regain."""
-    return quality.ablations(quality.build_ledger(_texts(spark, data_dir)))
+    return quality.ablations(_ledger(spark, data_dir))
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.build_ledger(_texts(spark, data_dir), known_insults(spark, data_dir))
 
 
 def _removal_report(cut: DataFrame) -> DataFrame:
