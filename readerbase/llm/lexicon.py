@@ -8,16 +8,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readerbase.functions.literals import literal
-from readerbase.llm.jaccard import keep_one_per_component
+from readerbase.llm.arrays import run_starts
+from readerbase.llm.exchange import Batches
+from readerbase.llm.quality import bare_words
+from readerbase.llm.texts import Texts, Words, sliced
 from readerbase.operators.frames import aggregate, project
 from readerbase.sources.scratch import Scratch
 
-# A word as the ledger looks it up: between ASCII white space, without the punctuation at its ends.
-_BARE_WORD = r"[^\s\p{Punct}](?:\S*[^\s\p{Punct}])?"
+# The hashes of a text's five-word windows, and the eight least of them. Texts that have most
+# windows in common all but surely share one of the eight.
+_WINDOWS = "transform(sequence(1, greatest(size(words) - 4, 1)), i -> xxhash64(slice(words, i, 5)))"
+_SKETCH = f"slice(sort_array(array_distinct({_WINDOWS})), 1, 8)"
 
 
 @dataclass(frozen=True)
@@ -49,20 +55,32 @@ def learn_insults(
     drawn = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(evidence.max_labels)
     with Scratch() as scratch:
         sample = scratch.keep(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
-        toxic = sample.where("toxic")
-        if toxic.isEmpty():
-            return frozenset()
-        examples = keep_one_per_component(toxic).unionByName(sample.where("NOT toxic"))
-        telling = _document_counts(examples).where(
+        examples = _originals(sample.where("toxic")).unionByName(sample.where("NOT toxic"))
+        tallies = examples.mapInArrow(_tally, "word string, n_docs bigint, n_toxic bigint")
+        telling = aggregate(tallies, "word", n_docs="sum(n_docs)", n_toxic="sum(n_toxic)").where(
             f"n_toxic >= greatest({evidence.min_docs}, {evidence.min_share} * n_docs)"
             f" AND length(word) <= {evidence.max_length}"
         )
         commonest = telling.orderBy(F.desc("n_toxic"), "word").limit(evidence.max_words)
-        return frozenset(row.word for row in commonest.collect())
+        return frozenset(row.word for row in commonest.collect() if row.word)
 
 
-def _document_counts(examples: DataFrame) -> DataFrame:
-    """For each word, how many of the examples have it, and how many of the toxic ones."""
-    words = f"array_distinct(regexp_extract_all(lower(text), {literal(_BARE_WORD)}, 0))"
-    occurrences = project(examples, "toxic", word=f"explode({words})")
-    return aggregate(occurrences, "word", n_docs="count(*)", n_toxic="count_if(toxic)")
+def _originals(examples: DataFrame) -> DataFrame:
+    """One example per id, unless its sketch shares a passage with that of a smaller id."""
+    single = aggregate(examples, "doc_id", "toxic", text="max(text)")
+    split = project(examples, "doc_id", words=r"split(text, r'\s+')")
+    passages = project(split, "doc_id", passage=f"explode({_SKETCH})").distinct()
+    claims = project(passages, "doc_id", first_id="min(doc_id) OVER (PARTITION BY passage)")
+    return single.join(claims.where("first_id < doc_id"), "doc_id", "left_anti")
+
+
+def _tally(batches: Batches) -> Batches:
+    """For each word of a slice of examples, how many of them have it, and how many toxic ones."""
+    for batch in sliced(batches):
+        words = Words.of(Texts.of(batch["text"]))
+        bare = bare_words(words.vocabulary).cast(pa.string()).dictionary_encode()
+        uses = np.sort(words.owners << 32 | bare.indices.to_numpy()[words.ids])
+        owners, ids = np.divmod(uses[run_starts(uses)], 1 << 32)
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+        counts = [np.bincount(some, minlength=len(bare.dictionary)) for some in (ids, ids[toxic])]
+        yield pa.record_batch([bare.dictionary, *counts], ["word", "n_docs", "n_toxic"])

@@ -133,11 +133,16 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
     )
 
 
+def bare_words(words: pa.Array) -> pa.Array:
+    """Words as they are looked up among the insults: in lower case, without outer punctuation."""
+    return pc.utf8_lower(pc.ascii_trim(words.cast(pa.large_string()), string.punctuation))
+
+
 def _measure(column: pa.Array, insults: list[str]) -> dict[str, np.ndarray]:
     texts = Texts.of(column)
     words = Words.of(texts)
     vocabulary = words.vocabulary.cast(pa.large_string())
-    bare = pc.utf8_lower(pc.ascii_trim(vocabulary, string.punctuation))
+    bare = bare_words(vocabulary)
 
     def words_that(flags: pa.Array) -> np.ndarray:
         flagged = np.flatnonzero(flags.to_numpy(zero_copy_only=False).take(words.ids))
