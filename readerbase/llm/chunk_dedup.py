@@ -1,9 +1,9 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over the last sixteen bytes, and a text is cut wherever the hash is lower than
-anywhere within a radius (Bjørner, Blass and Gurevich, 2010). A cut depends only on the bytes around
-it, so an insertion changes the chunks that it touches and no others. Chunks are compared by their
-128-bit digests.
+A gear hash rolls over the last sixteen bytes, and a text is cut wherever no hash within a radius is
+lower (Bjørner, Blass and Gurevich, 2010). A cut depends only on the bytes around it, so an
+insertion changes the chunks that it touches and no others. In text with a short period the minima
+tie, and its chunks are whole periods. Chunks are compared by their 128-bit digests.
 """
 
 from __future__ import annotations
@@ -71,11 +71,11 @@ class Chunker:
         reach = self.radius
         nearby = window_minima(hashes, reach)
         around = np.minimum(nearby[: -reach - 1], nearby[reach + 1 :])
-        cuts = np.flatnonzero(hashes[reach:-reach] < around) + reach + 1
+        cuts = np.flatnonzero(hashes[reach:-reach] <= around) + reach + 1
         owners = texts.owner(cuts)
         clear_before = cuts - reach - _GEAR_WINDOW >= texts.offsets[owners]
         clear_after = cuts + reach <= texts.offsets[owners + 1]
-        bounds = np.union1d(cuts[clear_before & clear_after], texts.offsets)
+        bounds = np.union1d(self._bundled(cuts[clear_before & clear_after]), texts.offsets)
 
         pieces = -(-np.diff(bounds) // self.longest)
         starts = np.repeat(bounds[:-1], pieces) + ranges(0, pieces) * self.longest
@@ -84,6 +84,17 @@ class Chunker:
             starts -= (texts.codes[starts] & 0xC0 == 0x80) & (starts > floors)
         return np.append(starts[run_starts(starts)], len(texts.data))
 
+    def _bundled(self, cuts: np.ndarray) -> np.ndarray:
+        """Join short periods into chunks longer than the radius, lest a run be cut at every byte.
+
+        The last periods of a run stay single, so runs of any length consist of the same two chunks.
+        """
+        gaps = np.diff(cuts)
+        periods = np.diff(np.flatnonzero(run_starts(gaps)), append=len(gaps))
+        place, bundle = ranges(0, periods), self.radius // gaps + 1
+        single = place // bundle == np.repeat(periods - 1, periods) // bundle
+        return np.append(cuts[:-1][single | (place % bundle == 0)], cuts[-1:])
+
 
 def remove_repeated_chunks(
     docs: DataFrame, chunker: Chunker = Chunker(), min_run: int = MIN_RUN

@@ -4,6 +4,7 @@ import re
 from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 import xxhash
 
 from readerbase.llm import queries
@@ -33,6 +34,17 @@ def one_after_the_other(rows):
     return [results[row] for row in rows]
 
 
+def with_a_repeated_window(texts, width=51):
+    """The numbers of the texts in which so many consecutive words have occurred before."""
+    seen, found = set(), set()
+    for number, words in enumerate(map(str.split, texts)):
+        for window in zip(*(words[start:] for start in range(width))):
+            if window in seen:
+                found.add(number)
+            seen.add(window)
+    return found
+
+
 def test_cuts_are_the_local_minima_of_the_rolling_hash():
     text, rolling, hashes = prose(1, 600).encode("ascii", "ignore"), 0, []
     for byte in text:
@@ -65,6 +77,26 @@ def test_copied_passages_go_and_first_copies_and_short_phrases_stay(spark):
     assert {doc_id for doc_id, row in result.items() if row.kept != row.text} == {*range(40, 80)}
 
 
+def test_repeated_windows_of_a_short_period_go_whatever_surrounds_them(spark):
+    units = ["und ", "très ", "buy now ", "語語 ", "click here and wait "]
+    runs = [unit * (52 // len(unit.split()) + 1 + more) for unit in units for more in (0, 0, 1, 5)]
+    texts = [f"{prose(n, 9 + n)} {run}{prose(100 + n, 9)}" for n, run in enumerate([*runs, "", ""])]
+    result = keyed(remove_repeated_chunks(documents(spark, texts)), "doc_id")
+    shortened = {doc_id for doc_id, row in result.items() if row.n_removed}
+    assert shortened == with_a_repeated_window(texts) == {*range(len(runs))}
+    for n, row in result.items():
+        assert row.kept.startswith(prose(n, 9 + n)) and row.kept.endswith(prose(100 + n, 9)[8:])
+
+
+@pytest.mark.parametrize("unit", ["=", "a ", "ab ", "😀"])
+def test_a_run_has_few_chunks_and_shares_them_with_runs_of_other_lengths(unit):
+    known = set(chunks_of(f"{prose(1, 9)} {unit * 150} {prose(2, 9)}"))
+    for length in range(10_000, 10_025):
+        chunks = chunks_of(unit * length)
+        assert len(chunks) < len(unit.encode()) * length / 20 + 25
+        assert set(chunks[1:-1]) <= known
+
+
 def test_odd_rows_and_a_hot_passage(spark, at_scale):
     texts = [*ODD_TEXTS, prose(1, 40_000), *(f"{prose(n, n)} {prose(1, 60)}" for n in range(90))]
     rows = [*enumerate(texts), (None, prose(1, 99)), (0, prose(-5, 99)), *[(99, prose(99, 99))] * 3]
