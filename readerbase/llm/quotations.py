@@ -1,9 +1,10 @@
 """Rebuilding conversations from messages that quote one another, as mail and forum posts do.
 
 Each message is parsed into passages at their quote levels. The hashes of quoted passages are joined
-to the message that first wrote them, and those origins vote for the parent. Pointer jumping then
-finds every message's root and depth in logarithmically many joins, and a range sort numbers the
-turns, so no conversation ever has to fit in one task.
+to the messages that wrote them, which the nested quotes tell apart where there are several, and
+those origins vote for the parent. Pointer jumping then finds every message's root and depth in
+logarithmically many joins, and a range sort numbers the turns, so no conversation ever has to fit
+in one task.
 """
 
 from __future__ import annotations
@@ -39,8 +40,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     The ``text`` comes back without quotes and their "... wrote:" lines, and empty if it was null.
     ``parent_id`` is the earlier message that is quoted most at the shallowest ``quote_level`` with
     any known origin, ties going to the later one. Earlier means by ``sent``, then by id, with nulls
-    first. Passages compare regardless of case and wrapping, belong to the first message that wrote
-    them, and weigh less the more messages did. A message without a parent starts a conversation
+    first. Passages compare regardless of case and wrapping. One that several messages wrote belongs
+    to the writer whose other passages and quotes the reply repeats with it. Among writers that fit
+    alike it goes to the first, and weighs less. A message without a parent starts a conversation
     and gives it its id. ``position`` counts from 0 by ``depth``, then by time, so every reply
     follows its parent; ``conversation_no`` tells apart conversations whose ids are equal or null.
     """
@@ -113,10 +115,20 @@ def _passages(paragraphs: list[tuple[int, str]]) -> Iterator[tuple[bytes, int, i
 def _parents(parsed: DataFrame) -> DataFrame:
     passages = project(parsed, "node", "inline(passages)")
     written = passages.where("level = 0")
-    origins = aggregate(written, "digest", origin="min(node)", authors="count(*)")
+    # Passages with the same several writers form a circle, so a long copied text is resolved once.
+    circle = "if(count(*) > 1, xxhash64(sum(CAST(xxhash64(node) AS decimal(20)))), NULL)"
+    origins = aggregate(written, "digest", origin="min(node)", circle=circle)
     quotes = lookup_join(passages.where("level > 0"), origins, "digest", spread_by="node")
+    known = quotes.where("origin < node")
+    cited = settle(aggregate(known, "node", "level", "origin", "circle", length="sum(length)"))
+
+    circles = origins.where("circle IS NOT NULL").select("digest", "circle")
+    owned = lookup_join(written, settle(circles), "digest", spread_by="node")
+    wrote = aggregate(owned, "node", "level", "circle", length="sum(length)")
+    shared = wrote.unionByName(cited.drop("origin")).where("circle IS NOT NULL")
+    sole = project(cited.where("circle IS NULL"), "node", "level", "length", "origin", authors="1L")
     votes = aggregate(
-        quotes.where("origin < node"),
+        sole.unionByName(_origins_by_context(shared, parsed)),
         "node",
         "level",
         "origin",
@@ -126,6 +138,24 @@ def _parents(parsed: DataFrame) -> DataFrame:
     return project(best, "node", parent="best.origin", level="-best.nearness")
 
 
+def _origins_by_context(shared: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The ``origin`` of each quoted circle, and the number of ``authors`` that fit as well.
+
+    A clue is a circle together with a passage beside or below it, and how far below. The quoted
+    message has all of a reply's clues, so it is no earlier than the first writer of any of them,
+    and the latest of those is taken. A circle's own passages are clues that all its writers have.
+    """
+    held = project(shared, "node", "circle", top="level", size="length")
+    around = project(held.join(parsed.select("node", "passages"), "node"), "*", "inline(passages)")
+    clue = "struct(circle, digest, level - top AS below)"
+    clues = settle(project(around.where("level >= top"), "node", "top", "size", clue=clue))
+    writers = aggregate(clues.where("top = 0"), "clue", origin="min(node)", authors="count(*)")
+    matched = lookup_join(clues.where("top > 0"), writers, "clue", spread_by="node")
+    latest = "max(struct(origin, -authors AS rarity))"
+    best = aggregate(matched.where("origin < node"), "node", "top", "size", "clue.circle", b=latest)
+    return project(best, "node", "b.origin", level="top", length="size", authors="-b.rarity")
+
+
 def _roots(parents: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of each node.
 

@@ -66,6 +66,25 @@ def test_a_long_chain_and_a_much_quoted_message_come_back_in_order(spark):
     assert [turn.text for turn in turns] == said[:2] + said[20:] + said[2:20]
 
 
+def test_the_rest_of_a_quote_tells_the_writers_of_a_repeated_turn_apart(spark, at_scale):
+    # Made-up chats, a third of which hold the same answer.
+    chats = [
+        [f"Question {n}?", f"Answer {n}." if n % 3 else "Yes.", f"Thanks {n}!"] for n in range(30)
+    ]
+    chats += [[f"Story {n}?", "Yes.", "Continue", f"The end {n}."] for n in range(3)]
+    chats += [[f"{QUESTION}\n\nGuest {n}", f"At {n}."] for n in range(3)]
+    rows, expected = [("bare", 9, "user", "> Yes.\nGood.")], {("bare", "00/0", "00/1", 3)}
+    for n, turns in enumerate(chats):
+        text, parent = "", None
+        for turn, said in enumerate(turns):
+            name, text = f"{n:02}/{turn}", f"{quoted(text)}\n\n{said}"
+            rows.append((name, turn, "user", text))
+            expected.add((name, f"{n:02}/0", parent, turn))
+            parent = name
+    linked = link_replies(messages(spark, rows))
+    assert {*values(linked, "message_id", "conversation_id", "parent_id", "position")} == expected
+
+
 def test_odd_rows(spark, at_scale):
     long = prose(1, 50_000)
     rows = [
