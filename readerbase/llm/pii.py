@@ -23,6 +23,8 @@ from readerbase.llm.texts import Texts, annotate
 from readerbase.operators.frames import project
 
 KINDS = (*PATTERN_KINDS, "national_id", "secret")
+# Values of these kinds hold a digit or an at sign, and are no shorter than ``SHORTEST_SPAN``.
+FORMATTED_KINDS = (*PATTERN_KINDS, "national_id")
 SHORTEST_SPAN = 7
 EXCERPT_LENGTH = 300
 
@@ -61,7 +63,9 @@ def fit_tagger_without_labels(docs: DataFrame, training: Training = Training())
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``spans`` of (kind, start, end, by_pattern) in code points, ordered by kind and start.
 
-    Every pattern match stays, even where kinds overlap. The tagger adds spans between them.
+    Every pattern match stays, even where kinds overlap. The tagger adds spans between them: any
+    secret, and those of the ``FORMATTED_KINDS`` that have ``SHORTEST_SPAN`` characters or more and
+    a digit or an at sign, which may be spelt "[at]" or "(at)".
     A null or empty text has no spans.
     """
     return annotate(docs, partial(_find, tagger), _SPANS, "text")
@@ -119,13 +123,19 @@ def _find(tagger: Tagger, column: pa.Array) -> dict[str, pa.Array]:
             continue
         start, end = _whole_tokens(texts[row], taken[row], start, end)
         taken[row][start:end] = b"\1" * (end - start)
-        if end - start >= SHORTEST_SPAN and _TELLING.search(texts[row], start, end):
+        if _can_be(KINDS[tag - 1], texts[row][start:end]):
             found[row].append((KINDS[tag - 1], start, end, False))
     for spans in found:
         spans.sort(key=lambda span: (KINDS.index(span[0]), span[1]))
     return {"spans": pa.array(found, pa.list_(_SPAN_TYPE))}
 
 
+def _can_be(kind: str, value: str) -> bool:
+    if kind in FORMATTED_KINDS:
+        return len(value) >= SHORTEST_SPAN and bool(_TELLING.search(value))
+    return bool(value)
+
+
 def _whole_tokens(text: str, taken: bytearray, start: int, end: int) -> tuple[int, int]:
     """Trim a span's loose punctuation, and widen it to the ends of the tokens that it cuts."""
     while start < end and not (text[start].isalnum() or text[start] in "+("):

@@ -114,6 +114,17 @@ def test_a_tagger_learns_from_labelled_spans(spark):
     assert found_in(spark, learnt, ["filed as 7788/1234 today"]) == [[("national_id", 9, 18)]]
 
 
+def test_learnt_secrets_need_no_digit_and_no_least_length(spark):
+    # Made-up passwords of capital letters.
+    rng = random.Random(1)
+    secrets = ["".join(rng.choices("QWXYZ", k=4 + n % 9)) for n in range(60)]
+    rows = [(f"{prose(s, 1):20} {s} end", [("secret", 21, 21 + len(s))]) for s in secrets]
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    learnt = pii.fit_tagger(spark.createDataFrame(rows, schema), pii.Training(steps=60))
+    found = found_in(spark, learnt, ["kalomi ZXQWYXZQWY end", "kalomi XQZWY end"])
+    assert found == [[("secret", 7, 17)], [("secret", 7, 12)]]
+
+
 def test_masking_of_odd_rows_and_overlapping_kinds(spark, tagger):
     long = prose(1, 30_000)
     masked = {
