@@ -5,7 +5,8 @@ The operators take and return DataFrames, and share these rules:
 - A null text is an empty text, and an empty table gives an empty result of the same schema.
 - Every input row comes back once, with all its columns, unless the operator says otherwise. An
   input column that has the name of a result column is replaced by it.
-- Ids may be null or repeated.
+- Ids may be null or repeated. Where an operator needs a number, an id that is none, such as "a-1",
+  stands for its 64-bit hash.
 
 Nothing else in the library imports this package. ``README.md`` in this folder describes it.
 """

@@ -10,7 +10,10 @@ from readerbase.operators.frames import aggregate, assign, project
 
 NULL_ID = 2**63 - 1
 # The hash tells apart documents whose ids are equal or null. Rows equal in both are one document.
-IDENTITY = {"id": f"coalesce(CAST(doc_id AS bigint), {NULL_ID})", "text_hash": "xxhash64(text)"}
+IDENTITY = {
+    "id": f"if(doc_id IS NULL, {NULL_ID}, coalesce(try_cast(doc_id AS bigint), xxhash64(doc_id)))",
+    "text_hash": "xxhash64(text)",
+}
 
 
 def identified(docs: DataFrame) -> DataFrame:

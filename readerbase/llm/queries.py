@@ -6,18 +6,22 @@ their SHA-256 digests so that two runs are easy to compare.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.llm import (
     chunk_dedup,
+    credentials,
     decontamination,
     jaccard,
     language,
     lexicon,
     pii,
     quality,
+    resampling,
+    search,
     suffix_dedup,
     tokenizer,
     urls,
@@ -95,14 +99,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pattern matches by kind, their digest, and all spans as kind:start:end."""
     docs = _texts(spark, data_dir)
     found = pii.find_personal_data(docs, pii.fit_tagger_without_labels(docs))
-    matched = "filter(spans, span -> span.by_pattern)"
-    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
-    counts = {
-        f"n_{kind}": f"CAST(size(filter({matched}, s -> s.kind = '{kind}')) AS bigint)"
-        for kind in PATTERN_KINDS
-    }
-    digest = f"sha2({listed(matched)}, 256)"
-    return project(found, "doc_id", **counts, base_sha256=digest, spans=listed("spans"))
+    return project(found, "doc_id", **_span_report(PATTERN_KINDS, "s.by_pattern"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +136,48 @@ def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ablations(_ledger(spark, data_dir))
 
 
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank in a draw of a quarter."""
+    docs = _texts(spark, data_dir)
+    gains = resampling.fit_gains(docs, read_table(spark, data_dir, "benchmark"))
+    ranked = resampling.rank_draw(resampling.weigh(docs, gains).drop("text"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def secrets_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets, and how many of them are live, shared or widely copied examples.
+
+    The table names no repositories, so a document stands for one and its source for the owner.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    found = credentials.find_secrets(docs, owner="source", repository="doc_id")
+    kinds = [shape.kind for shape in credentials.SHAPES if shape.base]
+    standings = {
+        f"n_{standing}": _count_spans(f"s.standing = '{standing}'")
+        for standing in ("live", "shared", "example", "placeholder")
+    }
+    return project(found, "doc_id", **_span_report(kinds, "s.is_base"), **standings)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents with the highest BM25 scores."""
+    return search.rank_documents(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def _span_report(kinds: Sequence[str], is_base: str) -> dict[str, str]:
+    """Expressions over ``spans``: the base ones counted by kind, their digest, and all as text."""
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    return {
+        **{f"n_{kind}": _count_spans(f"{is_base} AND s.kind = '{kind}'") for kind in kinds},
+        "base_sha256": f"sha2({listed(f'filter(spans, s -> {is_base})')}, 256)",
+        "spans": listed("spans"),
+    }
+
+
+def _count_spans(condition: str) -> str:
+    return f"CAST(size(filter(spans, s -> {condition})) AS bigint)"
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.build_ledger(_texts(spark, data_dir), known_insults(spark, data_dir))
 
