@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readerbase.jobs import erase, features, identity, refresh, segment, select
+from readerbase.jobs import erase, features, identity, refresh, segment, select, tenants
 from readerbase.jobs.ingest import ingest_export
 from readerbase.jobs.load import load_increment, load_sources
 from readerbase.jobs.weekly import WeeklyRun
@@ -74,7 +74,7 @@ class Commands:
 
     def adopt(self) -> None:
         """Start a table from existing Parquet data, such as last week's feature store."""
-        self.warehouse.adopt(ADOPTABLE[self.options.table], self.options.path)
+        tenants.adopt(self.warehouse, ADOPTABLE[self.options.table], self.options.path)
 
     def load(self) -> DataFrame:
         """Load the eight feeds under the tables' constraints."""
@@ -83,8 +83,10 @@ class Commands:
 
     def refresh(self) -> None:
         """Apply the feeds' latest deliveries to the source tables and the identity bridge."""
-        job = refresh.refresh_sources if self.options.on_trust else load_increment
-        job(self.feeds, self.warehouse, self.settings.sources)
+        if self.options.on_trust:
+            refresh.refresh_sources(self.feeds, self.warehouse, self.settings.sources)
+        else:
+            load_increment(self.feeds, self.warehouse)
 
     def ingest(self) -> DataFrame:
         """Load landed export files, quarantining bad lines."""
@@ -167,8 +169,8 @@ class Commands:
         return self._published(run.run(resume=not self.options.from_scratch))
 
     def compact(self) -> None:
-        """Fold a table's appends and patches into one folder."""
-        self.warehouse.compact(self.options.table)
+        """Rewrite a table's many small files as one folder of well-sized ones."""
+        tenants.compact(self.warehouse, self.options.table)
 
     def superseded(self) -> None:
         """List the folders that no table uses any more, so that they can be purged."""

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
 from readerbase.jobs.erasures import record_erasure, without_erased
-from readerbase.jobs.identity import DEVICE_SIGHTINGS
+from readerbase.jobs.identity import DEVICE_SIGHTINGS, STITCHED_EVENTS
 from readerbase.jobs.ingest import REJECTED_LINES
+from readerbase.jobs.merges import revise
 from readerbase.jobs.segment import PERSONA_CACHE
 from readerbase.operators.frames import aggregate, assign, from_records, project, union_all
-from readerbase.operators.joins import flag_members
+from readerbase.operators.joins import Selection, flag_members
 from readerbase.session import side_by_side
-from readerbase.sources.layout import STITCHED_EVENTS
 from readerbase.sources.schemas import FEEDS, IDENTITY_BRIDGE, WEB_EVENTS
 from readerbase.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ CASCADED_TABLES = (
     PERSONA_CACHE,
 )
 # Landed rows wait for the next full load, so they are treated like rows that are yet to arrive.
-_LANDED_TABLES = {feed.landed: feed for feed in FEEDS}
+_LANDED_TABLES = {name: feed for feed in FEEDS for name in (feed.landed, feed.landed_quarantine)}
 
 
 def requested_erasures(requests: DataFrame) -> DataFrame:
@@ -44,10 +44,11 @@ def requested_erasures(requests: DataFrame) -> DataFrame:
 def erase_users(warehouse: Warehouse, users: DataFrame, purge: Sequence[str] = ()) -> DataFrame:
     """Delete or unlink the rows of ``users`` in all source tables, and publish them together.
 
-    The ids are recorded in the same step, and every later load honours them. Only folders that hold
-    such a row are rewritten; the old ones stay on disk until ``Warehouse.superseded_folders`` have
-    been purged. Derived tables such as the feature store keep their rows unless named in ``purge``.
-    The result compares every table that has a ``user_id`` before and after.
+    The ids are recorded in the same step, and every later load honours them. A few readers are
+    found by the files' bloom filters, and only partitions that hold one are rewritten; the old ones
+    stay on disk until ``Warehouse.superseded_folders`` have been purged. Derived tables such as the
+    feature store keep their rows unless named in ``purge``. The result compares every table that
+    has a ``user_id`` before and after, and reads that column in full if it is used.
     """
 
     def without_users(name: str, rows: DataFrame) -> DataFrame:
@@ -61,13 +62,14 @@ def erase_users(warehouse: Warehouse, users: DataFrame, purge: Sequence[str] = (
     def erase_from(name: str) -> tuple[DataFrame, DataFrame]:
         rows = warehouse.read(name)
         if name in (*UNLINKED_TABLES, *CASCADED_TABLES, *_LANDED_TABLES, *purge):
-            warehouse.revise(name, erased, partial(without_users, name))
+            revise(warehouse, name, leaving, partial(without_users, name))
         return rows, warehouse.read(name)
 
     with warehouse.atomic():
         known = sorted({*warehouse.tables(), *purge})
         names = [name for name in known if "user_id" in warehouse.columns(name)]
         erased = warehouse.stage(users.where("user_id IS NOT NULL").select("user_id").distinct())
+        leaving = Selection(erased)
         record_erasure(warehouse, erased, keep_unlinked=WEB_EVENTS.name not in purge)
         states = dict(zip(names, side_by_side(warehouse.spark, erase_from, names)))
     before, after = ({name: both[side] for name, both in states.items()} for side in (0, 1))

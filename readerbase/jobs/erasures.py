@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from readerbase.functions import literal
 from readerbase.operators.constraints import breaks_a_rule
 from readerbase.operators.frames import aggregate, assign, project, union_all
-from readerbase.operators.joins import lookup_join
+from readerbase.operators.joins import Selection, lookup_join
 from readerbase.sources.schemas import FEEDS, IDENTITY_BRIDGE, TIME, USER_ACCOUNTS, Table
 from readerbase.sources.warehouse import Warehouse
 
@@ -22,21 +22,22 @@ def record_erasure(warehouse: Warehouse, users: DataFrame, keep_unlinked: bool =
     """Remember the distinct ``users``. Call it just before their rows go, in the same block."""
     if (known := warehouse.find(ERASED_USERS)) is not None:
         users = users.join(project(known, user_id="erased_id"), "user_id", "left_anti")
-    accounts = warehouse.lookup(USER_ACCOUNTS.name, users)
-    holders = project(users.limit(0) if accounts is None else accounts, "user_id", found="true")
-    erased = users.join(holders, "user_id", "left")
+    leaving, accounts = Selection(users), warehouse.find(USER_ACCOUNTS.name)
+    holders = users.limit(0) if accounts is None else leaving.of(accounts)
+    erased = users.join(project(holders, "user_id", found="true"), "user_id", "left")
     unlinks = f"found IS NOT NULL AND {keep_unlinked}"
     warehouse.append(ERASED_USERS, project(erased, erased_id="user_id", unlinks=unlinks))
 
     held = []
     for table in (*(feed for feed in FEEDS if feed.unique), IDENTITY_BRIDGE):
-        if (theirs := warehouse.lookup(table.name, users)) is None:
+        if not warehouse.has(table.name):
             continue
+        theirs = leaving.of(warehouse.read(table.name))
         if table is not USER_ACCOUNTS:
             held.append(_held(theirs, table))
         if table.unique and warehouse.has(table.quarantine):
-            rivals = warehouse.lookup(table.quarantine, theirs.select(table.unique))
-            held.append(_held(rivals.where("reason = 'conflicting'"), table))
+            losers = warehouse.read(table.quarantine).where("reason = 'conflicting'")
+            held.append(_held(losers.join(theirs, table.unique, "left_semi"), table))
     if held:
         warehouse.append(HELD_ROWS, union_all(held))
 

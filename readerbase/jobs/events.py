@@ -12,7 +12,7 @@ from readerbase.jobs.erasures import without_erased
 from readerbase.jobs.identity import correct_bridge
 from readerbase.operators.frames import union_all
 from readerbase.settings import SourceSettings
-from readerbase.sources.layout import LAYOUTS, Extent
+from readerbase.sources.layout import DATE_LAYOUTS, Extent
 from readerbase.sources.schemas import IDENTITY_BRIDGE, WEB_EVENTS, Table
 from readerbase.sources.warehouse import Appended, Warehouse
 
@@ -37,7 +37,7 @@ def unseen(
 
 def new_events(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
     """The events of a batch that are neither stored, quarantined nor erased, ready to append."""
-    extent = LAYOUTS[table.name].measure(batch)
+    extent = DATE_LAYOUTS[table.name].measure(batch)
     new = unseen(warehouse, batch, extent, [table.name, table.quarantine])
     return extent.gather(without_erased(warehouse, new, table), drop_copies=True)
 
@@ -51,11 +51,22 @@ def store_landed(warehouse: Warehouse, table: Table, events: DataFrame) -> Appen
     return appended
 
 
+def quarantine(
+    warehouse: Warehouse, table: Table, screened: DataFrame, also_to: Sequence[str] = ()
+) -> Appended:
+    """Append the events that have a ``reason`` to the table's quarantine, each once."""
+    refused = warehouse.stage(screened.where("reason IS NOT NULL"))
+    extent = DATE_LAYOUTS[table.quarantine].measure(refused)
+    return warehouse.append(table.quarantine, extent.gather(refused, drop_copies=True), also_to)
+
+
 def forget_landed(warehouse: Warehouse, tables: Sequence[Table]) -> None:
     """Drop what came by file or stream along with the record of it, so the files load again."""
     with warehouse.atomic():
-        for name in (INGESTED_FILES, *(table.landed for table in tables)):
-            warehouse.drop(name)
+        warehouse.drop(INGESTED_FILES)
+        for table in tables:
+            warehouse.drop(table.landed)
+            warehouse.drop(table.landed_quarantine)
         warehouse.set_note(STREAM_GENERATION, (warehouse.note(STREAM_GENERATION) or 0) + 1)
 
 

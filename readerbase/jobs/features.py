@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from readerbase.jobs.merges import upsert_rows
 from readerbase.operators import identity, validation
 from readerbase.operators.feature_store import FEATURE_INPUTS, build_feature_store, upsert_features
 from readerbase.settings import DEFAULTS, QualitySettings, Settings
@@ -28,11 +29,12 @@ def build_features(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
     """
     sources = {table: warehouse.read(table.name) for table in FEATURE_INPUTS}
     accounts, bridge = sources[USER_ACCOUNTS], warehouse.read(IDENTITY_BRIDGE.name)
-    sources |= {
-        WEB_EVENTS: identity.stitch_events(sources[WEB_EVENTS], bridge),
-        NEWSLETTER: identity.stitch_newsletter(sources[NEWSLETTER], accounts),
-        DEMOGRAPHICS: identity.stitch_demographics(sources[DEMOGRAPHICS], accounts),
-    }
+    if settings.sources.stitch:
+        sources |= {
+            WEB_EVENTS: identity.stitch_events(sources[WEB_EVENTS], bridge),
+            NEWSLETTER: identity.stitch_newsletter(sources[NEWSLETTER], accounts),
+            DEMOGRAPHICS: identity.stitch_demographics(sources[DEMOGRAPHICS], accounts),
+        }
     with warehouse.atomic():
         fresh = warehouse.replace(FRESH_FEATURES, build_feature_store(sources, settings))
         counts = validation.table_row_counts({USER_ACCOUNTS.name: accounts, FRESH_FEATURES: fresh})
@@ -43,10 +45,14 @@ def build_features(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
 
 
 def store_features(warehouse: Warehouse, fresh: DataFrame) -> DataFrame:
-    """Upsert ``fresh`` features into the store. Returns the store with each row's ``action``."""
-    store = warehouse.find(FEATURE_STORE.name)
-    upserted = upsert_features(fresh.limit(0) if store is None else store, fresh)
-    return warehouse.replace(FEATURE_STORE.name, upserted, audit=["action"])
+    """Upsert ``fresh`` features into the store. Returns the store with each row's ``action``.
+
+    Creation times, model columns and other readers' rows stay, and only the partitions that hold a
+    fresh row are rewritten.
+    """
+    with warehouse.atomic():
+        warehouse.create(FEATURE_STORE)
+        return upsert_rows(warehouse, FEATURE_STORE.name, fresh, upsert_features)()
 
 
 def validate_features(

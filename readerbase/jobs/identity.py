@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from readerbase.functions import literal
 from readerbase.jobs.erasures import held_rows, without_erased
+from readerbase.jobs.merges import Keys
 from readerbase.operators import identity
 from readerbase.operators.frames import from_records, union_all
+from readerbase.operators.joins import Selection
 from readerbase.operators.timelines import timelines
-from readerbase.sources.layout import BY_DAY, STITCHED_EVENTS
+from readerbase.sources.layout import BY_DAY
 from readerbase.sources.schemas import IDENTITY_BRIDGE, WEB_EVENTS
 from readerbase.sources.warehouse import Warehouse
 
 # When each device was used by each account, and by nobody. The bridge follows from it.
 DEVICE_SIGHTINGS = "device_sightings"
+STITCHED_EVENTS = "stitched_web_events"
 
 
 def rebuild_bridge(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -27,29 +31,28 @@ def rebuild_bridge(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
 
 def correct_bridge(
-    warehouse: Warehouse, new_events: DataFrame, withdrawn: DataFrame | None = None
+    warehouse: Warehouse, new_events: DataFrame, withdrawn: Selection | None = None
 ) -> None:
-    """Make the bridge what a rebuild would give, touching only the devices concerned.
+    """Make the bridge what a rebuild would give, rewriting only the partitions concerned.
 
     An owner yields to an earlier sign-in that arrives late, and never to a later one. The events of
     the ``withdrawn`` users stop counting. ``new_events`` must already honour the erasures.
     """
-    key = IDENTITY_BRIDGE.key
     with warehouse.atomic():
         if warehouse.has(IDENTITY_BRIDGE.name) and not warehouse.has(DEVICE_SIGHTINGS):
             stored = warehouse.read(IDENTITY_BRIDGE.name)
             warehouse.replace(DEVICE_SIGHTINGS, identity.implied_sightings(stored))
-        arrived = warehouse.stage(identity.sightings(new_events))
-        vacated = None if withdrawn is None else warehouse.lookup(DEVICE_SIGHTINGS, withdrawn)
-        devices = union_all([arrived, vacated]).select(key).distinct()
-        seen = union_all([arrived, warehouse.lookup(DEVICE_SIGHTINGS, devices)])
-        cleared = None
-        if vacated is not None:
-            seen, cleared = seen.join(withdrawn, "user_id", "left_anti"), vacated.select(key)
+        arrived, vacated = warehouse.stage(identity.sightings(new_events)), None
+        if withdrawn and warehouse.has(DEVICE_SIGHTINGS):
+            vacated = withdrawn.of(warehouse.read(DEVICE_SIGHTINGS))
+        devices = Keys(warehouse, union_all([arrived, vacated]).select(IDENTITY_BRIDGE.key))
+        seen = union_all([arrived, devices.stored(DEVICE_SIGHTINGS)])
+        if withdrawn:
+            seen = seen.join(withdrawn.wanted, "user_id", "left_anti")
         merged = warehouse.stage(identity.merge_sightings(seen))
-        warehouse.patch(DEVICE_SIGHTINGS, merged, [key], cleared)
         owners = _without_retired(warehouse, identity.bridge_of(merged))
-        warehouse.patch(IDENTITY_BRIDGE.name, owners, [key], cleared)
+        devices.rewrite(DEVICE_SIGHTINGS, merged)
+        devices.rewrite(IDENTITY_BRIDGE.name, owners)
 
 
 def update_bridge(warehouse: Warehouse, new_events: DataFrame) -> DataFrame:
@@ -77,9 +80,9 @@ def read_timelines(warehouse: Warehouse, readers: DataFrame, first: date, last:
 
     Signed-out events count for their device's owner. No file of another day is opened.
     """
-    days = {str(first + timedelta(days=day)) for day in range((last - first).days + 1)}
-    events, bridge = warehouse.read(WEB_EVENTS.name, days), warehouse.read(IDENTITY_BRIDGE.name)
-    return timelines(events, bridge, readers)
+    in_range = f"event_date BETWEEN {literal(first)} AND {literal(last)}"
+    events = warehouse.read(WEB_EVENTS.name).where(in_range)
+    return timelines(events, warehouse.read(IDENTITY_BRIDGE.name), readers)
 
 
 def _without_retired(warehouse: Warehouse, bridge: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from readerbase.operators.constraints import breaks_a_rule, broken_rules, flag_a
 from readerbase.operators.frames import aggregate, project, union_all
 from readerbase.session import side_by_side
 from readerbase.sources.exports import Export
-from readerbase.sources.layout import LAYOUTS
+from readerbase.sources.layout import DATE_LAYOUTS
 from readerbase.sources.schemas import USER_ACCOUNTS, Table
 from readerbase.sources.scratch import Scratch, materialize
 from readerbase.sources.warehouse import Warehouse
@@ -69,7 +69,7 @@ def ingest_export(
         broken_rules=f"if(status = 'invalid', {broken_rules(table)}, NULL)",
     )
     loaded = judged.where("status = 'loaded'").selectExpr(*table.columns)
-    arranged = LAYOUTS[table.name].measure(loaded).gather(loaded)
+    arranged = DATE_LAYOUTS[table.name].arrange(loaded)
     ledger = project(judged, *_FILE, feed=literal(export.feed)).distinct()
     appends = [
         partial(store_landed, warehouse, table, arranged),

@@ -6,8 +6,8 @@ checked against the accounts that passed. Refused rows go to a quarantine, with
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,14 +16,14 @@ from readerbase.functions import literal
 from readerbase.jobs import events
 from readerbase.jobs.erasures import held_rows, without_erased
 from readerbase.jobs.identity import correct_bridge, rebuild_bridge
+from readerbase.jobs.merges import revise
 from readerbase.operators.constraints import flag_conflicts, screen_rows, strangers_in
 from readerbase.operators.frames import aggregate, project, union_all
-from readerbase.operators.joins import flag_members
+from readerbase.operators.joins import Selection, flag_members
 from readerbase.operators.versions import current_rows
 from readerbase.session import side_by_side
-from readerbase.settings import DEFAULTS, SourceSettings
 from readerbase.sources.feeds import Feeds
-from readerbase.sources.layout import LAYOUTS
+from readerbase.sources.layout import DATE_LAYOUTS, Extent
 from readerbase.sources.schemas import (
     DEPENDENT_FEEDS,
     FEEDS,
@@ -32,16 +32,16 @@ from readerbase.sources.schemas import (
     Delivery,
     Table,
 )
-from readerbase.sources.warehouse import Warehouse
+from readerbase.sources.warehouse import Appended, Warehouse
 
 REASONS = ("invalid", "orphaned", "conflicting")
 
 
 class _Turnover(NamedTuple):
-    """The ids that a delivery made accounts and those it unmade; None where there are none."""
+    """The ids that a delivery made accounts and those it unmade; None in a first delivery."""
 
-    admitted: DataFrame | None = None
-    withdrawn: DataFrame | None = None
+    admitted: Selection | None = None
+    withdrawn: Selection | None = None
 
 
 def load_sources(
@@ -65,20 +65,20 @@ def reload_tables(
         raise ValueError("a load cannot both truncate and keep the stored rows")
 
     def load(table: Table) -> DataFrame:
-        carried = warehouse.find(table.name if keep_stored else table.landed)
-        rows = _with_carried(feeds.raw(table), carried, table)
+        rows = feeds.raw(table)
+        for name in [table.name] if keep_stored else [table.landed, table.landed_quarantine]:
+            rows = _with_carried(rows, warehouse.find(name), table)
         if table.delivery is not Delivery.EVENTS:
             replace_screened(warehouse, table, rows)
             return rows
         for name in (table.name, table.quarantine):
             warehouse.drop(name)
         screened = screen(warehouse, table, without_erased(warehouse, rows, table))
-        arranged = LAYOUTS[table.name].measure(rows).gather(screened, drop_copies=True)
-        loaded = _append_screened(warehouse, table, arranged)
+        loaded = _append_events(warehouse, table, screened, DATE_LAYOUTS[table.name].measure(rows))
         warehouse.set_note(events.high_water_mark(table), None)
         events.advance_mark(warehouse, table, feeds.raw(table))
         if table is WEB_EVENTS:
-            rebuild_bridge(warehouse, loaded())
+            rebuild_bridge(warehouse, loaded.read())
         return rows
 
     with warehouse.atomic():
@@ -88,10 +88,8 @@ def reload_tables(
     return dict(zip(FEEDS, read))
 
 
-def load_increment(
-    feeds: Feeds, warehouse: Warehouse, settings: SourceSettings = DEFAULTS.sources
-) -> None:
-    """Bring the tables up to date from one delivery, which may also repeat earlier ones.
+def load_increment(feeds: Feeds, warehouse: Warehouse) -> None:
+    """Bring the tables up to date from one delivery, which may be late or repeat earlier ones.
 
     Changes are merged with the stored and the quarantined rows, snapshots replace their table, and
     new events are appended. Stored events move only when their account comes or goes.
@@ -100,17 +98,16 @@ def load_increment(
     def update(table: Table, turnover: _Turnover) -> None:
         delivered = feeds.raw(table)
         if table.delivery is Delivery.EVENTS:
-            batch = events.since_mark(warehouse, table, delivered, settings)
-            _add_events(warehouse, table, batch, turnover)
+            _add_events(warehouse, table, delivered, turnover)
             return
         earlier = (table.name, table.quarantine) if table.delivery is Delivery.CHANGES else ()
         stored = [warehouse.read(name) for name in earlier if warehouse.has(name)]
         versions = union_all(rows.select(*table.columns) for rows in (delivered, *stored))
         replace_screened(warehouse, table, versions)
 
-    def missing(ours: DataFrame, theirs: DataFrame) -> DataFrame | None:
-        ids = warehouse.stage(ours.select("user_id").join(theirs, "user_id", "left_anti"))
-        return None if ids.isEmpty() else ids
+    def missing(ours: DataFrame, theirs: DataFrame) -> Selection:
+        ids = ours.select("user_id").join(theirs, "user_id", "left_anti")
+        return Selection(warehouse.stage(ids))
 
     with warehouse.atomic():
         before, turnover = warehouse.find(USER_ACCOUNTS.name), _Turnover()
@@ -136,48 +133,51 @@ def replace_screened(warehouse: Warehouse, table: Table, versions: DataFrame) ->
         screened = screen(warehouse, table, current)
         if table.unique:
             screened = flag_conflicts(screened, table, held_rows(warehouse, table))
-        for name in (table.name, table.quarantine):
-            warehouse.drop(name)
-        _append_screened(warehouse, table, screened)
+        judged = warehouse.stage(screened)
+        warehouse.replace(table.name, judged.where("reason IS NULL").selectExpr(*table.columns))
+        warehouse.replace(table.quarantine, judged.where("reason IS NOT NULL"))
 
 
 def _add_events(warehouse: Warehouse, table: Table, batch: DataFrame, turnover: _Turnover) -> None:
     """Append the batch's unseen events, and check again those whose account came or went."""
-    layout = LAYOUTS[table.name]
+    layout = DATE_LAYOUTS[table.name]
     extent = layout.measure(batch)
     new = events.unseen(warehouse, batch, extent, [table.name, table.quarantine])
-    moves = ((table.quarantine, turnover.admitted), (table.name, turnover.withdrawn))
-    moved = [
-        _take_out(warehouse, name, users).select(*table.columns)
-        for name, users in moves
-        if users is not None and warehouse.has(name)
-    ]
+    moves = {table.quarantine: turnover.admitted, table.name: turnover.withdrawn}
+    moved = {
+        name: _take_out(warehouse, name, users).select(*table.columns)
+        for name, users in moves.items()
+        if users and warehouse.has(name)
+    }
     if moved:
-        extent = layout.measure(union_all([batch, *moved]))
-    screened = screen(warehouse, table, union_all([without_erased(warehouse, new, table), *moved]))
-    loaded = _append_screened(warehouse, table, extent.gather(screened, drop_copies=True))
+        extent = layout.measure(union_all([batch, *moved.values()]))
+    judged = union_all([without_erased(warehouse, new, table), *moved.values()])
+    loaded = _append_events(warehouse, table, screen(warehouse, table, judged), extent)
     events.advance_mark(warehouse, table, batch)
     if table is WEB_EVENTS:
-        correct_bridge(warehouse, loaded(), turnover.withdrawn)
+        correct_bridge(warehouse, loaded.read(), turnover.withdrawn)
 
 
-def _take_out(warehouse: Warehouse, name: str, users: DataFrame) -> DataFrame:
+def _take_out(warehouse: Warehouse, name: str, users: Selection) -> DataFrame:
     """Remove the rows of ``users`` from a stored table, and return them."""
 
-    def those_that(condition: str, rows: DataFrame) -> DataFrame:
-        flagged = flag_members(rows, users, "user_id", "move", spread_by=rows.columns[0])
-        return flagged.where(condition).select(*rows.columns)
+    def others(rows: DataFrame) -> DataFrame:
+        flagged = flag_members(rows, users.wanted, "user_id", "move", spread_by=rows.columns[0])
+        return flagged.where("NOT move").drop("move")
 
-    return those_that("move", warehouse.revise(name, users, partial(those_that, "NOT move")))
+    return revise(warehouse, name, users, others)
 
 
-def _append_screened(
-    warehouse: Warehouse, table: Table, screened: DataFrame
-) -> Callable[[], DataFrame]:
-    """Route rows to the table or its quarantine. Returns a reader of those that were loaded."""
-    routed = project(screened, "*", target="if(reason IS NULL, 0, 1)")
-    targets = {table.name: table.columns, table.quarantine: screened.columns}
-    return warehouse.append_many(routed, targets)[0]
+def _append_events(
+    warehouse: Warehouse, table: Table, screened: DataFrame, extent: Extent
+) -> Appended:
+    """Add each event once, to the table or to its quarantine. Returns those that were loaded."""
+    passed = screened.where("reason IS NULL").selectExpr(*table.columns)
+    appends = [
+        partial(warehouse.append, table.name, extent.gather(passed, drop_copies=True)),
+        partial(events.quarantine, warehouse, table, screened),
+    ]
+    return side_by_side(warehouse.spark, call, appends)[0]
 
 
 def _with_carried(feed: DataFrame, carried: DataFrame | None, table: Table) -> DataFrame:

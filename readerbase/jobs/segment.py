@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 import time
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
 from readerbase.jobs.erasures import without_erased
+from readerbase.jobs.merges import upsert_rows
 from readerbase.modeling.clustering import Clustering, fit_clustering
 from readerbase.modeling.runs import Run, approved_run
 from readerbase.modeling.scaling import eligible
@@ -101,9 +103,8 @@ def _next_run_id(warehouse: Warehouse) -> int:
 
 
 def _write_back(warehouse: Warehouse, results: DataFrame) -> None:
-    store = warehouse.read(FEATURE_STORE.name)
-    updated = upsert(store, results.selectExpr("user_id", *MODEL_COLUMNS), "user_id")
-    warehouse.replace(FEATURE_STORE.name, updated.drop("action"))
+    updates = results.selectExpr("user_id", *MODEL_COLUMNS)
+    upsert_rows(warehouse, FEATURE_STORE.name, updates, partial(upsert, key="user_id"))
 
 
 def _log_run(warehouse: Warehouse, entry: dict, clustering: Clustering, results: DataFrame) -> None:

@@ -103,10 +103,10 @@ def with_selected_model(warehouse: Warehouse, settings: Settings) -> Settings:
 
 
 def _sweep_id(warehouse: Warehouse, settings: Settings) -> str:
-    """A digest of what a candidate's metrics depend on. Stored folders never change."""
+    """A digest of what a candidate's metrics depend on."""
     clustering, personas = settings.clustering, settings.personas
     inputs = (
-        warehouse.folders(FEATURE_STORE.name),
+        warehouse.revision(FEATURE_STORE.name),
         (clustering.min_sessions, clustering.seeds, clustering.silhouette_sample),
         (clustering.anchors, clustering.settled_share, clustering.settled_gain),
         (clustering.anchors_per_group, clustering.min_cluster_share),

@@ -60,7 +60,7 @@ class WeeklyRun:
     def load(self) -> None:
         """Bring the source tables and the bridge up to date, quarantining what they refuse."""
         if self.settings.sources.incremental:
-            load_increment(self.feeds, self.warehouse, self.settings.sources)
+            load_increment(self.feeds, self.warehouse)
         else:
             reload_tables(self.feeds, self.warehouse)
 

@@ -5,12 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readerbase.functions import literals
 from readerbase.operators.frames import aggregate, estimated_bytes, project
 
 ROWS_PER_SLICE = 2_000
 MAX_SLICES = 20_000
 # A key outside this many of the largest holds under 0.01% of the rows and is joined unsliced.
 MAX_HOT_KEYS = 10_000
+# More values than this would pass nearly every bloom filter, so they are joined instead.
+MAX_PUSHED_VALUES = 500
+
+
+class Selection:
+    """Picks from any table the rows that have one of the values in the one column of ``wanted``.
+
+    A few values become a filter that reaches the scan, where it prunes buckets and skips row groups
+    by their bloom filters. More of them are joined, with the same result. Null matches nothing.
+    """
+
+    def __init__(self, wanted: DataFrame) -> None:
+        [self._column] = wanted.columns
+        self.wanted = wanted.dropna().distinct()
+        self._first = [value for (value,) in self.wanted.take(MAX_PUSHED_VALUES + 1)]
+
+    def __bool__(self) -> bool:
+        return bool(self._first)
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        if len(self._first) <= MAX_PUSHED_VALUES:
+            return rows.where(f"{self._column} IN ({literals(self._first) or 'NULL'})")
+        flagged = flag_members(rows, self.wanted, self._column, "is_wanted", rows.columns[0])
+        return flagged.where("is_wanted").drop("is_wanted")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

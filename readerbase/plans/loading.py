@@ -12,7 +12,7 @@ from readerbase.jobs.identity import DEVICE_SIGHTINGS, rebuild_bridge
 from readerbase.jobs.ingest import ingest_export
 from readerbase.jobs.load import load_increment, load_sources, reload_tables
 from readerbase.operators.frames import union_all
-from readerbase.plans.trial import deliveries
+from readerbase.plans.trial import deliveries, warehouse_with
 from readerbase.session import side_by_side
 from readerbase.sources import schemas
 from readerbase.sources.exports import AFFILIATE_EXPORT, WEB_EXPORT, Export
@@ -99,8 +99,8 @@ def ingest_web_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_affiliate_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each line of the CSV click exports. New clicks join a copy of the table."""
-    feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.adopt(schemas.AFFILIATE_CLICKS, feeds.path(schemas.AFFILIATE_CLICKS))
+    feeds = Feeds(spark, data_dir)
+    warehouse = warehouse_with(feeds, {schemas.AFFILIATE_CLICKS: schemas.AFFILIATE_CLICKS})
     lines = _landed(feeds, AFFILIATE_EXPORT)
     accounts = feeds.current(schemas.USER_ACCOUNTS, "user_id")
     return ingest_export(warehouse, AFFILIATE_EXPORT, lines, accounts).lines
@@ -108,11 +108,9 @@ def ingest_affiliate_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the erasure requests do to copies of the feeds, the bridge and the feature store."""
-    feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
-    with warehouse.atomic():
-        for table in (*schemas.FEEDS, PRIOR_STORE):
-            warehouse.adopt(table, feeds.path(table))
-        rebuild_bridge(warehouse, feeds.raw(schemas.WEB_EVENTS))
+    feeds = Feeds(spark, data_dir)
+    warehouse = warehouse_with(feeds, {table: table for table in (*schemas.FEEDS, PRIOR_STORE)})
+    rebuild_bridge(warehouse, feeds.raw(schemas.WEB_EVENTS))
     requested = erase.requested_erasures(feeds.raw(schemas.USER_REQUESTS))
     return erase.erase_users(warehouse, requested).where(f"table_name <> '{DEVICE_SIGHTINGS}'")
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
+from readerbase.jobs.tenants import adopt
+from readerbase.session import side_by_side
 from readerbase.settings import DEFAULTS
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import USER_ACCOUNTS, Delivery, Table
@@ -19,10 +22,18 @@ PREVIOUS_RUN = DEFAULTS.run_time - timedelta(weeks=1)
 
 def trial_warehouse(feeds: Feeds) -> Warehouse:
     """A scratch warehouse that starts with copies of last week's feature store and run log."""
+    return warehouse_with(feeds, {FEATURE_STORE: PRIOR_STORE, MODEL_RUNS: MODEL_RUNS})
+
+
+def warehouse_with(feeds: Feeds, origins: Mapping[Table, Table]) -> Warehouse:
+    """A scratch warehouse in which each of some tables starts as a copy of its origin's feed."""
     warehouse = Warehouse.scratch(feeds.spark)
+
+    def copy(table: Table) -> None:
+        adopt(warehouse, table, feeds.path(origins[table]))
+
     with warehouse.atomic():
-        warehouse.adopt(FEATURE_STORE, feeds.path(PRIOR_STORE))
-        warehouse.adopt(MODEL_RUNS, feeds.path(MODEL_RUNS))
+        side_by_side(feeds.spark, copy, origins)
     return warehouse
 
 

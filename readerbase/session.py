@@ -18,8 +18,6 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A task that writes a table and its quarantine keeps both files open instead of sorting.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A year of daily folders needs no listing task of its own for each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Recording Python call sites costs a dozen JVM calls per column of a 64-column plan.

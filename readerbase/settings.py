@@ -22,6 +22,8 @@ class SourceSettings:
 
     # Whether a weekly delivery holds only what is new, rather than the whole history.
     incremental: bool = False
+    # Whether features also count the rows that a device or an email address ties to the account.
+    stitch: bool = True
     medium_open_rate: float = 0.15
     high_open_rate: float = 0.35
     min_match_confidence: float = 0.70

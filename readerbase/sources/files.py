@@ -24,6 +24,11 @@ class Storage:
         """The names that match a glob pattern, in order."""
         return [match.getPath().getName() for match in self._fs.globStatus(self._path(pattern))]
 
+    def last(self, pattern: str) -> str | None:
+        """The last path that matches a glob pattern, or None."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().toString() if len(matches) else None
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

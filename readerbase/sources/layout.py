@@ -1,43 +1,103 @@
-"""How stored tables are partitioned. Each table has one declared layout, whatever its size."""
+"""How stored tables are partitioned. Each table has one declared layout, whatever its size.
+
+Events are partitioned by date, and tables that are updated by key by a hash of that key. Either
+way a batch knows from its own rows which partitions it concerns.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
 from readerbase.operators.frames import aggregate, assign
-from readerbase.sources.schemas import AFFILIATE_CLICKS, SOCIAL_EVENTS, WEB_EVENTS
+from readerbase.sources.schemas import (
+    EVENT_FEEDS,
+    IDENTITY_BRIDGE,
+    PUSH_SUBSCRIBERS,
+    SUBSCRIPTIONS,
+    USER_ACCOUNTS,
+    WEB_EVENTS,
+)
+from readerbase.sources.store_schema import FEATURE_STORE, PRIOR_STORE
 
 ROWS_PER_FILE = 1_000_000
 # What Spark calls the partition of a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-STITCHED_EVENTS = "stitched_web_events"
-VISIT_EVENTS = "visit_events"
 
 
-class Layout(NamedTuple):
-    """A table is partitioned by the date ``column``, one of its own or made by ``value``."""
+class DateLayout(NamedTuple):
+    """The partition ``column`` holds a row's ``day``, or the first day of that day's ``period``."""
 
     column: str
-    value: str
+    day: str
+    period: str | None = None
+    column_type = "date"
+
+    @property
+    def value(self) -> str:
+        return self._start(self.day)
 
     @property
     def partition(self) -> str:
         """Expression: the name of the row's partition."""
         return f"coalesce(string({self.value}), '{NULL_PARTITION}')"
 
+    def covering(self, days: Collection[str]) -> str:
+        """A filter on the partition column for the partitions that hold these days."""
+        starts = [self._start(f"DATE '{day}'") for day in sorted(days) if day != NULL_PARTITION]
+        dated = f"{self.column} IN ({', '.join(starts) or 'NULL'})"
+        return f"{dated} OR {self.column} IS NULL" if NULL_PARTITION in days else dated
+
     def measure(self, rows: DataFrame) -> Extent:
         """Count the rows of each partition, reading only the column that decides it."""
         return Extent(self, dict(aggregate(rows, self.partition, size="count(*)").collect()))
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return self.measure(rows).gather(rows)
+
+    def _start(self, day: str) -> str:
+        return f"trunc({day}, '{self.period}')" if self.period else day
+
+
+class KeyLayout(NamedTuple):
+    """Each partition is one of Spark's ``buckets`` of the ``key``.
+
+    As a partition it can be pruned and rewritten alone, and as a bucket it joins without a shuffle.
+    """
+
+    key: tuple[str, ...]
+    buckets: int
+    column = "key_hash"
+    column_type = "int"
+
+    @property
+    def value(self) -> str:
+        return f"pmod(hash({', '.join(self.key)}), {self.buckets})"
+
+    @property
+    def partition(self) -> str:
+        """Expression: the name of the row's partition."""
+        return f"string({self.value})"
+
+    def covering(self, partitions: Collection[str]) -> str:
+        """A filter on the partition column."""
+        return f"{self.column} IN ({', '.join(sorted(partitions)) or 'NULL'})"
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """A task per partition. Spark skips the shuffle for rows that already lie that way."""
+        return rows.repartition(self.buckets, *self.key)
+
+
+Layout = DateLayout | KeyLayout
+
 
 class Extent(NamedTuple):
     """The ``partitions`` that some rows fall in, each with its number of rows."""
 
-    layout: Layout
+    layout: DateLayout
     partitions: Mapping[str, int]
 
     def gather(self, rows: DataFrame, drop_copies: bool = False) -> DataFrame:
@@ -58,20 +118,46 @@ class Extent(NamedTuple):
         return (placed.distinct() if drop_copies else placed).select(*rows.columns)
 
 
-BY_DAY = Layout("event_date", "event_date")
-# The two smaller event feeds bring a few percent of the web's rows, too few for daily files.
-_FEED_LAYOUTS = {
-    WEB_EVENTS: BY_DAY,
-    SOCIAL_EVENTS: Layout("event_month", f"trunc({SOCIAL_EVENTS.day}, 'MONTH')"),
-    AFFILIATE_CLICKS: Layout("event_month", f"trunc({AFFILIATE_CLICKS.day}, 'MONTH')"),
+def partitions_of(rows: DataFrame, layout: Layout) -> set[str]:
+    """The names of the partitions that the rows fall in."""
+    return {name for (name,) in rows.selectExpr(layout.partition).distinct().collect()}
+
+
+BY_DAY = DateLayout("event_date", "event_date")
+# Only the web's accepted events are many enough for daily files.
+DATE_LAYOUTS = {
+    **{
+        name: DateLayout("event_month", feed.day, "MONTH")
+        for feed in EVENT_FEEDS
+        for name in (feed.name, feed.quarantine, feed.landed, feed.landed_quarantine)
+    },
+    WEB_EVENTS.name: BY_DAY,
+    WEB_EVENTS.landed: BY_DAY,
+    "stitched_web_events": BY_DAY,
+    "visit_events": BY_DAY,
 }
-# Tables that are not listed have a row per reader, device or run, and no partitions.
-LAYOUTS = {
-    STITCHED_EVENTS: BY_DAY,
-    VISIT_EVENTS: BY_DAY,
+
+_USER, _DEVICE = ("user_id",), ("user_pseudo_id",)
+# Tables that are in neither list are logs, or snapshots that are only ever replaced whole.
+PARTITION_KEYS = {
     **{
-        name: layout
-        for feed, layout in _FEED_LAYOUTS.items()
+        name: (feed.key,)
+        for feed in (SUBSCRIPTIONS, PUSH_SUBSCRIBERS)
         for name in (feed.name, feed.quarantine, feed.landed)
     },
+    USER_ACCOUNTS.name: _USER,
+    FEATURE_STORE.name: _USER,
+    PRIOR_STORE.name: _USER,
+    "previous_feature_store": _USER,
+    "fresh_features": _USER,
+    "segmentation": _USER,
+    "rescored": _USER,
+    "commerce_totals": _USER,
+    "commerce_features": _USER,
+    "subscription_features": _USER,
+    IDENTITY_BRIDGE.name: _DEVICE,
+    "device_sightings": _DEVICE,
+    "visits": (*_DEVICE, "session_id"),
 }
+# Columns by which a few rows are sought across all partitions, wherever a table has them.
+SEARCHED_COLUMNS = (*_USER, *_DEVICE, SUBSCRIPTIONS.unique, PUSH_SUBSCRIBERS.unique)

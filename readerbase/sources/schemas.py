@@ -62,6 +62,11 @@ class Table:
         """The table of the rows that came by file or stream, which the feed may never hold."""
         return f"{self.name}_landed"
 
+    @property
+    def landed_quarantine(self) -> str:
+        """As ``landed``, for the events that were refused. A full load judges them again."""
+        return f"{self.landed}_quarantine"
+
     @property
     def ddl(self) -> str:
         return ddl(self.fields)

@@ -1,4 +1,4 @@
-"""A tenant's tables: plain Parquet folders, and a catalog file that says which ones are current.
+"""A tenant's tables: plain Parquet folders, published together or not at all.
 
 Every write goes to a new folder and counts only once a new catalog file names it. A job that stops
 halfway therefore leaves the previous tables readable, and several tables can change together with
@@ -6,36 +6,36 @@ the notes that record a job's progress. No table's file is overwritten or delete
 writer at a time; a writer that finds the catalog moved on fails rather than undo the other's work.
 
     <root>/<tenant>/catalog/00000007.json
-    <root>/<tenant>/data/write_id=<id>-<table>/target=<n>/[<partition>=<value>/]part-*.parquet
+    <root>/<tenant>/data/write_id=<id>-<table>/[<partition>=<value>/]part-*.parquet
 
-The catalog lists the innermost folders, so single partitions can be read or replaced.
+A table is exactly the rows in its folders. Merging, erasing and compacting are Spark jobs that
+write new ones; see ``jobs.merges``.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
-from itertools import count
+from functools import lru_cache, partial
+from threading import Lock
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from readerbase.operators.frames import assign, project, union_all
-from readerbase.operators.joins import fits_broadcast
+from readerbase.operators.frames import project
 from readerbase.sources.files import Storage
-from readerbase.sources.layout import LAYOUTS
+from readerbase.sources.layout import DATE_LAYOUTS, PARTITION_KEYS, KeyLayout, Layout
+from readerbase.sources.parquet import ParquetTable, claim_namespace, register, write_parquet
 from readerbase.sources.schemas import Table
 from readerbase.sources.scratch import Scratch, new_folder
 
 DEFAULT_TENANT = "public"
-# A partition, or a table without any, is folded into one folder when it has more than this many.
-MAX_FOLDERS = 16
+# The note that lists the tables which plain SQL can read, and the namespace that they are in.
+SQL_NAMES = "sql_names"
 
 Entry = dict[str, Any]
 
@@ -50,20 +50,30 @@ class Appended(NamedTuple):
 class Warehouse:
     """The tables of one tenant under ``root``. Other tenants' folders are never touched.
 
-    Rows are written as they are partitioned; ``Extent.gather`` arranges them for a table's layout.
+    A new tenant's keyed tables get ``key_partitions``, by default one for each of the cluster's
+    cores, and keep that number. Dated rows are written as they come; see ``Extent.gather``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tenant: str = DEFAULT_TENANT) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        tenant: str = DEFAULT_TENANT,
+        key_partitions: int | None = None,
+    ) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", tenant):
             raise ValueError(f"not a valid tenant name: {tenant!r}")
         self.spark = spark
         self.tenant = tenant
         self.home = f"{root.rstrip('/')}/{tenant}"
+        self._data = f"{self.home}/data"
+        self._first_key_partitions = key_partitions or spark.sparkContext.defaultParallelism
         self._storage = Storage(spark, self.home)
         self._scratch = Scratch()
         self._draft: dict[str, Any] | None = None
-        self._version = 0
-        self._write_numbers = count()
+        self._editing = Lock()
+        # Folders never change, so Spark need list them only once.
+        self._scan = lru_cache(maxsize=64)(partial(ParquetTable.scan, spark=spark))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -75,7 +85,7 @@ class Warehouse:
         """Publish everything written in the block together, or nothing if the block raises.
 
         Reads in the block see its writes. Blocks nest, and threads started in one may write
-        different tables.
+        different tables or partitions. The tables' SQL names follow right after the publication.
         """
         if self._draft is not None:
             yield
@@ -85,8 +95,7 @@ class Warehouse:
         try:
             with self._scratch:
                 yield
-                path = self._catalog_path(self._draft["version"])
-                self._storage.create_text(path, json.dumps(self._draft))
+                self._publish()
         finally:
             self._draft = None
 
@@ -94,6 +103,14 @@ class Warehouse:
         """Compute an intermediate result once. It lasts until the ``atomic`` block ends."""
         return self._scratch.keep(rows)
 
+    @property
+    def key_partitions(self) -> int:
+        return self._catalog()["key_partitions"]
+
+    def layout(self, table: str) -> Layout | None:
+        key = PARTITION_KEYS.get(table)
+        return KeyLayout(key, self.key_partitions) if key else DATE_LAYOUTS.get(table)
+
     def tables(self) -> list[str]:
         return sorted(self._catalog()["tables"])
 
@@ -104,12 +121,18 @@ class Warehouse:
         return list(self._entry(table)["types"])
 
     def folders(self, table: str) -> list[str]:
-        """Where the table's current files lie. The list changes whenever the table does."""
-        entry = self._entry(table)
-        return entry.get("adopted", []) + self._paths(entry["folders"])
+        """The folders in which the table's current files lie."""
+        listed = self._entry(table)["folders"]
+        if self.layout(table):
+            listed = [inner for folder in listed for inner in self._by_partition(folder).values()]
+        return [f"{self._data}/{folder}" for folder in listed]
+
+    def revision(self, table: str) -> str:
+        """A token that changes whenever the table does; empty while there is no such table."""
+        return self._files(table, self._entry(table)).revision if self.has(table) else ""
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the named ``partitions`` of its layout.
+        """The table as it is now, with a filter for the named ``partitions`` if any are given.
 
         The DataFrame goes on showing that state after later writes.
         """
@@ -119,21 +142,6 @@ class Warehouse:
         """As ``read``, or None if nothing has written the table yet."""
         return self.read(table, partitions) if self.has(table) else None
 
-    def lookup(self, table: str, wanted: DataFrame) -> DataFrame | None:
-        """The rows that equal one of ``wanted`` in its columns, or None without such a table.
-
-        Patches are resolved only for the keys concerned.
-        """
-        if not self.has(table):
-            return None
-        entry = self._entry(table)
-        versions, key = self._files(table, entry), entry.get("patch_key")
-        matching = versions.join(wanted, wanted.columns, "left_semi")
-        if not key or set(wanted.columns) <= set(key):
-            return _resolved(matching, entry)
-        current = _resolved(versions.join(matching.select(*key), key, "left_semi"), entry)
-        return current.join(wanted, wanted.columns, "left_semi").select(*current.columns)
-
     def note(self, name: str) -> Any:
         """A value saved by ``set_note``, or None."""
         return self._catalog()["notes"].get(name)
@@ -143,99 +151,50 @@ class Warehouse:
         with self.atomic():
             self._draft["notes"][name] = value
 
+    def create(self, table: Table) -> None:
+        """Start the table empty, with its declared columns, unless it exists."""
+        with self.atomic():
+            types = {field.name: field.type for field in table.fields}
+            self._draft["tables"].setdefault(table.name, {"folders": [], "types": types})
+
     def replace(self, table: str, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back.
 
         The ``audit`` columns describe this write: they are returned, but the table omits them.
         """
         with self.atomic():
-            written = self._write(table, rows)
-            kept = {name: kind for name, kind in written["types"].items() if name not in audit}
-            self._draft["tables"][table] = written | {"types": kept}
+            written = self._write(table, self._by_key(table, rows))
+            self.drop(table)
+            self._add(table, written, audit)
         return self._rows(table, written)
 
     def append(self, table: str, rows: DataFrame, also_to: Sequence[str] = ()) -> Appended:
-        """Add rows without rewriting stored ones. The tables ``also_to`` share the new files."""
+        """Add rows without touching stored ones. The tables ``also_to`` share the new files."""
         with self.atomic():
-            if self.has(table):
-                rows = _typed_as(rows, self._entry(table)["types"])
-            counter = Observation()
+            counter, rows = Observation(), self._by_key(table, self._typed_for(table, rows))
             written = self._write(table, rows.observe(counter, F.expr("count(*) AS rows")))
             if not counter.get["rows"]:
                 written["folders"] = []
             for name in (table, *also_to):
-                self._extend(name, written)
+                self._require_layout(name, table)
+                self._add(name, written)
         return Appended(counter.get["rows"], partial(self._rows, table, written))
 
-    def append_many(self, rows: DataFrame, tables: Mapping[str, Sequence[str]]) -> list[Callable]:
-        """Add to several ``tables`` of one layout, each given with its columns, in one pass.
-
-        A row's ``target`` is the position of its table. Returns a reader of each table's new rows.
-        """
-        first, types, readers = next(iter(tables)), dict(rows.dtypes), []
-        with self.atomic():
-            write = self._new_write(first)
-            self._save(first, rows, write, "target")
-            for position, (table, columns) in enumerate(tables.items()):
-                folders = self._innermost(table, f"{write}/target={position}")
-                written = {"folders": folders, "types": {name: types[name] for name in columns}}
-                self._extend(table, written)
-                readers.append(partial(self._rows, table, written))
-        return readers
-
-    def patch(
-        self, table: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None
-    ) -> None:
-        """Upsert at the cost of the change alone: ``rows`` supersede stored rows with their key.
-
-        The keys in ``cleared`` lose their stored rows even where ``rows`` has none for them.
-        """
-        with self.atomic():
-            if self.has(table) and "adopted" in self._entry(table):
-                self.compact(table)
-            types = self._entry(table)["types"] if self.has(table) else dict(rows.dtypes)
-            changes = _typed_as(rows, types)
-            if cleared is not None:
-                marks = project(cleared, *key, is_cleared="true")
-                changes = changes.unionByName(marks, allowMissingColumns=True)
-            written = self._write(table, changes) | {"types": types, "patch_key": list(key)}
-            self._extend(table, written)
-
-    def revise(
-        self, table: str, users: DataFrame, change: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Pass the folders that hold a row of ``users`` through ``change``, and keep the others.
-
-        Returns the rows of those folders as they were.
-        """
+    def overwrite(
+        self, table: str, rows: DataFrame, partitions: Collection[str], audit: Sequence[str] = ()
+    ) -> Callable[[], DataFrame]:
+        """Make ``rows`` the whole of the named ``partitions``. Returns a way to read them back."""
         with self.atomic():
-            entry = self._entry(table)
-            residents = self._files(table, entry).select("folder", "user_id").distinct()
-            held = residents.join(users.select("user_id"), "user_id")
-            hit = {row.folder for row in held.select("folder").distinct().collect()}
-            if hit and "patch_key" in entry:
-                hit = set(entry["folders"])
-            taken = self._take(table, hit)
-            if hit:
-                # Rows that no join has moved are still arranged as the layout wants them.
-                in_place = fits_broadcast(users) and None not in hit
-                self.append(table, change(taken) if in_place else _gathered(table, taken, change))
-        return taken
-
-    def compact(self, table: str) -> None:
-        """Fold the table's appends and patches into one folder per partition."""
-        self.replace(table, _gathered(table, self.read(table)))
-
-    def adopt(self, table: Table, path: str) -> None:
-        """Start a table as a copy of the Parquet data at ``path``, which is only ever read."""
-        with self.atomic():
-            types = {field.name: field.type for field in table.fields}
-            self._draft["tables"][table.name] = {"folders": [], "types": types, "adopted": [path]}
+            written = self._write(table, self._typed_for(table, rows, audit))
+            filled = self._by_partition(written["folders"][0])
+            if strays := filled.keys() - set(partitions):
+                raise ValueError(f"rows for {table!r} lie in other partitions: {sorted(strays)}")
+            self._add(table, written if filled else written | {"folders": []}, audit, partitions)
+        return partial(self._rows, table, written)
 
     def snapshot(self, table: str, name: str) -> None:
         """Keep the table as it is now under another name, without copying a file."""
-        if LAYOUTS.get(table) != LAYOUTS.get(name):
-            raise ValueError(f"{name!r} is not declared with the layout of {table!r}")
+        self._require_layout(name, table)
         with self.atomic():
             self._draft["tables"][name] = self._entry(table)
 
@@ -251,36 +210,28 @@ class Warehouse:
         """
         catalog = self._catalog()
         used = {folder for entry in catalog["tables"].values() for folder in entry["folders"]}
-        above = {folder.rsplit("/", depth)[0] for folder in used for depth in (1, 2)}
-
-        def unused(folder: str) -> list[str]:
-            if folder not in above:
-                return [] if folder in used else [folder]
-            inside = self._storage.names(f"{self.home}/data/{folder}/*=*")
-            return [found for name in inside for found in unused(f"{folder}/{name}")]
-
-        in_progress = f"write_id={catalog['version'] + 1:08d}"
-        writes = self._storage.names(f"{self.home}/data/write_id=*")
-        finished = [write for write in writes if write < in_progress]
-        return self._paths([old for write in finished for old in unused(write)])
-
-    def _catalog_path(self, version: int) -> str:
-        return f"{self.home}/catalog/{version:08d}.json"
+        partly_used = {folder.partition("/")[0] for folder in used}
+        in_progress, unused = f"write_id={catalog['version'] + 1:08d}", []
+        for write in self._storage.names(f"{self._data}/write_id=*"):
+            if write < in_progress and write not in used:
+                unused += self._by_partition(write).values() if write in partly_used else [write]
+        return [f"{self._data}/{folder}" for folder in unused if folder not in used]
 
     def _catalog(self) -> dict[str, Any]:
         if self._draft is not None:
             return self._draft
-        # Versions have no gaps, so the newest is found by growing steps instead of a listing.
-        version, step = self._version, 1
-        while step:
-            if self._storage.exists(self._catalog_path(version + step)):
-                version, step = version + step, 2 * step
-            else:
-                step //= 2
-        self._version = version
-        if not version:
-            return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads(self._storage.read_text(self._catalog_path(version)))
+        if newest := self._storage.last(f"{self.home}/catalog/*.json"):
+            return json.loads(self._storage.read_text(newest))
+        return dict(version=0, key_partitions=self._first_key_partitions, tables={}, notes={})
+
+    def _publish(self) -> None:
+        if names := self.note(SQL_NAMES):
+            claim_namespace(self.spark, names["namespace"], self.home)
+            named = {table: self._files(table, self._entry(table)) for table in names["tables"]}
+        path = f"{self.home}/catalog/{self._draft['version']:08d}.json"
+        self._storage.create_text(path, json.dumps(self._draft))
+        if names:
+            register(self.spark, names["namespace"], named)
 
     def _entry(self, table: str) -> Entry:
         entry = self._catalog()["tables"].get(table)
@@ -288,100 +239,57 @@ class Warehouse:
             raise LookupError(f"tenant {self.tenant!r} has no table {table!r}")
         return entry
 
-    def _extend(self, table: str, written: Entry) -> None:
-        """Add written folders to the table, and fold the partitions that then have too many."""
-        stored = self._draft["tables"].get(table, written | {"folders": []})
-        folders = stored["folders"] + written["folders"]
-        self._draft["tables"][table] = written | stored | {"folders": folders}
-        sizes = Counter(map(_partition_of, folders))
-        if crowded := {folder for folder in folders if sizes[_partition_of(folder)] > MAX_FOLDERS}:
-            self.append(table, _gathered(table, self._take(table, crowded)))
-
-    def _take(self, table: str, folders: Collection[str | None]) -> DataFrame:
-        """Take folders out of the table and return their rows. None stands for adopted data."""
-        entry = self._entry(table)
-        taken = entry | {"folders": [name for name in entry["folders"] if name in folders]}
-        left = entry | {"folders": [name for name in entry["folders"] if name not in folders]}
-        (left if None in folders else taken).pop("adopted", None)
-        self._draft["tables"][table] = left
-        return self._rows(table, taken)
-
-    def _new_write(self, table: str) -> str:
-        """A folder name that sorts after every earlier write and never repeats after a stop."""
-        version, number = self._draft["version"], next(self._write_numbers)
-        return f"write_id={version:08d}-{number:08d}-{uuid4().hex[:8]}-{table}"
-
     def _write(self, table: str, rows: DataFrame) -> Entry:
-        folder = f"{self._new_write(table)}/target=0"
-        self._save(table, rows, folder)
-        return {"folders": self._innermost(table, folder), "types": dict(rows.dtypes)}
-
-    def _save(self, table: str, rows: DataFrame, folder: str, *split_by: str) -> None:
-        if layout := LAYOUTS.get(table):
-            rows = assign(rows, **{layout.column: layout.value})
-            split_by = (*split_by, layout.column)
-        rows.write.parquet(f"{self.home}/data/{folder}", partitionBy=list(split_by) or None)
-
-    def _innermost(self, table: str, folder: str) -> list[str]:
-        path = f"{self.home}/data/{folder}"
-        if table in LAYOUTS:
-            return [f"{folder}/{name}" for name in self._storage.names(f"{path}/*=*")]
-        return [folder] if self._storage.exists(path) else []
+        folder = f"write_id={self._draft['version']:08d}-{uuid4().hex[:12]}-{table}"
+        write_parquet(rows, f"{self._data}/{folder}", self.layout(table))
+        return {"folders": [folder], "types": dict(rows.dtypes)}
 
-    def _paths(self, folders: Sequence[str]) -> list[str]:
-        return [f"{self.home}/data/{folder}" for folder in folders]
+    def _add(
+        self, table: str, written: Entry, audit: Sequence[str] = (), replacing: Collection[str] = ()
+    ) -> None:
+        """List a written folder under the table, in place of the partitions it is ``replacing``."""
+        types = {name: kind for name, kind in written["types"].items() if name not in audit}
+        with self._editing:
+            stored, kept = self._draft["tables"].get(table, {"folders": [], "types": types}), []
+            for folder in stored["folders"]:
+                inner = self._by_partition(folder) if replacing else {}
+                others = [path for name, path in inner.items() if name not in replacing]
+                kept += [folder] if len(others) == len(inner) else others
+            self._draft["tables"][table] = stored | {"folders": kept + written["folders"]}
+
+    def _by_partition(self, folder: str) -> dict[str, str]:
+        """The partitions of a write by name, or the one partition that ``folder`` is."""
+        inner = [folder]
+        if "/" not in folder:
+            names = self._storage.names(f"{self._data}/{folder}/*=*")
+            inner = [f"{folder}/{name}" for name in names]
+        return {path.rpartition("=")[2]: path for path in inner}
+
+    def _files(self, table: str, entry: Entry) -> ParquetTable:
+        folders, types = tuple(entry["folders"]), tuple(entry["types"].items())
+        return ParquetTable(self._data, folders, types, self.layout(table))
 
     def _rows(
         self, table: str, entry: Entry, partitions: Collection[str] | None = None
     ) -> DataFrame:
-        return _resolved(self._files(table, entry, partitions), entry)
-
-    def _files(
-        self, table: str, entry: Entry, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        """Every stored row with its ``folder``, superseded and ``is_cleared`` ones included."""
-        types, folders = entry["types"] | {"is_cleared": "boolean"}, entry["folders"]
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-        columns, parts = [f"`{name}`" for name in types], []
+        files = self._files(table, entry)
+        rows = self._scan(files)
         if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        if folders:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.home}/data")
-            folder = "regexp_extract(_metadata.file_path, '.*/(write_id=.*)/', 1)"
-            parts.append(project(reader.parquet(*self._paths(folders)), *columns, folder=folder))
-        if "adopted" in entry or not folders:
-            rows = self.spark.read.schema(schema).parquet(*entry.get("adopted", []))
-            if partitions is not None:
-                rows = rows.where(F.expr(LAYOUTS[table].partition).isin(*partitions))
-            parts.append(project(rows, *columns, folder="string(NULL)"))
-        return union_all(parts)
-
-
-def _partition_of(folder: str) -> str | None:
-    return folder.rpartition("=")[2] if folder.count("/") == 2 else None
-
-
-def _resolved(versions: DataFrame, entry: Entry) -> DataFrame:
-    """The table's own columns, of the rows that no later patch has superseded."""
-    if key := ", ".join(entry.get("patch_key", [])):
-        if len(entry["folders"]) > 1:
-            age = f"rank() OVER (PARTITION BY {key} ORDER BY folder DESC)"
-            versions = project(versions, "*", write_age=age).where("write_age = 1")
-        versions = versions.where("is_cleared IS NULL")
-    return versions.selectExpr(*(f"`{name}`" for name in entry["types"]))
-
-
-def _typed_as(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The rows with exactly these columns; those that they lack are null."""
-    given = dict(rows.dtypes)
-    if given == types:
-        return rows
-    values = {name: f"`{name}`" if name in given else "NULL" for name in types}
-    return project(rows, **{name: f"CAST({values[name]} AS {types[name]})" for name in types})
-
-
-def _gathered(
-    table: str, rows: DataFrame, change: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
-    layout = LAYOUTS.get(table)
-    return layout.measure(rows).gather(change(rows)) if layout else change(rows)
+            rows = rows.where(files.layout.covering(partitions))
+        return rows.selectExpr(*files.columns)
+
+    def _by_key(self, table: str, rows: DataFrame) -> DataFrame:
+        return self.layout(table).arrange(rows) if table in PARTITION_KEYS else rows
+
+    def _typed_for(self, table: str, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
+        """The rows with exactly the stored and the ``audit`` columns; those they lack are null."""
+        given = dict(rows.dtypes)
+        stored = self._entry(table)["types"] if self.has(table) else given
+        if given == (types := stored | {name: given[name] for name in audit}):
+            return rows
+        values = {name: f"`{name}`" if name in given else "NULL" for name in types}
+        return project(rows, **{name: f"CAST({values[name]} AS {types[name]})" for name in types})
+
+    def _require_layout(self, table: str, like: str) -> None:
+        if self.layout(table) != self.layout(like):
+            raise ValueError(f"{table!r} is not declared with the layout of {like!r}")

@@ -2,12 +2,11 @@
 
 Rows arrive months late and none may be dropped, so there is no watermark to expire state by. State
 therefore lives in the tenant's tables, where loads and erasures reach it too. A batch reads stored
-events only from its own partitions, and shuffles and writes only the keys that it concerns.
+events only from its own days, and rewrites only the key-hash partitions that it concerns.
 """
 
 from __future__ import annotations
 
-import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,11 +14,13 @@ from pyspark.sql import DataFrame
 from readerbase.jobs import events
 from readerbase.jobs.erasures import without_erased
 from readerbase.jobs.identity import correct_bridge
+from readerbase.jobs.merges import Keys
 from readerbase.jobs.refresh import merge_changes
 from readerbase.operators import features, sessions
 from readerbase.operators.frames import union_all
+from readerbase.operators.joins import Selection
 from readerbase.settings import DEFAULTS, SourceSettings
-from readerbase.sources.layout import BY_DAY, VISIT_EVENTS
+from readerbase.sources.layout import BY_DAY
 from readerbase.sources.schemas import (
     AFFILIATE_CLICKS,
     IDENTITY_BRIDGE,
@@ -34,6 +35,7 @@ COMMERCE_FEATURES = "commerce_features"
 COMMERCE_TOTALS = "commerce_totals"
 SUBSCRIPTION_FEATURES = "subscription_features"
 VISITS = "visits"
+VISIT_EVENTS = "visit_events"
 
 
 def ingest_events(stream: FileStream, table: Table = WEB_EVENTS) -> DataFrame:
@@ -65,24 +67,21 @@ def maintain_commerce_features(stream: FileStream) -> DataFrame:
     """
     warehouse, clicks = stream.warehouse, AFFILIATE_CLICKS
 
-    def stored_clicks() -> str:
-        folders = warehouse.folders(clicks.name) if warehouse.has(clicks.name) else None
-        return hashlib.sha256(repr(folders).encode()).hexdigest()
-
     def apply(batch: DataFrame) -> None:
-        in_step = warehouse.note(COMMERCE_TOTALS) == stored_clicks()
+        in_step = warehouse.note(COMMERCE_TOTALS) == warehouse.revision(clicks.name)
         added = events.store_landed(warehouse, clicks, events.new_events(warehouse, clicks, batch))
         if in_step:
             new = features.commerce_totals(added.read())
-            earlier = warehouse.lookup(COMMERCE_TOTALS, new.select("user_id"))
+            readers = Keys(warehouse, new.select("user_id"))
+            earlier = readers.stored(COMMERCE_TOTALS)
             totals = warehouse.stage(features.sum_commerce_totals(new.unionByName(earlier)))
-            warehouse.patch(COMMERCE_TOTALS, totals, ["user_id"])
-            warehouse.patch(COMMERCE_FEATURES, features.commerce_from_totals(totals), ["user_id"])
+            readers.rewrite(COMMERCE_TOTALS, totals)
+            readers.rewrite(COMMERCE_FEATURES, features.commerce_from_totals(totals))
         else:
             counted = features.commerce_totals(warehouse.read(clicks.name))
             totals = warehouse.replace(COMMERCE_TOTALS, counted)
             warehouse.replace(COMMERCE_FEATURES, features.commerce_from_totals(totals))
-        warehouse.set_note(COMMERCE_TOTALS, stored_clicks())
+        warehouse.set_note(COMMERCE_TOTALS, warehouse.revision(clicks.name))
 
     return stream.maintain(COMMERCE_FEATURES, stream.read(clicks), apply)
 
@@ -96,32 +95,34 @@ def maintain_subscription_features(stream: FileStream, as_of: date = DEFAULTS.as
     warehouse, table = stream.warehouse, SUBSCRIPTIONS
 
     def apply(batch: DataFrame) -> None:
-        keys = batch.select(table.key).distinct()
-        earlier = warehouse.lookup(table.name, keys)
+        keys = Keys(warehouse, batch.select(table.key))
+        earlier = keys.stored(table.name)
         merged = warehouse.stage(merge_changes(warehouse, earlier, batch, table).drop("action"))
         for name in (table.name, table.landed):
-            warehouse.patch(name, merged, [table.key], cleared=keys)
+            keys.rewrite(name, merged)
 
         versions = [rows.select("user_id") for rows in (merged, earlier) if rows is not None]
         readers = warehouse.stage(union_all(versions).distinct())
-        current = features.subscription_features(warehouse.lookup(table.name, readers), as_of)
-        warehouse.patch(SUBSCRIPTION_FEATURES, current, ["user_id"], cleared=readers)
+        theirs = Selection(readers).of(warehouse.read(table.name))
+        current = features.subscription_features(theirs, as_of)
+        Keys(warehouse, readers).rewrite(SUBSCRIPTION_FEATURES, current)
 
     return stream.maintain(SUBSCRIPTION_FEATURES, stream.read(table), apply)
 
 
 def maintain_visits(stream: FileStream, settings: SourceSettings = DEFAULTS.sources) -> DataFrame:
     """Keep a table of visits and their bounces. A late event may extend a visit or join two."""
-    warehouse, key = stream.warehouse, list(sessions.SESSION_KEY)
+    warehouse = stream.warehouse
 
     def apply(batch: DataFrame) -> None:
         extent = BY_DAY.measure(batch)
         unseen = events.unseen(warehouse, batch, extent, [VISIT_EVENTS])
         new = warehouse.append(VISIT_EVENTS, extent.gather(unseen, drop_copies=True)).read()
         fragments = warehouse.stage(sessions.visit_fragments(new, settings))
-        if (reopened := warehouse.lookup(VISITS, fragments.select(*key))) is not None:
+        active = Keys(warehouse, fragments.select(*sessions.SESSION_KEY))
+        if (reopened := active.stored(VISITS)) is not None:
             fragments = fragments.unionByName(reopened.drop("bounced"))
-        warehouse.patch(VISITS, sessions.merge_visits(fragments, settings), key)
+        active.rewrite(VISITS, sessions.merge_visits(fragments, settings))
 
     tracked = stream.read(WEB_EVENTS).where("session_id IS NOT NULL")
     hits = tracked.select("event_id", "event_date", *sessions.SESSION_INPUTS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,11 @@ from readerbase.functions import literal
 from readerbase.jobs import events
 from readerbase.jobs.erasures import held_rows, without_erased
 from readerbase.jobs.load import screen
+from readerbase.jobs.merges import Keys
 from readerbase.operators.constraints import flag_conflicts
 from readerbase.operators.frames import aggregate, assign, project, union_all
-from readerbase.sources.layout import LAYOUTS
+from readerbase.operators.joins import Selection
+from readerbase.sources.layout import DATE_LAYOUTS
 from readerbase.sources.schemas import Delivery, Table
 from readerbase.sources.warehouse import Warehouse
 from readerbase.streaming.file_stream import FileStream
@@ -44,31 +47,34 @@ def row_statuses(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def _add_events(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
-    extent = LAYOUTS[table.name].measure(batch)
+    extent = DATE_LAYOUTS[table.name].measure(batch)
     new = events.unseen(warehouse, batch, extent, [table.name, table.quarantine])
     screened = screen(warehouse, table, without_erased(warehouse, new, table))
-    judged = warehouse.stage(extent.gather(screened, drop_copies=True))
-    events.store_landed(warehouse, table, judged.where("reason IS NULL").select(*table.columns))
-    warehouse.append(table.quarantine, judged.where("reason IS NOT NULL"), also_to=[table.landed])
+    judged = warehouse.stage(screened)
+    passed = judged.where("reason IS NULL").select(*table.columns)
+    events.store_landed(warehouse, table, extent.gather(passed, drop_copies=True))
+    events.quarantine(warehouse, table, judged, also_to=[table.landed_quarantine])
 
 
 def _add_versions(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
     """Judge afresh the batch's keys, and the keys that contend for a unique value with them."""
     key = [table.key]
 
-    def known(wanted: DataFrame) -> DataFrame:
-        """The stored and the refused versions, with conflicts open again."""
-        loaded = assign(warehouse.lookup(table.name, wanted), reason="NULL", broken_rules="NULL")
-        refused = warehouse.lookup(table.quarantine, wanted)
+    def known(rows_in: Callable[[str], DataFrame]) -> DataFrame:
+        """Some stored and refused versions, with conflicts open again."""
+        loaded = assign(rows_in(table.name), reason="NULL", broken_rules="NULL")
+        refused = rows_in(table.quarantine)
         return assign(refused, reason="nullif(reason, 'conflicting')").unionByName(loaded)
 
     rows = arrived = screen(warehouse, table, without_erased(warehouse, batch, table))
     if warehouse.has(table.name):
         if not warehouse.has(table.quarantine):
             warehouse.replace(table.quarantine, arrived.limit(0))
-        own = warehouse.stage(arrived.unionByName(known(batch.select(*key))))
-        rivals = known(own.where("reason IS NULL").select(table.unique)).where("reason IS NULL")
-        rows = own.unionByName(known(warehouse.stage(rivals.select(*key))))
+        earlier = known(Keys(warehouse, batch.select(*key)).stored)
+        own = warehouse.stage(arrived.unionByName(earlier))
+        claimed = Selection(own.where("reason IS NULL").select(table.unique))
+        rivals = known(lambda name: claimed.of(warehouse.read(name))).where("reason IS NULL")
+        rows = own.unionByName(known(Keys(warehouse, warehouse.stage(rivals.select(*key))).stored))
     versions = aggregate(
         rows, *table.columns, reason="max(reason)", broken_rules="max(broken_rules)"
     )
@@ -79,7 +85,7 @@ def _add_versions(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
     aged = assign(marked, reason="coalesce(reason, if(is_newest, NULL, 'superseded'))")
     contested = flag_conflicts(aged.select(*arrived.columns), table, held_rows(warehouse, table))
     judged = warehouse.stage(contested)
-    loaded, concerned = judged.where("reason IS NULL").select(*table.columns), judged.select(*key)
+    concerned = Keys(warehouse, judged.select(*key))
     for name in (table.name, table.landed):
-        warehouse.patch(name, loaded, key, concerned.distinct())
-    warehouse.patch(table.quarantine, judged.where("reason IS NOT NULL"), key, concerned.distinct())
+        concerned.rewrite(name, judged.where("reason IS NULL").select(*table.columns))
+    concerned.rewrite(table.quarantine, judged.where("reason IS NOT NULL"))

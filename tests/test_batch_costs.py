@@ -1,61 +1,24 @@
-"""What jobs read and shuffle, taken from the plans that Spark executed for them."""
-
-import re
-from contextlib import contextmanager
+"""A batch reads, shuffles and writes in proportion to what it holds."""
 
 import pyarrow.parquet as pq
 import pytest
 
 from readerbase.jobs import events, identity, load
 from readerbase.sources import layout
+from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import AFFILIATE_CLICKS, SUBSCRIPTIONS, USER_ACCOUNTS, WEB_EVENTS
 from readerbase.streaming import jobs as streams
 from readerbase.streaming.file_stream import FileStream
+from tests.plans import executed, metric, recorded_writes, scans, shuffled_tables
 from tests.support import LARGE_TABLE_PLANS, arrow_table, frame, may, session_options, values
 
 
-def operators(plan):
-    """The nodes of an executed plan, parents first, through adaptive stages."""
-    yield plan
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        yield from operators(plan.executedPlan())
-    elif plan.nodeName().endswith("QueryStage"):
-        yield from operators(plan.plan())
-    for position in range(plan.children().size()):
-        yield from operators(plan.children().apply(position))
-
-
-def executed(rows, name):
-    rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan()
-    return [node for node in operators(plan) if node.nodeName().startswith(name)]
-
-
-def metric(node, name):
-    return node.metrics().apply(name).value()
-
-
 def wide_shuffles(rows):
     """How many rows each shuffle moves that carries the events' page paths."""
     wide = [node for node in executed(rows, "Exchange") if "page_path" in node.schema().toDDL()]
     return [metric(node, "shuffleRecordsWritten") for node in wide]
 
 
-@contextmanager
-def recorded_writes(monkeypatch, spark):
-    """Collects every DataFrame that is written as Parquet within the block."""
-    written, writer = [], type(spark.range(0).write)
-    with monkeypatch.context() as patch:
-        write = writer.parquet
-
-        def recording(self, *args, **kwargs):
-            written.append(self._df)
-            return write(self, *args, **kwargs)
-
-        patch.setattr(writer, "parquet", recording)
-        yield written
-
-
 def hits(*days):
     """Ten events a day on one device, of which two are signed out."""
     return [
@@ -79,12 +42,22 @@ def test_a_batch_of_one_day_reads_no_other_day(spark, warehouse):
     assert values(new, "event_id") == ["new"]
 
 
-def test_a_lookup_resolves_the_patches_of_its_own_keys_only(spark, warehouse):
-    for _ in range(3):
-        warehouse.patch("state", spark.range(1000), ["id"])
-    [window] = executed(warehouse.lookup("state", spark.range(5)), "Window")[:1]
-    shuffle = next(node for node in operators(window) if node.nodeName() == "Exchange")
-    assert metric(shuffle, "shuffleRecordsWritten") <= 15
+def test_one_sign_in_reads_and_rewrites_one_partition_of_the_bridge(
+    spark, warehouse, monkeypatch, at_scale
+):
+    def sign_ins(user, day, devices):
+        when = {"user_id": user, "event_timestamp": may(day)}
+        return frame(spark, WEB_EVENTS, [{"user_pseudo_id": f"d{n}", **when} for n in devices])
+
+    identity.rebuild_bridge(warehouse, sign_ins("ann", 9, range(200)))
+    before = set(warehouse.folders("identity_bridge"))
+    with warehouse.atomic(), recorded_writes(monkeypatch, spark) as written:
+        identity.correct_bridge(warehouse, sign_ins("bob", 1, [7]))
+        for table in ("identity_bridge", "device_sightings"):
+            assert max(metric(scan, "numFiles") for scan in scans(written, table)) == 1
+        assert "identity_bridge" not in shuffled_tables(written[-1])
+    assert len(before) > 1 and len(before ^ set(warehouse.folders("identity_bridge"))) == 2
+    assert values(warehouse.read("identity_bridge"), "user_id") == ["ann"] * 199 + ["bob"]
 
 
 @pytest.mark.parametrize(
@@ -95,17 +68,24 @@ def test_a_lookup_resolves_the_patches_of_its_own_keys_only(spark, warehouse):
         (streams.maintain_visits, WEB_EVENTS, {"session_id": "s"}),
     ],
 )
-def test_no_stream_runs_a_window_over_a_whole_table(
-    spark, warehouse, tmp_path, monkeypatch, job, table, given
-):
+def test_a_streamed_row_changes_one_partition_of_each_table(warehouse, tmp_path, job, table, given):
     (tmp_path / "landing").mkdir()
-    for batch in range(3):
-        pq.write_table(arrow_table(table, [given]), tmp_path / f"landing/{batch}.parquet")
-    with recorded_writes(monkeypatch, spark) as written:
-        job(FileStream(warehouse, str(tmp_path / "landing"), files_per_batch=1))
-    plans = "".join(rows._jdf.queryExecution().analyzed().toString() for rows in written)
-    below_windows = re.findall(r"(?s)Window \[rank\(folder.*?(Join LeftSemi|Relation)", plans)
-    assert set(below_windows) == {"Join LeftSemi"}
+    states = []
+    for size in (100, 1):
+        pq.write_table(arrow_table(table, [given] * size), tmp_path / f"landing/{size}.parquet")
+        job(FileStream(warehouse, str(tmp_path / "landing")))
+        states.append({name: set(warehouse.folders(name)) for name in warehouse.tables()})
+    before, after = states
+    for name in after:
+        assert len(before[name] - after[name]) <= len(after[name] - before[name]) == 1
+
+
+def test_a_load_writes_a_file_per_event_day_and_few_others(spark, data_dir, warehouse):
+    load.reload_tables(Feeds(spark, data_dir), warehouse)
+    files = {name: len(warehouse.read(name).inputFiles()) for name in warehouse.tables()}
+    days = warehouse.read("web_events").select("event_date").distinct().count()
+    assert files.pop("web_events") == days
+    assert max(files.values()) <= max(days // 28 + 2, warehouse.key_partitions)
 
 
 @pytest.mark.parametrize(("options", "joins"), [({}, 0), (LARGE_TABLE_PLANS, 1)])

@@ -157,6 +157,16 @@ def test_a_second_delivery_moves_rows_with_their_account_and_spares_other_days(
     assert values(timeline, "position", "event_id") == [(1, "late sign-in"), (2, "signed out")]
 
 
+def test_a_missed_week_that_is_delivered_late_is_loaded_in_full(spark, warehouse, tmp_path):
+    missed = [hit("late", "cy", "laptop", 2), hit("refused", "ghost", "kiosk", 3)]
+    for week, events in enumerate([[hit("timely", "dee", "laptop", 20)], missed]):
+        delivery = {USER_ACCOUNTS: PUBLISHER[USER_ACCOUNTS], WEB_EVENTS: events}
+        load.load_increment(Feeds(spark, write_feeds(tmp_path / str(week), delivery)), warehouse)
+    assert values(warehouse.read("web_events"), "event_id") == ["late", "timely"]
+    assert values(warehouse.read("web_events_quarantine"), "event_id") == ["refused"]
+    assert values(warehouse.read("identity_bridge"), "user_id") == ["cy"]
+
+
 def test_the_incremental_week_has_the_features_of_a_full_reload(spark, awkward_dir):
     runs = (segmentation.incremental_weekly_run, segmentation.weekly_audience_run)
     incremental, full = side_by_side(spark, lambda run: run(spark, awkward_dir), runs)

@@ -1,5 +1,6 @@
 """Full loads, refreshes and erasure: what they store, and that they survive stops and replays."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -121,11 +122,12 @@ def test_an_erasure_rewrites_only_the_days_and_tables_that_hold_the_reader(spark
     before = folders()
     erase.erase_users(warehouse, spark.createDataFrame([("dee",)], "user_id string"))
     replaced = before - folders()
-    assert sorted((name, Path(folder).name) for name, folder in replaced) == [
-        ("device_sightings", "target=0"),
-        ("identity_bridge", "target=0"),
-        ("subscriptions_quarantine", "target=1"),
-        ("user_accounts", "target=0"),
+    partitions = [(name, re.sub(r"hash=\d+", "hash", Path(at).name)) for name, at in replaced]
+    assert sorted(partitions) == [
+        ("device_sightings", "key_hash"),
+        ("identity_bridge", "key_hash"),
+        ("subscriptions_quarantine", "key_hash"),
+        ("user_accounts", "key_hash"),
         ("web_events", "event_date=2026-05-01"),
         ("web_events", "event_date=2026-05-07"),
     ]
@@ -227,7 +229,7 @@ def test_erasure_is_all_or_nothing_and_reaches_quarantines(spark, feeds, warehou
     def tables_that_know_ann():
         return [name for name, rows in contents(warehouse).items() if any("ann" in r for r in rows)]
 
-    with stopped_at(monkeypatch, Warehouse, "revise", after_calls=5), pytest.raises(Stop):
+    with stopped_at(monkeypatch, erase, "revise", after_calls=5), pytest.raises(Stop):
         erase.erase_users(warehouse, ann)
     assert contents(warehouse) == before
 

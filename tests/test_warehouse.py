@@ -5,15 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from readerbase.jobs import tenants
 from readerbase.operators.versions import conform
 from readerbase.sources import scratch
-from readerbase.sources import warehouse as warehouse_module
 from readerbase.sources.feeds import Feeds
-from readerbase.sources.files import Storage
 from readerbase.sources.layout import NULL_PARTITION
 from readerbase.sources.schemas import SOCIAL_EVENTS, SUBSCRIPTIONS, WEB_EVENTS
 from readerbase.sources.warehouse import Warehouse
-from tests.support import Stop, frame, may, stopped_at, values
+from tests.support import Stop, frame, may, values
 
 
 def numbers(spark, *pairs):
@@ -69,49 +68,35 @@ def test_appends_keep_stored_files_and_types(spark, warehouse):
     assert values(warehouse.read("a")) == [(1, 1), (2, 1), (3, 2)]
 
 
-def test_events_are_partitioned_from_their_first_row_and_folded_day_by_day(
-    spark, warehouse, monkeypatch
-):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
+def test_appends_never_rewrite_old_days_until_compaction_is_asked_for(spark, warehouse):
     warehouse.append("web_events", hits(spark, 1, 2, None))
-    quiet = [folder for folder in warehouse.folders("web_events") if "05-02" not in folder]
-    assert Path(quiet[0]).name == "event_date=2026-05-01"
-    for folders in (4, 3):
+    assert Path(warehouse.folders("web_events")[0]).name == "event_date=2026-05-01"
+    for _ in range(20):
+        before = warehouse.folders("web_events")
         warehouse.append("web_events", hits(spark, 2))
-        assert len(warehouse.folders("web_events")) == folders
-    assert warehouse.folders("web_events")[:2] == quiet
-    assert warehouse.read("web_events", ["2026-05-02", NULL_PARTITION]).count() == 4
-
-
-def test_folders_and_catalog_reads_stay_bounded_over_a_hundred_batches(
-    spark, warehouse, tmp_path, monkeypatch
-):
-    for batch in range(100):
-        warehouse.append("a", spark.range(batch, batch + 1, 1, 1))
-        assert len(warehouse.folders("a")) <= warehouse_module.MAX_FOLDERS
-    assert sorted(values(warehouse.read("a"), "id")) == [*range(100)]
-    newcomer = Warehouse(spark, str(tmp_path / "warehouse"), warehouse.tenant)
-    with stopped_at(monkeypatch, Storage, "names"):
-        for reader, probes in [(warehouse, 3), (newcomer, 30)]:
-            with stopped_at(monkeypatch, Storage, "exists", after_calls=probes):
-                assert reader.tables() == ["a"]
-
-
-def test_patches_supersede_clear_and_are_folded(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
-    steps = [
-        ([(1, 1), (1, 2), (2, 1)], [], [(1, 1), (1, 2), (2, 1)], 1),
-        ([(1, 3), (3, 1)], [1], [(1, 3), (2, 1), (3, 1)], 2),
-        ([], [2], [(1, 3), (3, 1)], 1),
-        ([(2, 3), (1, 5)], [3], [(1, 5), (2, 3)], 2),
-    ]
-    for patch, cleared, table, folders in steps:
-        keys = numbers(spark, *((key, 0) for key in cleared))
-        warehouse.patch("a", numbers(spark, *patch), ["id"], keys)
-        assert (values(warehouse.read("a")), len(warehouse.folders("a"))) == (table, folders)
-    wanted = numbers(spark, (1, 3), (3, 1))
-    assert values(warehouse.lookup("a", wanted.select("id"))) == [(1, 5)]
-    assert values(warehouse.lookup("a", wanted.select("value"))) == [(2, 3)]
+        assert warehouse.folders("web_events")[:-1] == before
+    assert warehouse.read("web_events", ["2026-05-02", NULL_PARTITION]).count() == 22
+    rows = values(warehouse.read("web_events"))
+    tenants.compact(warehouse, "web_events")
+    assert len(warehouse.folders("web_events")) == 3
+    assert values(warehouse.read("web_events")) == rows
+
+
+def test_an_overwrite_replaces_or_empties_the_named_partitions_only(spark, warehouse):
+    warehouse.append("web_events", hits(spark, 1, 2, 3, None))
+    warehouse.append("web_events", hits(spark, 2))
+    warehouse.overwrite("web_events", hits(spark, 2, 2, 2), ["2026-05-02", NULL_PARTITION])
+    days = [day.day for day in values(warehouse.read("web_events"), "event_date")]
+    assert days == [1, 2, 2, 2, 3] and len(warehouse.superseded_folders()) == 3
+    with pytest.raises(ValueError, match="2026-05-09"):
+        warehouse.overwrite("web_events", hits(spark, 9), ["2026-05-02"])
+
+
+def test_a_tenant_keeps_its_first_number_of_key_partitions(spark, tmp_path):
+    first, later = (Warehouse(spark, str(tmp_path), key_partitions=number) for number in (3, 50))
+    first.set_note("created", True)
+    later.replace("commerce_totals", spark.range(99).selectExpr("string(id) AS user_id"))
+    assert later.key_partitions == len(later.read("commerce_totals").inputFiles()) == 3
 
 
 def test_staged_results_are_released_once_the_block_has_published(spark, warehouse):
@@ -127,10 +112,10 @@ def test_adopted_data_is_never_changed(spark, warehouse, awkward_dir):
     feeds = Feeds(spark, awkward_dir)
     path, rows = feeds.path(SOCIAL_EVENTS), feeds.raw(SOCIAL_EVENTS)
     original = Path(path).read_bytes()
-    warehouse.adopt(SOCIAL_EVENTS, path)
+    tenants.adopt(warehouse, SOCIAL_EVENTS, path)
     warehouse.append(SOCIAL_EVENTS.name, rows)
     assert warehouse.read(SOCIAL_EVENTS.name).count() == 2 * rows.count()
-    warehouse.patch(SOCIAL_EVENTS.name, rows.distinct(), [SOCIAL_EVENTS.key])
+    warehouse.replace(SOCIAL_EVENTS.name, rows.distinct())
     assert warehouse.read(SOCIAL_EVENTS.name).count() == rows.distinct().count()
     assert Path(path).read_bytes() == original
 
@@ -146,7 +131,7 @@ def test_superseded_folders_spare_snapshots_and_writes_in_progress(spark, wareho
     with warehouse.atomic():
         warehouse.replace("b", numbers(spark, (3, 3)))
         onlooker = Warehouse(spark, str(tmp_path / "warehouse"), warehouse.tenant)
-        assert onlooker.superseded_folders() == [str(Path(old).parent)]
+        assert onlooker.superseded_folders() == [old]
 
 
 @pytest.mark.parametrize("tenant", ["", "../other", "a/b", "*"])
