@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.functions import first_match, literals
 from readerbase.modeling import backtest
-from readerbase.operators import activation, recommendations, sampling
+from readerbase.operators import activation, micro_segments, recommendations, sampling
 from readerbase.operators.frames import project
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import (
@@ -47,6 +47,13 @@ def persona_batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return activation.lookup_personas(feeds.raw(USER_REQUESTS), feeds.raw(PRIOR_STORE))
 
 
+def discover_micro_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of persona, interests, newsletters and demographics that 0.5% share."""
+    feeds = Feeds(spark, data_dir)
+    store, accounts = feeds.raw(PRIOR_STORE), feeds.current(USER_ACCOUNTS, "user_id")
+    return micro_segments.closed_segments(micro_segments.reader_traits(store, accounts))
+
+
 def advertiser_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sports readers aged 18 to 34 who accept push messages and are likely enough to subscribe."""
     feeds = Feeds(spark, data_dir)
