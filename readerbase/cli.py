@@ -12,12 +12,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readerbase.jobs import erase, features, identity, refresh, segment, select, tenants
+from readerbase.jobs import erase, features, history, identity, refresh, segment, select, tenants
 from readerbase.jobs.ingest import ingest_export
 from readerbase.jobs.load import load_increment, load_sources
+from readerbase.jobs.records import READER_RECORDS, export_records
 from readerbase.jobs.weekly import WeeklyRun
-from readerbase.operators import validation
+from readerbase.operators import micro_segments, upsell, validation
 from readerbase.operators.frames import aggregate
+from readerbase.operators.timelines import persona_spells
 from readerbase.plans import all_queries
 from readerbase.session import session_builder
 from readerbase.settings import Settings
@@ -29,6 +31,7 @@ from readerbase.sources.store_schema import FEATURE_STORE, MODEL_RUNS
 from readerbase.sources.warehouse import DEFAULT_TENANT, Warehouse
 from readerbase.streaming import jobs as streams
 from readerbase.streaming.file_stream import FileStream
+from readerbase.streaming.offers import trigger_offers
 from readerbase.streaming.validated import ingest_validated
 
 log = logging.getLogger("readerbase")
@@ -39,6 +42,8 @@ STREAMS: dict[str, Callable[[FileStream, Settings], DataFrame]] = {
     "events": lambda stream, _: streams.ingest_events(stream),
     "bridge": lambda stream, _: streams.maintain_bridge(stream),
     "visits": lambda stream, settings: streams.maintain_visits(stream, settings.sources),
+    "web-features": lambda stream, _: streams.maintain_web_profiles(stream),
+    "upsell": lambda stream, settings: _trigger_offers(stream, settings),
     "commerce": lambda stream, _: streams.maintain_commerce_features(stream),
     "subscriptions": lambda stream, settings: streams.maintain_subscription_features(
         stream, settings.as_of
@@ -59,7 +64,8 @@ class Commands:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, self.options.tenant)
+        key_partitions = vars(self.options).get("key_partitions")
+        return Warehouse(self.spark, self.options.warehouse, self.options.tenant, key_partitions)
 
     @cached_property
     def feeds(self) -> Feeds:
@@ -72,6 +78,19 @@ class Commands:
         settings = Settings.from_toml(text, as_of=date.today())
         return replace(settings, as_of=self.options.as_of or settings.as_of)
 
+    @cached_property
+    def readers(self) -> DataFrame:
+        return self.spark.createDataFrame([*zip(self.options.users)], "user_id string")
+
+    def provision(self) -> DataFrame:
+        """Create the tenant's ten tables, open to SQL by name. Existing ones keep their rows."""
+        return tenants.inventory(self.spark, tenants.provision(self.warehouse, self.options.prefix))
+
+    def sql(self) -> DataFrame:
+        """Run a statement over the tables of a provisioned tenant."""
+        self.warehouse.register()
+        return self.spark.sql(self.options.statement)
+
     def adopt(self) -> None:
         """Start a table from existing Parquet data, such as last week's feature store."""
         tenants.adopt(self.warehouse, ADOPTABLE[self.options.table], self.options.path)
@@ -114,7 +133,7 @@ class Commands:
         """Build and validate fresh features, and upsert them into the store."""
         with self.warehouse.atomic():
             fresh = features.build_features(self.warehouse, self.settings)
-            stored = features.store_features(self.warehouse, fresh)
+            stored = features.store_features(self.warehouse, fresh, self.options.truncate)
         return aggregate(stored, "action", users="count(*)")
 
     def validate(self) -> None:
@@ -142,11 +161,30 @@ class Commands:
     def timeline(self) -> DataFrame | None:
         """Extract some readers' web activity for a range of days."""
         options = self.options
-        readers = self.spark.createDataFrame([(user,) for user in options.users], "user_id string")
-        events = identity.read_timelines(self.warehouse, readers, options.first, options.last)
+        events = identity.read_timelines(self.warehouse, self.readers, options.first, options.last)
         ordered = events.orderBy("user_id", "position")
         return ordered.write.parquet(options.output) if options.output else ordered
 
+    def export_records(self) -> None:
+        """Export everything that is held on some readers and their devices, and print where."""
+        export_records(self.warehouse, self.readers)
+        print(*self.warehouse.folders(READER_RECORDS), sep="\n")
+
+    def backfill_history(self) -> DataFrame:
+        """Write monthly snapshots of features and personas, and each reader's persona spells."""
+        options, warehouse = self.options, self.warehouse
+        months = (options.first, options.last, self.settings, options.redo)
+        snapshots = history.backfill_snapshots(self.feeds, warehouse, *months)
+        spells = warehouse.replace("persona_spells", persona_spells(snapshots))
+        return aggregate(spells, "previous_label", "persona_label", moves="count(*)")
+
+    def micro_segments(self) -> DataFrame:
+        """Store the combinations of traits that many readers share, and show the most telling."""
+        store, accounts = map(self.warehouse.read, (FEATURE_STORE.name, schemas.USER_ACCOUNTS.name))
+        traits = micro_segments.reader_traits(store, accounts)
+        found = micro_segments.closed_segments(traits, self.options.min_share)
+        return self.warehouse.replace("micro_segments", found).orderBy("lift", ascending=False)
+
     def segment(self) -> DataFrame:
         """Fit a model on the stored features and publish its results; fail if it is held back."""
         settings = select.with_selected_model(self.warehouse, self.settings)
@@ -188,6 +226,18 @@ class Commands:
         return aggregate(results, "persona_label", users="count(*)")
 
 
+def _trigger_offers(stream: FileStream, settings: Settings) -> DataFrame:
+    """A validated stream keeps the replaced versions that say who was paying in the past."""
+    warehouse, table = stream.warehouse, schemas.SUBSCRIPTIONS
+    versions = warehouse.read(table.name)
+    if (refused := warehouse.find(table.quarantine)) is not None:
+        replaced = refused.where("reason = 'superseded'")
+        versions = versions.unionByName(replaced.select(table.columns))
+    store, accounts = map(warehouse.read, (FEATURE_STORE.name, schemas.USER_ACCOUNTS.name))
+    prospects = upsell.prospects(store, accounts, versions, settings.upsell)
+    return trigger_offers(stream, prospects, settings.upsell)
+
+
 def build_parser() -> argparse.ArgumentParser:
     tenant = argparse.ArgumentParser(add_help=False)
     tenant.add_argument("--warehouse", required=True, help="root folder of all tenants' tables")
@@ -197,6 +247,9 @@ def build_parser() -> argparse.ArgumentParser:
     feeds = argparse.ArgumentParser(add_help=False)
     feeds.add_argument("--feeds", required=True, help="folder of the delivered feeds")
     feeds.add_argument("--format", choices=FEED_FORMATS, default="parquet")
+    days = argparse.ArgumentParser(add_help=False)
+    days.add_argument("--first", type=date.fromisoformat, required=True)
+    days.add_argument("--last", type=date.fromisoformat, required=True)
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder in which the files arrive")
 
@@ -209,6 +262,10 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(method=method)
         return sub
 
+    provision = command(Commands.provision, tenant)
+    provision.add_argument("--prefix", default="", help="put before the tenant's name in SQL")
+    provision.add_argument("--key-partitions", type=int, help="for a new tenant's keyed tables")
+    command(Commands.sql, tenant).add_argument("statement")
     adopt = command(Commands.adopt, tenant)
     adopt.add_argument("table", choices=ADOPTABLE)
     adopt.add_argument("path")
@@ -226,16 +283,23 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.erase, tenant, feeds).add_argument(
         "--everywhere", action="store_true", help="delete the users' rows from every table"
     )
-    command(Commands.build_features, tenant)
+    command(Commands.build_features, tenant).add_argument(
+        "--truncate", action="store_true", help="empty the store first, model results included"
+    )
     command(Commands.validate, tenant)
     command(Commands.discover_k, tenant)
     command(Commands.select_model, tenant)
     command(Commands.deploy_model, tenant)
-    timeline = command(Commands.timeline, tenant)
+    timeline = command(Commands.timeline, tenant, days)
     timeline.add_argument("users", nargs="+")
-    timeline.add_argument("--first", type=date.fromisoformat, required=True)
-    timeline.add_argument("--last", type=date.fromisoformat, required=True)
     timeline.add_argument("--output", help="write all events to this new folder")
+    command(Commands.export_records, tenant).add_argument("users", nargs="+")
+    command(Commands.backfill_history, tenant, feeds, days).add_argument(
+        "--redo", action="store_true", help="build the months that are done again"
+    )
+    command(Commands.micro_segments, tenant).add_argument(
+        "--min-share", type=float, default=micro_segments.MIN_SHARE
+    )
     command(Commands.segment, tenant)
     command(Commands.rescore, tenant).add_argument("run_id", type=int)
     command(Commands.export_cache, tenant)

@@ -12,12 +12,15 @@ from readerbase.jobs.erasures import record_erasure, without_erased
 from readerbase.jobs.identity import DEVICE_SIGHTINGS, STITCHED_EVENTS
 from readerbase.jobs.ingest import REJECTED_LINES
 from readerbase.jobs.merges import revise
+from readerbase.jobs.records import READER_RECORDS
 from readerbase.jobs.segment import PERSONA_CACHE
+from readerbase.jobs.web_profiles import PROFILE_TABLES, report_events
 from readerbase.operators.frames import aggregate, assign, from_records, project, union_all
 from readerbase.operators.joins import Selection, flag_members
 from readerbase.session import side_by_side
 from readerbase.sources.schemas import FEEDS, IDENTITY_BRIDGE, WEB_EVENTS
 from readerbase.sources.warehouse import Warehouse
+from readerbase.streaming.offers import UPSELL_SIGNALS, UPSELL_TRIGGERS
 
 # The tables whose rows stay, unlinked, when their account goes, and those whose rows go with it.
 UNLINKED_TABLES = (
@@ -31,6 +34,10 @@ CASCADED_TABLES = (
     IDENTITY_BRIDGE.name,
     REJECTED_LINES,
     PERSONA_CACHE,
+    READER_RECORDS,
+    UPSELL_SIGNALS,
+    UPSELL_TRIGGERS,
+    *PROFILE_TABLES,
 )
 # Landed rows wait for the next full load, so they are treated like rows that are yet to arrive.
 _LANDED_TABLES = {name: feed for feed in FEEDS for name in (feed.landed, feed.landed_quarantine)}
@@ -59,20 +66,22 @@ def erase_users(warehouse: Warehouse, users: DataFrame, purge: Sequence[str] = (
             return assign(flagged, user_id="if(is_erased, NULL, user_id)").select(*rows.columns)
         return flagged.where("NOT is_erased").select(*rows.columns)
 
-    def erase_from(name: str) -> tuple[DataFrame, DataFrame]:
-        rows = warehouse.read(name)
-        if name in (*UNLINKED_TABLES, *CASCADED_TABLES, *_LANDED_TABLES, *purge):
-            revise(warehouse, name, leaving, partial(without_users, name))
-        return rows, warehouse.read(name)
+    def erase_from(name: str) -> DataFrame:
+        return revise(warehouse, name, leaving, partial(without_users, name))
 
     with warehouse.atomic():
-        known = sorted({*warehouse.tables(), *purge})
+        known, revision = sorted({*warehouse.tables(), *purge}), warehouse.revision(WEB_EVENTS.name)
         names = [name for name in known if "user_id" in warehouse.columns(name)]
+        before = {name: warehouse.read(name) for name in names}
         erased = warehouse.stage(users.where("user_id IS NOT NULL").select("user_id").distinct())
         leaving = Selection(erased)
         record_erasure(warehouse, erased, keep_unlinked=WEB_EVENTS.name not in purge)
-        states = dict(zip(names, side_by_side(warehouse.spark, erase_from, names)))
-    before, after = ({name: both[side] for name, both in states.items()} for side in (0, 1))
+        reached = sorted({*UNLINKED_TABLES, *CASCADED_TABLES, *_LANDED_TABLES, *purge} & {*names})
+        theirs = dict(zip(reached, side_by_side(warehouse.spark, erase_from, reached)))
+        if (events := theirs.get(WEB_EVENTS.name)) is not None:
+            # Their profiles are gone, and whatever stays of their events is now signed out.
+            report_events(warehouse, revision, added=without_users(WEB_EVENTS.name, events))
+        after = {name: warehouse.read(name) for name in names}
     return _compare(warehouse, before, after)
 
 

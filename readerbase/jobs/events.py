@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from readerbase.functions import literal
 from readerbase.jobs.erasures import without_erased
 from readerbase.jobs.identity import correct_bridge
+from readerbase.jobs.web_profiles import report_events
 from readerbase.operators.frames import union_all
 from readerbase.settings import SourceSettings
 from readerbase.sources.layout import DATE_LAYOUTS, Extent
@@ -42,10 +43,22 @@ def new_events(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFram
     return extent.gather(without_erased(warehouse, new, table), drop_copies=True)
 
 
+def store(
+    warehouse: Warehouse, table: Table, events: DataFrame, also_to: Sequence[str] = ()
+) -> Appended:
+    """Append new events, and report those of the web to the readers' profiles."""
+    with warehouse.atomic():
+        revision = warehouse.revision(table.name)
+        appended = warehouse.append(table.name, events, also_to)
+        if table is WEB_EVENTS and appended.row_count:
+            report_events(warehouse, revision, appended.read())
+    return appended
+
+
 def store_landed(warehouse: Warehouse, table: Table, events: DataFrame) -> Appended:
     """Append events that came by file or stream, noting them so that a full load keeps them."""
     with warehouse.atomic():
-        appended = warehouse.append(table.name, events, also_to=[table.landed])
+        appended = store(warehouse, table, events, also_to=[table.landed])
         if table is WEB_EVENTS and appended.row_count and warehouse.has(IDENTITY_BRIDGE.name):
             correct_bridge(warehouse, appended.read())
     return appended

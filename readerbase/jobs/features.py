@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from readerbase.jobs import events
+from readerbase.jobs.identity import rebuild_bridge
 from readerbase.jobs.merges import upsert_rows
+from readerbase.jobs.web_profiles import update_profiles
 from readerbase.operators import identity, validation
 from readerbase.operators.feature_store import FEATURE_INPUTS, build_feature_store, upsert_features
 from readerbase.settings import DEFAULTS, QualitySettings, Settings
@@ -24,6 +27,9 @@ FRESH_FEATURES = "fresh_features"
 def build_features(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
     """Stitch the loaded sources to their accounts and write one row of features per account.
 
+    For a tenant that loads incrementally, the web features come from its updated profiles and no
+    stored event is read.
+
     Raises ``QualityGateError``, publishing nothing, if the rows do not match the accounts in number
     or a feature is too often null.
     """
@@ -36,7 +42,9 @@ def build_features(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
             DEMOGRAPHICS: identity.stitch_demographics(sources[DEMOGRAPHICS], accounts),
         }
     with warehouse.atomic():
-        fresh = warehouse.replace(FRESH_FEATURES, build_feature_store(sources, settings))
+        from_profiles = settings.sources.incremental and settings.sources.stitch
+        web = update_profiles(warehouse) if from_profiles else None
+        fresh = warehouse.replace(FRESH_FEATURES, build_feature_store(sources, settings, web))
         counts = validation.table_row_counts({USER_ACCOUNTS.name: accounts, FRESH_FEATURES: fresh})
         sizes = validation.size_checks(counts, FRESH_FEATURES, targets={}, tolerance=0)
         filled = validation.completeness_checks(fresh, minimum=settings.quality.min_completeness)
@@ -44,13 +52,27 @@ def build_features(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
     return fresh
 
 
-def store_features(warehouse: Warehouse, fresh: DataFrame) -> DataFrame:
+def apply_web_delivery(warehouse: Warehouse, batch: DataFrame, delivery: int | None = None) -> None:
+    """Store a delivery's new web events on trust, and update the bridge and the web profiles.
+
+    All of it is published together, and a delivery that comes again changes no table.
+    """
+    with warehouse.atomic():
+        events.store_landed(warehouse, WEB_EVENTS, events.new_events(warehouse, WEB_EVENTS, batch))
+        if not warehouse.has(IDENTITY_BRIDGE.name):
+            rebuild_bridge(warehouse, warehouse.read(WEB_EVENTS.name))
+        update_profiles(warehouse, delivery)
+
+
+def store_features(warehouse: Warehouse, fresh: DataFrame, truncate: bool = False) -> DataFrame:
     """Upsert ``fresh`` features into the store. Returns the store with each row's ``action``.
 
     Creation times, model columns and other readers' rows stay, and only the partitions that hold a
-    fresh row are rewritten.
+    fresh row are rewritten. With ``truncate`` the store is emptied first.
     """
     with warehouse.atomic():
+        if truncate:
+            warehouse.drop(FEATURE_STORE.name)
         warehouse.create(FEATURE_STORE)
         return upsert_rows(warehouse, FEATURE_STORE.name, fresh, upsert_features)()
 

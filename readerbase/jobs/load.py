@@ -17,6 +17,7 @@ from readerbase.jobs import events
 from readerbase.jobs.erasures import held_rows, without_erased
 from readerbase.jobs.identity import correct_bridge, rebuild_bridge
 from readerbase.jobs.merges import revise
+from readerbase.jobs.web_profiles import report_events
 from readerbase.operators.constraints import flag_conflicts, screen_rows, strangers_in
 from readerbase.operators.frames import aggregate, project, union_all
 from readerbase.operators.joins import Selection, flag_members
@@ -140,7 +141,7 @@ def replace_screened(warehouse: Warehouse, table: Table, versions: DataFrame) ->
 
 def _add_events(warehouse: Warehouse, table: Table, batch: DataFrame, turnover: _Turnover) -> None:
     """Append the batch's unseen events, and check again those whose account came or went."""
-    layout = DATE_LAYOUTS[table.name]
+    layout, revision = DATE_LAYOUTS[table.name], warehouse.revision(table.name)
     extent = layout.measure(batch)
     new = events.unseen(warehouse, batch, extent, [table.name, table.quarantine])
     moves = {table.quarantine: turnover.admitted, table.name: turnover.withdrawn}
@@ -156,6 +157,7 @@ def _add_events(warehouse: Warehouse, table: Table, batch: DataFrame, turnover:
     events.advance_mark(warehouse, table, batch)
     if table is WEB_EVENTS:
         correct_bridge(warehouse, loaded.read(), turnover.withdrawn)
+        report_events(warehouse, revision, loaded.read(), removed=moved.get(table.name))
 
 
 def _take_out(warehouse: Warehouse, name: str, users: Selection) -> DataFrame:

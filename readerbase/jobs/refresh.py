@@ -122,7 +122,7 @@ def append_new_events(
     """
     with warehouse.atomic():
         batch = events.since_mark(warehouse, table, feed, settings)
-        added = warehouse.append(table.name, events.new_events(warehouse, table, batch))
+        added = events.store(warehouse, table, events.new_events(warehouse, table, batch))
         events.advance_mark(warehouse, table, batch)
     return added
 

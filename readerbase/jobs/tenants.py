@@ -2,11 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from readerbase.jobs.web_profiles import report_events
 from readerbase.sources.layout import DATE_LAYOUTS
-from readerbase.sources.schemas import Table
-from readerbase.sources.warehouse import Warehouse
+from readerbase.sources.schemas import FEEDS, IDENTITY_BRIDGE, WEB_EVENTS, Table
+from readerbase.sources.store_schema import FEATURE_STORE
+from readerbase.sources.warehouse import SQL_NAMES, Warehouse
+
+TENANT_TABLES = (*FEEDS, IDENTITY_BRIDGE, FEATURE_STORE)
+
+
+def provision(warehouse: Warehouse, prefix: str = "") -> str:
+    """Create the tenant's ten tables and their SQL namespace, and return its name.
+
+    That is the ``prefix`` and the tenant's name. Tables that exist keep their rows. From now on
+    ``<namespace>.<table>`` shows whatever a job has last published. A namespace that belongs to
+    anybody else is refused.
+    """
+    namespace = f"{prefix}{warehouse.tenant}".replace("-", "_").lower()
+    with warehouse.atomic():
+        for table in TENANT_TABLES:
+            warehouse.create(table)
+        names = [table.name for table in TENANT_TABLES]
+        warehouse.set_note(SQL_NAMES, {"namespace": namespace, "tables": names})
+    return namespace
+
+
+def inventory(spark: SparkSession, namespace: str) -> DataFrame:
+    """What plain SQL sees in each table of a namespace now: rows, users and the latest arrival."""
+    # A row of nothing keeps an empty table in the report.
+    rows = " UNION ALL ".join(
+        f"SELECT '{table.name}', user_id, 1,"
+        f" {'last_seen_at' if table is IDENTITY_BRIDGE else 'created_at'}"
+        f" FROM `{namespace}`.{table.name} UNION ALL SELECT '{table.name}', NULL, 0, NULL"
+        for table in TENANT_TABLES
+    )
+    return spark.sql(f"""
+        SELECT table_name, sum(held) AS row_count, count(DISTINCT user_id) AS users,
+            sum(if(user_id IS NULL, held, 0)) AS anonymous_rows, max(seen_at) AS latest_at
+        FROM ({rows}) AS stored(table_name, user_id, held, seen_at)
+        GROUP BY table_name
+    """)
 
 
 def adopt(warehouse: Warehouse, table: Table, path: str) -> None:
@@ -16,7 +53,10 @@ def adopt(warehouse: Warehouse, table: Table, path: str) -> None:
 
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite a table as one folder of well-sized files. No job does this unasked."""
-    _lay_out(warehouse, table, warehouse.read(table))
+    with warehouse.atomic():
+        revision = warehouse.revision(WEB_EVENTS.name)
+        _lay_out(warehouse, table, warehouse.read(table))
+        report_events(warehouse, revision)
 
 
 def _lay_out(warehouse: Warehouse, table: str, rows: DataFrame) -> None:

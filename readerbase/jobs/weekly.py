@@ -67,7 +67,7 @@ class WeeklyRun:
     def build_features(self) -> None:
         """Stitch, build, validate and upsert the features, keeping the old store to compare."""
         fresh = features.build_features(self.warehouse, self.settings)
-        if self.warehouse.has(FEATURE_STORE.name):
+        if self.warehouse.has(FEATURE_STORE.name) and self.warehouse.folders(FEATURE_STORE.name):
             self.warehouse.snapshot(FEATURE_STORE.name, PREVIOUS_STORE)
         features.store_features(self.warehouse, fresh)
 

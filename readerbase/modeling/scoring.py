@@ -6,6 +6,7 @@ A reader's results depend only on their own row and the model, so nothing here s
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -59,11 +60,14 @@ class Scorer:
         """Every reader's unrounded propensity to subscribe, to churn and to buy."""
         return project(self._measured(store), "user_id", **self._propensities())
 
-    def model_columns(self, store: DataFrame, cluster_id: Column | None = None) -> DataFrame:
+    def model_columns(
+        self, store: DataFrame, cluster_id: Column | None = None, beside: Sequence[str] = ()
+    ) -> DataFrame:
         """``user_id``, ``is_cold_start`` and the store's ten model columns, for every reader.
 
         ``cluster_id`` places the readers where that is not simply by the nearest centroid. Those
         with too few sessions get no cluster and a cold-start label, but are scored like the rest.
+        Other columns of the store can be kept ``beside`` these.
         """
         rows = self._measured(store)
         if cluster_id is None:
@@ -79,6 +83,7 @@ class Scorer:
         return project(
             _weighed(rows),
             "user_id",
+            *beside,
             "is_cold_start",
             persona_label=f"if(is_cold_start, {cold_label}, {self._persona_of_cluster()})",
             cluster_id="cluster_id",

@@ -39,17 +39,17 @@ FEATURE_INPUTS = {
 
 
 def build_feature_store(
-    sources: Mapping[Table, DataFrame], settings: Settings = DEFAULTS
+    sources: Mapping[Table, DataFrame], settings: Settings = DEFAULTS, web: DataFrame | None = None
 ) -> DataFrame:
     """One row per account, from sources that have one row per primary key.
 
     Each source is reduced to one row per user before it is joined, so the joins have no skew and
     reuse the partitioning of the aggregates. A source that does not know a reader gives zeros.
-    The model columns are null.
+    The model columns are null. Ready ``web`` profiles take the place of the web events.
     """
     readers = project(sources[USER_ACCOUNTS], "user_id", signed_up="date(created_at)")
     for per_reader in (
-        features.web_profile(sources[WEB_EVENTS]),
+        features.web_profile(sources[WEB_EVENTS]) if web is None else web,
         features.subscription_features(sources[SUBSCRIPTIONS], settings.as_of),
         features.newsletter_features(sources[NEWSLETTER], settings.sources),
         features.social_features(sources[SOCIAL_EVENTS]),

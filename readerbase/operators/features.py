@@ -40,6 +40,12 @@ SOCIAL_ACTIONS = {
 }
 
 _COMMERCE_SUMS = {name: f"sum({name})" for name in ("clicks", "sales", "revenue")}
+_WEB_COUNTS = {
+    "events": "count(*)",
+    "engagement_msec": "sum(engagement_time_msec)",
+    "on_mobile": "count_if(device_category = 'mobile')",
+    "on_desktop": "count_if(device_category = 'desktop')",
+}
 _SECTION_COUNTS = {f"in_{name}": f"count_if(page_category = '{name}')" for name in SECTIONS}
 _SECTION_SHARES = {f"ratio_{name}": ratio(f"in_{name}", "events", RATE) for name in SECTIONS}
 
@@ -61,6 +67,10 @@ _WEB_BEHAVIOUR = {
     "desktop_ratio": ratio("on_desktop", "events", RATE),
     "last_event_date": "last_day",
 }
+# The additive counts behind a reader's web profile, and its features as expressions over their sums
+# and over ``sessions``, ``bounced_sessions``, ``days`` and ``last_day``.
+PROFILE_COUNTS = _WEB_COUNTS | _SECTION_COUNTS
+WEB_PROFILE = _WEB_BEHAVIOUR | _SECTION_SHARES
 
 
 def web_features(events: DataFrame) -> DataFrame:
@@ -82,7 +92,7 @@ def content_affinity(events: DataFrame) -> DataFrame:
 def web_profile(events: DataFrame) -> DataFrame:
     """``web_features`` and ``content_affinity`` from one pass over the events."""
     totals = _web_totals(events, **_SECTION_COUNTS)
-    return project(totals, "user_id", **_WEB_BEHAVIOUR, **_SECTION_SHARES)
+    return project(totals, "user_id", **WEB_PROFILE)
 
 
 def stitching_gains(stitched: DataFrame) -> DataFrame:
@@ -104,13 +114,7 @@ def _web_totals(
     Events are grouped by (user, session) and by (user, day) in one step, and those groups are then
     counted. A very active account is thus spread over many tasks and no set of ids is collected.
     """
-    counts = {
-        "events": "count(*)",
-        "engagement_msec": "sum(engagement_time_msec)",
-        "on_mobile": "count_if(device_category = 'mobile')",
-        "on_desktop": "count_if(device_category = 'desktop')",
-        **extra_counts,
-    }
+    counts = _WEB_COUNTS | extra_counts
     traits = {"bounced": "bool_or(is_bounce)", **(session_traits or {})}
     measures = named({**counts, **traits, "is_day": "grouping(session_id) = 1"})
     sets = [("user_id", "session_id"), ("user_id", "event_date")]

@@ -91,10 +91,10 @@ def extend_bridge(bridge: DataFrame, new_events: DataFrame) -> DataFrame:
     return merged.where("user_id IS NOT NULL").selectExpr(*IDENTITY_BRIDGE.columns, "action")
 
 
-def stitch_events(events: DataFrame, bridge: DataFrame) -> DataFrame:
+def stitch_events(events: DataFrame, bridge: DataFrame, spread_by: str = "event_id") -> DataFrame:
     """Give signed-out events to the owner of their device."""
     owners = project(bridge, match_on="user_pseudo_id", owner_id="user_id", owners="1")
-    return _fill_user(events, "user_pseudo_id", owners, spread_by="event_id")
+    return _fill_user(events, "user_pseudo_id", owners, spread_by)
 
 
 def stitch_newsletter(profiles: DataFrame, accounts: DataFrame) -> DataFrame:

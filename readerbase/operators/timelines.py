@@ -1,9 +1,10 @@
-"""Readers' web activity in the order it happened."""
+"""Readers' web activity and personas in the order they happened."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from readerbase.operators.frames import project
 from readerbase.operators.identity import stitch_events
 from readerbase.operators.joins import flag_members
 from readerbase.operators.ranking import rank_within
@@ -30,3 +31,31 @@ def timelines(events: DataFrame, bridge: DataFrame, readers: DataFrame) -> DataF
     shown = theirs.select("event_id", "user_id", *TIMELINE_COLUMNS)
     ranked = rank_within(shown, "user_id", ["event_timestamp", "event_id"])
     return ranked.selectExpr("event_id", "user_id", "rank AS position", *TIMELINE_COLUMNS)
+
+
+def persona_spells(snapshots: DataFrame) -> DataFrame:
+    """One row for each series of a reader's successive ``snapshots`` that have one persona.
+
+    A spell is valid to the start of the next, or to null. Its run and features are those at its
+    start. A reader has one row per snapshot, so no window outgrows the calendar.
+    """
+    in_order = "OVER (PARTITION BY user_id ORDER BY snapshot_date)"
+    numbered = project(
+        snapshots,
+        "*",
+        previous_label=f"lag(persona_label) {in_order}",
+        place=f"row_number() {in_order}",
+        places="count(*) OVER (PARTITION BY user_id)",
+    )
+    return numbered.where("place = 1 OR persona_label <> previous_label").selectExpr(
+        "user_id",
+        "snapshot_date AS valid_from",
+        f"lead(snapshot_date) {in_order} AS valid_to",
+        "persona_label",
+        "previous_label",
+        f"int(coalesce(lead(place) {in_order}, places + 1) - place) AS snapshots",
+        "run_id",
+        "total_sessions",
+        "days_since_last_visit",
+        "has_subscription",
+    )

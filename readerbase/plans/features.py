@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from readerbase.jobs.features import store_features
+from readerbase.functions import first_match, literal
+from readerbase.jobs.features import apply_web_delivery, store_features
+from readerbase.jobs.web_profiles import CHANGE_LOG
 from readerbase.operators import feature_store, features, sessions
 from readerbase.plans.trial import trial_warehouse
+from readerbase.settings import DEFAULTS
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import (
     AFFILIATE_CLICKS,
@@ -16,6 +21,10 @@ from readerbase.sources.schemas import (
     SUBSCRIPTIONS,
     WEB_EVENTS,
 )
+from readerbase.sources.warehouse import Warehouse
+
+# The history is the first delivery, and each of these Mondays starts another.
+DELIVERY_STARTS = tuple(DEFAULTS.run_time - timedelta(weeks=back) for back in (4, 3, 2, 1, 0))
 
 
 def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +45,16 @@ def web_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.web_features(Feeds(spark, data_dir).current(WEB_EVENTS, *features.WEB_INPUTS))
 
 
+def update_web_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each weekly delivery changed readers' stitched web features, kept without a recount."""
+    feed, warehouse = Feeds(spark, data_dir).raw(WEB_EVENTS), Warehouse.scratch(spark)
+    ends = [(f"created_at < {literal(end)}", number) for number, end in enumerate(DELIVERY_STARTS)]
+    for delivery in range(len(ends) + 1):
+        batch = feed.where(f"{first_match(ends, len(ends))} = {delivery}")
+        apply_web_delivery(warehouse, batch, delivery)
+    return warehouse.read(CHANGE_LOG)
+
+
 def content_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each reader's activity in the eight content sections."""
     events = Feeds(spark, data_dir).current(WEB_EVENTS, *features.AFFINITY_INPUTS)

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.functions import literal
-from readerbase.jobs import erase, refresh
+from readerbase.jobs import erase, refresh, tenants
+from readerbase.jobs.features import build_features, store_features
 from readerbase.jobs.identity import DEVICE_SIGHTINGS, rebuild_bridge
 from readerbase.jobs.ingest import ingest_export
 from readerbase.jobs.load import load_increment, load_sources, reload_tables
+from readerbase.jobs.records import export_records
 from readerbase.operators.frames import union_all
-from readerbase.plans.trial import deliveries, warehouse_with
+from readerbase.plans.trial import PREVIOUS_RUN, WeeklyDelivery, deliveries, warehouse_with
 from readerbase.session import side_by_side
+from readerbase.settings import DEFAULTS, Settings
 from readerbase.sources import schemas
 from readerbase.sources.exports import AFFILIATE_EXPORT, WEB_EXPORT, Export
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.landing import EXPORT_LINES, land_archive, read_lines
 from readerbase.sources.scratch import materialize, new_folder
 from readerbase.sources.store_schema import PRIOR_STORE
-from readerbase.sources.warehouse import Warehouse
+from readerbase.sources.warehouse import DEFAULT_TENANT, Warehouse
 
+TRIAL_TENANTS = (DEFAULT_TENANT, "second")
 _AUDIT_TIMES = ("created_at", "updated_at")
 
 
@@ -145,6 +152,50 @@ def erasure_safe_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return erase.audit(states, requested)
 
 
+def provision_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL sees of two tenants when new, when loaded as of last week, and when one reloads."""
+    root, prefix = new_folder(spark, "warehouse"), f"trial_{uuid4().hex[:8]}_"
+    both = [Warehouse(spark, root, tenant) for tenant in TRIAL_TENANTS]
+    namespaces = {warehouse.tenant: tenants.provision(warehouse, prefix) for warehouse in both}
+
+    def fill(feeds: Feeds, as_of: date, warehouse: Warehouse) -> None:
+        settings = Settings(as_of, sources=replace(DEFAULTS.sources, stitch=False))
+        with warehouse.atomic():
+            reload_tables(feeds, warehouse, truncate=True)
+            store_features(warehouse, build_features(warehouse, settings), truncate=True)
+
+    def figures(stage: str) -> DataFrame:
+        return union_all(
+            tenants.inventory(spark, namespace).selectExpr(
+                f"{literal(stage)} AS stage", f"{literal(tenant)} AS tenant", "*"
+            )
+            for tenant, namespace in namespaces.items()
+        )
+
+    created, last_week = figures("created"), WeeklyDelivery(spark, data_dir, latest=False)
+    side_by_side(spark, partial(fill, last_week, PREVIOUS_RUN.date()), both)
+    loaded = figures("loaded")
+    fill(Feeds(spark, data_dir), DEFAULTS.as_of, both[0])
+    return union_all([created, loaded, figures("reloaded")])
+
+
+def export_reader_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that the stored tables hold on the readers who have asked to be erased."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
+
+    def store(table: schemas.Table) -> None:
+        if table is schemas.IDENTITY_BRIDGE:
+            rebuild_bridge(warehouse, feeds.raw(schemas.WEB_EVENTS))
+        elif table in schemas.EVENT_FEEDS:
+            refresh.append_new_events(warehouse, table, feeds.raw(table))
+        else:
+            warehouse.replace(table.name, feeds.current(table))
+
+    with warehouse.atomic():
+        side_by_side(spark, store, (*schemas.FEEDS, PRIOR_STORE, schemas.IDENTITY_BRIDGE))
+    return export_records(warehouse, erase.requested_erasures(feeds.raw(schemas.USER_REQUESTS)))
+
+
 def _landed(feeds: Feeds, export: Export) -> DataFrame:
     """Restore an export's archived files to a landing folder, and read them from there."""
     folder = new_folder(feeds.spark, "landing")

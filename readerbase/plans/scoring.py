@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from readerbase.jobs import segment
+from readerbase.jobs import history, segment
 from readerbase.modeling import agreement, clustering, personas
 from readerbase.modeling.runs import NO_RUN, Run, approved_runs
 from readerbase.modeling.scaling import eligible
 from readerbase.modeling.scoring import Scorer
 from readerbase.operators.activation import cold_start_personas
-from readerbase.plans.trial import trial_warehouse
+from readerbase.operators.timelines import persona_spells
+from readerbase.plans.trial import trial_warehouse, warehouse_with
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.store_schema import MODEL_RUNS, PRIOR_STORE, SCORE_COLUMNS
 
 # How many of the newest approved runs are compared or combined.
 PANEL_OF_RUNS = 3
+# The first and the last of the twelve cut-offs up to the default as-of date.
+HISTORY_MONTHS = (date(2025, 7, 1), date(2026, 6, 1))
 
 
 def newest_model(feeds: Feeds) -> tuple[Scorer, DataFrame]:
@@ -85,6 +90,13 @@ def rescore_from_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return restored.selectExpr("user_id", f"{run.run_id}L AS run_id", *shown, *SCORE_COLUMNS)
 
 
+def backfill_persona_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each reader moved between personas in a year, by the data and model known each month."""
+    feeds = Feeds(spark, data_dir)
+    warehouse = warehouse_with(feeds, {MODEL_RUNS: MODEL_RUNS})
+    return persona_spells(history.backfill_snapshots(feeds, warehouse, *HISTORY_MONTHS))
+
+
 def export_persona_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving cache's keyed, expiring entry for each labelled reader."""
     return segment.export_persona_cache(trial_warehouse(Feeds(spark, data_dir)))

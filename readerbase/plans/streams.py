@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readerbase.jobs.identity import rebuild_bridge
 from readerbase.jobs.load import replace_screened
+from readerbase.operators import upsell
 from readerbase.operators.frames import union_all
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import (
@@ -18,8 +20,9 @@ from readerbase.sources.schemas import (
     Table,
 )
 from readerbase.sources.scratch import new_folder
+from readerbase.sources.store_schema import PRIOR_STORE
 from readerbase.sources.warehouse import Warehouse
-from readerbase.streaming import jobs, validated
+from readerbase.streaming import jobs, offers, validated
 from readerbase.streaming.file_stream import Backfill, FileStream
 
 
@@ -58,6 +61,16 @@ def stream_validated_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(validated.row_statuses(warehouse, table) for table in DAILY_FEEDS)
 
 
+def stream_upsell_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An offer a week for each likely subscriber who met the paywall while not paying."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
+    rebuild_bridge(warehouse, feeds.raw(WEB_EVENTS))
+    accounts = feeds.current(USER_ACCOUNTS, "user_id")
+    prospects = upsell.prospects(feeds.raw(PRIOR_STORE), accounts, feeds.raw(SUBSCRIPTIONS))
+    stream = Backfill(warehouse, new_folder(spark, "landing"), feed=feeds.raw(WEB_EVENTS))
+    return offers.trigger_offers(stream, prospects)
+
+
 def _backfill(
     spark: SparkSession, data_dir: str, table: Table, job: Callable[[FileStream], DataFrame]
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from readerbase.jobs.tenants import adopt
 from readerbase.session import side_by_side
 from readerbase.settings import DEFAULTS
 from readerbase.sources.feeds import Feeds
-from readerbase.sources.schemas import USER_ACCOUNTS, Delivery, Table
+from readerbase.sources.schemas import Delivery, Table
 from readerbase.sources.store_schema import FEATURE_STORE, MODEL_RUNS, PRIOR_STORE
 from readerbase.sources.warehouse import Warehouse
 
@@ -53,5 +53,5 @@ class WeeklyDelivery(Feeds):
         feed = super().raw(table)
         if self.latest and table.delivery is Delivery.SNAPSHOT:
             return feed
-        earlier, later = deliveries(feed, "updated_at" if table is USER_ACCOUNTS else "created_at")
+        earlier, later = deliveries(feed, table.arrival)
         return later if self.latest else earlier

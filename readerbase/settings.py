@@ -194,6 +194,15 @@ class QualitySettings:
     max_runtime_factor: float = 2.0
 
 
+@dataclass(frozen=True)
+class UpsellSettings:
+    """Who gets a subscription offer, by persona or by propensity score, and on which web event."""
+
+    persona: str = "subscription_focused"
+    min_score: float = 0.40
+    signal_event: str = "paywall_view"
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything a job may be tuned by. ``as_of`` stands in for the clock, so reruns agree."""
@@ -204,6 +213,7 @@ class Settings:
     clustering: ClusteringSettings = ClusteringSettings()
     personas: PersonaSettings = PersonaSettings()
     quality: QualitySettings = QualitySettings()
+    upsell: UpsellSettings = UpsellSettings()
 
     @property
     def run_time(self) -> datetime:

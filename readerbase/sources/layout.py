@@ -21,7 +21,7 @@ from readerbase.sources.schemas import (
     USER_ACCOUNTS,
     WEB_EVENTS,
 )
-from readerbase.sources.store_schema import FEATURE_STORE, PRIOR_STORE
+from readerbase.sources.store_schema import FEATURE_SNAPSHOTS, FEATURE_STORE, PRIOR_STORE
 
 ROWS_PER_FILE = 1_000_000
 # What Spark calls the partition of a null value.
@@ -135,6 +135,9 @@ DATE_LAYOUTS = {
     WEB_EVENTS.landed: BY_DAY,
     "stitched_web_events": BY_DAY,
     "visit_events": BY_DAY,
+    "upsell_signals": DateLayout("week_start", "event_date", "WEEK"),
+    "upsell_triggers": DateLayout("week_start", "week_start"),
+    FEATURE_SNAPSHOTS.name: DateLayout("snapshot_date", "snapshot_date"),
 }
 
 _USER, _DEVICE = ("user_id",), ("user_pseudo_id",)
@@ -155,8 +158,12 @@ PARTITION_KEYS = {
     "commerce_totals": _USER,
     "commerce_features": _USER,
     "subscription_features": _USER,
+    "web_profiles": _USER,
+    "reader_sessions": (*_USER, "session_id"),
     IDENTITY_BRIDGE.name: _DEVICE,
+    "counted_bridge": _DEVICE,
     "device_sightings": _DEVICE,
+    "signed_out_activity": _DEVICE,
     "visits": (*_DEVICE, "session_id"),
 }
 # Columns by which a few rows are sought across all partitions, wherever a table has them.

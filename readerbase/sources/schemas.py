@@ -35,6 +35,7 @@ class Table:
 
     ``unique`` names a second unique column, ``day`` is the expression for an event's own day, and
     ``outlives_user`` marks rows that are unlinked rather than deleted with their account.
+    ``arrival`` is the column that says from when a row was known.
     """
 
     name: str
@@ -43,6 +44,7 @@ class Table:
     unique: str | None = None
     day: str | None = None
     outlives_user: bool = False
+    arrival: str = "created_at"
 
     @property
     def key(self) -> str:
@@ -143,6 +145,7 @@ USER_ACCOUNTS = Table(
         UPDATED_AT,
     ),
     unique="email",
+    arrival="updated_at",
 )
 
 WEB_EVENTS = Table(

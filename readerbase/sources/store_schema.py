@@ -112,6 +112,13 @@ FEATURE_STORE = Table(
 # Last week's feature store, as handed over beside the feeds.
 PRIOR_STORE = replace(FEATURE_STORE, name="prior_store")
 
+# The store as it would have been on each ``snapshot_date``, scored by the model of that time.
+FEATURE_SNAPSHOTS = Table(
+    "feature_snapshots",
+    Delivery.SNAPSHOT,
+    (*FEATURE_STORE.fields, Field("run_id", "bigint"), Field("snapshot_date", "date")),
+)
+
 MODEL_RUNS = Table(
     "model_runs",
     Delivery.SNAPSHOT,

@@ -203,6 +203,18 @@ class Warehouse:
         with self.atomic():
             self._draft["tables"].pop(table, None)
 
+    def register(self) -> str | None:
+        """Bring the SQL names of a provisioned tenant up to date, and return their namespace.
+
+        Every publication does so. Call it in a session whose catalog does not outlive it.
+        """
+        if not (names := self.note(SQL_NAMES)):
+            return None
+        claim_namespace(self.spark, names["namespace"], self.home)
+        tables = {table: self._files(table, self._entry(table)) for table in names["tables"]}
+        register(self.spark, names["namespace"], tables)
+        return names["namespace"]
+
     def superseded_folders(self) -> list[str]:
         """Folders that no current table uses, for the storage's retention policy to purge.
 
@@ -225,13 +237,12 @@ class Warehouse:
         return dict(version=0, key_partitions=self._first_key_partitions, tables={}, notes={})
 
     def _publish(self) -> None:
+        # A namespace that is taken must fail the block before it changes anything.
         if names := self.note(SQL_NAMES):
             claim_namespace(self.spark, names["namespace"], self.home)
-            named = {table: self._files(table, self._entry(table)) for table in names["tables"]}
         path = f"{self.home}/catalog/{self._draft['version']:08d}.json"
         self._storage.create_text(path, json.dumps(self._draft))
-        if names:
-            register(self.spark, names["namespace"], named)
+        self.register()
 
     def _entry(self, table: str) -> Entry:
         entry = self._catalog()["tables"].get(table)

@@ -8,14 +8,17 @@ events only from its own days, and rewrites only the key-hash partitions that it
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from readerbase.jobs import events
 from readerbase.jobs.erasures import without_erased
+from readerbase.jobs.features import apply_web_delivery
 from readerbase.jobs.identity import correct_bridge
 from readerbase.jobs.merges import Keys
 from readerbase.jobs.refresh import merge_changes
+from readerbase.jobs.web_profiles import PROFILES
 from readerbase.operators import features, sessions
 from readerbase.operators.frames import union_all
 from readerbase.operators.joins import Selection
@@ -60,6 +63,12 @@ def maintain_bridge(stream: FileStream) -> DataFrame:
     return stream.maintain(IDENTITY_BRIDGE.name, stream.read(WEB_EVENTS), apply)
 
 
+def maintain_web_profiles(stream: FileStream) -> DataFrame:
+    """Store new web events, and keep the bridge and the readers' stitched web features current."""
+    apply = partial(apply_web_delivery, stream.warehouse)
+    return stream.maintain(PROFILES, stream.read(WEB_EVENTS), apply)
+
+
 def maintain_commerce_features(stream: FileStream) -> DataFrame:
     """Store new clicks and add them to the totals and features of the readers who made them.
 

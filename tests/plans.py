@@ -33,7 +33,8 @@ def scanned_table(scan):
 
 def scans(written, table):
     """The executed scans of a stored table in some plans."""
-    found = (scan for rows in written for scan in executed(rows, "Scan parquet"))
+    reading = (rows for rows in written if any(f"-{table}/" in at for at in rows.inputFiles()))
+    found = (scan for rows in reading for scan in executed(rows, "Scan parquet"))
     return [scan for scan in found if scanned_table(scan) == table]
 
 

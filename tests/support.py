@@ -92,6 +92,11 @@ def read_feed(folder, table):
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 
 
+def feeds_before(folder, cutoff):
+    """The rows of each feed that had arrived before a time."""
+    return {t: [row for row in read_feed(folder, t) if row[t.arrival] < cutoff] for t in FEEDS}
+
+
 def run_sql(statement, folder):
     """The column names and rows that DuckDB gives for a statement over a folder of feeds."""
     with duckdb.connect() as connection:

@@ -21,12 +21,17 @@ STREAM_RESULTS = {
     "stream_commerce_features": "commerce_features",
     "stream_subscription_features": "subscription_features",
     "stream_validated_feeds": "stream_validated_feeds",
+    "stream_upsell_triggers": "stream_upsell_triggers",
 }
 # Parsers, fits, draws and estimates. Their own test modules compare them with brute force.
 WITHOUT_SQL = {
     "ingest_web_export",
     "ingest_affiliate_export",
     "erasure_safe_reload",
+    "provision_tenants",
+    "export_reader_records",
+    "backfill_persona_history",
+    "discover_micro_segments",
     "weekly_audience_run",
     "incremental_weekly_run",
     "evaluate_and_deploy_model",
@@ -44,6 +49,8 @@ WITHOUT_SQL = {
     "approx_persona_reach",
     "approx_feature_percentiles",
 }
+# Reports that have their rows even for empty feeds.
+FIXED_ROWS = {"discover_k", "erasure_safe_reload", "provision_tenants"}
 
 each_query = pytest.mark.parametrize("name", sorted(set(all_queries()) - WITHOUT_SQL))
 
@@ -115,7 +122,7 @@ def test_reports_come_in_reading_order(spark, data_dir, name, column, descending
     assert shown == sorted(shown, reverse=descending)
 
 
-@pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"discover_k", "erasure_safe_reload"}))
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL - FIXED_ROWS))
 def test_other_queries_give_no_rows_for_empty_feeds(spark, empty_dir, name):
     result = all_queries()[name](spark, empty_dir)
     assert_columns(name, result)

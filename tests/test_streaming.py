@@ -2,12 +2,17 @@
 
 import random
 from dataclasses import replace
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from readerbase.jobs.identity import rebuild_bridge
+from readerbase.operators import upsell
 from readerbase.plans import plain_sql
+from readerbase.settings import UpsellSettings
+from readerbase.sources.feeds import Feeds
 from readerbase.sources.files import Storage
 from readerbase.sources.schemas import (
     AFFILIATE_CLICKS,
@@ -16,8 +21,10 @@ from readerbase.sources.schemas import (
     USER_ACCOUNTS,
     WEB_EVENTS,
 )
+from readerbase.sources.store_schema import PRIOR_STORE
 from readerbase.streaming import jobs
 from readerbase.streaming.file_stream import Backfill, FileStream
+from readerbase.streaming.offers import trigger_offers
 from readerbase.streaming.validated import ingest_validated, row_statuses
 from tests.support import (
     Stop,
@@ -29,6 +36,7 @@ from tests.support import (
     run_sql,
     stopped_at,
     values,
+    write_feeds,
 )
 
 STREAMS = [
@@ -50,10 +58,8 @@ def land(stream, table, name, rows):
     pq.write_table(arrow_table(table, rows), f"{stream.folder}/{name}.parquet")
 
 
-@pytest.mark.parametrize(("job", "table", "result"), STREAMS, ids=[case[2] for case in STREAMS])
-def test_shuffled_batches_with_stops(stream, awkward_dir, monkeypatch, job, table, result):
+def after_shuffled_batches_and_stops(stream, monkeypatch, job, table, rows):
     assert job(stream).isEmpty()
-    rows = read_feed(awkward_dir, table)
     random.Random(5).shuffle(rows)
     for batch in range(4):
         land(stream, table, batch, rows[batch::4])
@@ -70,7 +76,34 @@ def test_shuffled_batches_with_stops(stream, awkward_dir, monkeypatch, job, tabl
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Storage, "create_text", publish_and_stop)
         job(stream)
-    assert_same_rows(job(stream).collect(), run_sql(plain_sql(result), awkward_dir)[1])
+    return job(stream).collect()
+
+
+@pytest.mark.parametrize(("job", "table", "result"), STREAMS, ids=[case[2] for case in STREAMS])
+def test_shuffled_batches_with_stops(stream, awkward_dir, monkeypatch, job, table, result):
+    rows = read_feed(awkward_dir, table)
+    ended = after_shuffled_batches_and_stops(stream, monkeypatch, job, table, rows)
+    assert_same_rows(ended, run_sql(plain_sql(result), awkward_dir)[1])
+
+
+def test_offers_with_other_settings_in_shuffled_batches_with_stops(
+    spark, stream, awkward_dir, tmp_path, monkeypatch, at_scale
+):
+    tables = {t: read_feed(awkward_dir, t) for t in (PRIOR_STORE, USER_ACCOUNTS, SUBSCRIPTIONS)}
+    events = read_feed(awkward_dir, WEB_EVENTS)
+    events = [event | {"event_name": min(event["event_name"], "b")} for event in events]
+    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", tables | {WEB_EVENTS: events}))
+    rebuild_bridge(stream.warehouse, feeds.raw(WEB_EVENTS))
+    settings = UpsellSettings("loyalist", 0.4005, "b")
+    prospects = upsell.prospects(*map(feeds.raw, tables), settings)
+    job = partial(trigger_offers, prospects=prospects, settings=settings)
+    ended = after_shuffled_batches_and_stops(stream, monkeypatch, job, WEB_EVENTS, events)
+
+    statement = plain_sql("stream_upsell_triggers").replace("subscription_focused", "loyalist")
+    statement = statement.replace("0.40", "0.4005").replace("paywall_view", "b")
+    assert_same_rows(ended, run_sql(statement, feeds.folder)[1])
+    payers_too = run_sql(statement.replace("'active'", "'none'"), feeds.folder)[1]
+    assert 0 < len(ended) < len(payers_too)
 
 
 def test_constraints_hold_after_every_batch_of_a_validated_stream(spark, stream):
