@@ -1,9 +1,15 @@
-"""Gaussian mixtures with diagonal covariances, fitted by expectation-maximization."""
+"""Gaussian mixtures with full covariances, fitted by expectation-maximization.
+
+Some features are copies or sums of others, so the fit works on principal axes, which one pass finds
+from the Gram matrix. A Gaussian's log-density is linear in a point's *moments*: 1, its coordinates
+and their products. Each later pass is therefore two matrix products per block, for all mixtures.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -12,60 +18,83 @@ from readerbase.modeling.matrix import Arrays, Block, Matrix
 from readerbase.modeling.summary import Summary
 from readerbase.settings import ClusteringSettings
 
-# In z-scores. Many features are flags or zeros within a persona; without a floor, a component
-# would collapse onto them and its likelihood would have no bound.
+# In z-scores, and in every direction. Many features are flags or zeros within a persona; without a
+# floor, a component would collapse onto them and its likelihood would have no bound.
 MIN_VARIANCE = 0.05
 STARTING_VARIANCE = 0.25
 
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
-    """Each component's share of the readers, and its mean and variance on every feature."""
+    """Each component's share of the readers, and its mean and covariance on the ``axes``."""
 
+    axes: np.ndarray
     shares: np.ndarray
     means: np.ndarray
-    variances: np.ndarray
+    covariances: np.ndarray
 
     @property
     def clusters(self) -> int:
         return len(self.shares)
 
+    @property
+    def coefficients(self) -> np.ndarray:
+        """A column per component, whose product with a point's moments is its log-density."""
+        precisions = np.linalg.inv(self.covariances)
+        linear = np.einsum("kij,kj->ki", precisions, self.means)
+        spread = np.linalg.slogdet(2 * np.pi * self.covariances)[1]
+        constant = np.log(self.shares) - (spread + (linear * self.means).sum(axis=1)) / 2
+        i, j = np.triu_indices(self.axes.shape[1])
+        return np.column_stack([constant, linear, -precisions[:, i, j] / (1 + (i == j))]).T
+
     def assign(self, points: np.ndarray) -> np.ndarray:
-        return self._log_densities(_moments(points), fast=True).argmax(axis=1)
+        return self._log_densities(points, np.matmul).argmax(axis=1)
 
     def memberships(self, points: np.ndarray) -> np.ndarray:
         """Each point's probabilities, identical for equal points wherever they lie in a batch."""
-        return _normalized(self._log_densities(_moments(points), fast=False))[0]
-
-    def expect(self, moments: np.ndarray, users: np.ndarray) -> tuple[float, np.ndarray]:
-        """The log-likelihood of a block, and each component's weighted sum of its moments."""
-        memberships, log_likelihoods = _normalized(self._log_densities(moments, fast=True))
-        return users @ log_likelihoods, (memberships * users[:, None]).T @ moments
+        return _normalized(self._log_densities(points, partial(np.einsum, "ij,jk->ik")))[0]
 
     @classmethod
-    def maximize(cls, sums: np.ndarray) -> Mixture:
-        """The likeliest mixture for the summed moments that ``expect`` gives."""
-        users = np.maximum(sums[:, 0], 1e-12)
-        means, squares = np.hsplit(sums[:, 1:] / users[:, None], 2)
-        return cls(users / users.sum(), means, np.maximum(squares - means**2, MIN_VARIANCE))
+    def maximize(cls, axes: np.ndarray, sums: np.ndarray) -> Mixture:
+        """The likeliest mixture for each component's weighted sum of the readers' moments."""
+        users, size = np.maximum(sums[:, 0], 1e-12), axes.shape[1]
+        means, products = np.hsplit(sums[:, 1:] / users[:, None], [size])
+        second, (i, j) = np.empty((len(sums), size, size)), np.triu_indices(size)
+        second[:, i, j] = second[:, j, i] = products
+        variances, directions = np.linalg.eigh(second - means[:, :, None] * means[:, None])
+        stretched = directions * np.maximum(variances, MIN_VARIANCE)[:, None]
+        return cls(axes, users / users.sum(), means, stretched @ directions.swapaxes(1, 2))
+
+    def _log_densities(self, points: np.ndarray, product: Callable) -> np.ndarray:
+        return product(_moments(product(points, self.axes)), self.coefficients)
+
+
+def principal_axes(matrix: Matrix) -> np.ndarray:
+    """As columns, widest first, the directions in which the readers vary by more than the floor.
+
+    Z-scores have mean 0, so their Gram matrix over the number of readers is their covariance.
+    """
+
+    def gram(block: Block) -> Arrays:
+        return [block.users.sum(), (block.points.T * block.users) @ block.points]
 
-    def _log_densities(self, moments: np.ndarray, fast: bool) -> np.ndarray:
-        """A diagonal Gaussian's log-density is linear in (1, x, x squared)."""
-        spread = np.log(2 * np.pi * self.variances) + self.means**2 / self.variances
-        constant = np.log(self.shares) - spread.sum(axis=1) / 2
-        terms = np.column_stack([constant, self.means / self.variances, -0.5 / self.variances])
-        return moments @ terms.T if fast else np.einsum("nd,kd->nk", moments, terms)
+    users, products = matrix.fold(gram)
+    variances, directions = np.linalg.eigh(products / users)
+    return directions[:, ::-1][:, : max(np.count_nonzero(variances > MIN_VARIANCE), 1)].copy()
 
 
 def fit_mixture(matrix: Matrix, plans: Plans, settings: ClusteringSettings) -> list[Fit]:
     """A mixture for each pair of summary and component count; the loss is minus log-likelihood."""
-    mixtures = [_starting_mixture(*plan) for plan in plans]
+    if not plans:
+        return []
+    axes = principal_axes(matrix)
+    mixtures = [_starting_mixture(axes, *plan) for plan in plans]
     likelihoods = [-np.inf] * len(plans)
     moving = list(range(len(plans)))
     for _ in range(settings.max_passes):
         if not moving:
             break
-        steps, still_moving = _step(matrix, [mixtures[position] for position in moving]), []
+        steps, still_moving = _step(matrix, axes, [mixtures[position] for position in moving]), []
         for position, (likelihood, mixture) in zip(moving, steps):
             if likelihood - likelihoods[position] >= settings.settled_gain:
                 mixtures[position] = mixture
@@ -79,26 +108,33 @@ def fit_mixture(matrix: Matrix, plans: Plans, settings: ClusteringSettings) -> l
     ]
 
 
-def _starting_mixture(summary: Summary, components: int) -> Mixture:
+def _starting_mixture(axes: np.ndarray, summary: Summary, components: int) -> Mixture:
     centres = starting_model(seed_centroids, summary, components).centres
-    shares = np.full(len(centres), 1 / len(centres))
-    return Mixture(shares, centres, np.full_like(centres, STARTING_VARIANCE))
+    spheres = np.tile(STARTING_VARIANCE * np.eye(axes.shape[1]), (len(centres), 1, 1))
+    return Mixture(axes, np.full(len(centres), 1 / len(centres)), centres @ axes, spheres)
 
 
-def _step(matrix: Matrix, mixtures: Sequence[Mixture]) -> list[tuple[float, Mixture]]:
+def _step(
+    matrix: Matrix, axes: np.ndarray, mixtures: Sequence[Mixture]
+) -> list[tuple[float, Mixture]]:
     """Each mixture's log-likelihood per reader, and the better mixture that follows it."""
+    coefficients = np.hstack([mixture.coefficients for mixture in mixtures])
+    borders = np.cumsum([mixture.clusters for mixture in mixtures])[:-1]
 
     def measure(block: Block) -> Arrays:
-        moments = _moments(block.points)
-        likelihoods, sums = zip(*(mixture.expect(moments, block.users) for mixture in mixtures))
-        return [block.users.sum(), np.array(likelihoods), *sums]
+        moments = _moments(block.points @ axes)
+        memberships, fits = zip(*map(_normalized, np.hsplit(moments @ coefficients, borders)))
+        sums = (np.hstack(memberships).T * block.users) @ moments
+        return [block.users.sum(), np.array(fits) @ block.users, sums]
 
-    users, likelihoods, *sums = matrix.fold(measure)
-    return list(zip(likelihoods / users, map(Mixture.maximize, sums)))
+    users, likelihoods, sums = matrix.fold(measure)
+    better = (Mixture.maximize(axes, own) for own in np.vsplit(sums, borders))
+    return list(zip(likelihoods / users, better))
 
 
 def _moments(points: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(points)), points, points**2])
+    products = (points[:, [axis]] * points[:, axis:] for axis in range(points.shape[1]))
+    return np.column_stack([np.ones(len(points)), points, *products])
 
 
 def _normalized(log_densities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
