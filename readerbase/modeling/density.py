@@ -1,10 +1,15 @@
 """How many natural groups the audience has, judged by density and without naming a number.
 
-Groups are the prominent peaks (Chazal et al., 2013) of the density hierarchy (Campello, Moulavi and
-Sander, 2013). The hierarchy is built on anchor readers instead of on everyone (as in Jang and
-Jiang, 2019), enough of them to resolve the smallest group that counts. Still, every reader is
-measured: Spark finds the density around each anchor and the gaps between the anchors' cells over
-the whole matrix, at a cost that is linear in its size.
+The density hierarchy (Campello, Moulavi and Sander, 2013) says which readers hang together within
+each radius. As the radius shrinks, a group sheds strays until it splits or is too small to count.
+Its *stability* sums, over its readers, the logarithm of the range of radii for which each belongs
+to it. The answer is the set of disjoint groups with the most stability, which may be the whole
+audience. Nothing is tuned, and the only limit is the least share that makes a group.
+
+The hierarchy is built on the means of micro-clusters instead of on everyone (as in Breunig et al.,
+2001), enough of these *cells* to resolve the smallest group that counts. Still, every reader is
+measured: Spark finds the density around each mean and the gaps between the cells over the whole
+matrix, at a cost that is linear in its size.
 """
 
 from __future__ import annotations
@@ -26,28 +31,26 @@ from readerbase.settings import DEFAULTS, ClusteringSettings
 
 # Every two anchors are compared, so settings that need more than this are refused.
 MAX_ANCHORS = 3_000
-# However small the audience, fewer readers than this are not a group.
-MIN_GROUP_USERS = 5
-# A group lies at least this many times its own tightest spacing from the next.
-MIN_SEPARATION = 1.4
-# The dip in density between them must also be this many standard errors deep. That demands more
-# in small audiences that vary along few directions, where chance alone leaves wide gaps.
-MIN_SIGNIFICANCE = 4.5
 # The radii, in z-scores and 4% apart, within which readers are counted around each anchor.
 RADII = np.geomspace(1e-3, 1e3, 350)
 
 
 @dataclass(frozen=True)
 class _Branch:
-    """Connected cells, and the sizes that their ``groups`` had when they met, if several did."""
+    """Connected cells. ``levels`` sums the log radius at which each reader joined their present
+    group, and ``parts`` are the sizes of the best groups within it, with their ``stability``."""
 
     users: float
-    peak_density: float
-    groups: tuple[float, ...] = ()
+    levels: float
+    parts: tuple[float, ...] = ()
+    stability: float = 0.0
 
-    @property
-    def sizes(self) -> tuple[float, ...]:
-        return self.groups or (self.users,)
+    def ended(self, level: float) -> _Branch:
+        """With its group ending at this log radius, and chosen unless the parts are stabler."""
+        own = self.users * level - self.levels
+        if self.parts and self.stability > own:
+            return self
+        return replace(self, parts=(self.users,), stability=own)
 
 
 def discover_k(readers: DataFrame, settings: ClusteringSettings = DEFAULTS.clustering) -> DataFrame:
@@ -62,9 +65,9 @@ def discover_k(readers: DataFrame, settings: ClusteringSettings = DEFAULTS.clust
         anchors = math.ceil(settings.anchors_per_group / min_share)
         summaries = summarize(matrix, settings.seeds, anchors)
         users = int(summaries[0].totals.users.sum()) if summaries else 0
-        smallest = max(math.ceil(min_share * users), MIN_GROUP_USERS)
+        smallest = math.ceil(min_share * users)
         sizes = []
-        if users >= smallest:
+        if users:
             found = [_dense_groups(matrix, summary, smallest) for summary in summaries]
             sizes = sorted(found, key=len)[len(found) // 2]
     record = {
@@ -82,19 +85,22 @@ def discover_k(readers: DataFrame, settings: ClusteringSettings = DEFAULTS.clust
 
 
 def _dense_groups(matrix: Matrix, summary: Summary, smallest: int) -> list[int]:
-    """Join cells from the densest link down, and give the sizes of the groups that stand out."""
-    cores, wider = _core_distances(matrix, summary.anchors, [smallest, 2 * smallest])
-    # Density is a power of the radius. How fast the radius grows with the readers says which.
-    growth = max(np.median(np.log2(wider / cores)), 0)
-    separation = max(MIN_SEPARATION, math.exp(growth * MIN_SIGNIFICANCE * math.sqrt(2 / smallest)))
-    reachability = np.maximum(_gaps(matrix, summary.anchors), np.maximum.outer(cores, cores))
-    branches = [_Branch(n, 1 / core) for n, core in zip(summary.totals.users, cores)]
+    """Join cells from the shortest link up, and give the sizes of the stablest groups."""
+    users, centres = summary.totals.users, summary.totals.means
+    cores = _core_distances(matrix, centres, smallest)
+    reachability = np.maximum(_gaps(matrix, centres), np.maximum.outer(cores, cores))
+    branches = [_Branch(n, n * math.log(core)) for n, core in zip(users, cores)]
     branch_of = np.arange(len(branches))
+    # The whole audience never joins anything. It ends when only strays are left outside it, and at
+    # the latest at the typical distance between two readers.
+    end = max(math.sqrt(2 * summary.totals.squares.sum() / users.sum()), RADII[0])
     for length, first, second in sorted(_spanning_tree(reachability)):
         a, b = branch_of[first], branch_of[second]
-        branches[a] = _joined(branches[a], branches[b], 1 / length, smallest, separation)
+        branches[a] = _joined(branches[a], branches[b], math.log(length), smallest)
         branch_of[branch_of == b] = a
-    return sorted(map(int, branches[branch_of[0]].sizes), reverse=True)
+        if users.sum() - branches[a].users < smallest:
+            end = min(end, length)
+    return sorted(map(int, branches[branch_of[0]].ended(math.log(end)).parts), reverse=True)
 
 
 def _spanning_tree(lengths: np.ndarray) -> Iterator[tuple[float, int, int]]:
@@ -110,34 +116,35 @@ def _spanning_tree(lengths: np.ndarray) -> Iterator[tuple[float, int, int]]:
         shortest[nearer], partners[nearer] = lengths[cell, outside[nearer]], cell
 
 
-def _core_distances(matrix: Matrix, anchors: np.ndarray, sizes: list[int]) -> Arrays:
-    """For each of the sizes and each anchor, the smallest of the radii with that many readers."""
+def _core_distances(matrix: Matrix, centres: np.ndarray, neighbours: int) -> np.ndarray:
+    """For each centre, the smallest of the radii that holds one reader and so many others."""
 
     def rings(block: Block) -> Arrays:
-        ring = np.searchsorted(RADII[:-1] ** 2, squared_distances(anchors, block.points))
+        ring = np.searchsorted(RADII[:-1] ** 2, squared_distances(centres, block.points))
         return [np.array([np.bincount(own, block.users, len(RADII)) for own in ring])]
 
     [counts] = matrix.fold(rings)
-    return [RADII[(counts.cumsum(axis=1) >= size).argmax(axis=1)] for size in sizes]
+    return RADII[(counts.cumsum(axis=1) > neighbours).argmax(axis=1)]
 
 
-def _gaps(matrix: Matrix, anchors: np.ndarray) -> np.ndarray:
-    """For every two cells, how close a reader of either comes to the anchor of the other."""
+def _gaps(matrix: Matrix, centres: np.ndarray) -> np.ndarray:
+    """For every two cells, how close a reader of either comes to the centre of the other."""
 
     def approaches(block: Block) -> Arrays:
-        squared = squared_distances(block.points, anchors)
-        homes, cells = squared.argmin(axis=1), range(len(anchors))
+        squared = squared_distances(block.points, centres)
+        homes, cells = squared.argmin(axis=1), range(len(centres))
         return [np.array([squared[homes == cell].min(axis=0, initial=np.inf) for cell in cells])]
 
     [closest] = matrix.fold(approaches, np.minimum)
     return np.sqrt(np.minimum(closest, closest.T))
 
 
-def _joined(a: _Branch, b: _Branch, density: float, smallest: int, separation: float) -> _Branch:
-    minor, major = sorted([a, b], key=lambda side: (side.users >= smallest, side.peak_density))
+def _joined(a: _Branch, b: _Branch, level: float, smallest: int) -> _Branch:
+    minor, major = sorted([a, b], key=lambda side: side.users)
     users = a.users + b.users
     if major.users < smallest:
-        return _Branch(users, density)
-    if minor.users < smallest or minor.peak_density < separation * density:
-        return replace(major, users=users)
-    return _Branch(users, major.peak_density, a.sizes + b.sizes)
+        return _Branch(users, users * level)
+    if minor.users < smallest:
+        return replace(major, users=users, levels=major.levels + minor.users * level)
+    a, b = a.ended(level), b.ended(level)
+    return _Branch(users, users * level, a.parts + b.parts, a.stability + b.stability)
