@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from readerbase.llm import decontamination, jaccard, pii, quality, tokenizer
 from readerbase.llm.exchange import settle
 from readerbase.llm.queries import known_insults, read_table
+from readerbase.sources.scratch import Scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet to the shared folder."""
+    """Apply the stages to ``documents``, writing each result as Parquet to the shared folder.
+
+    Only the last result stays there, so no unmasked copy of the texts outlives the run.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with Scratch() as scratch:
+        for _, stage in earlier:
+            docs = settle(stage(spark, docs, sf_dir), scratch)
+        return settle(last(spark, docs, sf_dir))
 
 
 def _with_original(docs: DataFrame) -> DataFrame:
