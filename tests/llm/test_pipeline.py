@@ -1,7 +1,9 @@
 """The five stages together, on made-up documents with planted faults."""
 
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -50,8 +52,12 @@ def test_each_stage_removes_its_own_faults_and_keeps_the_columns(spark, tmp_path
     texts = [*CLEAN, PRIVATE.replace("ann@mail.example", "[EMAIL]")]
     assert values(docs) == [(n, text, len(text), *["mine"] * 5) for n, text in enumerate(texts)]
 
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
     decoded = tokenizer.decode(corpus_pipeline.run(spark, folder), tokenizer.PieceModel.load())
     assert values(decoded, "doc_id", "decoded") == [*enumerate(texts)]
+    left = [file for new in set(shared.iterdir()) - earlier for file in new.glob("*.parquet")]
+    assert left and not any("text" in pq.read_schema(file).names for file in left)
 
 
 def test_an_empty_corpus(spark, tmp_path):
