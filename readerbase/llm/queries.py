@@ -26,6 +26,7 @@ from readerbase.llm import (
     tokenizer,
     urls,
 )
+from readerbase.llm.documents import attach
 from readerbase.llm.pii_patterns import PATTERN_KINDS
 from readerbase.operators.frames import project
 from readerbase.sources.files import Storage
@@ -77,8 +78,14 @@ def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all copies of every repeated 400-byte string go."""
-    return _removal_report(suffix_dedup.remove_repeated_substrings(_texts(spark, data_dir)))
+    """What each document loses when all copies of every repeated 400-byte string go.
+
+    A passage of over 50 words can be shorter than that, so the words in such repeats are counted.
+    """
+    docs = _texts(spark, data_dir)
+    report = _removal_report(suffix_dedup.remove_repeated_substrings(docs), "text")
+    counted = attach(report, suffix_dedup.repeated_passages(docs).drop("passages"))
+    return counted.drop("text").fillna(0, "n_passage_words")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +189,9 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.build_ledger(_texts(spark, data_dir), known_insults(spark, data_dir))
 
 
-def _removal_report(cut: DataFrame) -> DataFrame:
-    return project(cut, "doc_id", "n_bytes", "n_removed", "n_spans", kept_sha256="sha2(kept, 256)")
+def _removal_report(cut: DataFrame, *more: str) -> DataFrame:
+    digest = "sha2(kept, 256) AS kept_sha256"
+    return project(cut, "doc_id", "n_bytes", "n_removed", "n_spans", digest, *more)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

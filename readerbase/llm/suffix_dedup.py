@@ -10,12 +10,13 @@ the same one (Schleimer, Wilkerson and Aiken, 2003). The half window from an anc
    share. With the bytes before the anchors, these give the exact extent of every match.
 
 Hashes only select and route suffixes. Whether two windows are equal is decided on their bytes.
+Passages that are measured in words go through the same sort, as strings of fixed-width word codes.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice, pairwise
 from typing import NamedTuple
@@ -26,7 +27,14 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from readerbase.llm.arrays import run_starts, window_minima
+from readerbase.llm.arrays import (
+    SPANS,
+    flat_spans,
+    merge_spans,
+    run_starts,
+    span_lists,
+    window_minima,
+)
 from readerbase.llm.documents import IDENTITY, identified
 from readerbase.llm.exchange import (
     Batches,
@@ -39,12 +47,14 @@ from readerbase.llm.exchange import (
 )
 from readerbase.llm.removal import SPAN, SPAN_ROWS, remove_spans, settled_parcels, span_rows
 from readerbase.llm.suffix_runs import Run, Suffix, common_prefix, merge_runs, read_run, write_run
-from readerbase.llm.texts import Texts, scramble, sliced
+from readerbase.llm.texts import Texts, Words, annotate, scramble, sliced
 from readerbase.operators.frames import aggregate
 from readerbase.operators.joins import lookup_join
 from readerbase.sources.scratch import Scratch
 
 LENGTH = 400
+PASSAGE_WORDS = 51
+WORD_CODE_BYTES = 5
 # A core in more documents is crowded: its windows are sorted one by one, all over the buckets.
 CROWD = 20_000
 SUFFIXES_PER_BUCKET = 100_000
@@ -53,6 +63,9 @@ SUFFIXES_PER_BUCKET = 100_000
 _SCAN_BYTES = 128 << 10
 _CORES = "id bigint, text_hash bigint, core bigint, occurrences bigint"
 
+# Gives the bytes whose suffixes are sorted for a column of texts.
+_Spelling = Callable[[pa.Array], Texts]
+
 
 class _Anchors(NamedTuple):
     """Anchors in a buffer. The windows that chose each lie between its start and its end."""
@@ -74,12 +87,46 @@ def remove_repeated_substrings(
     ``n_spans``, the removed ``spans`` and the ``kept`` bytes, which may end inside a character.
     """
     with Scratch() as scratch:
-        spans = settle(_repeated_spans(identified(docs), length, crowd, scratch))
+        spans = settle(_repeated_spans(identified(docs), Texts.of, length, crowd, scratch))
     return remove_spans(docs, spans)
 
 
-def _repeated_spans(texts: DataFrame, length: int, crowd: int, scratch: Scratch) -> DataFrame:
-    cores = settle(texts.mapInArrow(partial(_count_cores, length), _CORES), scratch)
+def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS, crowd: int = CROWD) -> DataFrame:
+    """Find the runs of so many ``words`` that also start anywhere else, however short in bytes.
+
+    Words are split at white space and compared by 40-bit codes. The result has a row for each
+    ``IDENTITY`` with such a run, to ``attach``: its merged ``passages`` as ranges of word numbers,
+    and ``n_passage_words``. Matches follow the rules of ``remove_repeated_substrings``.
+    """
+    with Scratch() as scratch:
+        length = words * WORD_CODE_BYTES
+        spans = _repeated_spans(identified(docs), _word_codes, length, crowd, scratch)
+        found = aggregate(spans, *IDENTITY, passages="collect_set(struct(start, end))")
+        columns = f"passages {SPANS}, n_passage_words bigint"
+        return settle(annotate(found, _whole_words, columns, "passages"))
+
+
+def _word_codes(column: pa.Array) -> Texts:
+    words = Words.of(Texts.of(column))
+    codes = words.window_hashes(1)[0].view(np.uint8).reshape(-1, 8)[:, :WORD_CODE_BYTES]
+    return Texts(codes.tobytes(), words.offsets * WORD_CODE_BYTES)
+
+
+def _whole_words(spans: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    """Spans of word codes as merged spans of words. A code that matches in part does not count."""
+    owners, starts, ends = flat_spans(spans)
+    firsts, lasts = -(-starts // WORD_CODE_BYTES), ends // WORD_CODE_BYTES
+    owners, starts, ends = merge_spans(owners, firsts, lasts)
+    return {
+        "passages": span_lists(owners, starts, ends, len(spans)),
+        "n_passage_words": np.bincount(owners, ends - starts, len(spans)),
+    }
+
+
+def _repeated_spans(
+    texts: DataFrame, spell: _Spelling, length: int, crowd: int, scratch: Scratch
+) -> DataFrame:
+    cores = settle(texts.mapInArrow(partial(_count_cores, spell, length), _CORES), scratch)
     counted = aggregate(cores, "core", docs="count(*)", total="sum(occurrences)")
     common = settle(counted.where("total > 1").drop("total"), scratch)
     wanted = aggregate(
@@ -92,7 +139,7 @@ def _repeated_spans(texts: DataFrame, length: int, crowd: int, scratch: Scratch)
     buckets = bucket_count(texts.sparkSession, size or 0, SUFFIXES_PER_BUCKET)
     return exchange(
         texts.join(settle(wanted, scratch), list(IDENTITY)),
-        partial(_send_runs, length, buckets),
+        partial(_send_runs, spell, length, buckets),
         partial(_merge_bucket, length),
         buckets,
         SPAN_ROWS,
@@ -123,11 +170,11 @@ def _anchors(texts: Texts, length: int) -> _Anchors:
     return _Anchors(owners[real], starts[real], positions[real], ends[real], cores)
 
 
-def _count_cores(length: int, batches: Batches) -> Batches:
+def _count_cores(spell: _Spelling, length: int, batches: Batches) -> Batches:
     for batch in batches:
         parts = []
         for part in sliced([batch], _SCAN_BYTES):
-            anchors = _anchors(Texts.of(part["text"]), length)
+            anchors = _anchors(spell(part["text"]), length)
             columns = [*identities(part, anchors.owners), anchors.cores]
             parts.append(pa.record_batch(columns, [*IDENTITY, "core"]))
         groups = pa.Table.from_batches(parts).group_by([*IDENTITY, "core"], use_threads=False)
@@ -135,11 +182,11 @@ def _count_cores(length: int, batches: Batches) -> Batches:
         yield from counts.to_batches()
 
 
-def _send_runs(length: int, buckets: int, load: Batches) -> Batches:
+def _send_runs(spell: _Spelling, length: int, buckets: int, load: Batches) -> Batches:
     """Runs by bucket. Equal surroundings are repeats already, and only one of them is sent."""
     places = defaultdict(list)
     for batch in sliced(load, _SCAN_BYTES):
-        for surroundings, place in _wanted_anchors(batch, length):
+        for surroundings, place in _wanted_anchors(batch, spell(batch["text"]), length):
             places[surroundings].append(place)
 
     settled = [
@@ -172,10 +219,11 @@ def _suffixes(
         yield core, Suffix(text[lead:], text[:lead][::-1], *doc, start + lead)
 
 
-def _wanted_anchors(batch: pa.RecordBatch, length: int) -> Iterator[tuple[tuple, tuple]]:
+def _wanted_anchors(
+    batch: pa.RecordBatch, texts: Texts, length: int
+) -> Iterator[tuple[tuple, tuple]]:
     """Per anchor of a repeated core: its windows' bytes, its offset in them and whether it is
     crowded; and the document and position of those bytes."""
-    texts = Texts.of(batch["text"])
     anchors = _anchors(texts, length)
     wanted = pc.is_in(anchors.cores, batch["cores"].flatten()).to_numpy(zero_copy_only=False)
     owners, starts, positions, ends, cores = (column[wanted] for column in anchors)

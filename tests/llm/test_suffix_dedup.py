@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from readerbase.llm import queries, suffix_runs
-from readerbase.llm.suffix_dedup import remove_repeated_substrings
+from readerbase.llm.documents import attach
+from readerbase.llm.suffix_dedup import remove_repeated_substrings, repeated_passages
 from readerbase.llm.suffix_runs import Suffix, merge_runs, read_run, write_run
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, sha256, with_clashes
 from tests.support import assert_same_rows
@@ -28,6 +29,15 @@ def by_counting(rows, length):
         yield doc_id, len(text), len(text) - len(kept), (b"\0" + gone).count(b"\0\1"), sha256(kept)
 
 
+def passage_words_by_counting(rows, length):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    windows = [[t[i : i + length] for i in range(len(t) - length + 1)] for t in texts]
+    counts = Counter(window for own in windows for window in own)
+    for own in windows:
+        starts = [start for start, window in enumerate(own) if counts[window] > 1]
+        yield len({start + step for start in starts for step in range(length)})
+
+
 def random_runs(count):
     rng = random.Random(count)
 
@@ -87,10 +97,26 @@ def test_boundaries_and_odd_rows(spark, at_scale):
     assert_same_rows(result.selectExpr(*RESULT).collect(), by_counting(rows, 400))
 
 
+def test_passages_are_measured_in_words_whatever_the_ids_and_spacing(spark, at_scale):
+    words = random.Random(2).choices("abcdefgh", k=101)
+    long_enough, too_short = " ".join(words[:51]), " ".join(words[51:])
+    texts = [f"1 {long_enough} 2", long_enough.replace(" ", "\n "), f"1 {too_short}", too_short]
+    rows = [(f"a-{n}", text) for n, text in enumerate([*texts, *ODD_TEXTS, prose(1, 30_000)])]
+    rows += [(None, prose(4, 90))] * 2
+    docs = with_clashes(spark.createDataFrame(rows, "doc_id string, text string"), "passages", "id")
+    found = attach(docs, repeated_passages(docs)).fillna(0, "n_passage_words")
+    expected = zip((doc_id for doc_id, _ in rows), passage_words_by_counting(rows, 51))
+    assert_same_rows(found.select("doc_id", "n_passage_words").collect(), expected)
+    assert found.where("doc_id = 'a-0'").first().passages == [(1, 52)]
+
+
 def test_an_empty_table(spark):
+    assert repeated_passages(documents(spark, [])).collect() == []
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
 
 
 def test_the_query_on_realistic_documents(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")]
-    assert_same_rows(queries.repeated_substrings(spark, data_dir).collect(), by_counting(rows, 400))
+    both = zip(by_counting(rows, 400), passage_words_by_counting(rows, 51))
+    expected = [(*removal, words) for removal, words in both]
+    assert_same_rows(queries.repeated_substrings(spark, data_dir).collect(), expected)
