@@ -31,14 +31,13 @@ class Evidence:
     """An insult is in ``min_docs`` toxic documents, which are ``min_share`` of all that have it.
 
     It is sought in the documents of at most ``max_labels`` ids, drawn by hash, which bounds the
-    broadcast. At most ``max_words`` of ``max_length`` characters are kept, the commonest first.
+    broadcast. Evidence for more than ``max_words`` is an error; no word is dropped.
     """
 
     min_docs: int = 4
     min_share: float = 0.85
     max_labels: int = 20_000
     max_words: int = 10_000
-    max_length: int = 64
 
 
 def learn_insults(
@@ -59,10 +58,11 @@ def learn_insults(
         tallies = examples.mapInArrow(_tally, "word string, n_docs bigint, n_toxic bigint")
         telling = aggregate(tallies, "word", n_docs="sum(n_docs)", n_toxic="sum(n_toxic)").where(
             f"n_toxic >= greatest({evidence.min_docs}, {evidence.min_share} * n_docs)"
-            f" AND length(word) <= {evidence.max_length}"
         )
-        commonest = telling.orderBy(F.desc("n_toxic"), "word").limit(evidence.max_words)
-        return frozenset(row.word for row in commonest.collect() if row.word)
+        words = telling.where("word <> ''").take(evidence.max_words + 1)
+    if len(words) > evidence.max_words:
+        raise ValueError(f"the labels mark over {evidence.max_words} words; raise max_words")
+    return frozenset(row.word for row in words)
 
 
 def _originals(examples: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Insults learnt from labels. The texts and their insults are made up for the tests."""
 
+import pytest
+
 from readerbase.llm import quality, queries
 from readerbase.llm.lexicon import Evidence, learn_insults
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -27,7 +29,9 @@ def test_only_words_of_several_unrelated_toxic_texts_are_learnt(spark):
     verdicts = [*enumerate([1] * len(toxic) + [0, None]), (0, 0), (4, 1), (None, 1), (999, 1)]
 
     insults = learn_insults(with_clashes(docs, "toxic", "word"), labelled(spark, verdicts))
-    assert insults == {"grünk"}
+    assert insults == {"grünk", "z" * 65}
+    with pytest.raises(ValueError, match="max_words"):
+        learn_insults(docs, labelled(spark, verdicts), Evidence(max_words=1))
     ledger = quality.build_ledger(documents(spark, [" ".join(forms)]), insults)
     assert values(ledger, "n_insults") == [4]
 
