@@ -35,8 +35,11 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def pick(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``IDENTITY`` in ``chosen``."""
-    keys = {spare_name(): value for value in IDENTITY.values()}
-    wanted = chosen.select(*IDENTITY).toDF(*keys)
-    matching = assign(docs, **keys).join(wanted, list(keys), "left_semi")
-    return matching.dropDuplicates(list(keys)).drop(*keys)
+    """One row of ``docs`` for each ``IDENTITY`` in ``chosen``.
+
+    Of rows that differ only in other columns, it is the one that comes first when written as JSON.
+    """
+    named = project(docs, row="struct(*)", **IDENTITY)
+    matching = named.join(chosen.select(*IDENTITY), list(IDENTITY), "left_semi")
+    first = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
+    return matching.groupBy(*IDENTITY).agg(first.alias("row")).select("row.*")

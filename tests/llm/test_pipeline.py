@@ -60,5 +60,23 @@ def test_each_stage_removes_its_own_faults_and_keeps_the_columns(spark, tmp_path
     assert left and not any("text" in pq.read_schema(file).names for file in left)
 
 
+def test_rows_that_differ_only_in_other_columns_leave_the_first(spark):
+    rows = [("a-1", CLEAN[0], source) for source in ("web", "books", "news")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    assert values(corpus_pipeline.drop_near_duplicates(spark, docs, "")) == [rows[1]]
+
+
+def test_the_later_stages_keep_null_empty_long_and_repeated_rows(spark, tmp_path):
+    rows = [(0, None), (1, ""), (2, prose(7, 40_000)), *[(3, CLEAN[0])] * 2, (None, CLEAN[1])]
+    folder = tables(spark, tmp_path, [])
+    docs = with_clashes(documents(spark, rows), "ids", "n_tokens")
+    for stage in (corpus_pipeline.drop_contaminated, corpus_pipeline.mask_personal_data):
+        assert values(stage(spark, docs, folder)) == values(docs)
+    tokens = corpus_pipeline.tokenize(spark, docs, folder)
+    assert all(len(ids) == count for ids, count in values(tokens, "ids", "n_tokens"))
+    decoded = tokenizer.decode(tokens, tokenizer.PieceModel.load())
+    assert values(decoded, "doc_id", "decoded") == [(doc_id, text or "") for doc_id, text in rows]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables(spark, tmp_path, [])).collect() == []
