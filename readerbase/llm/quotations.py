@@ -10,6 +10,7 @@ in one task.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -20,38 +21,50 @@ from pyspark.sql import DataFrame
 from readerbase.llm.exchange import settle
 from readerbase.llm.texts import annotate
 from readerbase.operators.frames import aggregate, project, union_all
-from readerbase.operators.joins import lookup_join
+from readerbase.operators.joins import flag_members, lookup_join
 from readerbase.operators.ranking import rank_rows
 
-# Beside whole paragraphs, sentences this long are matched, which links quotes that were trimmed.
-SHORTEST_SENTENCE = 30
 TURNS_PER_PART = 64
 
 _MARKERS = re.compile(r"(?:[ \t]*+>)*+")
+_ESCAPE = re.compile(r"^\\(?=\\*+[ \t]*+>)")
 _ATTRIBUTION = re.compile(r"(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
 _SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 _PASSAGE = pa.struct({"digest": pa.binary(), "level": pa.int32(), "length": pa.int32()})
-_PARSED = "text string, passages array<struct<digest: binary, level: int, length: int>>"
+_CONTEXT = pa.struct({"level": pa.int32(), "digests": pa.list_(pa.int64())})
+_PARSED = (
+    "text string, passages array<struct<digest: binary, level: int, length: int>>,"
+    " contexts array<struct<level: int, digests: array<bigint>>>"
+)
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, thread: str | None = None) -> DataFrame:
     """One row for each distinct message (message_id, sent, role, text), without other columns.
 
     The ``text`` comes back without quotes and their "... wrote:" lines, and empty if it was null.
+    A backslash before a line keeps its ">" from being a quote. Paragraphs and sentences are matched
+    regardless of case and wrapping, and weigh by their length.
+
     ``parent_id`` is the earlier message that is quoted most at the shallowest ``quote_level`` with
     any known origin, ties going to the later one. Earlier means by ``sent``, then by id, with nulls
-    first. Passages compare regardless of case and wrapping. One that several messages wrote belongs
-    to the writer whose other passages and quotes the reply repeats with it. Among writers that fit
-    alike it goes to the first, and weighs less. A message without a parent starts a conversation
-    and gives it its id. ``position`` counts from 0 by ``depth``, then by time, so every reply
-    follows its parent; ``conversation_no`` tells apart conversations whose ids are equal or null.
+    first. A passage that several messages wrote belongs to the writer whose whole text and quotes
+    the reply repeats, and who has the same ``thread``, a column such as the subject. Among writers
+    that fit alike it goes to the first and weighs less, and a link with nothing better behind it is
+    ``ambiguous``.
+
+    A message without a parent starts a conversation and gives it its id. ``position`` counts from 0
+    by ``depth``, then by time, so it exceeds the ``parent_position``; ``conversation_no`` tells
+    apart conversations whose ids are equal or null.
     """
-    keyed = project(messages, "text", node="struct(sent, message_id, role, xxhash64(text) AS hash)")
+    node = "struct(sent, message_id, role, xxhash64(text) AS hash)"
+    keyed = project(messages, "text", node=node, thread=f"xxhash64({thread or 'NULL'})")
     parsed = settle(annotate(keyed, _parse, _PARSED, "text"))
     parents = settle(parsed.select("node").distinct().join(_parents(parsed), "node", "left"))
     ranked = rank_rows(_roots(parents), ["root", "depth", "node"]).rows
     starts = project(ranked.where("depth = 0"), "root", conversation_no="rank")
     placed = lookup_join(ranked, starts, "root", spread_by="rank").join(parents, "node")
+    above = project(ranked, parent="node", parent_rank="rank")
+    placed = lookup_join(settle(placed), above, "parent", spread_by="rank")
     return project(
         placed.join(parsed.select("node", "text").distinct(), "node"),
         "node.message_id",
@@ -59,7 +72,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
         conversation_id="root.message_id",
         position="rank - conversation_no",
         parent_id="parent.message_id",
+        parent_position="parent_rank - conversation_no",
         quote_level="level",
+        ambiguous="coalesce(authors > 1, false)",
         depth="depth",
         role="node.role",
         text="text",
@@ -67,15 +82,26 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 
 def transcripts(linked: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The conversations of ``link_replies`` as chat text, in parts of at most so many turns."""
+    """The conversations of ``link_replies`` as chat text, in which each turn follows its parent.
+
+    A message's first reply continues its ``chain``, and any other starts a new one, numbered by its
+    position. Chains come in parts of at most so many turns, and ``follows_id`` is the message that
+    a part's first turn replies to.
+    """
+    numbers = {"node": "conversation_no + position", "parent": "conversation_no + parent_position"}
+    turns = settle(project(linked.drop("depth"), "*", **numbers))
+    firsts = aggregate(turns.where("parent IS NOT NULL"), "parent", node="min(node)")
+    chains = _roots(settle(turns.select("node").join(firsts, "node", "left")))
     turn = r"concat('<|', coalesce(role, 'unknown'), '|>\n', text, '\n<|end|>\n')"
     return aggregate(
-        linked,
+        turns.join(chains, "node"),
         "conversation_no",
         "conversation_id",
-        f"position DIV {turns_per_part} AS part",
+        "root - conversation_no AS chain",
+        f"depth DIV {turns_per_part} AS part",
+        follows_id="min_by(parent_id, depth)",
         n_turns="count(*)",
-        text=f"array_join(sort_array(collect_list(struct(position, {turn} AS turn))).turn, '')",
+        text=f"array_join(sort_array(collect_list(struct(depth, {turn} AS turn))).turn, '')",
     )
 
 
@@ -96,22 +122,40 @@ def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
         for (level, filled), run in groupby(lines, lambda line: (line[0], bool(line[1].strip())))
         if filled
     ]
-    return "\n".join(body for level, body in lines if level == 0).strip(), paragraphs
+    own = (_ESCAPE.sub("", body) for level, body in lines if level == 0)
+    return "\n".join(own).strip(), paragraphs
 
 
 def _parse(column: pa.Array) -> dict[str, list | pa.Array]:
     parsed = [split_quotes(text or "") for text in column.to_pylist()]
     passages = [[*dict.fromkeys(_passages(paragraphs))] for _, paragraphs in parsed]
-    return {"text": [own for own, _ in parsed], "passages": pa.array(passages, pa.list_(_PASSAGE))}
+    contexts = [[*_contexts(paragraphs)] for _, paragraphs in parsed]
+    return {
+        "text": [own for own, _ in parsed],
+        "passages": pa.array(passages, pa.list_(_PASSAGE)),
+        "contexts": pa.array(contexts, pa.list_(_CONTEXT)),
+    }
 
 
 def _passages(paragraphs: list[tuple[int, str]]) -> Iterator[tuple[bytes, int, int]]:
     for level, paragraph in paragraphs:
-        sentences = [s for s in _SENTENCE_END.split(paragraph) if len(s) >= SHORTEST_SENTENCE]
-        for passage in (paragraph, *sentences):
+        for passage in (paragraph, *_SENTENCE_END.split(paragraph)):
             yield xxhash.xxh3_128_digest(passage.encode()), level, len(passage)
 
 
+def _contexts(paragraphs: list[tuple[int, str]]) -> Iterator[tuple[int, list[int]]]:
+    """For each level, digests of nothing, of its whole text, of that with the level that it quotes,
+    and of that with all deeper levels."""
+    said, nearest, deeper = defaultdict(list), 0, 0
+    for level, paragraph in paragraphs:
+        said[level].append(paragraph)
+    for level in sorted(said, reverse=True):
+        text = " ".join(said[level]).encode()
+        own, pair, deeper = (xxhash.xxh3_64_intdigest(text, n) >> 1 for n in (0, nearest, deeper))
+        yield level, sorted({0, own, pair, deeper})
+        nearest = own
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
     passages = project(parsed, "node", "inline(passages)")
     written = passages.where("level = 0")
@@ -133,27 +177,29 @@ def _parents(parsed: DataFrame) -> DataFrame:
         "level",
         "origin",
         weight="sum(1000L * length DIV authors)",
+        authors="min(authors)",
     )
-    best = aggregate(votes, "node", best="max(struct(-level AS nearness, weight, origin))")
-    return project(best, "node", parent="best.origin", level="-best.nearness")
+    best = aggregate(votes, "node", best="max(struct(-level AS nearness, weight, origin, authors))")
+    return project(best, "node", "best.authors", parent="best.origin", level="-best.nearness")
 
 
 def _origins_by_context(shared: DataFrame, parsed: DataFrame) -> DataFrame:
     """The ``origin`` of each quoted circle, and the number of ``authors`` that fit as well.
 
-    A clue is a circle together with a passage beside or below it, and how far below. The quoted
+    A clue is a circle together with a digest of its context, and perhaps the thread. The quoted
     message has all of a reply's clues, so it is no earlier than the first writer of any of them,
-    and the latest of those is taken. A circle's own passages are clues that all its writers have.
+    and the latest of those is taken. There are at most eight for each use of a circle.
     """
-    held = project(shared, "node", "circle", top="level", size="length")
-    around = project(held.join(parsed.select("node", "passages"), "node"), "*", "inline(passages)")
-    clue = "struct(circle, digest, level - top AS below)"
-    clues = settle(project(around.where("level >= top"), "node", "top", "size", clue=clue))
-    writers = aggregate(clues.where("top = 0"), "clue", origin="min(node)", authors="count(*)")
-    matched = lookup_join(clues.where("top > 0"), writers, "clue", spread_by="node")
-    latest = "max(struct(origin, -authors AS rarity))"
-    best = aggregate(matched.where("origin < node"), "node", "top", "size", "clue.circle", b=latest)
-    return project(best, "node", "b.origin", level="top", length="size", authors="-b.rarity")
+    contexts = project(parsed, "node", "thread", "inline(contexts)").distinct()
+    digests = "concat(digests, transform(digests, digest -> xxhash64(digest, thread)))"
+    clue = f"explode(transform({digests}, digest -> struct(circle, digest)))"
+    held = shared.join(contexts, ["node", "level"])
+    clues = settle(project(held, "node", "level", "length", clue=clue))
+    writers = aggregate(clues.where("level = 0"), "clue", origin="min(node)", authors="count(*)")
+    matched = lookup_join(clues.where("level > 0"), writers, "clue", spread_by="node")
+    use, latest = ("node", "level", "length"), "max(struct(origin, -authors AS rarity))"
+    best = aggregate(matched.where("origin < node"), *use, "clue.circle", best=latest)
+    return project(best, *use, "best.origin", authors="-best.rarity")
 
 
 def _roots(parents: DataFrame) -> DataFrame:
@@ -175,7 +221,8 @@ def _roots(parents: DataFrame) -> DataFrame:
         joined = lookup_join(climbing, above, "root", spread_by="node")
         climbed = project(joined, "node", root="further", depth="depth + extra", done="top")
         deep = step.where(f"done AND depth = {reach - 1}").select("root").distinct()
-        step = settle(climbed.unionByName(step.where("done").join(deep, "root", "left_semi")))
+        needed = flag_members(step.where("done"), deep, "root", "needed", spread_by="node")
+        step = settle(climbed.unionByName(needed.where("needed").drop("needed")))
         finished.append(step.where(f"done AND depth >= {reach}"))
         reach *= 2
     return union_all(finished).drop("done")

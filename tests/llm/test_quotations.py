@@ -1,7 +1,9 @@
 """Linking replies by their quotes. All messages are made up."""
 
+import random
 import textwrap
 
+from readerbase.llm import quotations
 from readerbase.llm.quotations import link_replies, split_quotes, transcripts
 from tests.llm.corpus import prose, with_clashes
 from tests.support import values
@@ -47,13 +49,51 @@ def test_a_thread_with_rewrapped_trimmed_and_broken_quotes(spark):
         ("trimmed", "ask", "ask", 1, 1, 2),
     ]
     parts = transcripts(linked.where("conversation_id = 'ask'"), turns_per_part=2)
-    assert values(parts, "part", "text") == [
-        (0, f"<|user|>\n{QUESTION}\n<|end|>\n<|assistant|>\n{ANSWER}\n<|end|>\n"),
-        (1, "<|unknown|>\nWhy?\n<|end|>\n<|user|>\nThanks!\n<|end|>\n"),
-        (2, "<|user|>\nAgreed.\n<|end|>\n"),
+    assert values(parts, "chain", "part", "follows_id", "text") == [
+        (0, 0, None, f"<|user|>\n{QUESTION}\n<|end|>\n<|assistant|>\n{ANSWER}\n<|end|>\n"),
+        (0, 1, "answer", "<|user|>\nThanks!\n<|end|>\n"),
+        (2, 0, "ask", "<|unknown|>\nWhy?\n<|end|>\n"),
+        (4, 0, "answer", "<|user|>\nAgreed.\n<|end|>\n"),
     ]
 
 
+def test_a_random_forum_against_comparing_every_two_messages(spark):
+    rng, posts = random.Random(6), []
+    for number in range(120):
+        own = rng.choice(["Hello.", "Yes.", "No. Yes.", f"Yes. Point {number}.", prose(number, 4)])
+        parent = rng.choice(posts) if number % 6 else None
+        posts.append((parent[0], [own, *parent[1]]) if parent else (number % 4, [own]))
+    rows, expected = [], []
+    for number, (subject, said) in enumerate(posts):
+        text = "\n".join(f"{'>' * level} {own}" for level, own in enumerate(said))
+        rows.append((f"{number:03}", number, "user", text, subject))
+        alike = [
+            f"{other:03}"
+            for other, (topic, theirs) in enumerate(posts)
+            if said[1:] and topic == subject and said[1:] in (theirs[:1], theirs[:2], theirs)
+        ]
+        expected.append((f"{number:03}", min(alike, default=None), len(alike) > 1))
+    forum = spark.createDataFrame(rows, ["message_id", "sent", "role", "text", "subject"])
+    linked = link_replies(forum, thread="subject")
+    assert values(linked, "message_id", "parent_id", "ambiguous") == expected
+
+
+def test_a_short_sentence_links_and_a_digest_costs_what_it_holds(spark, monkeypatch):
+    said = [f"Item {number}." for number in range(400)]
+    rows = [(f"m{number}", 1, "user", text) for number, text in enumerate(said)]
+    rows += [("digest", 2, "user", " ".join([*said, "Fin."])), ("reply", 3, "user", "> Fin.\nOh?")]
+    sizes, settle = [], quotations.settle
+
+    def counted(step):
+        sizes.append((settled := settle(step)).count())
+        return settled
+
+    monkeypatch.setattr(quotations, "settle", counted)
+    replies = link_replies(messages(spark, rows)).where("depth > 0")
+    assert values(replies, "message_id", "parent_id") == [("reply", "digest")]
+    assert max(sizes) <= 2 * 8 * len(said)
+
+
 def test_a_long_chain_and_a_much_quoted_message_come_back_in_order(spark):
     said = [prose(number, 12) for number in range(300)]
     parents = [None, *range(19), *[0] * 280]
