@@ -22,19 +22,28 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Rows equal in id and text are one document, and the first by their other columns stays.
+    """
     return jaccard.keep_one_per_component(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the benchmark."""
+    """Keep the documents that hold no passage of the benchmark, anywhere in a text of any length.
+
+    Null and empty texts hold none, and repeated rows stay or go together.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     found = decontamination.find_contamination(_with_original(docs), benchmark)
     return found.where("NOT contaminated").select("original.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and keep ``n_chars`` in step."""
+    """Replace personal data by marks such as ``[EMAIL]``, and keep ``n_chars`` in step.
+
+    Every row stays, repeated ones too. Texts are read whole, and null and empty ones do not change.
+    """
     found = pii.find_and_redact(_with_original(docs), pii.fit_tagger_without_labels(docs))
     masked = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -44,7 +53,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids`` and their number, in place of its text."""
+    """Each document's token ``ids`` and their number, in place of its text.
+
+    Every row gives one, with no ids for a null or empty text. Columns of those names are replaced.
+    """
     encoded = tokenizer.encode(docs, tokenizer.PieceModel.load())
     return encoded.drop("text").withColumn("n_tokens", F.size("ids").cast("bigint"))
 

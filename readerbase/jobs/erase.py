@@ -18,9 +18,9 @@ from readerbase.jobs.web_profiles import PROFILE_TABLES, report_events
 from readerbase.operators.frames import aggregate, assign, from_records, project, union_all
 from readerbase.operators.joins import Selection, flag_members
 from readerbase.session import side_by_side
+from readerbase.sources.layout import UPSELL_SIGNALS, UPSELL_TRIGGERS
 from readerbase.sources.schemas import FEEDS, IDENTITY_BRIDGE, WEB_EVENTS
 from readerbase.sources.warehouse import Warehouse
-from readerbase.streaming.offers import UPSELL_SIGNALS, UPSELL_TRIGGERS
 
 # The tables whose rows stay, unlinked, when their account goes, and those whose rows go with it.
 UNLINKED_TABLES = (

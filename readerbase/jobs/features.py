@@ -44,7 +44,8 @@ def build_features(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
     with warehouse.atomic():
         from_profiles = settings.sources.incremental and settings.sources.stitch
         web = update_profiles(warehouse) if from_profiles else None
-        fresh = warehouse.replace(FRESH_FEATURES, build_feature_store(sources, settings, web))
+        built = build_feature_store(sources, settings, web, warehouse.key_partitions)
+        fresh = warehouse.replace(FRESH_FEATURES, built)
         counts = validation.table_row_counts({USER_ACCOUNTS.name: accounts, FRESH_FEATURES: fresh})
         sizes = validation.size_checks(counts, FRESH_FEATURES, targets={}, tolerance=0)
         filled = validation.completeness_checks(fresh, minimum=settings.quality.min_completeness)

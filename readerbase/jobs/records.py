@@ -27,13 +27,14 @@ def export_records(warehouse: Warehouse, readers: DataFrame) -> DataFrame:
     row groups that pass a bloom filter are read.
     """
     stored = {t: warehouse.read(t.name) for t in RECORDED_TABLES if warehouse.has(t.name)}
+    events, bridge = warehouse.read(WEB_EVENTS.name), warehouse.read(IDENTITY_BRIDGE.name)
     with warehouse.atomic():
         requested = Selection(warehouse.stage(readers.select("user_id").distinct()))
-        owners = warehouse.stage(requested.of(stored[IDENTITY_BRIDGE]).select(_DEVICE, "user_id"))
+        owners = warehouse.stage(requested.of(bridge).select(_DEVICE, "user_id"))
         by_user = (_records(requested.of(rows), table, "user") for table, rows in stored.items())
 
         devices = Selection(owners.select(_DEVICE))
-        signed_out = devices.of(stored[WEB_EVENTS].where("user_id IS NULL"))
+        signed_out = devices.of(events.where("user_id IS NULL"))
         unowned = _records(signed_out, WEB_EVENTS, "device", holder=_DEVICE)
         by_device = lookup_join(unowned, owners, _DEVICE, spread_by="row_key").drop(_DEVICE)
         return warehouse.replace(READER_RECORDS, union_all([*by_user, by_device]))

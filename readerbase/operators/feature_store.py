@@ -39,13 +39,17 @@ FEATURE_INPUTS = {
 
 
 def build_feature_store(
-    sources: Mapping[Table, DataFrame], settings: Settings = DEFAULTS, web: DataFrame | None = None
+    sources: Mapping[Table, DataFrame],
+    settings: Settings = DEFAULTS,
+    web: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per account, from sources that have one row per primary key.
 
     Each source is reduced to one row per user before it is joined, so the joins have no skew and
     reuse the partitioning of the aggregates. A source that does not know a reader gives zeros.
-    The model columns are null. Ready ``web`` profiles take the place of the web events.
+    The model columns are null. Ready ``web`` profiles take the place of the web events. Accounts
+    that are stored in so many ``buckets`` stay where they are, and the other sources come to them.
     """
     readers = project(sources[USER_ACCOUNTS], "user_id", signed_up="date(created_at)")
     for per_reader in (
@@ -56,6 +60,8 @@ def build_feature_store(
         features.commerce_features(sources[AFFILIATE_CLICKS]),
         features.demographic_features(sources[DEMOGRAPHICS], settings.sources),
     ):
+        if buckets:
+            per_reader = per_reader.repartition(buckets, "user_id")
         readers = readers.join(per_reader, "user_id", "left")
 
     as_of = literal(settings.as_of)

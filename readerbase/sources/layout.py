@@ -26,6 +26,8 @@ from readerbase.sources.store_schema import FEATURE_SNAPSHOTS, FEATURE_STORE, PR
 ROWS_PER_FILE = 1_000_000
 # What Spark calls the partition of a null value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+UPSELL_SIGNALS = "upsell_signals"
+UPSELL_TRIGGERS = "upsell_triggers"
 
 
 class DateLayout(NamedTuple):
@@ -135,8 +137,8 @@ DATE_LAYOUTS = {
     WEB_EVENTS.landed: BY_DAY,
     "stitched_web_events": BY_DAY,
     "visit_events": BY_DAY,
-    "upsell_signals": DateLayout("week_start", "event_date", "WEEK"),
-    "upsell_triggers": DateLayout("week_start", "week_start"),
+    UPSELL_SIGNALS: DateLayout("week_start", "event_date", "WEEK"),
+    UPSELL_TRIGGERS: DateLayout("week_start", "week_start"),
     FEATURE_SNAPSHOTS.name: DateLayout("snapshot_date", "snapshot_date"),
 }
 

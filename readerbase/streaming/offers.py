@@ -8,23 +8,20 @@ from readerbase.jobs import events
 from readerbase.jobs.erasures import without_erased
 from readerbase.operators import upsell
 from readerbase.settings import DEFAULTS, UpsellSettings
-from readerbase.sources.layout import DATE_LAYOUTS
+from readerbase.sources.layout import DATE_LAYOUTS, UPSELL_SIGNALS, UPSELL_TRIGGERS
 from readerbase.sources.schemas import IDENTITY_BRIDGE, USER_ACCOUNTS, WEB_EVENTS
 from readerbase.sources.scratch import Scratch
 from readerbase.streaming.file_stream import FileStream
 
-# Both are partitioned by week. The signals are kept so that one sent again does not count again.
-UPSELL_TRIGGERS = "upsell_triggers"
-UPSELL_SIGNALS = "upsell_signals"
-
 
 def trigger_offers(
     stream: FileStream, prospects: DataFrame, settings: UpsellSettings = DEFAULTS.upsell
 ) -> DataFrame:
     """Keep one trigger per reader and week for the ``upsell.prospects``, as they are at the start.
 
-    A batch reads and rewrites only the weeks of its signals. An earlier signal that arrives late
-    corrects its week's trigger instead of adding one. Erased readers get none.
+    A batch reads and rewrites only the weeks of its signals. Those are kept, so one that is sent
+    again does not count again, and an earlier one that arrives late corrects its week's trigger.
+    Erased readers get none.
     """
     warehouse = stream.warehouse
 

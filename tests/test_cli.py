@@ -4,7 +4,7 @@ import pytest
 
 from readerbase.cli import main
 from readerbase.sources.feeds import Feeds
-from readerbase.sources.schemas import AFFILIATE_CLICKS
+from readerbase.sources.schemas import AFFILIATE_CLICKS, WEB_EVENTS
 from tests.support import values
 
 
@@ -65,6 +65,28 @@ def test_daily_upkeep(spark, run, warehouse, awkward_dir, tmp_path, capsys):
     assert capsys.readouterr().out.split() == warehouse.superseded_folders() != []
 
 
+def test_a_provisioned_tenant(spark, run, warehouse, awkward_dir, tmp_path, capsys):
+    assert run("provision", "--prefix", "cli_", "--key-partitions", 2) == 0
+    assert run("adopt", "feature_store", f"{awkward_dir}/prior_store.parquet") == 0
+    for table in ("user_accounts", "model_runs"):
+        assert run("adopt", table, f"{awkward_dir}/{table}.parquet") == 0
+    Feeds(spark, awkward_dir).raw(WEB_EVENTS).write.parquet(str(tmp_path / "hits"))
+    (tmp_path / "offers.toml").write_text("[upsell]\nmin_score = 0\nsignal_event = 'a'")
+    for job in ("web-features", "upsell"):
+        options = ("--landing", tmp_path / "hits", "--settings", tmp_path / "offers.toml")
+        assert run("stream", job, *options) == 0
+    capsys.readouterr()
+    assert run("sql", "SELECT count(*) FROM cli_gazette.web_events") == 0
+    assert "|150 " in capsys.readouterr().out
+    assert run("export-records", "u0") == 0
+    assert capsys.readouterr().out.split() == warehouse.folders("reader_records")
+    june = ("--first", "2026-06-01", "--last", "2026-06-30")
+    assert run("backfill-history", "--feeds", awkward_dir, *june) == 0
+    assert run("micro-segments", "--min-share", 0.5) == 0
+    for table in ("web_profiles", "reader_records", "persona_spells", "micro_segments"):
+        assert not warehouse.read(table).isEmpty()
+
+
 def test_errors_and_missed_gates_give_a_failing_status(run, warehouse, planted_dir, tmp_path):
     assert run("load", "--feeds", tmp_path / "missing") == 1
     assert warehouse.tables() == []

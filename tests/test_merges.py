@@ -14,6 +14,7 @@ from readerbase.settings import Settings
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.layout import BY_DAY
 from readerbase.sources.store_schema import FEATURE_STORE
+from readerbase.sources.warehouse import Warehouse
 from tests.plans import metric, recorded_writes, scans, shuffled_tables
 from tests.support import frame, keyed, values
 
@@ -70,8 +71,9 @@ def test_an_upsert_of_one_reader_rewrites_one_partition_and_shuffles_no_stored_r
 
 
 def test_the_feature_build_and_its_upsert_join_stored_buckets_in_place(
-    spark, warehouse, awkward_dir, monkeypatch, at_scale
+    spark, tmp_path, awkward_dir, monkeypatch, at_scale
 ):
+    warehouse = Warehouse(spark, str(tmp_path), key_partitions=3)
     load.reload_tables(Feeds(spark, awkward_dir), warehouse)
     tenants.adopt(warehouse, FEATURE_STORE, f"{awkward_dir}/prior_store.parquet")
     # Stitching would also group the accounts by email address.
