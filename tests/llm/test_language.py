@@ -1,5 +1,7 @@
 """Language identification. The pages and addresses are made up."""
 
+import math
+import random
 import re
 
 import pytest
@@ -72,3 +74,51 @@ def test_text_alone_and_all_evidence_name_the_language_in_the_address(spark, dat
     result = queries.page_languages(spark, data_dir).collect()
     by_text = sum(row.text_lang == truth[row.page_id] for row in result)
     assert 0.95 * len(truth) < by_text <= sum(row.lang == truth[row.page_id] for row in result)
+
+
+def trigram_features(text):
+    padded = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text} ".encode().lower())
+    grams = re.findall(rb"(?=(.[^ ].))", padded)
+    return [int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 17 for gram in grams]
+
+
+def text_odds(text):
+    features, odds = trigram_features(text), {}
+    for lang, sentence in sorted(SENTENCES.items()):
+        known = trigram_features(sentence)
+        fit = sum(math.log(0.9 * known.count(f) / len(known) + 0.1 / 2**15) for f in features)
+        odds[lang] = math.exp(fit / (3 + len(features) / 200))
+    return odds
+
+
+def posterior_by_hand(page, others):
+    """Each page is its host's labels, its declared language, its text's odds and its vote."""
+    labels, declared, odds, _ = page
+    voters, fused = [other for other in others if other[3]], {}
+    for lang in odds:
+        prior = 1 / 3
+        for depth in range(len(labels) + 1):
+            votes = [vote for theirs, *_, vote in voters if theirs[:depth] == labels[:depth]]
+            prior = (votes.count(lang) + 5 * prior) / (len(votes) + 5)
+        said = [theirs for _, theirs, _, vote in voters if vote == lang and theirs in odds]
+        claim = (said.count(declared) + 5 * (0.9 if declared == lang else 0.05)) / (len(said) + 5)
+        fused[lang] = odds[lang] * prior * (claim if declared in odds else 1)
+    return {lang: value / sum(fused.values()) for lang, value in fused.items()}
+
+
+def test_a_random_crawl_against_bayes_rule_page_by_page(spark, model):
+    rng, crawl, rows = random.Random(5), [], []
+    for number in range(90):
+        labels = [rng.choice(pool) for pool in (("org", "net"), "ab", "xy")] if number % 9 else []
+        declared = rng.choice([*SENTENCES, "xx", ""])
+        text = " ".join(rng.sample(rng.choice([*SENTENCES.values()]).split(), rng.randrange(3)))
+        odds = text_odds(text)
+        vote = next((lang for lang in odds if odds[lang] >= 0.9 * sum(odds.values())), None)
+        crawl.append((labels, declared, odds, vote))
+        url = f"http://{'.'.join(reversed(labels))}/" if labels else None
+        rows.append((str(number), url, f'<html lang="{declared}">{text}'))
+    found = keyed(identify_languages(pages(spark, rows), model), "page_id")
+    for number, page in enumerate(crawl):
+        posterior = posterior_by_hand(page, crawl[:number] + crawl[number + 1 :])
+        row, best = found[str(number)], pytest.approx(max(posterior.values()), rel=1e-4)
+        assert (row.text_lang, row.confidence, posterior[row.lang]) == (page[3], best, best)

@@ -1,10 +1,20 @@
 """The quality ledger, its policies and ablations."""
 
+import string
+from collections import Counter
+
 import pytest
 
 from readerbase.llm import quality, queries
-from tests.llm.corpus import assert_matches_sql, documents, prose, read_rows, with_clashes
-from tests.support import keyed, values
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_matches_sql,
+    documents,
+    prose,
+    read_rows,
+    with_clashes,
+)
+from tests.support import assert_same_rows, keyed, values
 
 # Made-up texts, each spoilt on purpose so that it breaks just the rule it is listed under.
 OFFENDERS = {
@@ -77,3 +87,35 @@ def test_the_query_matches_sql_and_the_labels(spark, data_dir):
     labels = [row for row in read_rows(data_dir, "labels") if row["doc_id"] in verdicts]
     agreed = [verdicts[row["doc_id"]].kept == (row["quality"] > row["toxic"]) for row in labels]
     assert sum(agreed) / len(agreed) > 0.95
+
+
+def measured_by_hand(text):
+    def split(line):
+        return [word.decode() for word in line.encode().split()]
+
+    words, lines = split(text), [line for line in text.split("\n") if split(line)]
+    again = (Counter(lines) - Counter(set(lines))).elements()
+    again_sizes = [len(split(line)) for line in again]
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    seen = Counter(windows)
+    return (
+        len(words),
+        sum(map(len, words)),
+        sum(map(text.count, "#*$%&|<>")),
+        len(again_sizes),
+        len({at + step for at, run in enumerate(windows) if seen[run] > 1 for step in range(5)}),
+        len(lines),
+        sum(again_sizes),
+        sum(any(map(str.isalpha, word)) for word in words),
+        sum(map(str.isupper, words)),
+        sum(word.strip(string.punctuation).lower() in quality.INSULTS for word in words),
+        sum("�" in word for word in words),
+    )
+
+
+def test_every_measurement_equals_plain_counting(spark, data_dir):
+    texts = [row["text"] for row in read_rows(data_dir, "documents")]
+    texts += [*ODD_TEXTS, *OFFENDERS.values()]
+    ledger = quality.build_ledger(documents(spark, texts)).select("doc_id", *quality.MEASUREMENTS)
+    expected = [(doc_id, *measured_by_hand(text or "")) for doc_id, text in enumerate(texts)]
+    assert_same_rows(ledger.collect(), expected)
