@@ -33,6 +33,7 @@ from readerbase.streaming import jobs as streams
 from readerbase.streaming.file_stream import FileStream
 from readerbase.streaming.offers import trigger_offers
 from readerbase.streaming.validated import ingest_validated
+from readerbase.streaming.visits import maintain_visits
 
 log = logging.getLogger("readerbase")
 
@@ -41,7 +42,7 @@ ADOPTABLE = {table.name: table for table in (*schemas.FEEDS, FEATURE_STORE, MODE
 STREAMS: dict[str, Callable[[FileStream, Settings], DataFrame]] = {
     "events": lambda stream, _: streams.ingest_events(stream),
     "bridge": lambda stream, _: streams.maintain_bridge(stream),
-    "visits": lambda stream, settings: streams.maintain_visits(stream, settings.sources),
+    "visits": lambda stream, settings: maintain_visits(stream, settings.sources),
     "web-features": lambda stream, _: streams.maintain_web_profiles(stream),
     "upsell": lambda stream, settings: _trigger_offers(stream, settings),
     "commerce": lambda stream, _: streams.maintain_commerce_features(stream),

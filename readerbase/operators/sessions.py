@@ -10,7 +10,7 @@ from readerbase.settings import DEFAULTS, SourceSettings
 SESSION_KEY = ("user_pseudo_id", "session_id")
 SESSION_INPUTS = (*SESSION_KEY, "event_timestamp", "engagement_time_msec")
 
-_ROLL_UP = {
+ROLL_UP = {
     "started_at": "min(event_timestamp)",
     "ended_at": "max(event_timestamp)",
     "event_count": "count(*)",
@@ -20,7 +20,7 @@ _ROLL_UP = {
 
 def session_bounces(events: DataFrame, settings: SourceSettings = DEFAULTS.sources) -> DataFrame:
     """One row per device and session id of the distinct ``events``, however long its pauses."""
-    sessions = aggregate(events.where("session_id IS NOT NULL"), *SESSION_KEY, **_ROLL_UP)
+    sessions = aggregate(events.where("session_id IS NOT NULL"), *SESSION_KEY, **ROLL_UP)
     return _with_bounced(sessions, settings)
 
 
@@ -33,7 +33,7 @@ def visit_fragments(events: DataFrame, settings: SourceSettings = DEFAULTS.sourc
     seconds = "bigint(event_timestamp - TIMESTAMP_NTZ '0001-01-01 00:00:00')"
     slot = f"{seconds} DIV {settings.visit_gap_minutes * 60} AS slot"
     tracked = events.where("session_id IS NOT NULL")
-    return aggregate(tracked, *SESSION_KEY, slot, **_ROLL_UP).drop("slot")
+    return aggregate(tracked, *SESSION_KEY, slot, **ROLL_UP).drop("slot")
 
 
 def merge_visits(fragments: DataFrame, settings: SourceSettings = DEFAULTS.sources) -> DataFrame:

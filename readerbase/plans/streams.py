@@ -22,7 +22,7 @@ from readerbase.sources.schemas import (
 from readerbase.sources.scratch import new_folder
 from readerbase.sources.store_schema import PRIOR_STORE
 from readerbase.sources.warehouse import Warehouse
-from readerbase.streaming import jobs, offers, validated
+from readerbase.streaming import jobs, offers, validated, visits
 from readerbase.streaming.file_stream import Backfill, FileStream
 
 
@@ -38,7 +38,7 @@ def stream_identity_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_bounces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, closed by 30 idle minutes, and their bounces from the stream of web events."""
-    return _backfill(spark, data_dir, WEB_EVENTS, jobs.maintain_visits)
+    return _backfill(spark, data_dir, WEB_EVENTS, visits.maintain_visits)
 
 
 def stream_commerce_features(spark: SparkSession, data_dir: str) -> DataFrame:

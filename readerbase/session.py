@@ -18,6 +18,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each task joins its own hits into visits first, so a very busy session shuffles few rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A year of daily folders needs no listing task of its own for each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Recording Python call sites costs a dozen JVM calls per column of a 64-column plan.

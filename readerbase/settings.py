@@ -29,6 +29,8 @@ class SourceSettings:
     min_match_confidence: float = 0.70
     bounce_below_msec: int = 10_000
     visit_gap_minutes: int = 30
+    # How long a streamed visit waits in state for stragglers. Later ones mend the stored table.
+    visit_lateness_hours: int = 24
     look_back_days: int = 3
 
 

@@ -16,6 +16,9 @@ from readerbase.sources.files import Storage
 from readerbase.sources.schemas import Table
 from readerbase.sources.warehouse import Warehouse
 
+# The number of the empty batch that creates a table before any file has landed.
+_NO_BATCH = -1
+
 
 @dataclass(frozen=True)
 class FileStream:
@@ -46,17 +49,54 @@ class FileStream:
             with self.warehouse.atomic():
                 apply(batch)
 
+        return self._run(name, rows, publish)
+
+    def accumulate(
+        self, name: str, rows: DataFrame, apply: Callable[[DataFrame], None]
+    ) -> DataFrame:
+        """As ``maintain``, for ``rows`` from Spark's state store: ``apply`` sees each batch once.
+
+        The batch's number is published with its writes, so a repeated batch only restores state.
+        """
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            with self.warehouse.atomic():
+                # State moves on only if the batch is computed whole, and must do so just once.
+                computed = self.warehouse.stage(batch)
+                if batch_id != self.last_batch(name):
+                    apply(computed)
+                    self.warehouse.set_note(self._progress(name), batch_id)
+
+        return self._run(name, rows, publish)
+
+    def last_batch(self, name: str) -> int | None:
+        """The last batch that ``accumulate`` published; None if the stream starts afresh."""
+        return self.warehouse.note(self._progress(name))
+
+    def state(self, name: str, operator: str) -> DataFrame | None:
+        """The rows that a stateful ``operator`` of a stopped stream holds; None before any batch."""
+        spark, progress = self.warehouse.spark, f"{self.warehouse.home}/{self._progress(name)}"
+        if self.last_batch(name) in (None, _NO_BATCH):
+            return None
+        operators = spark.read.load(progress, "state-metadata")
+        number = operators.where(f"operatorName = {literal(operator)}").first().operatorId
+        return spark.read.load(progress, "statestore", operatorId=number).select("value.*")
+
+    def _progress(self, name: str) -> str:
+        return f"streams/{self.warehouse.note(STREAM_GENERATION) or 0}/{name}"
+
+    def _run(
+        self, name: str, rows: DataFrame, publish: Callable[[DataFrame, int], None]
+    ) -> DataFrame:
         trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-        generation = self.warehouse.note(STREAM_GENERATION) or 0
-        progress = f"{self.warehouse.home}/streams/{generation}/{name}"
-        query = writer.start(checkpointLocation=progress)
+        writer = rows.writeStream.outputMode("append").foreachBatch(publish).trigger(**trigger)
+        query = writer.start(checkpointLocation=f"{self.warehouse.home}/{self._progress(name)}")
         try:
             self._follow(query)
         finally:
             query.stop()
         if not self.warehouse.has(name):
-            publish(self.warehouse.spark.createDataFrame([], rows.schema), 0)
+            publish(self.warehouse.spark.createDataFrame([], rows.schema), _NO_BATCH)
         return self.warehouse.read(name)
 
     def _follow(self, query: StreamingQuery) -> None:

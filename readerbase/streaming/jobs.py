@@ -1,6 +1,6 @@
 """The streaming jobs. Each ends with the same table as its batch twin, however files are batched.
 
-Rows arrive months late and none may be dropped, so there is no watermark to expire state by. State
+Rows arrive months late and none may be dropped, so no watermark could expire these jobs' state. It
 therefore lives in the tenant's tables, where loads and erasures reach it too. A batch reads stored
 events only from its own days, and rewrites only the key-hash partitions that it concerns.
 """
@@ -19,10 +19,10 @@ from readerbase.jobs.identity import correct_bridge
 from readerbase.jobs.merges import Keys
 from readerbase.jobs.refresh import merge_changes
 from readerbase.jobs.web_profiles import PROFILES
-from readerbase.operators import features, sessions
+from readerbase.operators import features
 from readerbase.operators.frames import union_all
 from readerbase.operators.joins import Selection
-from readerbase.settings import DEFAULTS, SourceSettings
+from readerbase.settings import DEFAULTS
 from readerbase.sources.layout import BY_DAY
 from readerbase.sources.schemas import (
     AFFILIATE_CLICKS,
@@ -37,8 +37,6 @@ COMMERCE_FEATURES = "commerce_features"
 # Additive totals per reader and advertiser. A note of this name says which clicks they cover.
 COMMERCE_TOTALS = "commerce_totals"
 SUBSCRIPTION_FEATURES = "subscription_features"
-VISITS = "visits"
-VISIT_EVENTS = "visit_events"
 
 
 def ingest_events(stream: FileStream, table: Table = WEB_EVENTS) -> DataFrame:
@@ -117,22 +115,3 @@ def maintain_subscription_features(stream: FileStream, as_of: date = DEFAULTS.as
         Keys(warehouse, readers).rewrite(SUBSCRIPTION_FEATURES, current)
 
     return stream.maintain(SUBSCRIPTION_FEATURES, stream.read(table), apply)
-
-
-def maintain_visits(stream: FileStream, settings: SourceSettings = DEFAULTS.sources) -> DataFrame:
-    """Keep a table of visits and their bounces. A late event may extend a visit or join two."""
-    warehouse = stream.warehouse
-
-    def apply(batch: DataFrame) -> None:
-        extent = BY_DAY.measure(batch)
-        unseen = events.unseen(warehouse, batch, extent, [VISIT_EVENTS])
-        new = warehouse.append(VISIT_EVENTS, extent.gather(unseen, drop_copies=True)).read()
-        fragments = warehouse.stage(sessions.visit_fragments(new, settings))
-        active = Keys(warehouse, fragments.select(*sessions.SESSION_KEY))
-        if (reopened := active.stored(VISITS)) is not None:
-            fragments = fragments.unionByName(reopened.drop("bounced"))
-        active.rewrite(VISITS, sessions.merge_visits(fragments, settings))
-
-    tracked = stream.read(WEB_EVENTS).where("session_id IS NOT NULL")
-    hits = tracked.select("event_id", "event_date", *sessions.SESSION_INPUTS)
-    return stream.maintain(VISITS, hits, apply)

@@ -9,6 +9,7 @@ from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import AFFILIATE_CLICKS, SUBSCRIPTIONS, USER_ACCOUNTS, WEB_EVENTS
 from readerbase.streaming import jobs as streams
 from readerbase.streaming.file_stream import FileStream
+from readerbase.streaming.visits import maintain_visits
 from tests.plans import executed, metric, recorded_writes, scans, shuffled_tables
 from tests.support import LARGE_TABLE_PLANS, arrow_table, frame, may, session_options, values
 
@@ -65,7 +66,7 @@ def test_one_sign_in_reads_and_rewrites_one_partition_of_the_bridge(
     [
         (streams.maintain_commerce_features, AFFILIATE_CLICKS, {}),
         (streams.maintain_subscription_features, SUBSCRIPTIONS, {}),
-        (streams.maintain_visits, WEB_EVENTS, {"session_id": "s"}),
+        (maintain_visits, WEB_EVENTS, {"session_id": "s"}),
     ],
 )
 def test_a_streamed_row_changes_one_partition_of_each_table(warehouse, tmp_path, job, table, given):

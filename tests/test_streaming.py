@@ -26,6 +26,7 @@ from readerbase.streaming import jobs
 from readerbase.streaming.file_stream import Backfill, FileStream
 from readerbase.streaming.offers import trigger_offers
 from readerbase.streaming.validated import ingest_validated, row_statuses
+from readerbase.streaming.visits import maintain_visits
 from tests.support import (
     Stop,
     arrow_table,
@@ -42,7 +43,7 @@ from tests.support import (
 STREAMS = [
     (jobs.ingest_events, WEB_EVENTS, "distinct_web_events"),
     (jobs.maintain_bridge, WEB_EVENTS, "build_identity_bridge"),
-    (jobs.maintain_visits, WEB_EVENTS, "visit_bounces"),
+    (maintain_visits, WEB_EVENTS, "visit_bounces"),
     (jobs.maintain_commerce_features, AFFILIATE_CLICKS, "commerce_features"),
     (jobs.maintain_subscription_features, SUBSCRIPTIONS, "subscription_features"),
 ]
@@ -163,10 +164,10 @@ def test_a_late_event_joins_two_visits(stream):
         return [{"user_pseudo_id": "d", "session_id": "s", "event_timestamp": at} for at in times]
 
     land(stream, WEB_EVENTS, "first", events(may(1, 9), may(1, 10)))
-    assert values(jobs.maintain_visits(stream), "bounced") == [True, True]
+    assert values(maintain_visits(stream), "bounced") == [True, True]
     land(stream, WEB_EVENTS, "late", events(may(1, 9, 30)))
     shown = ("started_at", "ended_at", "event_count", "bounced")
-    visits = values(jobs.maintain_visits(stream), *shown)
+    visits = values(maintain_visits(stream), *shown)
     assert visits == [(may(1, 9), may(1, 10), 3, False)]
 
 
