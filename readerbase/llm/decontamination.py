@@ -1,18 +1,21 @@
 """Finding benchmark passages in training texts, with an FM-index per shard of the corpus.
 
 Each task cuts its documents into shards of a few megabytes, indexes their words, and searches all
-the benchmark's phrases backwards through the index. The corpus is never shuffled and no hash
-stands in for a word, so matches are exact.
+the benchmark's phrases backwards through the index. No hash stands in for a word, so matches are
+exact. A shard is indexed once, however large the benchmark is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from readerbase.llm.arrays import (
@@ -27,10 +30,11 @@ from readerbase.llm.arrays import (
     run_starts,
     span_lists,
 )
+from readerbase.llm.exchange import Batches
 from readerbase.llm.fm_index import NO_SYMBOL, FmIndex
-from readerbase.llm.texts import Texts, Words, annotate
-from readerbase.operators.frames import aggregate, assign, project
-from readerbase.sources.scratch import materialize
+from readerbase.llm.texts import Texts, Words, annotate, sliced, spare_name
+from readerbase.operators.frames import aggregate, assign, project, union_all
+from readerbase.sources.scratch import Scratch, materialize
 
 WINDOW = 10
 SHARD_BYTES = 2 << 20
@@ -40,6 +44,9 @@ SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 # The index's symbols: after each document, for a word that the shard lacks, and the first word.
 _BOUNDARY, _ABSENT, _FIRST_WORD = 1, 2, 3
 _FOUND = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {SPANS}"
+# Hits depend on the text alone. Until they are reported, their spans count words.
+_DIGEST = "unhex(sha2(text, 256))"
+_HITS = f"digest binary, item_ids array<string>, spans {SPANS}"
 
 
 class _Phrases(NamedTuple):
@@ -50,6 +57,40 @@ class _Phrases(NamedTuple):
     item_ids: pa.Array
 
 
+class _Shard(NamedTuple):
+    """The index of some documents, their distinct words, and where each document's words start."""
+
+    fm_index: FmIndex
+    vocabulary: pa.Array
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> _Shard:
+        symbols = np.insert(words.ids + _FIRST_WORD, words.offsets[1:], _BOUNDARY)
+        fm_index = FmIndex(symbols, len(words.vocabulary) + _FIRST_WORD)
+        return cls(fm_index, words.vocabulary, words.offsets)
+
+    def search(self, phrases: _Phrases) -> tuple[pa.Array, pa.Array]:
+        """For each document, the items that occur in it and the merged runs of words they cover."""
+        size = len(self.offsets) - 1
+        phrase, docs, starts = self._occurrences(phrases)
+        ends = starts + (phrases.rows != NO_SYMBOL).sum(axis=1)[phrase]
+        runs = span_lists(*merge_spans(docs, starts, ends), size)
+        docs, phrase = np.divmod(np.unique(docs << 32 | phrase), 1 << 32)
+        return _united(docs, phrases.item_ids.take(phrase), size), runs
+
+    def _occurrences(self, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The phrase, the document and the first word in that document of every occurrence."""
+        known = pc.index_in(phrases.vocabulary, self.vocabulary).fill_null(_ABSENT - _FIRST_WORD)
+        symbol_of = np.append(known.to_numpy() + _FIRST_WORD, NO_SYMBOL).astype(np.int32)
+        wanted = symbol_of[phrases.rows]
+        possible = np.flatnonzero((wanted != _ABSENT).all(axis=1))
+        phrase, positions = self.fm_index.find(wanted[possible])
+        origins = self.offsets + np.arange(len(self.offsets))
+        docs = np.searchsorted(origins, positions, "right") - 1
+        return possible[phrase], docs, positions - origins[docs]
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -65,17 +106,22 @@ def find_contamination(
     strings), ``spans`` (the merged runs of hit words, in UTF-8 bytes) and ``contaminated``. An item
     with a null id causes hits but is not listed.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, with one pass per block.
+    The benchmark is broadcast in blocks of about ``block_bytes``. A single block is searched as the
+    shards are indexed, without a shuffle. With several, the indexes are stored while the blocks run
+    through them, and the hits are joined to the documents. The result is the same.
     """
-    items = project(benchmark, "text", item_id="CAST(item_id AS string)")
+    items = project(benchmark, "text", item_id="CAST(item_id AS string)").where("text IS NOT NULL")
     size = aggregate(items, size="sum(octet_length(text) + 16)").first().size or 0
-    blocks = size // block_bytes + 1
-    found = assign(docs, item_ids="CAST(NULL AS array<string>)", spans=f"CAST(NULL AS {SPANS})")
-    for block in range(blocks):
-        chosen = f"text IS NOT NULL AND pmod(xxhash64(item_id, text), {blocks}) = {block}"
-        search = partial(_search_shard, _phrases(items.where(chosen).distinct().toArrow(), window))
-        earlier = materialize(found) if block else found
-        found = annotate(earlier, search, _FOUND, "text", "item_ids", "spans", limit=shard_bytes)
+    count = size // block_bytes + 1
+    chosen = (items.where(f"pmod(xxhash64(item_id, text), {count}) = {n}") for n in range(count))
+    blocks = (_phrases(block.distinct().toArrow(), window) for block in chosen)
+    if count == 1:
+        found = annotate(docs, partial(_search_texts, *blocks), _FOUND, "text", limit=shard_bytes)
+    else:
+        key, hits = spare_name(), _hits_by_text(docs, blocks, shard_bytes)
+        keyed = assign(docs.drop("item_ids", "spans"), **{key: _DIGEST})
+        joined = keyed.join(hits.withColumnRenamed("digest", key), key, "left").drop(key)
+        found = annotate(joined, _report_hits, _FOUND, "text", "item_ids", "spans")
     return assign(found, contaminated="n_hit > 0")
 
 
@@ -89,7 +135,7 @@ def remove_passages(found: DataFrame) -> DataFrame:
 
 
 def _phrases(items: pa.Table, window: int) -> _Phrases:
-    words = Words.of(Texts.of(items["text"].combine_chunks()).lower(), SEPARATORS)
+    _, words = _words(items["text"].combine_chunks())
     windows = np.maximum(words.counts - window + 1, np.minimum(words.counts, 1))
     owners = owners_of(windows)
     places = ranges(words.offsets[:-1], windows)[:, None] + np.arange(window)
@@ -103,45 +149,63 @@ def _phrases(items: pa.Table, window: int) -> _Phrases:
     )
 
 
-def _search_shard(
-    phrases: _Phrases, column: pa.Array, earlier_items: pa.Array, earlier_spans: pa.Array
-) -> dict[str, np.ndarray | pa.Array]:
+def _hits_by_text(docs: DataFrame, blocks: Iterable[_Phrases], shard_bytes: int) -> DataFrame:
+    """One row of ``_HITS`` for each distinct text in which a phrase of any block occurs."""
+    texts = project(docs, "text", digest=_DIGEST)
+    with Scratch() as scratch:
+        shards = scratch.keep(texts.mapInArrow(partial(_index_shards, shard_bytes), "shard binary"))
+        searches = (shards.mapInArrow(partial(_search_shards, block), _HITS) for block in blocks)
+        hits = union_all([*map(scratch.keep, searches)])
+        united = {name: f"flatten(collect_set({name}))" for name in ("item_ids", "spans")}
+        # As a stored table, the hits let Spark split the join of a text with very many copies.
+        return materialize(aggregate(hits, "digest", **united))
+
+
+def _index_shards(shard_bytes: int, batches: Batches) -> Batches:
+    for batch in sliced(batches, shard_bytes):
+        shard = _Shard.of(_words(batch["text"])[1])
+        packed = cloudpickle.dumps((batch["digest"].to_pylist(), shard))
+        yield pa.record_batch({"shard": [zstandard.compress(packed, 1)]})
+
+
+def _search_shards(phrases: _Phrases, batches: Batches) -> Batches:
+    for packed in (row.as_py() for batch in batches for row in batch["shard"]):
+        digests, shard = cloudpickle.loads(zstandard.decompress(packed))
+        item_ids, runs = shard.search(phrases)
+        hits = pa.record_batch({"digest": pa.array(digests, pa.binary()), "item_ids": item_ids})
+        yield hits.append_column("spans", runs).filter(list_lengths(runs) > 0)
+
+
+def _search_texts(phrases: _Phrases, column: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    texts, words = _words(column)
+    return _report(texts, words, *_Shard.of(words).search(phrases))
+
+
+def _report_hits(column: pa.Array, *hits: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    return _report(*_words(column), *hits)
+
+
+def _words(column: pa.Array) -> tuple[Texts, Words]:
     texts = Texts.of(column).lower()
-    words = Words.of(texts, SEPARATORS)
-    phrase, docs, starts = _occurrences(phrases, words)
-    ends = starts + (phrases.rows != NO_SYMBOL).sum(axis=1)[phrase]
-
-    old_docs, old_starts, old_ends = flat_spans(earlier_spans)
-    hit, starts, ends = merge_spans(
-        np.append(docs, old_docs),
-        np.append(starts, np.searchsorted(words.starts, texts.offsets[old_docs] + old_starts)),
-        np.append(ends, np.searchsorted(words.starts, texts.offsets[old_docs] + old_ends)),
-    )
-    origin = texts.offsets[hit]
-    first_bytes, last_bytes = words.starts[starts] - origin, words.ends[ends - 1] - origin
-    docs, phrase = np.divmod(np.unique(docs << 32 | phrase), 1 << 32)
-    item_lists = pa.concat_arrays([phrases.item_ids.take(phrase), earlier_items])
+    return texts, Words.of(texts, SEPARATORS)
+
+
+def _report(
+    texts: Texts, words: Words, item_ids: pa.Array, runs: pa.Array
+) -> dict[str, np.ndarray | pa.Array]:
+    """The ``_FOUND`` columns, from items that may repeat and runs of words that may overlap."""
+    docs, starts, ends = merge_spans(*flat_spans(runs))
+    first_word, origin = words.offsets[docs], texts.offsets[docs]
+    first_bytes = words.starts[first_word + starts] - origin
+    last_bytes = words.ends[first_word + ends - 1] - origin
     return {
         "n_words": words.counts,
-        "n_hit": np.bincount(hit, ends - starts, texts.size),
-        "item_ids": _united(np.append(docs, np.arange(texts.size)), item_lists, texts.size),
-        "spans": span_lists(hit, first_bytes, last_bytes, texts.size),
+        "n_hit": np.bincount(docs, ends - starts, texts.size),
+        "item_ids": _united(np.arange(texts.size), item_ids, texts.size),
+        "spans": span_lists(docs, first_bytes, last_bytes, texts.size),
     }
 
 
-def _occurrences(phrases: _Phrases, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The phrase, the document and the first word of every occurrence in a shard."""
-    symbols = np.insert(words.ids + _FIRST_WORD, words.offsets[1:], _BOUNDARY)
-    index = FmIndex(symbols, len(words.vocabulary) + _FIRST_WORD)
-    known = pc.index_in(phrases.vocabulary, words.vocabulary).fill_null(_ABSENT - _FIRST_WORD)
-    symbol_of = np.append(known.to_numpy() + _FIRST_WORD, NO_SYMBOL).astype(np.int32)
-    wanted = symbol_of[phrases.rows]
-    possible = np.flatnonzero((wanted != _ABSENT).all(axis=1))
-    phrase, positions = index.find(wanted[possible])
-    docs = np.searchsorted(words.offsets + np.arange(len(words.offsets)), positions, "right") - 1
-    return possible[phrase], docs, positions - docs
-
-
 def _united(docs: np.ndarray, item_lists: pa.Array, size: int) -> pa.Array:
     """For each document, the distinct ids in all its lists, in order."""
     pairs = pa.table({"doc": np.repeat(docs, list_lengths(item_lists)), "id": item_lists.flatten()})

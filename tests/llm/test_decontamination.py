@@ -6,9 +6,10 @@ import re
 import numpy as np
 import pytest
 
-from readerbase.llm import queries
+from readerbase.llm import decontamination, queries
 from readerbase.llm.decontamination import find_contamination, remove_passages
 from readerbase.llm.fm_index import NO_SYMBOL, FmIndex, suffix_array
+from readerbase.sources.scratch import Scratch
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, prose, with_clashes
 from tests.support import values
 
@@ -71,6 +72,29 @@ def test_shards_and_blocks_change_nothing(spark, sizes):
     assert all(row[1:] == by_scanning(row.text, items) for row in rows)
 
 
+def test_many_blocks_index_each_shard_once_and_write_no_text(spark, monkeypatch, at_scale):
+    built, written, keep = spark.sparkContext.accumulator(0), [], Scratch.keep
+
+    def counted_index(*arguments):
+        built.add(1)
+        return FmIndex(*arguments)
+
+    def recorded_keep(scratch, rows):
+        written.append(rows.columns)
+        return keep(scratch, rows)
+
+    items = [(seed, prose(seed, 12)) for seed in range(8)]
+    docs = documents(spark, [f"é {items[n][1]}, {items[n - 1][1]}!" for n in range(8)], 2)
+    shown = ("doc_id", "n_hit", "item_ids", "spans")
+    at_once = values(find_contamination(docs, benchmark(spark, items)), *shown)
+    monkeypatch.setattr(decontamination, "FmIndex", counted_index)
+    monkeypatch.setattr(Scratch, "keep", recorded_keep)
+    in_blocks = find_contamination(docs, benchmark(spark, items), block_bytes=400)
+    assert values(in_blocks, *shown) == at_once
+    assert built.value == 2 and len(written) > 4 and "text" not in sum(written, [])
+    assert find_contamination(docs.limit(0), benchmark(spark, items), block_bytes=900).isEmpty()
+
+
 def test_touching_passages_are_removed_as_one_span(spark):
     docs = documents(spark, ["é one two, three four! five one two", None])
     found = find_contamination(docs, benchmark(spark, [(1, "one two"), (2, "three four")]))
