@@ -6,10 +6,10 @@ tasks and without a shuffle.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +22,14 @@ from readerbase.llm.tagger import Tagger, train
 from readerbase.llm.texts import Texts, annotate
 from readerbase.operators.frames import project
 
-KINDS = (*PATTERN_KINDS, "national_id", "secret")
-# Values of these kinds hold a digit or an at sign, and are no shorter than ``SHORTEST_SPAN``.
-FORMATTED_KINDS = (*PATTERN_KINDS, "national_id")
-SHORTEST_SPAN = 7
 EXCERPT_LENGTH = 300
+# A character's tag is one byte, and zero stands for no kind.
+MAX_KINDS = 255
 
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>"
 _SPAN_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
 )
-_TELLING = re.compile(r"[0-9@]|[\[(]at[\])]")
 
 
 @dataclass(frozen=True)
@@ -40,35 +37,46 @@ class Training:
     """``examples`` bounds the rows that are sampled for a fit, whatever the size of the table."""
 
     examples: int = 2_000
-    hidden: int = 8
-    steps: int = 400
+    hidden: int = 16
+    steps: int = 1_000
     seed: int = 42
 
 
-def fit_tagger(labelled: DataFrame, training: Training = Training()) -> Tagger:
-    """Learn from passages with a ``text`` and its ``spans`` of (kind, start, end)."""
-    sample = _sample(labelled.select("text", "spans"), training)
-    spans = ([Span(s.kind, s.start, s.end) for s in row.spans or [] if s] for row in sample)
-    return _fit(zip((row.text for row in sample), spans), training)
+class Model(NamedTuple):
+    """A fitted ``tagger``, and the ``kinds`` that its tags from 1 on stand for."""
 
+    kinds: tuple[str, ...]
+    tagger: Tagger
 
-def fit_tagger_without_labels(docs: DataFrame, training: Training = Training()) -> Tagger:
+
+def fit_tagger(labelled: DataFrame, training: Training = Training()) -> Model:
+    """Learn from passages with a ``text`` and its ``spans`` of (kind, start, end).
+
+    The labels name the kinds, so names or addresses are learnt like any other. Null texts and spans
+    with a null part are left out. No text at all, or over ``MAX_KINDS`` kinds, is a ValueError.
+    """
+    examples = []
+    for row in _sample(labelled.select("text", "spans"), training):
+        spans = (Span(span.kind, span.start, span.end) for span in row.spans or [] if span)
+        examples.append((row.text, [span for span in spans if None not in span]))
+    return _fit(examples, training)
+
+
+def fit_tagger_without_labels(docs: DataFrame, training: Training = Training()) -> Model:
     """Learn from excerpts of ``docs``, labelled by the patterns and by planting made-up values."""
     start = f"CAST(pmod(xxhash64(text), greatest(length(text) - {EXCERPT_LENGTH}, 1)) AS int) + 1"
     excerpts = project(docs, text=f"substring(text, {start}, {EXCERPT_LENGTH})")
     sample = [row.text for row in _sample(excerpts, training)]
-    return _fit(planted_examples(sample, training.examples, training.seed), training)
+    return _fit([*planted_examples(sample, training.examples, training.seed)], training)
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``spans`` of (kind, start, end, by_pattern) in code points, ordered by kind and start.
 
-    Every pattern match stays, even where kinds overlap. The tagger adds spans between them: any
-    secret, and those of the ``FORMATTED_KINDS`` that have ``SHORTEST_SPAN`` characters or more and
-    a digit or an at sign, which may be spelt "[at]" or "(at)".
-    A null or empty text has no spans.
+    Every pattern match stays, even where kinds overlap, and every span that the tagger finds between
+    them is added. The patterns' kinds come first. A null or empty text has no spans.
     """
-    return annotate(docs, partial(_find, tagger), _SPANS, "text")
+    return annotate(docs, partial(_find, model), _SPANS, "text")
 
 
 def redact(found: DataFrame) -> DataFrame:
@@ -76,11 +84,11 @@ def redact(found: DataFrame) -> DataFrame:
     return annotate(found, _redact, "text string", "text", "spans")
 
 
-def find_and_redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def find_and_redact(docs: DataFrame, model: Model) -> DataFrame:
     """As ``find_personal_data`` and then ``redact``, in one Python worker instead of two."""
 
     def both(texts: pa.Array) -> dict[str, pa.Array | list]:
-        found = _find(tagger, texts)
+        found = _find(model, texts)
         return found | _redact(texts, found["spans"])
 
     return annotate(docs, both, f"text string, {_SPANS}", "text")
@@ -94,19 +102,23 @@ def _sample(rows: DataFrame, training: Training) -> list:
     return drawn.orderBy(F.expr(draw)).limit(training.examples).collect()
 
 
-def _fit(examples: Iterable[tuple[str, Sequence[Span]]], training: Training) -> Tagger:
+def _fit(examples: Sequence[tuple[str, Sequence[Span]]], training: Training) -> Model:
+    labelled = {span.kind for _, spans in examples for span in spans}
+    kinds = (*PATTERN_KINDS, *sorted(labelled - {*PATTERN_KINDS}))
+    if len(kinds) > MAX_KINDS:
+        raise ValueError(f"a tagger tells at most {MAX_KINDS} kinds apart, not {len(kinds)}")
     texts, tags = [], [np.zeros(0, np.uint8)]
     for text, spans in examples:
         texts.append(text)
         tags.append(np.zeros(len(text), np.uint8))
         for kind, start, end in spans:
-            tags[-1][start:end] = KINDS.index(kind) + 1
-    sizes = len(KINDS) + 1, training.hidden, training.steps
-    return train(texts, np.concatenate(tags), *sizes, training.seed)
+            tags[-1][start:end] = kinds.index(kind) + 1
+    sizes = len(kinds) + 1, training.hidden, training.steps
+    return Model(kinds, train(texts, np.concatenate(tags), *sizes, training.seed))
 
 
-def _find(tagger: Tagger, column: pa.Array) -> dict[str, pa.Array]:
-    texts = column.fill_null("").to_pylist()
+def _find(model: Model, column: pa.Array) -> dict[str, pa.Array]:
+    (kinds, tagger), texts = model, column.fill_null("").to_pylist()
     # Every pattern needs a digit or an at sign.
     encoded = Texts.of(column)
     hints = encoded.tally(encoded.among(b"0123456789@"))
@@ -123,19 +135,13 @@ def _find(tagger: Tagger, column: pa.Array) -> dict[str, pa.Array]:
             continue
         start, end = _whole_tokens(texts[row], taken[row], start, end)
         taken[row][start:end] = b"\1" * (end - start)
-        if _can_be(KINDS[tag - 1], texts[row][start:end]):
-            found[row].append((KINDS[tag - 1], start, end, False))
+        if start < end:
+            found[row].append((kinds[tag - 1], start, end, False))
     for spans in found:
-        spans.sort(key=lambda span: (KINDS.index(span[0]), span[1]))
+        spans.sort(key=lambda span: (kinds.index(span[0]), span[1]))
     return {"spans": pa.array(found, pa.list_(_SPAN_TYPE))}
 
 
-def _can_be(kind: str, value: str) -> bool:
-    if kind in FORMATTED_KINDS:
-        return len(value) >= SHORTEST_SPAN and bool(_TELLING.search(value))
-    return bool(value)
-
-
 def _whole_tokens(text: str, taken: bytearray, start: int, end: int) -> tuple[int, int]:
     """Trim a span's loose punctuation, and widen it to the ends of the tokens that it cuts."""
     while start < end and not (text[start].isalnum() or text[start] in "+("):

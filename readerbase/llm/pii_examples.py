@@ -1,7 +1,7 @@
 """Labelled examples for the tagger, where nobody has labelled the corpus.
 
 Excerpts of the corpus are labelled by the patterns. Made-up values are planted between them, in
-spellings that the patterns miss too, along with harmless numbers that must stay untagged.
+spellings that the patterns miss too, along with harmless look-alikes that must stay untagged.
 """
 
 from __future__ import annotations
@@ -20,10 +20,17 @@ FORMS = {
         "{word}.{word}@{word}.{suffix}",
         "{word}.##@{word}#.{word}.{suffix}",
         "{word} [at] {word} [dot] {suffix}",
+        "{word} (at) {word} (dot) {suffix}",
         "{word}[at]{word}.{suffix}",
+        "{word}.{word}(at){word}.{suffix}",
         "{word} @ {word}.{suffix}",
     ),
-    "ip": ("{octet}.{octet}.{octet}.{octet}",),
+    "ip": (
+        "{octet}.{octet}.{octet}.{octet}",
+        "2###:{hextet}:{hextet}:{hextet}:{hextet}:{hextet}:{hextet}:{hextet}",
+        "200#:{hextet}::{hextet}:{hextet}",
+        "fe80::{hextet}:{hextet}:{hextet}:{hextet}",
+    ),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
     "phone": (
         "+# (###) ###-####",
@@ -32,6 +39,8 @@ FORMS = {
         "(###) ###-####",
         "###-###-####",
         "0# ## ## ## ##",
+        "0## #### ####",
+        "0#### ######",
     ),
     "national_id": ("###-##-####",),
     "secret": ("{hex}", "{hex}", "{key}"),
@@ -57,8 +66,31 @@ HARMLESS_FORMS = (
     "{word}#",
     "[{word}]",
     "www.{word}.{suffix}",
+    "https://{word}.{suffix}/{word}/{word}-##",
+    "ISBN 978-#-##-######-#",
+    "ISBN 978-#-####-####-#",
+    "ISBN #-###-#####-#",
+    "{octet} ### ###",
+    "{octet},###,###",
+    "{octet}.###,##",
+    "{octet}.####",
+    "1#:2#:3#",
+    "pp. ###-###",
+    "({word})",
+    "{word}({word})",
+    "{word}_{word}.{word}",
+    "{word} at {word}",
+    "{capitals} {capitals}",
+    "{capitals} {capitals} {capitals}",
+    "{run}",
+    "{word}{run}",
+    "{run}{word}",
 )
+# No pattern backs up secrets, so they are planted more often. None stands for a harmless form.
+PLANTED_KINDS = (*FORMS, "secret", "secret", None, None, None, None)
 SETTINGS = 3 * (" {} ",) + (" {}. ", " {}, ", "\n{}\n", ' = "{}" ', ": {} ", " {}!! ", " | {} | ")
+# So many unlabelled digits may be a real key or number, which must not be taught as harmless.
+SUSPECT_DIGITS = 9
 FALLBACK_EXCERPT = "The quick brown fox jumps over the lazy dog, and then it runs back home again."
 
 
@@ -67,14 +99,15 @@ def planted_examples(
 ) -> Iterator[tuple[str, list[Span]]]:
     """``count`` texts with their spans."""
     rng = Random(seed)
-    sources = [words for excerpt in [*excerpts, FALLBACK_EXCERPT] if (words := _words(excerpt))]
+    plain = [*filter(_is_explained, excerpts), FALLBACK_EXCERPT]
+    sources = [words for excerpt in plain if (words := _words(excerpt))]
     for _ in range(count):
         text, spans, words = "", [], rng.choice(sources)
         for _ in range(rng.randint(1, 8)):
             first = rng.randrange(len(words))
             prose = " ".join(words[first : first + rng.choice((0, 2, 4, 8, 24))])
             spans += [Span(k, len(text) + a, len(text) + b) for k, a, b in pattern_spans(prose)]
-            kind = rng.choice([*FORMS, None, None, None])
+            kind = rng.choice(PLANTED_KINDS)
             value = _fill(rng.choice(FORMS.get(kind, HARMLESS_FORMS)), rng)
             before, after = rng.choice(SETTINGS).split("{}")
             if rng.random() < 0.15:
@@ -86,6 +119,13 @@ def planted_examples(
         yield text, spans
 
 
+def _is_explained(excerpt: str) -> bool:
+    """Whether the patterns account for all but a few of the excerpt's digits."""
+    labelled = {place for _, start, end in pattern_spans(excerpt) for place in range(start, end)}
+    digits = {match.start() for match in re.finditer("[0-9]", excerpt)}
+    return len(digits - labelled) < SUSPECT_DIGITS
+
+
 def _words(excerpt: str) -> list[str]:
     """The words of an excerpt, without the two at its ends, which may be cut."""
     return excerpt.split(" ")[1:-1]
@@ -98,8 +138,11 @@ def _fill(form: str, rng: Random) -> str:
     fields = {
         "#": lambda: rng.choice(string.digits),
         "{word}": lambda: drawn(string.ascii_lowercase, 2, 9),
+        "{capitals}": lambda: drawn(string.ascii_uppercase, 2, 14),
+        "{run}": lambda: rng.choice("aeoxA-=") * rng.randint(4, 300),
         "{suffix}": lambda: rng.choice(("com", "org", "net", "de", "fr", "co.uk")),
         "{octet}": lambda: str(rng.randrange(256)),
+        "{hextet}": lambda: drawn("0123456789abcdef", 1, 4),
         "{hex}": lambda: drawn("0123456789abcdef", 24, 48),
         "{key}": lambda: drawn(string.ascii_letters + 2 * string.digits, 20, 40),
     }

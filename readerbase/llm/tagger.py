@@ -16,7 +16,8 @@ from readerbase.llm.arrays import offsets_of, owners_of, ranges
 OUTSIDE = 0
 WIDTH = 128
 # Neighbouring windows overlap by twice this, so every character is judged with context both ways.
-MARGIN = 12
+# A long word that filled the whole margin would look like the start of a key.
+MARGIN = 20
 BATCH_WINDOWS = 24
 # The rate holds for the first half of a fit and then falls to zero.
 LEARNING_RATE = 0.03

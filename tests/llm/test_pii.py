@@ -11,9 +11,11 @@ from readerbase.llm import pii, queries
 from readerbase.llm.pii_examples import planted_examples
 from readerbase.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from readerbase.llm.tagger import WIDTH, Tagger
+from tests.llm import pii_sentences
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, sha256, with_clashes
 from tests.support import keyed, values
 
+LABELLED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -63,6 +65,12 @@ def test_very_long_runs_take_no_quadratic_time():
     assert [span.kind for span in pattern_spans(text)] == ["ip"]
 
 
+def test_an_unlabelled_key_in_the_corpus_is_not_taught_as_harmless():
+    excerpts = ["the old key 9f2c41d07be6a8350c1d94e7 has leaked", "we use 192.168.100.200 at home"]
+    taught = " ".join(text for text, _ in planted_examples(excerpts, 50, seed=1))
+    assert "9f2c41d07be6" not in taught and "192.168.100.200" in taught
+
+
 def small_tagger(rng):
     return Tagger(*(a + rng.normal(0, 0.3, a.shape) for a in Tagger.untrained(3, 4, rng)))
 
@@ -98,6 +106,37 @@ def test_held_out_spans_are_found_exactly(spark, tagger):
     assert len(found & wanted) > 0.95 * max(len(found), len(wanted)) > 1.5 * len(by_patterns)
 
 
+def test_precision_and_recall_on_sentences_written_by_hand(spark, tagger):
+    texts, spans = zip(*pii_sentences.labelled())
+    found = {(n, *s[1:]) for n, own in enumerate(found_in(spark, tagger, texts)) for s in own}
+    wanted = {(n, *span) for n, own in enumerate(spans) for span in own}
+    wrong = [texts[n][start:end] for n, start, end in found ^ wanted]
+    assert len(found & wanted) >= max(0.8 * len(found), 0.75 * len(wanted)), wrong
+
+
+def test_the_labels_name_the_kinds(spark):
+    rng = random.Random(3)
+
+    def letter():
+        first, last, road = (prose(rng.random(), 1).title() for _ in range(3))
+        marked = {"name": f"{first} {last}", "address": f"{rng.randrange(1, 200)} {road} Street"}
+        filler = prose(rng.random(), 2).lower()
+        text = f"{filler} for {marked['name']} who lives in {marked['address']} {filler}"
+        return text, [(k, text.index(v), text.index(v) + len(v)) for k, v in sorted(marked.items())]
+
+    rows = [*(letter() for _ in range(200)), ("odd", [None, (None, 0, 1), ("name", None, 1)])]
+    learnt = pii.fit_tagger(spark.createDataFrame(rows, LABELLED), pii.Training(steps=120))
+    texts, spans = zip(*(letter() for _ in range(40)))
+    assert learnt.kinds == (*PATTERN_KINDS, "address", "name")
+    assert sum(ours == true for ours, true in zip(found_in(spark, learnt, texts), spans)) >= 38
+
+
+@pytest.mark.parametrize("rows", [[], [("x", [(f"kind {n}", 0, 1) for n in range(300)])]])
+def test_labels_that_cannot_be_learnt_are_refused(spark, rows):
+    with pytest.raises(ValueError, match="no labelled text|at most 255 kinds"):
+        pii.fit_tagger(spark.createDataFrame(rows, LABELLED))
+
+
 def test_a_span_is_whole_wherever_the_windows_cut_it(spark, tagger):
     key, filler = "9f2c41d07be6a8350c1d94e7f2a6b8d03c5e7a19", prose(1, 60)
     texts = [f'{filler[:start]} = "{key}" {filler}' for start in range(WIDTH + 20)]
@@ -108,8 +147,7 @@ def test_a_span_is_whole_wherever_the_windows_cut_it(spark, tagger):
 def test_a_tagger_learns_from_labelled_spans(spark):
     texts = [f"{prose(n, 1):20} {1000 + n}/{4321 * n % 9999:04} end" for n in range(60)]
     rows = [(text, [("national_id", 21, 30)]) for text in texts]
-    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    labelled = spark.createDataFrame([*rows, (None, None), ("nothing", None)], schema)
+    labelled = spark.createDataFrame([*rows, (None, None), ("nothing", None)], LABELLED)
     learnt = pii.fit_tagger(labelled, pii.Training(steps=60))
     assert found_in(spark, learnt, ["filed as 7788/1234 today"]) == [[("national_id", 9, 18)]]
 
@@ -119,8 +157,7 @@ def test_learnt_secrets_need_no_digit_and_no_least_length(spark):
     rng = random.Random(1)
     secrets = ["".join(rng.choices("QWXYZ", k=4 + n % 9)) for n in range(60)]
     rows = [(f"{prose(s, 1):20} {s} end", [("secret", 21, 21 + len(s))]) for s in secrets]
-    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    learnt = pii.fit_tagger(spark.createDataFrame(rows, schema), pii.Training(steps=60))
+    learnt = pii.fit_tagger(spark.createDataFrame(rows, LABELLED), pii.Training(steps=60))
     found = found_in(spark, learnt, ["kalomi ZXQWYXZQWY end", "kalomi XQZWY end"])
     assert found == [[("secret", 7, 17)], [("secret", 7, 12)]]
 
