@@ -49,7 +49,7 @@ class FileStream:
             with self.warehouse.atomic():
                 apply(batch)
 
-        return self._run(name, rows, publish)
+        return self._run(name, rows, publish, self._progress(name))
 
     def accumulate(
         self, name: str, rows: DataFrame, apply: Callable[[DataFrame], None]
@@ -65,17 +65,18 @@ class FileStream:
                 computed = self.warehouse.stage(batch)
                 if batch_id != self.last_batch(name):
                     apply(computed)
-                    self.warehouse.set_note(self._progress(name), batch_id)
+                    self.warehouse.set_note(self._stateful_progress(name), batch_id)
 
-        return self._run(name, rows, publish)
+        return self._run(name, rows, publish, self._stateful_progress(name))
 
     def last_batch(self, name: str) -> int | None:
         """The last batch that ``accumulate`` published; None if the stream starts afresh."""
-        return self.warehouse.note(self._progress(name))
+        return self.warehouse.note(self._stateful_progress(name))
 
     def state(self, name: str, operator: str) -> DataFrame | None:
-        """The rows that a stateful ``operator`` of a stopped stream holds; None before any batch."""
-        spark, progress = self.warehouse.spark, f"{self.warehouse.home}/{self._progress(name)}"
+        """The rows that an ``operator`` of a stopped stream holds; None before any batch."""
+        spark = self.warehouse.spark
+        progress = f"{self.warehouse.home}/{self._stateful_progress(name)}"
         if self.last_batch(name) in (None, _NO_BATCH):
             return None
         operators = spark.read.load(progress, "state-metadata")
@@ -85,12 +86,16 @@ class FileStream:
     def _progress(self, name: str) -> str:
         return f"streams/{self.warehouse.note(STREAM_GENERATION) or 0}/{name}"
 
+    def _stateful_progress(self, name: str) -> str:
+        """State must see every file, so it never continues from a stateless stream's progress."""
+        return f"{self._progress(name)}-stateful"
+
     def _run(
-        self, name: str, rows: DataFrame, publish: Callable[[DataFrame, int], None]
+        self, name: str, rows: DataFrame, publish: Callable[[DataFrame, int], None], progress: str
     ) -> DataFrame:
         trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
         writer = rows.writeStream.outputMode("append").foreachBatch(publish).trigger(**trigger)
-        query = writer.start(checkpointLocation=f"{self.warehouse.home}/{self._progress(name)}")
+        query = writer.start(checkpointLocation=f"{self.warehouse.home}/{progress}")
         try:
             self._follow(query)
         finally:
