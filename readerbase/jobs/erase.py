@@ -13,6 +13,7 @@ from readerbase.jobs.identity import DEVICE_SIGHTINGS, STITCHED_EVENTS
 from readerbase.jobs.ingest import REJECTED_LINES
 from readerbase.jobs.merges import revise
 from readerbase.jobs.records import READER_RECORDS
+from readerbase.jobs.screening import keeping_verdicts
 from readerbase.jobs.segment import PERSONA_CACHE
 from readerbase.jobs.web_profiles import PROFILE_TABLES, report_events
 from readerbase.operators.frames import aggregate, assign, from_records, project, union_all
@@ -69,7 +70,7 @@ def erase_users(warehouse: Warehouse, users: DataFrame, purge: Sequence[str] = (
     def erase_from(name: str) -> DataFrame:
         return revise(warehouse, name, leaving, partial(without_users, name))
 
-    with warehouse.atomic():
+    with keeping_verdicts(warehouse):
         known, revision = sorted({*warehouse.tables(), *purge}), warehouse.revision(WEB_EVENTS.name)
         names = [name for name in known if "user_id" in warehouse.columns(name)]
         before = {name: warehouse.read(name) for name in names}

@@ -6,6 +6,7 @@ checked against the accounts that passed. Refused rows go to a quarantine, with
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from operator import call
 from typing import NamedTuple
@@ -13,27 +14,27 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from readerbase.functions import literal
-from readerbase.jobs import events
-from readerbase.jobs.erasures import held_rows, without_erased
+from readerbase.jobs import events, screening
+from readerbase.jobs.erasures import without_erased
 from readerbase.jobs.identity import correct_bridge, rebuild_bridge
 from readerbase.jobs.merges import revise
+from readerbase.jobs.screening import replace_screened, screen
 from readerbase.jobs.web_profiles import report_events
-from readerbase.operators.constraints import flag_conflicts, screen_rows, strangers_in
 from readerbase.operators.frames import aggregate, project, union_all
 from readerbase.operators.joins import Selection, flag_members
-from readerbase.operators.versions import current_rows
 from readerbase.session import side_by_side
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.layout import DATE_LAYOUTS, Extent
 from readerbase.sources.schemas import (
     DEPENDENT_FEEDS,
+    EVENT_FEEDS,
     FEEDS,
     USER_ACCOUNTS,
     WEB_EVENTS,
     Delivery,
     Table,
 )
-from readerbase.sources.warehouse import Appended, Warehouse
+from readerbase.sources.warehouse import Warehouse
 
 REASONS = ("invalid", "orphaned", "conflicting")
 
@@ -65,82 +66,82 @@ def reload_tables(
     if truncate and keep_stored:
         raise ValueError("a load cannot both truncate and keep the stored rows")
 
-    def load(table: Table) -> DataFrame:
+    def gathered(table: Table) -> DataFrame:
         rows = feeds.raw(table)
         for name in [table.name] if keep_stored else [table.landed, table.landed_quarantine]:
             rows = _with_carried(rows, warehouse.find(name), table)
+        return rows
+
+    def prepare(table: Table) -> Extent | None:
+        """The work that need not wait for the accounts: loading them, and sizing up the events."""
+        if table is USER_ACCOUNTS:
+            return replace_screened(warehouse, table, read[table])
+        warehouse.set_note(events.high_water_mark(table), None)
+        events.advance_mark(warehouse, table, feeds.raw(table))
+        return DATE_LAYOUTS[table.name].measure(read[table])
+
+    def load(table: Table) -> None:
         if table.delivery is not Delivery.EVENTS:
-            replace_screened(warehouse, table, rows)
-            return rows
+            replace_screened(warehouse, table, read[table], strangers)
+            return
         for name in (table.name, table.quarantine):
             warehouse.drop(name)
-        screened = screen(warehouse, table, without_erased(warehouse, rows, table))
-        loaded = _append_events(warehouse, table, screened, DATE_LAYOUTS[table.name].measure(rows))
-        warehouse.set_note(events.high_water_mark(table), None)
-        events.advance_mark(warehouse, table, feeds.raw(table))
-        if table is WEB_EVENTS:
-            rebuild_bridge(warehouse, loaded.read())
-        return rows
+        rows = screen(warehouse, table, without_erased(warehouse, read[table], table), strangers)
+        _append_events(warehouse, table, rows, extents[table], partial(rebuild_bridge, warehouse))
 
     with warehouse.atomic():
         if truncate:
             events.forget_landed(warehouse, FEEDS)
-        read = [load(USER_ACCOUNTS), *side_by_side(feeds.spark, load, DEPENDENT_FEEDS)]
-    return dict(zip(FEEDS, read))
+        read, first = {table: gathered(table) for table in FEEDS}, (USER_ACCOUNTS, *EVENT_FEEDS)
+        extents = dict(zip(first, side_by_side(feeds.spark, prepare, first)))
+        strangers = screening.find_strangers(warehouse, map(read.get, DEPENDENT_FEEDS))
+        side_by_side(feeds.spark, load, DEPENDENT_FEEDS)
+        screening.confirm_verdicts(warehouse)
+    return read
 
 
 def load_increment(feeds: Feeds, warehouse: Warehouse) -> None:
     """Bring the tables up to date from one delivery, which may be late or repeat earlier ones.
 
-    Changes are merged with the stored and the quarantined rows, snapshots replace their table, and
-    new events are appended. Stored events move only when their account comes or goes.
+    Changes are merged with the stored and the quarantined rows that they concern, snapshots replace
+    their table, and new events are appended. Stored events move only with their account.
     """
 
     def update(table: Table, turnover: _Turnover) -> None:
         delivered = feeds.raw(table)
         if table.delivery is Delivery.EVENTS:
             _add_events(warehouse, table, delivered, turnover)
-            return
-        earlier = (table.name, table.quarantine) if table.delivery is Delivery.CHANGES else ()
-        stored = [warehouse.read(name) for name in earlier if warehouse.has(name)]
-        versions = union_all(rows.select(*table.columns) for rows in (delivered, *stored))
-        replace_screened(warehouse, table, versions)
+        elif table.delivery is Delivery.SNAPSHOT:
+            replace_screened(warehouse, table, delivered)
+        elif verdicts_hold:
+            screening.merge_screened(warehouse, table, delivered, filter(None, turnover))
+        else:
+            parts = [delivered, warehouse.find(table.name), warehouse.find(table.quarantine)]
+            versions = (rows.select(*table.columns) for rows in parts if rows is not None)
+            replace_screened(warehouse, table, union_all(versions))
 
     def missing(ours: DataFrame, theirs: DataFrame) -> Selection:
         ids = ours.select("user_id").join(theirs, "user_id", "left_anti")
         return Selection(warehouse.stage(ids))
 
     with warehouse.atomic():
+        verdicts_hold = screening.verdicts_hold(warehouse)
         before, turnover = warehouse.find(USER_ACCOUNTS.name), _Turnover()
         update(USER_ACCOUNTS, turnover)
         if before is not None:
             after = warehouse.read(USER_ACCOUNTS.name)
             turnover = _Turnover(missing(after, before), missing(before, after))
         side_by_side(feeds.spark, partial(update, turnover=turnover), DEPENDENT_FEEDS)
-
-
-def screen(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows with the ``reason``, if any, to refuse each on its own: 'invalid' or 'orphaned'."""
-    if table is USER_ACCOUNTS:
-        return screen_rows(rows, table)
-    strangers = warehouse.stage(strangers_in(rows, warehouse.read(USER_ACCOUNTS.name)))
-    return screen_rows(rows, table, strangers)
-
-
-def replace_screened(warehouse: Warehouse, table: Table, versions: DataFrame) -> None:
-    """Replace a table of changes or a snapshot, and its quarantine, with the current versions."""
-    with warehouse.atomic():
-        current = without_erased(warehouse, current_rows(versions, table), table)
-        screened = screen(warehouse, table, current)
-        if table.unique:
-            screened = flag_conflicts(screened, table, held_rows(warehouse, table))
-        judged = warehouse.stage(screened)
-        warehouse.replace(table.name, judged.where("reason IS NULL").selectExpr(*table.columns))
-        warehouse.replace(table.quarantine, judged.where("reason IS NOT NULL"))
+        screening.confirm_verdicts(warehouse)
 
 
 def _add_events(warehouse: Warehouse, table: Table, batch: DataFrame, turnover: _Turnover) -> None:
     """Append the batch's unseen events, and check again those whose account came or went."""
+
+    def follow(loaded: DataFrame) -> None:
+        correct_bridge(warehouse, loaded, turnover.withdrawn)
+        report_events(warehouse, revision, loaded, removed=moved.get(table.name))
+
     layout, revision = DATE_LAYOUTS[table.name], warehouse.revision(table.name)
     extent = layout.measure(batch)
     new = events.unseen(warehouse, batch, extent, [table.name, table.quarantine])
@@ -153,11 +154,8 @@ def _add_events(warehouse: Warehouse, table: Table, batch: DataFrame, turnover:
     if moved:
         extent = layout.measure(union_all([batch, *moved.values()]))
     judged = union_all([without_erased(warehouse, new, table), *moved.values()])
-    loaded = _append_events(warehouse, table, screen(warehouse, table, judged), extent)
+    _append_events(warehouse, table, screen(warehouse, table, judged), extent, follow)
     events.advance_mark(warehouse, table, batch)
-    if table is WEB_EVENTS:
-        correct_bridge(warehouse, loaded.read(), turnover.withdrawn)
-        report_events(warehouse, revision, loaded.read(), removed=moved.get(table.name))
 
 
 def _take_out(warehouse: Warehouse, name: str, users: Selection) -> DataFrame:
@@ -171,15 +169,25 @@ def _take_out(warehouse: Warehouse, name: str, users: Selection) -> DataFrame:
 
 
 def _append_events(
-    warehouse: Warehouse, table: Table, screened: DataFrame, extent: Extent
-) -> Appended:
-    """Add each event once, to the table or to its quarantine. Returns those that were loaded."""
-    passed = screened.where("reason IS NULL").selectExpr(*table.columns)
-    appends = [
-        partial(warehouse.append, table.name, extent.gather(passed, drop_copies=True)),
-        partial(events.quarantine, warehouse, table, screened),
-    ]
-    return side_by_side(warehouse.spark, call, appends)[0]
+    warehouse: Warehouse,
+    table: Table,
+    screened: DataFrame,
+    extent: Extent,
+    follow_web: Callable[[DataFrame], object],
+) -> None:
+    """Add each event once, to the table or to its quarantine.
+
+    Loaded web events go on to ``follow_web`` as soon as they are written.
+    """
+
+    def append() -> None:
+        passed = screened.where("reason IS NULL").selectExpr(*table.columns)
+        loaded = warehouse.append(table.name, extent.gather(passed, drop_copies=True))
+        if table is WEB_EVENTS:
+            follow_web(loaded.read())
+
+    refuse = partial(events.quarantine, warehouse, table, screened)
+    side_by_side(warehouse.spark, call, [append, refuse])
 
 
 def _with_carried(feed: DataFrame, carried: DataFrame | None, table: Table) -> DataFrame:

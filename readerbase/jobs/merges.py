@@ -2,38 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
-from readerbase.operators.frames import project
+from readerbase.operators.frames import assign, project
 from readerbase.operators.joins import Selection, fits_broadcast
 from readerbase.sources.layout import KeyLayout, partitions_of
 from readerbase.sources.warehouse import Warehouse
 
 
 class Keys:
-    """The keys that a batch concerns, for the tables that are partitioned by those columns."""
+    """The keys that a batch concerns, for the tables that are partitioned by those columns.
+
+    Rows without any key count as having the same one, so a replay does not double them either.
+    """
 
     def __init__(self, warehouse: Warehouse, keys: DataFrame) -> None:
         self._warehouse = warehouse
         self._layout = KeyLayout(tuple(keys.columns), warehouse.key_partitions)
         self._keys = keys.distinct()
-        self._partitions = partitions_of(keys, self._layout)
+        self._keyless = " AND ".join(f"{name} IS NULL" for name in keys.columns)
+        places = keys.selectExpr(self._layout.partition, self._keyless).distinct().collect()
+        self._partitions = {partition for partition, _ in places}
+        self._has_keyless = any(keyless for _, keyless in places)
 
     def stored(self, table: str) -> DataFrame | None:
         """The table's rows with these keys, or None without such a table."""
-        return self._joined(table, "left_semi")
+        if (rows := self._joined(table, "left_semi")) is None or not self._has_keyless:
+            return rows
+        return rows.unionByName(self._warehouse.read(table, self._partitions).where(self._keyless))
 
     def rewrite(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` all that the table has for these keys. A key without any is deleted.
 
         Only the new rows are shuffled; the kept ones pass from file to file.
         """
-        merged = self._layout.arrange(rows)
-        if (kept := self._joined(table, "left_anti")) is not None:
-            merged = kept.unionByName(merged, allowMissingColumns=True)
-        self._warehouse.overwrite(table, merged, self._partitions)
+        self._warehouse.overwrite(table, self._with_kept(table, rows), self._partitions)
+
+    def upsert(self, table: str, rows: DataFrame) -> DataFrame:
+        """As ``rewrite``, for rows with an ``action``. Returns the whole table with that column."""
+        merged = assign(self._with_kept(table, rows), action="coalesce(action, 'unchanged')")
+        return _overwrite_audited(self._warehouse, table, merged, self._partitions)()
+
+    def _with_kept(self, table: str, rows: DataFrame) -> DataFrame:
+        arranged = self._layout.arrange(rows)
+        if (kept := self._joined(table, "left_anti")) is None:
+            return arranged
+        if self._has_keyless:
+            kept = kept.where(f"NOT ({self._keyless})")
+        return kept.unionByName(arranged, allowMissingColumns=True)
 
     def _joined(self, table: str, how: str) -> DataFrame | None:
         if self._warehouse.layout(table) != self._layout:
@@ -55,10 +73,8 @@ def upsert_rows(
     """
     layout = warehouse.layout(table)
     concerned = partitions_of(updates, layout)
-    others = warehouse.read(table, {*map(str, range(layout.buckets))} - concerned)
     merged = upsert(warehouse.read(table, concerned), layout.arrange(updates))
-    written = warehouse.overwrite(table, merged, concerned, audit=["action"])
-    return lambda: written().unionByName(project(others, "*", action="'unchanged'"))
+    return _overwrite_audited(warehouse, table, merged, concerned)
 
 
 def revise(
@@ -80,3 +96,11 @@ def revise(
         changed, in_place = change(stored), fits_broadcast(chosen.wanted)
         warehouse.overwrite(table, changed if in_place else layout.arrange(changed), partitions)
     return chosen.of(stored)
+
+
+def _overwrite_audited(
+    warehouse: Warehouse, table: str, rows: DataFrame, partitions: Collection[str]
+) -> Callable[[], DataFrame]:
+    others = warehouse.read(table, {*map(str, range(warehouse.key_partitions))} - {*partitions})
+    written = warehouse.overwrite(table, rows, partitions, audit=["action"])
+    return lambda: written().unionByName(project(others, "*", action="'unchanged'"))

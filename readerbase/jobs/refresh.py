@@ -1,12 +1,14 @@
 """Keeping source tables current on trust, with the columns that the feeds leave to us.
 
-Change feeds are merged, snapshots replace their table, and event feeds are appended from a
-high-water mark. Replaying a delivery changes no stored value. New rows are not validated here, as
-they are by ``load.load_increment``, but what was quarantined or erased before stays out.
+Change feeds are merged into the partitions that hold their keys, snapshots replace their table, and
+event feeds are appended from a high-water mark. Replaying a delivery changes no stored value. New
+rows are not validated here, as they are by ``load.load_increment``, but what was quarantined or
+erased before stays out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from operator import call
 
@@ -16,6 +18,7 @@ from readerbase.functions import literal
 from readerbase.jobs import events
 from readerbase.jobs.erasures import held_rows, without_erased
 from readerbase.jobs.identity import correct_bridge
+from readerbase.jobs.merges import Keys
 from readerbase.operators import enrichment, identity
 from readerbase.operators.frames import aggregate, assign, project, union_all
 from readerbase.operators.versions import merge_versions
@@ -67,26 +70,23 @@ def merge_changes(
 
 def merge_accounts(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Upsert account versions and hash their emails. Returns the table with each ``action``."""
-    merged = merge_changes(warehouse, warehouse.find(USER_ACCOUNTS.name), batch, USER_ACCOUNTS)
-    hashed = enrichment.with_hashed_email(merged).selectExpr("* EXCEPT (action)", "action")
-    return warehouse.replace(USER_ACCOUNTS.name, hashed, audit=["action"])
+    return _upsert(warehouse, USER_ACCOUNTS, batch, enrichment.with_hashed_email)
 
 
 def merge_subscriptions(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Upsert billing states. Returns the table with each row's ``action``."""
-    merged = merge_changes(warehouse, warehouse.find(SUBSCRIPTIONS.name), batch, SUBSCRIPTIONS)
-    return warehouse.replace(SUBSCRIPTIONS.name, merged, audit=["action"])
+    return _upsert(warehouse, SUBSCRIPTIONS, batch)
 
 
 def merge_push_subscribers(
     warehouse: Warehouse, batch: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """Upsert push opt-ins, tied to ``accounts`` by external id. Returns the table."""
-    stored, tied = warehouse.find(PUSH_SUBSCRIBERS.name), identity.stitch_push(batch, accounts)
-    merged = merge_changes(warehouse, stored, tied, PUSH_SUBSCRIBERS)
     # Rows from a full load have no resolution yet; they all came with their user id.
-    resolved = assign(merged, resolution="coalesce(resolution, 'given')").drop("action")
-    return warehouse.replace(PUSH_SUBSCRIBERS.name, resolved)
+    resolved = partial(assign, resolution="coalesce(resolution, 'given')")
+    with warehouse.atomic():
+        tied = warehouse.stage(identity.stitch_push(batch, accounts))
+        return _upsert(warehouse, PUSH_SUBSCRIBERS, tied, resolved).drop("action")
 
 
 def refresh_newsletter(
@@ -150,6 +150,29 @@ def load_new_events(
     )
 
 
+def _upsert(
+    warehouse: Warehouse,
+    table: Table,
+    batch: DataFrame,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Merge a batch with the stored rows of its keys, and return the table with each ``action``.
+
+    A table that lacks some of the batch's or the derived columns is rewritten whole to gain them.
+    """
+
+    def merged(stored: DataFrame | None) -> DataFrame:
+        rows = derive(merge_changes(warehouse, stored, batch, table))
+        return rows.selectExpr("* EXCEPT (action)", "action")
+
+    with warehouse.atomic():
+        whole = merged(stored := warehouse.find(table.name))
+        if stored is None or {*whole.columns} - {*stored.columns, "action"}:
+            return warehouse.replace(table.name, whole, audit=["action"])
+        keys = Keys(warehouse, batch.select(table.key))
+        return keys.upsert(table.name, merged(keys.stored(table.name)))
+
+
 def _admissible(warehouse: Warehouse, snapshot: DataFrame, table: Table) -> DataFrame:
     return without_erased(warehouse, _not_refused(warehouse, snapshot, table), table)
 

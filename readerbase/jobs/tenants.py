@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readerbase.jobs.screening import keeping_verdicts
 from readerbase.jobs.web_profiles import report_events
 from readerbase.sources.layout import DATE_LAYOUTS
 from readerbase.sources.schemas import FEEDS, IDENTITY_BRIDGE, WEB_EVENTS, Table
@@ -53,7 +54,7 @@ def adopt(warehouse: Warehouse, table: Table, path: str) -> None:
 
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite a table as one folder of well-sized files. No job does this unasked."""
-    with warehouse.atomic():
+    with keeping_verdicts(warehouse):
         revision = warehouse.revision(WEB_EVENTS.name)
         _lay_out(warehouse, table, warehouse.read(table))
         report_events(warehouse, revision)

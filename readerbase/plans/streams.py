@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from readerbase.jobs.identity import rebuild_bridge
-from readerbase.jobs.load import replace_screened
+from readerbase.jobs.screening import replace_screened
 from readerbase.operators import upsell
 from readerbase.operators.frames import union_all
 from readerbase.sources.feeds import Feeds

@@ -151,6 +151,7 @@ PARTITION_KEYS = {
         for name in (feed.name, feed.quarantine, feed.landed)
     },
     USER_ACCOUNTS.name: _USER,
+    USER_ACCOUNTS.quarantine: _USER,
     FEATURE_STORE.name: _USER,
     PRIOR_STORE.name: _USER,
     "previous_feature_store": _USER,

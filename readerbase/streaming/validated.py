@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from readerbase.functions import literal
 from readerbase.jobs import events
 from readerbase.jobs.erasures import held_rows, without_erased
-from readerbase.jobs.load import screen
 from readerbase.jobs.merges import Keys
+from readerbase.jobs.screening import screen
 from readerbase.operators.constraints import flag_conflicts
 from readerbase.operators.frames import aggregate, assign, project, union_all
 from readerbase.operators.joins import Selection

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from readerbase.jobs import events, identity, load
+from readerbase.jobs import events, identity, load, screening
 from readerbase.sources import layout
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import AFFILIATE_CLICKS, SUBSCRIPTIONS, USER_ACCOUNTS, WEB_EVENTS
@@ -97,7 +97,7 @@ def test_copies_are_dropped_in_the_shuffle_that_lays_out_the_days(
     warehouse.replace("user_accounts", frame(spark, USER_ACCOUNTS, [{"user_id": "bob"}]))
     feed = frame(spark, WEB_EVENTS, hits(1, 1, 2))
     with session_options(spark, options), warehouse.atomic():
-        screened = load.screen(warehouse, WEB_EVENTS, feed)
+        screened = screening.screen(warehouse, WEB_EVENTS, feed)
         arranged = layout.BY_DAY.measure(feed).gather(screened, drop_copies=True)
         assert wide_shuffles(arranged) == [30] * (1 + joins) and arranged.count() == 20
         tasks = arranged.selectExpr("spark_partition_id()").distinct()

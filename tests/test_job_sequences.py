@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 
-from readerbase.jobs import erase, load, refresh, segment
+from readerbase.jobs import erase, load, refresh, screening, segment
 from readerbase.jobs.identity import read_timelines
 from readerbase.jobs.ingest import ingest_export
 from readerbase.jobs.weekly import WeeklyRun
@@ -115,7 +115,7 @@ def test_no_job_undoes_an_ingest_an_erasure_a_quarantine_or_an_owner(spark, ware
 
 def test_truncation_lets_landed_files_load_again(spark, warehouse, tmp_path):
     feeds = Feeds(spark, write_feeds(tmp_path / "feeds", PUBLISHER))
-    load.replace_screened(warehouse, USER_ACCOUNTS, feeds.raw(USER_ACCOUNTS))
+    screening.replace_screened(warehouse, USER_ACCOUNTS, feeds.raw(USER_ACCOUNTS))
     stream = landed(warehouse, tmp_path / "landing", hit("streamed", "dee", "laptop", 20))
     assert ingest(spark, warehouse) == 1 and streams.ingest_events(stream).count() == 2
     load.reload_tables(feeds, warehouse, truncate=True)
