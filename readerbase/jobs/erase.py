@@ -87,25 +87,27 @@ def erase_users(warehouse: Warehouse, users: DataFrame, purge: Sequence[str] = (
 
 
 def audit(states: Mapping[tuple[str, str], DataFrame], requested: DataFrame) -> DataFrame:
-    """For tables named by stage and name: rows, users, and rows of the distinct ``requested``."""
-    rows = union_all(
-        project(table, "user_id", stage=literal(stage), table_name=literal(name))
-        for (stage, name), table in states.items()
-    )
-    by_user = aggregate(rows, "stage", "table_name", "user_id", held="count(*)")
+    """For tables named by stage and name: rows, users, and rows of the distinct ``requested``.
+
+    Files that several stages share are read once.
+    """
+    tables, listed = {}, []
+    for (stage, name), table in states.items():
+        state = next((n for n, known in tables.items() if known.sameSemantics(table)), len(tables))
+        tables[state] = table
+        listed.append({"stage": stage, "table_name": name, "state": state})
+    rows = union_all(project(table, "user_id", state=literal(n)) for n, table in tables.items())
+    by_user = aggregate(rows, "state", "user_id", held="count(*)")
     marked = by_user.join(project(requested, "user_id", requested="true"), "user_id", "left")
-    # A row of nothing keeps an empty table in the report.
-    listed = [{"stage": stage, "table_name": name, "held": 0} for stage, name in states]
-    blanks = from_records(rows.sparkSession, listed, "stage string, table_name string, held bigint")
-    return aggregate(
-        marked.unionByName(blanks, allowMissingColumns=True),
-        "stage",
-        "table_name",
-        row_count="sum(held)",
-        users="count(user_id)",
-        anonymous_rows="sum(if(user_id IS NULL, held, 0))",
-        requested_rows="sum(if(requested, held, 0))",
-    )
+    figures = {
+        "row_count": "sum(held)",
+        "users": "count(user_id)",
+        "anonymous_rows": "sum(if(user_id IS NULL, held, 0))",
+        "requested_rows": "sum(if(requested, held, 0))",
+    }
+    names = from_records(rows.sparkSession, listed, "stage string, table_name string, state int")
+    report = names.join(aggregate(marked, "state", **figures), "state", "left")
+    return project(report, "stage", "table_name", **{n: f"coalesce({n}, 0)" for n in figures})
 
 
 def _compare(

@@ -13,6 +13,7 @@ from readerbase.jobs.erasures import without_erased
 from readerbase.jobs.events import INGESTED_FILES, store_landed
 from readerbase.operators.constraints import breaks_a_rule, broken_rules, flag_accounts
 from readerbase.operators.frames import aggregate, project, union_all
+from readerbase.operators.joins import without_keys
 from readerbase.session import side_by_side
 from readerbase.sources.exports import Export
 from readerbase.sources.layout import DATE_LAYOUTS
@@ -56,7 +57,7 @@ def ingest_export(
     stored = [rows for rows in (warehouse.find(table.name), history) if rows is not None]
     with Scratch() as scratch:
         parsed = scratch.keep(export.parse(lines))
-        judged = materialize(_with_status(parsed, table, accounts, stored))
+        judged = materialize(_with_status(parsed, table, accounts, stored, scratch))
 
     rejected = project(
         without_erased(warehouse, judged.where("status <> 'loaded'"), USER_ACCOUNTS),
@@ -85,7 +86,7 @@ def ingest_export(
 
 
 def _with_status(
-    parsed: DataFrame, table: Table, accounts: DataFrame, stored: list[DataFrame]
+    parsed: DataFrame, table: Table, accounts: DataFrame, stored: list[DataFrame], scratch: Scratch
 ) -> DataFrame:
     faults = [
         ("malformed", "malformed"),
@@ -100,9 +101,9 @@ def _with_status(
     firsts = aggregate(sound, table.key, at="min(struct(file_name, line_no))")
     if stored:
         # Narrowing the stored keys to the delivered ones spares the large table a shuffle.
-        keys = union_all(rows.selectExpr(table.key) for rows in stored).distinct()
-        taken = keys.join(parsed.selectExpr(table.key).distinct(), table.key, "left_semi")
-        firsts = firsts.join(taken, table.key, "left_anti")
+        keys = union_all(rows.selectExpr(table.key) for rows in stored)
+        free = without_keys(parsed.selectExpr(table.key), parsed.count(), keys, scratch.keep)
+        firsts = firsts.join(free.distinct(), table.key)
     joined = checked.join(project(firsts, "at.*", is_first="true"), _LINE, "left")
     status = "coalesce(fault, if(is_first, 'loaded', 'duplicate'))"
     return project(joined, *parsed.columns, status=status)
