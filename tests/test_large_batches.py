@@ -4,6 +4,7 @@ import pytest
 
 from readerbase.jobs import erase, events, merges, screening
 from readerbase.operators import joins
+from readerbase.operators.frames import estimated_bytes
 from readerbase.sources import layout
 from readerbase.sources.schemas import USER_ACCOUNTS, WEB_EVENTS
 from tests.plans import executed, metric
@@ -86,3 +87,9 @@ def test_an_erasure_in_several_scans_is_audited_once_per_state(spark, warehouse,
     assert len(executed(report, "Scan parquet")) == 2
     figures = [(60, 1, 0, 60), (60, 1, 0, 60), (60, 0, 60, 0), (0, 0, 0, 0)]
     assert [row[2:] for row in values(report)] == figures
+
+
+def test_stored_and_staged_ids_take_far_less_room_than_their_text(spark, warehouse):
+    ids = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS event_id")
+    for write in (warehouse.stage, lambda rows: warehouse.replace("log", rows)):
+        assert estimated_bytes(write(ids)) < 0.7 * 32 * 20_000
