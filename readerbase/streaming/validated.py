@@ -50,9 +50,10 @@ def _add_events(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
     extent = DATE_LAYOUTS[table.name].measure(batch)
     new = events.unseen(warehouse, batch, extent, [table.name, table.quarantine])
     screened = screen(warehouse, table, without_erased(warehouse, new, table))
-    judged = warehouse.stage(screened)
+    # A large batch is read again from its files rather than copied.
+    judged = screened if extent.is_large else warehouse.stage(screened)
     passed = judged.where("reason IS NULL").select(*table.columns)
-    events.store_landed(warehouse, table, extent.gather(passed, drop_copies=True))
+    events.store_landed(warehouse, table, events.laid_out(warehouse, passed, extent, new))
     events.quarantine(warehouse, table, judged, also_to=[table.landed_quarantine])
 
 

@@ -7,7 +7,8 @@ from readerbase.operators import joins
 from readerbase.operators.frames import estimated_bytes
 from readerbase.sources import layout
 from readerbase.sources.schemas import USER_ACCOUNTS, WEB_EVENTS
-from tests.plans import executed, metric
+from readerbase.streaming import validated
+from tests.plans import executed, metric, recorded_writes
 from tests.support import frame, may, values
 
 
@@ -93,3 +94,19 @@ def test_stored_and_staged_ids_take_far_less_room_than_their_text(spark, warehou
     ids = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS event_id")
     for write in (warehouse.stage, lambda rows: warehouse.replace("log", rows)):
         assert estimated_bytes(write(ids)) < 0.7 * 32 * 20_000
+
+
+def test_a_large_validated_batch_is_written_once_and_not_shuffled(
+    spark, warehouse, monkeypatch, all_large
+):
+    warehouse.replace("user_accounts", frame(spark, USER_ACCOUNTS, [{"user_id": "ann"}]))
+    warehouse.replace("web_events", frame(spark, WEB_EVENTS, daily_loads(1, size=3)))
+    rows = [*daily_loads(1, 2), {"user_id": "nobody"}, {"device_category": "fridge"}]
+    with warehouse.atomic():
+        batch = warehouse.stage(frame(spark, WEB_EVENTS, rows).coalesce(1))
+        with recorded_writes(monkeypatch, spark) as written:
+            validated._add_events(warehouse, WEB_EVENTS, batch)
+        [whole] = [rows for rows in written if "page_path" in rows.columns and rows.count() > 2]
+        assert moved(whole, "page_path") == 0
+    assert warehouse.read("web_events").count() == 40
+    assert values(warehouse.read("web_events_quarantine"), "reason") == ["invalid", "orphaned"]
