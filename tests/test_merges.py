@@ -53,6 +53,18 @@ def test_rewrites_insert_replace_and_delete_like_a_dictionary(spark, warehouse):
         keys.stored("identity_bridge")
 
 
+def test_a_rewrite_shuffles_no_stored_row_of_a_table_with_few_buckets(
+    spark, tmp_path, monkeypatch, at_scale
+):
+    warehouse = Warehouse(spark, str(tmp_path), key_partitions=3)
+    warehouse.replace("commerce_totals", totals(spark, [(f"u{n}", 0) for n in range(100)]))
+    batch = warehouse.replace("batch", totals(spark, [(f"u{n}", 1) for n in range(80, 110)]))
+    with recorded_writes(monkeypatch, spark) as written:
+        Keys(warehouse, batch.select("user_id")).rewrite("commerce_totals", batch)
+    assert "commerce_totals" not in shuffled_tables(written[0])
+    assert values(warehouse.read("commerce_totals"), "clicks") == [0] * 80 + [1] * 30
+
+
 def test_an_upsert_of_one_reader_rewrites_one_partition_and_shuffles_no_stored_row(
     spark, warehouse, monkeypatch, at_scale
 ):
