@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -33,6 +35,11 @@ class FileStream:
     files_per_batch: int = 10_000
     poll: str | None = None
 
+    @property
+    def history_ends(self) -> datetime | None:
+        """The last load time of the stored rows that the stream begins with, if there are any."""
+        return None
+
     def read(self, table: Table) -> DataFrame:
         reader = self.warehouse.spark.readStream.schema(table.ddl)
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
@@ -120,6 +127,14 @@ class Backfill(FileStream):
     waves: int = 3
     poll: str = "0 seconds"
 
+    @property
+    def history_ends(self) -> datetime | None:
+        return self._load_times[1]
+
+    @cached_property
+    def _load_times(self) -> tuple[datetime | None, datetime | None]:
+        return self.feed.selectExpr("min(created_at)", "max(created_at)").first()
+
     def read(self, table: Table) -> DataFrame:
         Storage(self.warehouse.spark, self.folder).make_folder(self.folder)
         return super().read(table)
@@ -137,7 +152,7 @@ class Backfill(FileStream):
 
     def _wave(self) -> str:
         """Expression: which of the equal spans of load time the row falls in."""
-        first, last = self.feed.selectExpr("min(created_at)", "max(created_at)").first()
+        first, last = self._load_times
         if first is None:
             return "0"
         ends = [first + (last - first) * wave / self.waves for wave in range(1, self.waves)]

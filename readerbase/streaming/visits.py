@@ -10,15 +10,19 @@ the watermark, but none may be lost, so every batch carries three parts:
 
 When a run ends, the visits that are still open are read from the state store and shown in the table
 too. Visits only grow, so a shown one is later taken back by merging it with negated totals.
+
+A backfill's older hits are late from the start, so state holds its last days and not its history.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readerbase.functions import literal
 from readerbase.jobs import events
 from readerbase.jobs.merges import Keys
 from readerbase.operators import sessions
@@ -34,8 +38,12 @@ VISITS = "visits"
 # The hits that have been counted, and the open visits as ``VISITS`` shows them.
 VISIT_EVENTS = "visit_events"
 OPEN_VISITS = "open_visits"
+# The note that holds the time before which state admits no hit. It lasts as long as the state does,
+# or the copy of a hit that was counted as late could be admitted and count again.
+STATE_BEGINS = "visit_state_begins"
 
 _HIT = ("event_id", "event_date", *SESSION_INPUTS)
+_LOADED_HIT = (*_HIT, "created_at")
 _VISIT = (*SESSION_KEY, *ROLL_UP)
 _SESSION_OPERATOR = "sessionWindowStateStoreSaveExec"
 # A watermark needs an instant. A cast would take it from the session's time zone, which may jump.
@@ -53,17 +61,29 @@ def maintain_visits(stream: FileStream, settings: SourceSettings = DEFAULTS.sour
         # Empty state admits every landed hit again, so the tables must start empty with it.
         for table in filter(warehouse.has, (VISITS, VISIT_EVENTS, OPEN_VISITS)):
             warehouse.drop(table)
+        if (begins := _state_begins(stream, settings)) != warehouse.note(STATE_BEGINS):
+            warehouse.set_note(STATE_BEGINS, begins)
     hits = stream.read(WEB_EVENTS).where("session_id IS NOT NULL")
-    stream.accumulate(VISITS, _parts(hits, settings), partial(_apply, warehouse, settings))
+    parts = _parts(hits, settings, warehouse.note(STATE_BEGINS))
+    stream.accumulate(VISITS, parts, partial(_apply, warehouse, settings))
     if (state := stream.state(VISITS, _SESSION_OPERATOR)) is not None:
         _show_open(warehouse, settings, state.drop("session_window").toDF(*_VISIT))
     return warehouse.read(VISITS)
 
 
-def _parts(hits: DataFrame, settings: SourceSettings) -> DataFrame:
+def _state_begins(stream: FileStream, settings: SourceSettings) -> str | None:
+    """Timely hits trail their load by up to the lateness, and the watermark trails them by it."""
+    if stream.history_ends is None:
+        return None
+    return (stream.history_ends - 2 * timedelta(hours=settings.visit_lateness_hours)).isoformat()
+
+
+def _parts(hits: DataFrame, settings: SourceSettings, begins: str | None) -> DataFrame:
     lateness = f"{settings.visit_lateness_hours} hours"
     # A hit from a clock that runs far ahead would move the watermark past everyone else's.
     credible = hits.where(f"event_timestamp <= created_at + INTERVAL {lateness}")
+    if begins:
+        credible = credible.where(f"event_timestamp >= {literal(datetime.fromisoformat(begins))}")
     timed = project(credible, *_HIT, instant=_INSTANT).withWatermark("instant", lateness)
     admitted = timed.dropDuplicates(["event_id", "instant"])
     visit = F.session_window("instant", f"{settings.visit_gap_minutes} minutes")
@@ -72,7 +92,7 @@ def _parts(hits: DataFrame, settings: SourceSettings) -> DataFrame:
     return (
         project(closed, *_VISIT, part="'closed'")
         .unionByName(project(admitted, "event_id", part="'admitted'"), allowMissingColumns=True)
-        .unionByName(project(hits, *_HIT, part="'hit'"), allowMissingColumns=True)
+        .unionByName(project(hits, *_LOADED_HIT, part="'hit'"), allowMissingColumns=True)
     )
 
 
@@ -91,13 +111,16 @@ def _apply(warehouse: Warehouse, settings: SourceSettings, batch: DataFrame) ->
 
 def _late_hits(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Record the batch's new hits as counted, and return those that state did not admit."""
-    hits = batch.where("part = 'hit'").select(*_HIT)
+    hits = batch.where("part = 'hit'").select(*_LOADED_HIT)
     extent = BY_DAY.measure(hits)
     if not extent.partitions:
         return hits
     unseen = events.unseen(warehouse, hits, extent, [VISIT_EVENTS])
-    new = warehouse.append(VISIT_EVENTS, extent.gather(unseen, drop_copies=True)).read()
-    return new.join(batch.where("part = 'admitted'").select("event_id"), "event_id", "left_anti")
+    arranged = events.laid_out(warehouse, unseen, extent).select(*_HIT)
+    new = warehouse.append(VISIT_EVENTS, arranged).read()
+    # Once staged, their true size is known, and a few of them reach the hits without a shuffle.
+    admitted = warehouse.stage(batch.where("part = 'admitted'").select("event_id"))
+    return new.join(admitted, "event_id", "left_anti")
 
 
 def _show_open(warehouse: Warehouse, settings: SourceSettings, running: DataFrame) -> None:

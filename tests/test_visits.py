@@ -8,8 +8,8 @@ import pytest
 from readerbase.jobs.events import forget_landed
 from readerbase.sources.schemas import WEB_EVENTS
 from readerbase.streaming import visits
-from readerbase.streaming.file_stream import FileStream
-from tests.support import arrow_table, may, session_options, values
+from readerbase.streaming.file_stream import Backfill, FileStream
+from tests.support import arrow_table, frame, may, session_options, values
 
 SHOWN = ("session_id", "started_at", "ended_at", "event_count", "bounced")
 
@@ -74,3 +74,27 @@ def test_files_that_load_again_are_not_counted_twice(deliver, warehouse):
     deliver(("a", may(1, 9)))
     forget_landed(warehouse, [WEB_EVENTS])
     assert deliver(("a", may(1, 9, 5))) == [("a", may(1, 9), may(1, 9, 5), 2, False)]
+
+
+def test_a_backfill_keeps_old_hits_out_of_state_and_their_copies_too(
+    spark, deliver, warehouse, tmp_path, monkeypatch
+):
+    def recording(warehouse, batch):
+        admitted.extend(values(batch.where("part = 'admitted'"), "event_id"))
+        return late_hits(warehouse, batch)
+
+    admitted, late_hits = [], visits._late_hits
+    monkeypatch.setattr(visits, "_late_hits", recording)
+    # State begins two days before the last load, which is in the middle of this visit.
+    old, recent = may(17, 23, 50), may(18, 0, 10)
+    fixed = {"user_pseudo_id": "d", "engagement_time_msec": 7, "created_at": may(20)}
+    rows = [
+        {"event_id": f"a/{at}", "session_id": "a", "event_timestamp": at, "event_date": at.date()}
+        | fixed
+        for at in (old, recent)
+    ]
+    feed = frame(spark, WEB_EVENTS, rows)
+    stored = visits.maintain_visits(Backfill(warehouse, str(tmp_path / "landing"), feed=feed))
+    assert values(stored, *SHOWN) == [("a", old, recent, 2, False)]
+    assert deliver(("a", old), ("a", recent)) == [("a", old, recent, 2, False)]
+    assert admitted == [f"a/{recent}"]
