@@ -2,7 +2,7 @@
 
 import pytest
 
-from readerbase.jobs import erase, events, merges, screening
+from readerbase.jobs import erase, events, features, merges, screening
 from readerbase.operators import joins
 from readerbase.operators.frames import estimated_bytes
 from readerbase.sources import layout
@@ -110,3 +110,12 @@ def test_a_large_validated_batch_is_written_once_and_not_shuffled(
         assert moved(whole, "page_path") == 0
     assert warehouse.read("web_events").count() == 40
     assert values(warehouse.read("web_events_quarantine"), "reason") == ["invalid", "orphaned"]
+
+
+def test_a_delivery_sums_its_sessions_once(spark, warehouse, monkeypatch, at_scale):
+    batch = frame(spark, WEB_EVENTS, [hit | {"session_id": "s"} for hit in daily_loads(1, 2)])
+    with warehouse.atomic(), recorded_writes(monkeypatch, spark) as written:
+        features.apply_web_delivery(warehouse, batch)
+        [updated] = [rows for rows in written if {"day_events", "events_added"} <= {*rows.columns}]
+        assert moved(updated, "session_id") == 0
+    assert values(warehouse.read("web_profiles"), "total_sessions", "active_days") == [(1, 2)]
