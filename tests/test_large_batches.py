@@ -1,9 +1,12 @@
 """Large batches and replays give the rows that small ones do, and move few of them."""
 
+from datetime import date, timedelta
+
 import pytest
 
 from readerbase.jobs import erase, events, features, merges, screening
 from readerbase.operators import joins
+from readerbase.operators.features import web_profile
 from readerbase.operators.frames import estimated_bytes
 from readerbase.sources import layout
 from readerbase.sources.schemas import USER_ACCOUNTS, WEB_EVENTS
@@ -119,3 +122,12 @@ def test_a_delivery_sums_its_sessions_once(spark, warehouse, monkeypatch, at_sca
         [updated] = [rows for rows in written if {"day_events", "events_added"} <= {*rows.columns}]
         assert moved(updated, "session_id") == 0
     assert values(warehouse.read("web_profiles"), "total_sessions", "active_days") == [(1, 2)]
+
+
+def test_a_daily_reader_is_not_shuffled_once_a_day(spark):
+    days = [None, *(date(1970, 1, 1) + timedelta(offset) for offset in range(-64, 70))]
+    hits = [{"user_id": "ann", "session_id": "s", "event_date": day} for day in days * 2]
+    profile = web_profile(frame(spark, WEB_EVENTS, hits).repartition(2))
+    assert moved(profile, "user_id") - len(hits) < 20
+    shown = ("total_pageviews", "total_sessions", "active_days", "last_event_date")
+    assert values(profile, *shown) == [(270, 1, 134, days[-1])]
