@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from readerbase.functions import first_match, literal
 from readerbase.jobs.events import STREAM_GENERATION
-from readerbase.operators.frames import project
+from readerbase.session import side_by_side
 from readerbase.sources.files import Storage
+from readerbase.sources.parquet import COMPRESSION
 from readerbase.sources.schemas import Table
 from readerbase.sources.warehouse import Warehouse
 
@@ -140,10 +141,15 @@ class Backfill(FileStream):
         return super().read(table)
 
     def _follow(self, query: StreamingQuery) -> None:
-        # One pass writes all waves to a folder whose leading underscore hides it from the stream.
-        name = f"backfill-{uuid4().hex}"
-        in_waves = project(self.feed, "*", wave=self._wave())
-        in_waves.write.partitionBy("wave").parquet(f"{self.folder}/_{name}")
+        # The waves are written to a folder whose leading underscore hides it from the stream.
+        name, row_wave = f"backfill-{uuid4().hex}", self._wave()
+
+        def write(wave: int) -> None:
+            """A scan for each wave, since one write into several folders would sort the feed."""
+            if not (rows := self.feed.where(f"{row_wave} = {wave}")).isEmpty():
+                rows.write.options(**COMPRESSION).parquet(f"{self.folder}/_{name}/wave={wave}")
+
+        side_by_side(self.warehouse.spark, write, range(self.waves))
         storage = Storage(self.warehouse.spark, self.folder)
         for wave in range(self.waves):
             if storage.exists(staged := f"{self.folder}/_{name}/wave={wave}"):

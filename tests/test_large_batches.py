@@ -10,7 +10,8 @@ from readerbase.operators.features import web_profile
 from readerbase.operators.frames import estimated_bytes
 from readerbase.sources import layout
 from readerbase.sources.schemas import USER_ACCOUNTS, WEB_EVENTS
-from readerbase.streaming import validated
+from readerbase.streaming import jobs, validated
+from readerbase.streaming.file_stream import Backfill
 from tests.plans import executed, metric, recorded_writes
 from tests.support import frame, may, values
 
@@ -131,3 +132,19 @@ def test_a_daily_reader_is_not_shuffled_once_a_day(spark):
     assert moved(profile, "user_id") - len(hits) < 20
     shown = ("total_pageviews", "total_sessions", "active_days", "last_event_date")
     assert values(profile, *shown) == [(270, 1, 134, days[-1])]
+
+
+def test_a_backfill_of_events_shuffles_only_their_copies(
+    spark, warehouse, tmp_path, monkeypatch, at_scale, all_large
+):
+    def recording(warehouse, table, rows):
+        shuffled.append(moved(rows, "page_path"))
+        return store_landed(warehouse, table, rows)
+
+    shuffled, store_landed = [], events.store_landed
+    monkeypatch.setattr(events, "store_landed", recording)
+    rows = daily_loads(1, 5, 9)
+    late = rows[0] | {"event_id": "late", "created_at": may(10)}
+    feed = frame(spark, WEB_EVENTS, [*rows, rows[0], late]).coalesce(1)
+    stored = jobs.ingest_events(Backfill(warehouse, str(tmp_path / "landing"), feed=feed))
+    assert values(stored) == values(feed.distinct()) and shuffled == [2, 0, 1]
