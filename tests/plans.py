@@ -60,3 +60,32 @@ def recorded_writes(monkeypatch, spark):
         for method in ("parquet", "saveAsTable"):
             patch.setattr(writer, method, recording(getattr(writer, method)))
         yield written
+
+
+@contextmanager
+def recorded_actions(monkeypatch, spark):
+    """Collects every DataFrame that is written, collected or counted within the block."""
+    kind = type(spark.range(0))
+
+    def recording(action):
+        def record(self):
+            computed.append(self)
+            return action(self)
+
+        return record
+
+    with recorded_writes(monkeypatch, spark) as computed, monkeypatch.context() as patch:
+        for method in ("collect", "count"):
+            patch.setattr(kind, method, recording(getattr(kind, method)))
+        yield computed
+
+
+def planned_scans(computed, path_end):
+    """The columns of each scan that some plans have of the path with this ending."""
+    nodes = (n for rows in computed for n in operators(rows._jdf.queryExecution().sparkPlan()))
+    return [
+        set(node.requiredSchema().fieldNames())
+        for node in nodes
+        if node.nodeName().startswith("Scan parquet")
+        and node.relation().location().rootPaths().mkString(",").endswith(path_end)
+    ]
