@@ -3,6 +3,7 @@
 import pytest
 
 from readerbase.jobs import erase, events, load
+from readerbase.operators.constraints import screen_rows
 from readerbase.sources import layout
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import SOCIAL_EVENTS, USER_ACCOUNTS, WEB_EVENTS
@@ -56,6 +57,25 @@ def test_a_full_load_sizes_up_its_feed_in_one_scan(
     assert narrow == [{"event_id"}, {"event_id", "event_date", "created_at"}, {"user_id"}]
 
 
+@pytest.mark.parametrize(("rows_per_sort", "passes"), [(100, 1), (40, 2)])
+def test_one_scan_finds_the_refused_the_late_and_the_repeated(
+    spark, feeds, warehouse, monkeypatch, large_feed, rows_per_sort, passes
+):
+    monkeypatch.setattr(layout, "ROWS_PER_SORT", rows_per_sort)
+    with recorded_actions(monkeypatch, spark) as computed:
+        load.reload_tables(feeds, warehouse, truncate=True)
+    assert_loaded(warehouse)
+    assert sum("page_path" in columns for columns in planned_scans(computed, FEED)) == 1 + passes
+
+
+@pytest.mark.parametrize("rows", [[], TIMELY + TIMELY[:20], TIMELY * 2])
+def test_a_feed_that_is_empty_or_full_of_copies_is_not_staged(spark, warehouse, large_feed, rows):
+    feed = frame(spark, WEB_EVENTS, rows).coalesce(1)
+    extent = events.size_up(warehouse, WEB_EVENTS, feed, "created_at")
+    assert events.set_aside(warehouse, screen_rows(feed, WEB_EVENTS), extent) is None
+    assert values(events.laid_out(warehouse, feed, extent)) == values(feed.distinct())
+
+
 def test_copies_in_other_tasks_do_not_make_a_day_look_scattered(spark, warehouse, large_feed):
     copies = frame(spark, WEB_EVENTS, TIMELY[::20] * 20).repartition(20)
     feed = frame(spark, WEB_EVENTS, TIMELY).coalesce(1).unionByName(copies)
