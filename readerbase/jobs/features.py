Read a weekly delivery from its feed once

Symptom: update_web_features scanned the whole web feed three times for each weekly delivery.
Evidence: On 2.2 million web events, 20 scans of the feed made up 44.9 of the 67.6 million rows read. Counting days, seeking known keys and writing each filtered the feed again for the same 44,000 to 126,000 rows.
Fix: apply_web_delivery stages a batch that is a slice of a larger feed, and its steps read that copy. The history and streamed batches are not copied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3563 -> 3506 s, shuffle 5.81 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 17.46 -> 13.92 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 11070 -> 9856 s, shuffle 36.80 -> 36.79 GB, spill 0.00 -> 0.00 GB, read 137.52 -> 91.18 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 3443 -> 3016 s, shuffle 6.89 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 18.94 -> 14.76 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -53,12 +53,17 @@ def build_features(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataF
     return fresh
 
 
-def apply_web_delivery(warehouse: Warehouse, batch: DataFrame, delivery: int | None = None) -> None:
+def apply_web_delivery(
+    warehouse: Warehouse, batch: DataFrame, delivery: int | None = None, is_slice: bool = False
+) -> None:
     """Store a delivery's new web events on trust, and update the bridge and the web profiles.
 
-    All of it is published together, and a delivery that comes again changes no table.
+    All of it is published together, and a delivery that comes again changes no table. A batch that
+    ``is_slice`` of a much larger feed is staged, so that the feed is scanned for it only once.
     """
     with warehouse.atomic():
+        if is_slice:
+            batch = warehouse.stage(batch)
         events.store_landed(warehouse, WEB_EVENTS, events.new_events(warehouse, WEB_EVENTS, batch))
         if not warehouse.has(IDENTITY_BRIDGE.name):
             rebuild_bridge(warehouse, warehouse.read(WEB_EVENTS.name))

@@ -51,7 +51,7 @@ def update_web_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = [(f"created_at < {literal(end)}", number) for number, end in enumerate(DELIVERY_STARTS)]
     for delivery in range(len(ends) + 1):
         batch = feed.where(f"{first_match(ends, len(ends))} = {delivery}")
-        apply_web_delivery(warehouse, batch, delivery)
+        apply_web_delivery(warehouse, batch, delivery, is_slice=delivery > 0)
     return warehouse.read(CHANGE_LOG)
 
 

@@ -2,11 +2,13 @@
 
 import pytest
 
-from readerbase.jobs import erase, events, load
+from readerbase.jobs import erase, events, features, load
 from readerbase.operators.constraints import screen_rows
+from readerbase.plans import features as feature_plans
 from readerbase.sources import layout
 from readerbase.sources.feeds import Feeds
 from readerbase.sources.schemas import SOCIAL_EVENTS, USER_ACCOUNTS, WEB_EVENTS
+from readerbase.sources.warehouse import Warehouse
 from tests.plans import planned_scans, recorded_actions
 from tests.support import frame, may, values, write_feeds
 from tests.test_large_batches import daily_loads
@@ -109,3 +111,26 @@ def test_the_mark_counts_erased_rows_of_the_feed_but_no_landed_ones(spark, feeds
     load.reload_tables(feeds, warehouse)
     assert values(warehouse.read(WEB_EVENTS.name), "event_id") == ["landed", "late"]
     assert warehouse.note(MARK) == may(12).isoformat()
+
+
+def test_each_weekly_delivery_scans_the_feed_once(spark, feeds, monkeypatch):
+    with recorded_actions(monkeypatch, spark) as computed:
+        log = feature_plans.update_web_features(spark, feeds.folder)
+    # The history is not copied, so it is read to be counted and again to be stored.
+    assert len(planned_scans(computed, FEED)) == 2 + len(feature_plans.DELIVERY_STARTS)
+    assert values(log, "delivery", "user_id", "events_added") == [
+        (0, "ann", 42),
+        (0, "nobody", 1),
+        (1, "ann", 21),
+        (2, "ann", 1),
+        (5, "ann", 1),
+    ]
+
+
+def test_a_staged_delivery_leaves_the_same_tables(spark, feeds, warehouse):
+    feed, unstaged = feeds.raw(WEB_EVENTS), Warehouse.scratch(spark)
+    for batch in (feed.where("false"), feed, feed):
+        features.apply_web_delivery(warehouse, batch, is_slice=True)
+        features.apply_web_delivery(unstaged, batch)
+    for name in (WEB_EVENTS.name, "identity_bridge", "web_feature_changes"):
+        assert values(warehouse.read(name)) == values(unstaged.read(name))
